@@ -4,6 +4,7 @@ These are the only expressions of the library that run in Python.
 """
 
 import sys
+from statistics import median
 
 import numpy as np
 import pandas as pd
@@ -15,12 +16,14 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 HORIZON_DAYS = 120
+USUAL_LEAD_DAYS = 28
 MIN_PERIODS = 5
 
 _WAVE_FIELDS = ("start", "size", "peak", "earliest", "latest", "height", "lowest", "highest")
-# Candidate curves: their time scales in days, and how many peak days are tried for each.
-_SCALES = np.geomspace(3, 60, 24)
-_PEAK_DAYS = 160
+_SCALE_DAYS = (3, 60)
+_QUIET_SHARE = 0.05
+_GRIDS = 3
+_GRID_STEPS = 24
 
 
 def monotone_fit(values: Column) -> Column:
@@ -60,43 +63,54 @@ def fit_current_wave(days: np.ndarray, totals: np.ndarray) -> dict[str, float]:
     """Fit a logistic curve to the latest wave of a cumulative series; empty if it is too short.
 
     The curve is fitted to the gains between the given days, whose errors, unlike those of running
-    totals, are about independent. Every candidate curve gets its Poisson deviance. The best gives
-    the wave's final ``size``, its ``peak`` day and that day's ``height``; the ranges span all
-    curves that the data do not rule out. A range that is still open at the horizon has no end.
+    totals, are about independent. A grid of peak days and time scales is narrowed down to the
+    curves that the data do not rule out. The ranges span them all, and have no upper end if they
+    reach the horizon.
+
+    The best curve gives the wave's final ``size``, its ``peak`` day and that day's ``height``. Early
+    growth fits any distant peak equally well, so a peak counts for less the further ahead it lies.
     """
     gains = np.diff(pool_violators(totals))
-    first = _wave_start(gains / np.diff(days))
+    first = _wave_start((gains / np.diff(days)).tolist())
     days, gains = days[first:], gains[first:]
     if len(gains) < MIN_PERIODS or gains.sum() <= 0:
         return {}
 
-    peaks, scales = np.meshgrid(np.linspace(days[0], days[-1] + HORIZON_DAYS, _PEAK_DAYS), _SCALES)
-    reached = np.tanh((days - peaks[..., None]) / (2 * scales[..., None])) / 2
-    shares = np.maximum(np.diff(reached), 1e-12)
-    sizes = gains.sum() / shares.sum(axis=-1)
-    heights = sizes / (4 * scales)
-    perfect_fit = gains @ np.log(np.maximum(gains, 1e-12))
-    deviance = 2 * (perfect_fit - np.log(shares) @ gains - gains.sum() * np.log(sizes))
-
-    best = np.unravel_index(deviance.argmin(), deviance.shape)
-    plausible = deviance <= deviance[best] + _deviance_margin(deviance[best], len(gains) - 3)
-    is_open = plausible[:, -1].any()
-    half_step = (peaks[0, 1] - peaks[0, 0]) / 2
+    horizon, freedom = days[-1] + HORIZON_DAYS, len(gains) - 3
+    peak_range, scale_range = (days[0], horizon), _SCALE_DAYS
+    for _ in range(_GRIDS):
+        peaks, scales = np.meshgrid(
+            np.linspace(*peak_range, _GRID_STEPS), np.geomspace(*scale_range, _GRID_STEPS)
+        )
+        sizes, deviance = _score_curves(days, gains, peaks, scales)
+        # Counts scatter more than Poisson counts do, by as much as they do around the best curve.
+        misfit = (deviance - deviance.min()) / max(deviance.min() / freedom, 1.0)
+        plausible = misfit <= _student_t95(freedom) ** 2
+        peak_range = _enclosing(peaks[0], plausible.any(axis=0))
+        scale_range = _enclosing(scales[:, 0], plausible.any(axis=1))
+
+    remoteness = (np.maximum(peaks - days[-1], 0) / USUAL_LEAD_DAYS) ** 2
+    best = np.where(plausible, misfit + remoteness, np.inf).argmin()
+    heights, is_open = sizes / (4 * scales), peak_range[1] >= horizon
     return {
         "start": days[0],
-        "size": sizes[best],
-        "peak": peaks[best],
-        "earliest": peaks[plausible].min() - half_step,
-        "latest": np.nan if is_open else peaks[plausible].max() + half_step,
-        "height": heights[best],
+        "size": sizes.flat[best],
+        "peak": peaks.flat[best],
+        "earliest": peak_range[0],
+        "latest": np.nan if is_open else peak_range[1],
+        "height": heights.flat[best],
         "lowest": heights[plausible].min(),
         "highest": np.nan if is_open else heights[plausible].max(),
     }
 
 
-def _wave_start(rates: np.ndarray) -> int:
-    """The last trough: the daily rate had halved before it, and then clearly more than doubled."""
-    smooth = pd.Series(rates).rolling(3, center=True, min_periods=1).median().tolist()
+def _wave_start(rates: list[float]) -> int:
+    """The period in which the latest wave takes off.
+
+    Waves part at a trough before which the daily rate halved, and after which it more than doubled.
+    The quiet periods that follow belong as much to the wave before, and are left out if they can be.
+    """
+    smooth = [median(rates[max(at - 1, 0) : at + 2]) for at in range(len(rates))]
     start, top, trough = 0, 0.0, None
     for at, rate in enumerate(smooth):
         if trough is not None and rate >= 2 * smooth[trough] + 1:
@@ -104,13 +118,28 @@ def _wave_start(rates: np.ndarray) -> int:
         elif rate <= (top / 2 if trough is None else smooth[trough]):
             trough = at
         top = max(top, rate)
+    while len(smooth) - start > MIN_PERIODS and smooth[start] < _QUIET_SHARE * top:
+        start += 1
     return start
 
 
-def _deviance_margin(best: float, freedom: int) -> float:
-    """How much worse than the best a curve may fit, at 95% confidence.
+def _score_curves(
+    days: np.ndarray, gains: np.ndarray, peaks: np.ndarray, scales: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each curve's most likely final size, and its Poisson deviance from the gains."""
+    reached = np.tanh((days - peaks[..., None]) / (2 * scales[..., None])) / 2
+    shares = np.maximum(np.diff(reached), 1e-12)
+    sizes = gains.sum() / shares.sum(axis=-1)
+    perfect_fit = gains @ np.log(np.maximum(gains, 1e-12))
+    return sizes, 2 * (perfect_fit - np.log(shares) @ gains - gains.sum() * np.log(sizes))
 
-    Counts scatter more than Poisson counts do, so the margin grows with the scatter around the
-    best curve. The factor approximates the square of Student's t.
-    """
-    return max(best / freedom, 1.0) * (1.96 + 2.4 / freedom + 4.4 / freedom**2) ** 2
+
+def _student_t95(freedom: int) -> float:
+    """The two-sided 95% point of Student's t, to about 2% for two or more degrees of freedom."""
+    return 1.96 + 2.3 / freedom + 4.4 / freedom**2
+
+
+def _enclosing(axis: np.ndarray, marked: np.ndarray) -> tuple[float, float]:
+    """The values of ``axis`` just outside its first and its last marked one."""
+    first, last = np.flatnonzero(marked)[[0, -1]]
+    return axis[max(first - 1, 0)], axis[min(last + 1, len(axis) - 1)]

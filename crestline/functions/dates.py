@@ -75,12 +75,17 @@ def is_month_end(day: Column) -> Column:
     return day == F.last_day(day)
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """Whole seconds by the clock; ``timestamp_diff`` would apply the session's daylight saving."""
+    return (end - start).cast("bigint")
+
+
 def interval_start(time: Column, seconds: int) -> Column:
     """The start of the clock interval that holds ``time``; intervals are laid from midnight."""
     if seconds < 1:
         raise ValueError(f"An interval lasts at least one second, not {seconds}.")
     midnight = time.cast("date").cast("timestamp_ntz")
-    elapsed = F.timestamp_diff("SECOND", midnight, time)
+    elapsed = seconds_between(midnight, time)
     return F.timestamp_add("SECOND", elapsed - elapsed % seconds, midnight)
 
 

@@ -69,9 +69,11 @@ def strip_percent(text: Column) -> Column:
 def safe_ratio(numerator: Column, denominator: Column, data_type: str = "double") -> Column:
     """The quotient in ``float`` or ``double`` arithmetic, and 0 where the denominator is 0.
 
-    Spark divides in double precision; rounding that back gives exactly the 32-bit quotient.
+    Spark divides in double precision; rounding that back gives exactly the 32-bit quotient. The
+    operands become floats by way of doubles, or the optimizer would skip their own rounding.
     """
-    quotient = F.try_divide(numerator.cast(data_type), denominator.cast(data_type))
+    operands = (operand.cast("double").cast(data_type) for operand in (numerator, denominator))
+    quotient = F.try_divide(*operands)
     return F.when(denominator == 0, 0.0).otherwise(quotient).cast(data_type)
 
 

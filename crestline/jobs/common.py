@@ -16,12 +16,20 @@ OnError = Literal["quarantine", "drop", "fail"]
 BatchJob = Callable[[SparkSession, Source, str], DataFrame]
 
 
+class UnusableLineError(ValueError):
+    """A job that was asked to be strict met a line that it cannot use."""
+
+
 def screen(lines: DataFrame, layout: Layout, output: Output, on_error: OnError) -> DataFrame:
-    """The usable lines, typed. The others are set aside, dropped, or made to fail the job."""
-    if on_error == "fail":
-        return layout.parse_strictly(lines)
+    """The usable lines, typed. The others are set aside, dropped, or made to fail the job.
+
+    A job fails here, before it writes anything, so the result of its last run stays in place.
+    """
     if on_error == "quarantine":
         write_table(layout.rejects(lines), output.rejects)
+    elif on_error == "fail":
+        if bad := layout.rejects(lines).first():
+            raise UnusableLineError(f"{bad.file_name} ({bad.reason}): {bad.raw_line}")
     elif on_error != "drop":
         raise ValueError(f"on_error must be 'quarantine', 'drop' or 'fail', not {on_error!r}.")
     return layout.parse(lines)

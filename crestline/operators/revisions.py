@@ -15,7 +15,8 @@ def with_stretch(lines: DataFrame, stretches: int = STRETCHES) -> DataFrame:
     quantiles = [index / stretches for index in range(1, stretches)]
     cuts = lines.approxQuantile("line_id", quantiles, relativeError=0.25 / stretches)
     splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
-    return Bucketizer(splits=splits, inputCol="line_id", outputCol="stretch").transform(lines)
+    bucketed = Bucketizer(splits=splits, inputCol="line_id", outputCol="stretch").transform(lines)
+    return bucketed.withColumn("stretch", F.col("stretch").cast("int"))
 
 
 def revisions(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:

@@ -109,7 +109,7 @@ class KeyedTable:
         paths = [f"{self._path}/{name}" for name in folders]
         commit = F.regexp_extract("_metadata.file_path", r"/(\d+)-\w+/[^/]+\z", 1).cast("bigint")
         rows = self._spark.read.load(paths, self._format, self._empty.schema)
-        return rows.withColumn("_commit", commit)
+        return rows.select("*", commit.alias("_commit"))
 
     def _current(self, rows: DataFrame, folders: Sequence[str]) -> DataFrame:
         return (self._merge(rows) if len(folders) > 1 else rows).select(*self._empty.columns)

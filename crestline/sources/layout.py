@@ -41,7 +41,7 @@ class Layout:
     """The fields that a job needs from the column ``raw_line``.
 
     Attributes:
-        fields: The values to read; all other fields are left alone.
+        fields: The values to read, at least one of them needed; other fields are left alone.
         min_fields: The fewest fields that a usable line has.
         max_fields: The most, if further fields are not simply ignored.
         header: The feed's header line, if it has one.
@@ -74,15 +74,10 @@ class Layout:
         """The usable lines with their typed fields. Headers, having no counts, are left out."""
         return self.inspect(lines).where(F.col("reason").isNull()).drop("reason")
 
-    def parse_strictly(self, lines: DataFrame) -> DataFrame:
-        """Like :meth:`parse`, but any unusable line other than a header fails the query."""
-        message = F.concat(F.lit("Unusable line ("), "reason", F.lit("): "), "raw_line")
-        passes = F.assert_true(F.col("reason").isNull(), message).isNull()
-        return self.inspect(self.drop_headers(lines)).where(passes).drop("reason")
-
     def rejects(self, lines: DataFrame) -> DataFrame:
         """The unusable lines other than headers, unchanged, each with its ``reason``."""
-        inspected = self.inspect(self.drop_headers(lines))
+        needed = replace(self, fields=tuple(field for field in self.fields if field.needed_as))
+        inspected = needed.inspect(self.drop_headers(lines))
         return inspected.where(F.col("reason").isNotNull()).select(*lines.columns, "reason")
 
     def drop_headers(self, lines: DataFrame) -> DataFrame:

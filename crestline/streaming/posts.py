@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crestline.functions.dates import interval_start
+from crestline.functions.dates import interval_start, seconds_between
 from crestline.operators.peaks import count_per_group
 from crestline.operators.series import with_run_number
 from crestline.plans.posts import busiest_periods, daily_counts
@@ -145,7 +145,7 @@ _busiest_hours = partial(busiest_periods, period="window_start")
 
 def _runs(slots: DataFrame, max_pause: int) -> DataFrame:
     in_order = Window.partitionBy("location").orderBy("slot")
-    pause = F.timestamp_diff("SECOND", F.lag("last_post").over(in_order), F.col("first_post"))
+    pause = seconds_between(F.lag("last_post").over(in_order), F.col("first_post"))
     return (
         with_run_number(slots, in_order, continues=pause <= max_pause)
         .groupBy("location", "run")

@@ -1,7 +1,9 @@
 """Comparing Spark results with expected rows, or with DuckDB over the same tables."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -25,9 +27,8 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     for table in SCHEMAS:
         path = Path(data_dir, f"{table}.parquet")
         if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(
-                table
-            )
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(table)
     return connection
 
 
@@ -54,7 +55,16 @@ def assert_matches_sql(result: DataFrame, data_dir: str | Path, sql: str) -> Non
     expected = connection.sql(sql)
     columns = [(name, _DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in result.dtypes]
     assert columns == list(zip(expected.columns, map(str, expected.types), strict=True))
-    assert_rows(result, expected.fetchall())
+    expected_rows = expected.fetchall()
+    assert expected_rows, "Comparing empty results proves nothing."
+    assert_rows(result, expected_rows)
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The plan that Spark starts with, as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
 
 
 def _null_safe(row: tuple) -> list:
