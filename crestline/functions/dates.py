@@ -49,14 +49,17 @@ def compact_date(text: Column) -> Column:
 
 def month_first_date(text: Column) -> Column:
     """A date written ``M/d/yyyy``, with or without padding."""
-    return F.when(matches(text, _MONTH_FIRST), _year_first(text).try_cast("date"))
+    month_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
+    dashed = F.concat_ws("-", F.substring_index(text, "/", -1), month_day)
+    return F.when(matches(text, _MONTH_FIRST), dashed.try_cast("date"))
 
 
 def update_time(text: Column) -> Column:
     """A time written ``M/d/yyyy H:mm`` or ``yyyy-MM-dd HH:mm:ss``, the latter also with ``T``."""
+    year_first = F.regexp_replace(text, _MONTH_FIRST, "$3-$1-$2")
     return (
         F.when(matches(text, _NOT_YEAR_ZERO + r"\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d"), text)
-        .when(matches(text, _MONTH_FIRST + r" \d\d?:\d\d"), _year_first(text))
+        .when(matches(text, _MONTH_FIRST + r" \d\d?:\d\d"), year_first)
         .try_cast("timestamp_ntz")
     )
 
@@ -75,6 +78,12 @@ def is_month_end(day: Column) -> Column:
     return day == F.last_day(day)
 
 
+def in_utc(instant: Column) -> Column:
+    """What a clock in UTC shows at an instant, as a time without zone."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds by the clock; ``timestamp_diff`` would apply the session's daylight saving."""
     return (end - start).cast("bigint")
@@ -87,7 +96,3 @@ def interval_start(time: Column, seconds: int) -> Column:
     midnight = time.cast("date").cast("timestamp_ntz")
     elapsed = seconds_between(midnight, time)
     return F.timestamp_add("SECOND", elapsed - elapsed % seconds, midnight)
-
-
-def _year_first(text: Column) -> Column:
-    return F.regexp_replace(text, _MONTH_FIRST, "$3-$1-$2")

@@ -7,6 +7,7 @@ from crestline.functions.text import matches
 
 # All repeats are possessive: matching takes linear time and no stack, however long the text.
 _CSV_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
+_CSV_CONTENT = r',"?+((?<=")[^"]*+(?:""[^"]*+)*+|[^",]*+)'
 _CSV_RECORD = r'((?:[^"\r\n]++|\r(?!\n)|"[^"]*+"?+)*+)(?:\r?\n|\z)'
 
 
@@ -26,16 +27,18 @@ def split_filled_fields(line: Column) -> Column:
 
 
 def split_quoted_fields(record: Column) -> Column:
-    """The fields of an RFC 4180 record, still in their quotes; null if its quoting is broken."""
+    """The fields of an RFC 4180 record without enclosing quotes; null if its quoting is broken.
+
+    Inner quotes are still doubled, so that only the fields in use pay for :func:`undouble_quotes`.
+    """
     is_sound = matches(record, rf"(?:{_CSV_FIELD})(?:,(?:{_CSV_FIELD}))*+")
-    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CSV_FIELD})"), 1)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CSV_CONTENT), 1)
     return F.when(~record.contains('"'), split_fields(record)).when(is_sound, fields)
 
 
-def unquote(field: Column) -> Column:
+def undouble_quotes(field: Column) -> Column:
     """The content of one field of :func:`split_quoted_fields`."""
-    inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
 def field_at(fields: Column, position: int) -> Column:

@@ -15,9 +15,7 @@ def matches(text: Column, pattern: str) -> Column:
 
 def lower_case(text: Column) -> Column:
     """Unicode lower case that does not depend on the locale of the executors."""
-    is_ascii = F.octet_length(text) == F.length(text)
-    in_root_locale = F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
-    return F.when(is_ascii, F.lower(text)).otherwise(in_root_locale)
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
 
 
 def normalize_name(text: Column) -> Column:

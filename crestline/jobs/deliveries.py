@@ -58,7 +58,7 @@ def run_report_upsert(
     spark: SparkSession, source: Source, output: str, *, per_commit: int = DELIVERIES_PER_COMMIT
 ) -> DataFrame:
     """Merge new deliveries into the table of county reports, where the latest line wins."""
-    folders, table = Output(output), report_table(spark, output)
+    folders, table = Output.claim(spark, output, "report-upsert"), report_table(spark, output)
 
     def merge(delivered: DataFrame, commit: int) -> None:
         lines = number_lines(delivered)
@@ -78,7 +78,7 @@ def run_month_refresh(
     spark: SparkSession, source: Source, output: str, *, per_commit: int = DELIVERIES_PER_COMMIT
 ) -> DataFrame:
     """Add new deliveries to each county's monthly sums, and log every change of its peak month."""
-    folders, answers = Output(output), answer_table(spark, output)
+    folders, answers = Output.claim(spark, output, "month-refresh"), answer_table(spark, output)
     log = folders.folder("changes")
 
     def refresh(lines: DataFrame, commit: int) -> None:

@@ -24,14 +24,15 @@ _VERDICTS = (
 
 def run_line_import(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Number the lines of delivered text files and store them as a line table for the reports."""
-    return write_table(number_lines(read_delivered_lines(spark, source)), Output(output).result)
+    folders = Output.claim(spark, output, "line-import")
+    return write_table(number_lines(read_delivered_lines(spark, source)), folders.result)
 
 
 def run_world_load(
     spark: SparkSession, source: Source, output: str, *, on_error: OnError = "quarantine"
 ) -> DataFrame:
     """Load the world files into a typed table, one row per usable line."""
-    folders = Output(output)
+    folders = Output.claim(spark, output, "world-load")
     lines = number_lines(read_delivered_lines(spark, source))
     reports = screen(lines, feeds.WORLD_REPORTS, folders, on_error).select(
         "line_id", "day", "country", "province", "last_update", "confirmed", "deaths", "recovered"
@@ -43,7 +44,7 @@ def run_hospital_load(
     spark: SparkSession, source: Source, output: str, *, on_error: OnError = "quarantine"
 ) -> DataFrame:
     """Load the hospital files into a typed table, flagging lines whose patients do not add up."""
-    folders = Output(output)
+    folders = Output.claim(spark, output, "hospital-load")
     lines = number_lines(read_delivered_lines(spark, source))
     adds_up = F.col("in_ward").cast("bigint") + F.col("icu") == F.col("hospitalized")
     reports = with_icu_share(screen(lines, feeds.HOSPITAL_REPORTS, folders, on_error)).select(
@@ -62,7 +63,7 @@ def run_hospital_load(
 
 def run_post_load(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Load the sound records of CSV exports of posts into a table, and set the others aside."""
-    folders = Output(output)
+    folders = Output.claim(spark, output, "post-load")
     exports = read_exports(spark, source)
     write_table(unsound_records(exports), folders.rejects)
     return write_table(sound_posts(exports), folders.result)
@@ -74,7 +75,7 @@ def run_county_gate(spark: SparkSession, source: Source, output: str) -> DataFra
     A file is published once. A rejected file is judged anew on every run, so it is published once
     it has been mended. The verdicts are stored last: a run that stops earlier is simply repeated.
     """
-    folders = Output(output)
+    folders = Output.claim(spark, output, "county-gate")
     register = KeyedTable(spark, folders.state("verdicts"), _VERDICTS, ["file_name"])
     commit, known = register.next_commit(), register.read()
     lines = number_lines(read_delivered_lines(spark, source))

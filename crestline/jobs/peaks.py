@@ -26,7 +26,7 @@ def run_death_increase(
     on_error: OnError = "quarantine",
 ) -> DataFrame:
     """Store a document per month for the province of a country whose deaths changed most."""
-    folders = Output(output)
+    folders = Output.claim(spark, output, "death-increase")
     reports = screen(read_delivered_lines(spark, source), feeds.WORLD_AS_SENT, folders, on_error)
     peaks = world.greatest_absolute_changes(world.month_end_snapshots(reports, country, year))
     return write_documents(peaks, folders.result)
@@ -36,8 +36,7 @@ def run_icu_share(
     spark: SparkSession, source: Source, output: str, *, on_error: OnError = "quarantine"
 ) -> DataFrame:
     """Write each day's region with the highest intensive-care share as text, to a new folder."""
-    folders = Output(output)
-    folders.require_new(spark)
+    folders = Output.create(spark, output)
     lines = read_delivered_lines(spark, source)
     reports = screen(lines, feeds.HOSPITALS_AS_SENT, folders, on_error)
     peaks = materialize(hospitals.share_peaks(hospitals.with_icu_share(reports)))
@@ -49,8 +48,7 @@ def run_icu_merge(
     spark: SparkSession, source: Source, output: str, *, on_error: OnError = "fail"
 ) -> DataFrame:
     """Merge the text results of several intensive-care runs into one, in a new folder."""
-    folders = Output(output)
-    folders.require_new(spark)
+    folders = Output.create(spark, output)
     results = screen(read_delivered_lines(spark, source), hospitals.RESULT_LINES, folders, on_error)
     peaks = materialize(hospitals.merged_peaks(results))
     write_text(peaks, folders.result, hospitals.result_line(), order=["day"])
@@ -61,8 +59,7 @@ def run_county_month(
     spark: SparkSession, source: Source, output: str, *, on_error: OnError = "quarantine"
 ) -> DataFrame:
     """Write each county's month with the greatest sum of last fields as text, to a new folder."""
-    folders = Output(output)
-    folders.require_new(spark)
+    folders = Output.create(spark, output)
     counts = screen(read_delivered_lines(spark, source), feeds.COUNTIES_AS_SENT, folders, on_error)
     peaks = materialize(counties.peak_months(counts))
     line = key_value_line([F.col("county")], [F.col("month")])
@@ -74,8 +71,7 @@ def run_county_export(
     spark: SparkSession, source: Source, output: str, *, on_error: OnError = "drop"
 ) -> DataFrame:
     """Write new cases per county and month as text in one total order, to a new folder."""
-    folders = Output(output)
-    folders.require_new(spark)
+    folders = Output.create(spark, output)
     lines = number_lines(read_delivered_lines(spark, source))
     monthly = counties.new_cases_per(screen(lines, feeds.COUNTY_CASES, folders, on_error), "month")
     line = key_value_line(
@@ -89,7 +85,7 @@ def run_county_export(
 def run_location_day(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Store a document per user location for its day with the most posts."""
     peaks = posts.busiest_days_as_written(timed_posts(read_posts(spark, source)))
-    return write_documents(peaks, Output(output).result)
+    return write_documents(peaks, Output.claim(spark, output, "location-day").result)
 
 
 def monthly_death_increase_peak(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ def with_cluster(rows: DataFrame, features: str, clusters: int) -> DataFrame:
     No cluster is empty unless there are fewer distinct points than ``clusters``: a fit that
     strands a centre is repeated from another seed. ``rows`` are read often: materialize them.
     """
-    wanted = rows.select(features).distinct().limit(clusters).count()
+    wanted = min(clusters, rows.select(features).distinct().count())
     if wanted < 2:
         return rows.withColumn("cluster", F.lit(0))
     points = rows.withColumn("_point", array_to_vector(F.col(features)))

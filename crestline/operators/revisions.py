@@ -7,12 +7,14 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-STRETCHES = 256
 
+def with_stretch(lines: DataFrame, stretches: int | None = None) -> DataFrame:
+    """Cut a feed into about equally long stretches of ``line_id``, numbered in ``stretch``.
 
-def with_stretch(lines: DataFrame, stretches: int = STRETCHES) -> DataFrame:
-    """Cut a feed into about equally long stretches of ``line_id``, numbered in ``stretch``."""
-    quantiles = [index / stretches for index in range(1, stretches)]
+    By default there is one per shuffle partition. Finding the cuts reads only ``line_id``.
+    """
+    stretches = stretches or int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    quantiles = [index / stretches for index in range(stretches)]
     cuts = lines.approxQuantile("line_id", quantiles, relativeError=0.25 / stretches)
     splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
     bucketed = Bucketizer(splits=splits, inputCol="line_id", outputCol="stretch").transform(lines)
@@ -29,6 +31,7 @@ def revisions(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> Da
     """
     in_stretch = Window.partitionBy(*keys, "stretch").orderBy("line_id")
     differs = F.col("old").isNotNull() & ~F.col("new").eqNullSafe(F.col("old"))
+    # Keep the line that opens each stretch (within = 0), and the changes after it.
     compared = (
         rows.withColumn("new", F.struct(*values))
         .withColumn("old", F.lag("new").over(in_stretch))
@@ -39,6 +42,7 @@ def revisions(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> Da
     whole_stretch = in_stretch.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     across = Window.partitionBy(*keys).orderBy("stretch")
     through_stretch = F.sum(differs.cast("int") + F.col("inner")).over(across)
+    # Compare each opener with the close of the stretch before, and count the changes up to it.
     openers = (
         compared.withColumns(
             {
@@ -51,7 +55,11 @@ def revisions(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> Da
         .withColumn("opened_at", through_stretch - F.col("inner"))
     )
 
-    offsets = openers.where(F.col("inner") > 0).select(*keys, "stretch", "opened_at")
-    inner = compared.where(F.col("within") > 0).join(offsets, [*keys, "stretch"])
-    columns = [*rows.columns, "old", (F.col("opened_at") + F.col("within")).alias("revision")]
-    return openers.where(differs).select(*columns).unionByName(inner.select(*columns))
+    revision = F.first("opened_at").over(whole_stretch) + F.col("within")
+    return (
+        openers.where(differs | (F.col("inner") > 0))
+        .unionByName(compared.where(F.col("within") > 0), allowMissingColumns=True)
+        .withColumn("revision", revision)
+        .where(differs)
+        .select(*rows.columns, "old", "revision")
+    )

@@ -75,7 +75,9 @@ def adjacent_changes(
 
 
 def with_run_number(rows: DataFrame, series: WindowSpec, continues: Column) -> DataFrame:
-    """Number the runs of each series in ``run``; a row opens one unless ``continues`` is true."""
-    so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    """Number the runs of each series in ``run``; a row opens one unless ``continues`` is true.
+
+    Rows that tie in the order of ``series`` share a run.
+    """
     opened = rows.withColumn("run", F.when(continues, 0).otherwise(1))
-    return opened.withColumn("run", F.sum("run").over(so_far))
+    return opened.withColumn("run", F.sum("run").over(series))

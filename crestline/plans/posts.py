@@ -5,13 +5,13 @@ A null location is a location of its own, and a repeated row counts again.
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crestline.functions.dates import day_text
+from crestline.functions.dates import day_text, interval_start, seconds_between
 from crestline.functions.text import normalize_name, tags_of
 from crestline.operators.peaks import count_per_group, peak_per_group, top_per_group
-from crestline.operators.series import by_day
+from crestline.operators.series import by_day, with_run_number
 from crestline.sources import feeds
 from crestline.sources.posts import timed_posts
 from crestline.sources.tables import read_table
@@ -76,6 +76,38 @@ def greatest_surges(counts: DataFrame) -> DataFrame:
     return peaks.select(*surges.columns)
 
 
+def post_runs(posts: DataFrame, max_pause: int) -> DataFrame:
+    """Each location's runs of posts with no pause of over ``max_pause`` seconds.
+
+    A session window would sort all posts of a location in one task. Here they are first counted
+    into slots of ``max_pause`` seconds, which no pause can split, so that a location has at most
+    one row per slot of the calendar.
+    """
+    slots = posts.groupBy("location", interval_start(F.col("time"), max_pause)).agg(
+        F.min("time").alias("first_post"),
+        F.max("time").alias("last_post"),
+        F.count("*").alias("post_count"),
+    )
+    return joined_runs(slots, max_pause)
+
+
+def joined_runs(runs: DataFrame, max_pause: int) -> DataFrame:
+    """Join the runs of a location that overlap or lie at most ``max_pause`` seconds apart."""
+    in_order = Window.partitionBy("location").orderBy("first_post")
+    last_so_far = F.max("last_post").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    pause = seconds_between(last_so_far, F.col("first_post"))
+    return (
+        with_run_number(runs, in_order, continues=pause <= max_pause)
+        .groupBy("location", "run")
+        .agg(
+            F.min("first_post").alias("first_post"),
+            F.max("last_post").alias("last_post"),
+            F.sum("post_count").alias("post_count"),
+        )
+        .drop("run")
+    )
+
+
 def top_hashtags(posts: DataFrame, size: int = TOP_HASHTAGS) -> DataFrame:
     """Each day's most used tags, each with the known location that used it most."""
     uses = count_per_group(

@@ -1,8 +1,10 @@
 """A table of plain files that jobs keep current by upserts."""
 
+import time
 from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,7 +13,8 @@ from crestline.operators.skew import broadcast_if_small
 from crestline.sinks.output import no_rows
 from crestline.storage import finished_folders, hadoop_path, materialize
 
-COMMITS_PER_SNAPSHOT = 16
+MERGE_EVERY = 16
+READER_GRACE_SECONDS = 600
 
 _WRITE_OPTIONS = {
     "ignoreNullFields": "false",
@@ -19,20 +22,31 @@ _WRITE_OPTIONS = {
 }
 
 
+class _Commits(NamedTuple):
+    """The range of commits whose rows one folder holds."""
+
+    first: int
+    last: int
+
+
 class KeyedTable:
-    """The current rows of each key, changed in numbered commits.
+    """The current rows of each key, changed by one writer in numbered commits.
 
     A commit is one folder, and counts only once Spark has marked it complete, so a stop leaves the
-    last complete table readable. An upsert writes just its own rows; ``read`` settles which of a
-    key's rows are current. Every ``snapshot_every`` commits the whole table is written instead,
-    which bounds the work of reading. A commit that is repeated after a stop replaces itself.
+    last complete table readable. A commit that is repeated after a stop replaces itself.
+
+    An upsert writes just its own rows, and ``read`` settles which rows of a key are current. Every
+    16th commit also takes in the 15 before it, every 256th the 255 before it, and so on. So a table
+    has few folders, yet no row is rewritten more than a few times.
 
     Args:
         schema: The columns, as DDL.
         keys: The columns that identify a row; null is a value.
-        merge: Reduces old and new rows to the current ones. By default a key's rows are those of
-            the latest commit that holds the key.
+        merge: Reduces rows of several commits to the current ones, and accepts its own output. By
+            default the row of the latest commit wins.
         format: ``"parquet"``, or ``"json"`` for documents.
+        merge_every: How many folders of one tier become one folder of the next.
+        grace_seconds: How long an outdated folder stays for readers that have begun with it.
     """
 
     def __init__(
@@ -44,7 +58,8 @@ class KeyedTable:
         *,
         merge: Callable[[DataFrame], DataFrame] | None = None,
         format: str = "parquet",
-        snapshot_every: int = COMMITS_PER_SNAPSHOT,
+        merge_every: int = MERGE_EVERY,
+        grace_seconds: float = READER_GRACE_SECONDS,
     ) -> None:
         self._spark = spark
         self._path = path
@@ -52,12 +67,13 @@ class KeyedTable:
         self._keys = list(keys)
         self._merge = merge or self._latest_commit_wins
         self._format = format
-        self._snapshot_every = snapshot_every
-        self._written: set[str] = set()
+        self._merge_every = merge_every
+        self._grace_seconds = grace_seconds
+        self._own_folders_last_needed: dict[_Commits, float] = {}
 
     def next_commit(self) -> int:
         """The number after that of the last complete commit."""
-        return max((_commit_of(name) + 1 for name in self._live_folders()), default=0)
+        return max((folder.last + 1 for folder in self._live_folders()), default=0)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the commit ``before``."""
@@ -82,57 +98,61 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, commit: int) -> None:
         """Insert or update ``rows``, which must already be merged among themselves."""
-        folders = self._live_folders(commit)
-        if len(folders) < self._snapshot_every:
-            self._write(rows, f"{commit:010d}-changes")
-        else:
-            both = self._load(folders).unionByName(rows.withColumn("_commit", F.lit(commit)))
-            self.replace(self._merge(both), commit)
+        span = 1
+        while (commit + 1) % (span * self._merge_every) == 0:
+            span *= self._merge_every
+        taken_in = [folder for folder in self._live_folders(commit) if folder.last > commit - span]
+        if taken_in:
+            new = rows.select(*self._empty.columns, F.lit(commit).alias("_commit"))
+            rows = self._merge(self._load(taken_in).unionByName(new))
+        self._write(rows, _Commits(taken_in[0].first if taken_in else commit, commit))
 
     def replace(self, rows: DataFrame, commit: int) -> None:
         """Make ``rows`` the whole table."""
-        previous = self._live_folders(commit)
-        name = f"{commit:010d}-snapshot"
-        self._write(rows, name)
-        self._drop_own_folders(keep={*previous, name})
-
-    def _live_folders(self, before: int | None = None) -> list[str]:
-        """The last snapshot and the changes since."""
-        names = sorted(finished_folders(self._spark, self._path))
-        names = [name for name in names if before is None or _commit_of(name) < before]
-        start = max((at for at, name in enumerate(names) if name.endswith("snapshot")), default=0)
-        return names[start:]
-
-    def _load(self, folders: Sequence[str]) -> DataFrame:
+        self._write(rows, _Commits(0, commit))
+
+    def _live_folders(self, before: int | None = None) -> list[_Commits]:
+        """The folders that no other has taken in, oldest first."""
+        names = finished_folders(self._spark, self._path)
+        folders = [_Commits(*map(int, name.split("-"))) for name in names]
+        live: list[_Commits] = []
+        for folder in sorted(folders, key=lambda folder: folder.last, reverse=True):
+            if before is None or folder.last < before:
+                live.insert(0, folder)
+                before = folder.first
+        return live
+
+    def _path_of(self, folder: _Commits) -> str:
+        return f"{self._path}/{folder.first:08d}-{folder.last:08d}"
+
+    def _load(self, folders: Sequence[_Commits]) -> DataFrame:
         if not folders:
-            return self._empty.withColumn("_commit", F.lit(0))
-        paths = [f"{self._path}/{name}" for name in folders]
-        commit = F.regexp_extract("_metadata.file_path", r"/(\d+)-\w+/[^/]+\z", 1).cast("bigint")
+            return self._empty
+        paths = [self._path_of(folder) for folder in folders]
+        commit = F.regexp_extract("_metadata.file_path", r"-(\d+)/[^/]+\z", 1).cast("bigint")
         rows = self._spark.read.load(paths, self._format, self._empty.schema)
         return rows.select("*", commit.alias("_commit"))
 
-    def _current(self, rows: DataFrame, folders: Sequence[str]) -> DataFrame:
+    def _current(self, rows: DataFrame, folders: Sequence[_Commits]) -> DataFrame:
         return (self._merge(rows) if len(folders) > 1 else rows).select(*self._empty.columns)
 
     def _latest_commit_wins(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("_commit"))
-        return rows.withColumn("_age", F.rank().over(newest_first)).where(F.col("_age") == 1)
+        return rows.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1)
 
-    def _write(self, rows: DataFrame, name: str) -> None:
+    def _write(self, rows: DataFrame, folder: _Commits) -> None:
         ordered = rows.select(*self._empty.columns).sortWithinPartitions(*self._keys)
-        ordered.write.save(f"{self._path}/{name}", self._format, "overwrite", **_WRITE_OPTIONS)
-        self._written.add(name)
-
-    def _drop_own_folders(self, keep: set[str]) -> None:
-        """Remove the outdated commits that this object wrote; those of other runs stay.
-
-        The table before the newest snapshot is kept, for running readers and for a repeat.
-        """
-        for name in self._written - keep:
-            file_system, location = hadoop_path(self._spark, f"{self._path}/{name}")
-            file_system.delete(location, True)
-        self._written &= keep
-
-
-def _commit_of(folder: str) -> int:
-    return int(folder.partition("-")[0])
+        ordered.write.save(self._path_of(folder), self._format, "overwrite", **_WRITE_OPTIONS)
+        self._own_folders_last_needed[folder] = time.monotonic()
+        self._drop_own_folders(needed={*self._live_folders(before=folder.last), folder})
+
+    def _drop_own_folders(self, needed: set[_Commits]) -> None:
+        """Remove the outdated folders that this object wrote; those of other runs stay."""
+        now = time.monotonic()
+        for folder, last_needed in list(self._own_folders_last_needed.items()):
+            if folder in needed:
+                self._own_folders_last_needed[folder] = now
+            elif now - last_needed >= self._grace_seconds:
+                file_system, location = hadoop_path(self._spark, self._path_of(folder))
+                file_system.delete(location, True)
+                del self._own_folders_last_needed[folder]

@@ -1,10 +1,13 @@
 """The folders that a job keeps under its output folder."""
 
+from __future__ import annotations
+
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from crestline.storage import exists
+from crestline.storage import exists, hadoop_path
 
 
 @dataclass(frozen=True)
@@ -13,6 +16,27 @@ class Output:
 
     root: str
 
+    @classmethod
+    def claim(cls, spark: SparkSession, root: str, job: str) -> Output:
+        """Take a new or empty folder for ``job``, or one that the same job has used before.
+
+        A rerun replaces what it finds, so a folder that holds anything else is refused.
+        """
+        output = cls(root)
+        file_system, marker = hadoop_path(spark, output.folder(f"_crestline-{job}"))
+        if not file_system.exists(marker):
+            if exists(spark, root) and len(file_system.listStatus(marker.getParent())) > 0:
+                raise FileExistsError(f"{root} is not empty, and not the output of {job}.")
+            file_system.createNewFile(marker)
+        return output
+
+    @classmethod
+    def create(cls, spark: SparkSession, root: str) -> Output:
+        """Take a folder that does not exist yet."""
+        if exists(spark, root):
+            raise FileExistsError(f"The output folder already exists: {root}")
+        return cls(root)
+
     @property
     def result(self) -> str:
         """What the job is run for."""
@@ -35,15 +59,10 @@ class Output:
         """Any further folder."""
         return f"{self.root.rstrip('/')}/{name}"
 
-    def require_new(self, spark: SparkSession) -> None:
-        """Refuse an output folder that already exists."""
-        if exists(spark, self.root):
-            raise FileExistsError(f"The output folder already exists: {self.root}")
-
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+    return spark.createDataFrame([], schema).where(F.lit(False))
 
 
 def read_stored(spark: SparkSession, path: str, schema: str, format: str = "parquet") -> DataFrame:

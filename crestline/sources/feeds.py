@@ -6,7 +6,7 @@ others insist on real dates, so that corrections and calendar periods can be tol
 """
 
 from crestline.functions import dates, numbers
-from crestline.functions.fields import split_filled_fields, split_quoted_fields, unquote
+from crestline.functions.fields import split_filled_fields, split_quoted_fields, undouble_quotes
 from crestline.sources.layout import Field, Layout
 
 # The header lines of the two feeds that have one.
@@ -71,7 +71,7 @@ WORLD_DEATHS = Layout(
     max_fields=8,
     header=WORLD_HEADER,
     split=split_quoted_fields,
-    content=unquote,
+    content=undouble_quotes,
 )
 WORLD_CASES = WORLD_DEATHS.adding(Field("confirmed", 5, numbers.decimal_count))
 WORLD_REPORTS = WORLD_CASES.adding(

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crestline.functions.dates import in_utc
 from crestline.functions.fields import split_fields
 from crestline.operators.skew import broadcast_if_small
 from crestline.sources.location import Source
@@ -42,13 +43,19 @@ def stream_delivered_lines(spark: SparkSession, source: Source) -> DataFrame:
 def stream_received_lines(spark: SparkSession, source: Source) -> DataFrame:
     """A stream of lines with at least ``received_at`` and ``raw_line``.
 
-    Text is received at the time, in UTC, of the trigger that picks it up. Spark logs that time,
-    so a repeated trigger gives the same rows. A line table is replayed with its recorded times.
+    A line table is replayed with its recorded times. Text and messages are received at the time,
+    in UTC, of the trigger that picks them up; Spark logs it, so a repeat gives the same rows.
     """
-    if source.format == "text":
-        now = F.convert_timezone(None, F.lit("UTC"), F.current_timestamp())
-        return open_stream(spark, source, _TEXT).select(now.alias("received_at"), "raw_line")
-    return open_stream(spark, source, RECEIVED_LINES)
+    if not source.path:
+        messages = spark.readStream.load(format=source.format, **source.options)
+    elif source.format == "text":
+        messages = open_stream(spark, source, "value string")
+    else:
+        return open_stream(spark, source, RECEIVED_LINES)
+    return messages.select(
+        in_utc(F.current_timestamp()).alias("received_at"),
+        F.col("value").cast("string").alias("raw_line"),
+    )
 
 
 def number_lines(lines: DataFrame, after_id: Column | None = None) -> DataFrame:

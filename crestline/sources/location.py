@@ -6,10 +6,11 @@ from dataclasses import dataclass, field
 
 @dataclass(frozen=True)
 class Source:
-    """A file, folder or glob to read.
+    """Input to read.
 
     Attributes:
-        path: Any location that Spark can read.
+        path: A file, folder or glob. The province and state streams also take a source of messages,
+            such as the format ``"kafka"``, which has an empty path and one line in each ``value``.
         format: ``"text"`` for a feed's own delimited files, or a table format such as
             ``"parquet"`` for the feed's table. Posts also take ``"linewise"``.
         options: Options for Spark's reader, such as ``maxBytesPerTrigger``.

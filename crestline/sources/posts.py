@@ -50,7 +50,7 @@ def sound_posts(exports: DataFrame) -> DataFrame:
 
     def value(position: int) -> Column:
         field = fields.field_at(F.col("fields"), position)
-        return F.when(~field.isin("", '""'), fields.unquote(field))
+        return F.when(field != "", fields.undouble_quotes(field))
 
     return (
         _inspected_records(exports)

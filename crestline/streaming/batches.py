@@ -49,8 +49,8 @@ def on_whole_batches(
     been added to it. So ``reduce`` must keep the columns of ``rows`` and accept its own output, and
     ``publish`` must replace what it wrote for a batch before. The state is one reduced batch.
     """
-    path = job.folders.state("open_batch")
-    carry = KeyedTable(rows.sparkSession, path, rows.schema.simpleString(), ["batch_start"])
+    path, schema = job.folders.state("open_batch"), rows.schema.simpleString()
+    carry = KeyedTable(rows.sparkSession, path, schema, ["batch_start"], grace_seconds=0)
 
     def store(arrived: DataFrame, commit: int) -> None:
         carried = carry.read(before=commit)

@@ -42,7 +42,8 @@ def start_closing_peaks(
     peaks of the days that are still open are kept as state.
     """
     lines = stream_received_lines(spark, source)
-    job = StreamJob(output, seconds, once).quarantine(feeds.PROVINCE_TOTALS.rejects(lines))
+    job = StreamJob(Output.claim(spark, output, "closing-peaks"), seconds, once)
+    job.quarantine(feeds.PROVINCE_TOTALS.rejects(lines))
     calendar, open_peaks = _calendar(spark, job.folders), _open_peaks(spark, job.folders)
 
     def store(arrived: DataFrame, commit: int) -> None:

@@ -33,7 +33,8 @@ def start_running_icu_peaks(
     region's current report, and ranks anew just the days that a trigger touches.
     """
     lines = stream_delivered_lines(spark, source)
-    job = StreamJob(output, seconds, once).quarantine(feeds.HOSPITAL_LOADS.rejects(lines))
+    job = StreamJob(Output.claim(spark, output, "running-icu-peaks"), seconds, once)
+    job.quarantine(feeds.HOSPITAL_LOADS.rejects(lines))
     peaks = peak_table(spark, output)
     loads = KeyedTable(
         spark, job.folders.state("loads"), _LOADS, ["day", "region"], merge=corrected_loads

@@ -1,23 +1,20 @@
 """Jobs on the post stream. No post is too late: it counts for the time at which it was posted.
 
-Spark keeps the counts and hands over those that a trigger changed. Counts only grow, so a
-location's peak is the best of all counts ever handed over, and no trigger rereads older ones.
+For the peaks, Spark keeps the counts and hands over those that a trigger changed. Counts only grow,
+so a location's peak is the best of all counts ever handed over, and no trigger rereads older ones.
 """
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crestline.functions.dates import interval_start, seconds_between
 from crestline.operators.peaks import count_per_group
-from crestline.operators.series import with_run_number
-from crestline.plans.posts import busiest_periods, daily_counts
+from crestline.plans.posts import busiest_periods, daily_counts, joined_runs, post_runs
 from crestline.sinks.keyed_table import KeyedTable
 from crestline.sinks.output import Output
 from crestline.sources.location import Source
 from crestline.sources.posts import stream_posts, timed_posts
-from crestline.storage import materialize
 from crestline.streaming.runner import StreamJob, replay_table
 
 TRIGGER_SECONDS = 60
@@ -26,7 +23,7 @@ MIN_BURST_POSTS = 5
 
 _PEAK_DAYS = "location string, day date, post_count bigint"
 _PEAK_HOURS = "location string, window_start timestamp_ntz, post_count bigint"
-_BURSTS = "location string, first_post timestamp_ntz, last_post timestamp_ntz, post_count bigint"
+_RUNS = "location string, first_post timestamp_ntz, last_post timestamp_ntz, post_count bigint"
 
 
 def start_peak_days(
@@ -44,7 +41,8 @@ def start_peak_days(
         table.upsert(busiest_periods(changed), commit)
 
     counts = daily_counts(timed_posts(stream_posts(spark, source)))
-    return StreamJob(output, seconds, once).on_trigger(counts, store, "update")
+    job = StreamJob(Output.claim(spark, output, "peak-days"), seconds, once)
+    return job.on_trigger(counts, store, "update")
 
 
 def peak_day_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -70,7 +68,8 @@ def start_peak_hours(
     hour = F.window("time", "60 minutes", "15 minutes")["start"]
     posts = timed_posts(stream_posts(spark, source)).select("location", hour.alias("window_start"))
     counts = count_per_group(posts, ["location", "window_start"], "post_count")
-    return StreamJob(output, seconds, once).on_trigger(counts, store, "update")
+    job = StreamJob(Output.claim(spark, output, "peak-hours"), seconds, once)
+    return job.on_trigger(counts, store, "update")
 
 
 def peak_hour_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -86,42 +85,31 @@ def start_bursts(
     seconds: int = TRIGGER_SECONDS,
     once: bool = False,
     max_pause: int = MAX_PAUSE_SECONDS,
-    min_posts: int = MIN_BURST_POSTS,
 ) -> StreamJob:
-    """Keep each location's runs of at least ``min_posts`` posts, ``max_pause`` seconds apart.
+    """Keep each location's runs of posts that are at most ``max_pause`` seconds apart.
 
-    Session windows would sort all posts of a location in one task. Here they are first counted
-    into slots of ``max_pause`` seconds, which no pause can split, so that a location has at most
-    one row per slot of the calendar. A late post may join two runs, so the bursts of each location
-    that a trigger touches are derived anew from its slots.
+    A trigger stores the runs among its own posts, and the table joins those that touch. So a late
+    post can join two runs, or turn a short run into a burst.
     """
-    job, table = StreamJob(output, seconds, once), burst_table(spark, output)
-    slots = KeyedTable(
-        spark, job.folders.state("slots"), f"{_BURSTS}, slot timestamp_ntz", ["location", "slot"]
-    )
+    table = _run_table(spark, output, max_pause)
 
-    def store(changed: DataFrame, commit: int) -> None:
-        changed = materialize(changed)
-        slots.upsert(changed, commit)
-        runs = _runs(slots.lookup(changed.select("location")), max_pause)
-        table.upsert(runs.where(F.col("post_count") >= min_posts), commit)
-
-    counts = (
-        timed_posts(stream_posts(spark, source))
-        .where(F.col("location").isNotNull())
-        .groupBy("location", interval_start(F.col("time"), max_pause).alias("slot"))
-        .agg(
-            F.min("time").alias("first_post"),
-            F.max("time").alias("last_post"),
-            F.count("*").alias("post_count"),
-        )
-    )
-    return job.on_trigger(counts, store, "update")
+    def store(posts: DataFrame, commit: int) -> None:
+        table.upsert(post_runs(posts, max_pause), commit)
+
+    located = timed_posts(stream_posts(spark, source)).where(F.col("location").isNotNull())
+    job = StreamJob(Output.claim(spark, output, "bursts"), seconds, once)
+    return job.on_trigger(located.select("location", "time"), store)
 
 
-def burst_table(spark: SparkSession, output: str) -> KeyedTable:
-    """The table that :func:`start_bursts` keeps; a commit replaces all bursts of a location."""
-    return KeyedTable(spark, Output(output).result, _BURSTS, ["location"])
+def read_bursts(
+    spark: SparkSession,
+    output: str,
+    *,
+    max_pause: int = MAX_PAUSE_SECONDS,
+    min_posts: int = MIN_BURST_POSTS,
+) -> DataFrame:
+    """The runs of :func:`start_bursts`, started with this ``max_pause``, that are long enough."""
+    return _run_table(spark, output, max_pause).read().where(F.col("post_count") >= min_posts)
 
 
 def running_location_peak_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,22 +124,13 @@ def location_peak_window_stream(spark: SparkSession, data_dir: str) -> DataFrame
 
 def location_post_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of at least five posts from one location with no pause of over ten minutes."""
-    return burst_table(spark, _replay(start_bursts, spark, data_dir)).read()
+    return read_bursts(spark, _replay(start_bursts, spark, data_dir))
 
 
 _replay = partial(replay_table, table="posts")
 _busiest_hours = partial(busiest_periods, period="window_start")
 
 
-def _runs(slots: DataFrame, max_pause: int) -> DataFrame:
-    in_order = Window.partitionBy("location").orderBy("slot")
-    pause = seconds_between(F.lag("last_post").over(in_order), F.col("first_post"))
-    return (
-        with_run_number(slots, in_order, continues=pause <= max_pause)
-        .groupBy("location", "run")
-        .agg(
-            F.min("first_post").alias("first_post"),
-            F.max("last_post").alias("last_post"),
-            F.sum("post_count").alias("post_count"),
-        )
-    )
+def _run_table(spark: SparkSession, output: str, max_pause: int) -> KeyedTable:
+    join = partial(joined_runs, max_pause=max_pause)
+    return KeyedTable(spark, Output(output).result, _RUNS, ["location", "first_post"], merge=join)

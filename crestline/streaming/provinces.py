@@ -42,7 +42,8 @@ def start_province_peaks(
     Batches are independent of each other. A batch with no usable line gets an empty list.
     """
     lines = stream_received_lines(spark, source)
-    job = StreamJob(output, seconds, once).quarantine(feeds.PROVINCES_AS_SENT.rejects(lines))
+    job = StreamJob(Output.claim(spark, output, "province-peaks"), seconds, once)
+    job.quarantine(feeds.PROVINCES_AS_SENT.rejects(lines))
     # An unusable line is blanked, not dropped, so that its batch still gets a document.
     entries = with_batch_start(feeds.PROVINCES_AS_SENT.inspect(lines), seconds).select(
         "batch_start",
@@ -71,7 +72,8 @@ def start_province_load(
 ) -> StreamJob:
     """Append each usable province line exactly once to a typed table."""
     lines = stream_received_lines(spark, source)
-    job = StreamJob(output, seconds, once).quarantine(feeds.PROVINCE_TOTALS.rejects(lines))
+    job = StreamJob(Output.claim(spark, output, "province-load"), seconds, once)
+    job.quarantine(feeds.PROVINCE_TOTALS.rejects(lines))
     return job.append(feeds.PROVINCE_REPORTS.parse(lines).drop("raw_line"), "result")
 
 
@@ -90,7 +92,8 @@ def start_running_peaks(
 ) -> StreamJob:
     """Keep a table of the leading province per day and region over the whole stream."""
     lines = stream_received_lines(spark, source)
-    job = StreamJob(output, seconds, once).quarantine(feeds.PROVINCES_AS_SENT.rejects(lines))
+    job = StreamJob(Output.claim(spark, output, "running-peaks"), seconds, once)
+    job.quarantine(feeds.PROVINCES_AS_SENT.rejects(lines))
     peaks = leading_provinces(feeds.PROVINCES_AS_SENT.parse(lines))
     return job.on_trigger(peaks, peak_table(spark, output).upsert, "update")
 
@@ -110,7 +113,8 @@ def start_leader_changelog(
 ) -> StreamJob:
     """Log a record whenever a batch creates or alters the running peak of a day and region."""
     lines = stream_received_lines(spark, source)
-    job = StreamJob(output, seconds, once).quarantine(feeds.PROVINCES_AS_SENT.rejects(lines))
+    job = StreamJob(Output.claim(spark, output, "leader-changelog"), seconds, once)
+    job.quarantine(feeds.PROVINCES_AS_SENT.rejects(lines))
     entries = with_batch_start(feeds.PROVINCES_AS_SENT.parse(lines), seconds)
     settled = KeyedTable(
         spark, job.folders.state("peaks"), _PEAKS, REGION_DAY, merge=leading_provinces

@@ -2,12 +2,12 @@
 
 from crestline.sources.feeds_sql import PROVINCE_LINES, PROVINCES_AS_SENT, number
 
-_BATCH_START = "time_bucket(INTERVAL 5 SECONDS, received_at) AS batch_start"
-_LEADER = "first(province ORDER BY total DESC, province)"
+BATCH_START = "time_bucket(INTERVAL 5 SECONDS, received_at) AS batch_start"
+LEADER = "first(province ORDER BY total DESC, province)"
 _DEGREES = r"[+-]?[0-9]{1,3}(\.[0-9]+)?"
 
 PROVINCE_DAILY_PEAK_STREAM = f"""
-SELECT {_BATCH_START}, day, region, {_LEADER} AS province, max(total)::VARCHAR AS total
+SELECT {BATCH_START}, day, region, {LEADER} AS province, max(total)::VARCHAR AS total
 FROM {PROVINCES_AS_SENT} GROUP BY batch_start, day, region
 """
 
@@ -17,7 +17,7 @@ WITH documents AS (
     FROM ({PROVINCE_DAILY_PEAK_STREAM}) GROUP BY batch_start
 )
 SELECT batch_start, coalesce(entries, []) AS content
-FROM (SELECT DISTINCT {_BATCH_START} FROM province_lines) LEFT JOIN documents USING (batch_start)
+FROM (SELECT DISTINCT {BATCH_START} FROM province_lines) LEFT JOIN documents USING (batch_start)
 """
 
 PROVINCE_FEED_LOAD = f"""
@@ -28,15 +28,15 @@ FROM {PROVINCE_LINES}
 """
 
 RUNNING_PROVINCE_PEAK = f"""
-SELECT day, region, {_LEADER} AS province, max(total) AS total
+SELECT day, region, {LEADER} AS province, max(total) AS total
 FROM {PROVINCES_AS_SENT} GROUP BY day, region
 """
 
 PROVINCE_LEADER_CHANGELOG = f"""
 WITH lines AS (
-    SELECT {_BATCH_START}, day, region, province, total FROM {PROVINCES_AS_SENT}
+    SELECT {BATCH_START}, day, region, province, total FROM {PROVINCES_AS_SENT}
 ), peaks AS (
-    SELECT a.batch_start, a.day, a.region, {_LEADER} AS province, max(total) AS total
+    SELECT a.batch_start, a.day, a.region, {LEADER} AS province, max(total) AS total
     FROM (SELECT DISTINCT batch_start, day, region FROM lines) a
     JOIN lines b ON a.day = b.day AND a.region = b.region AND b.batch_start <= a.batch_start
     GROUP BY a.batch_start, a.day, a.region
@@ -46,17 +46,3 @@ FROM peaks
 WINDOW batches AS (PARTITION BY day, region ORDER BY batch_start)
 QUALIFY province IS DISTINCT FROM old_province OR total IS DISTINCT FROM old_total
 """
-
-PROVINCE_PEAK_LATE_CUTOFF = f"""
-WITH lines AS (
-    SELECT {_BATCH_START}, day, region, province, total FROM {PROVINCE_LINES}
-), judged AS (
-    SELECT *, coalesce(max(day) OVER earlier - day > 7, false) AS late,
-           max(day) OVER () - day > 7 AS closed
-    FROM lines
-    WINDOW earlier AS (ORDER BY batch_start GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-)
-SELECT day, region, {_LEADER} FILTER (NOT late) AS province, max(total) FILTER (NOT late) AS total,
-       count(*) FILTER (late) AS late_lines, closed
-FROM judged GROUP BY day, region, closed
-"""

@@ -18,13 +18,13 @@ class StreamJob:
     """The queries that fill one output folder, each with its checkpoint in that folder.
 
     Args:
-        output: The output folder.
+        folders: The output folder.
         seconds: The time between triggers.
         once: Work off the input that is there and end, instead of following the source.
     """
 
-    def __init__(self, output: str, seconds: int, once: bool) -> None:
-        self.folders = Output(output)
+    def __init__(self, folders: Output, seconds: int, once: bool) -> None:
+        self.folders = folders
         self.queries: list[StreamingQuery] = []
         self._trigger = {"availableNow": True} if once else {"processingTime": f"{seconds} seconds"}
 

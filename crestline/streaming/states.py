@@ -47,7 +47,8 @@ def start_state_increases(
     """
     lines = stream_received_lines(spark, source)
     cut_short = feeds.STATES_AS_SENT.rejects(lines).where(F.col("reason").isin("blank", "short"))
-    job = StreamJob(output, seconds, once).quarantine(cut_short)
+    job = StreamJob(Output.claim(spark, output, "state-increases"), seconds, once)
+    job.quarantine(cut_short)
     counts = with_batch_start(feeds.STATES_AS_SENT.parse(lines), seconds).select(
         "batch_start", "state", "month", "hospitalized"
     )
@@ -85,7 +86,8 @@ def start_running_increases(
         table.replace(greatest_steps(monthly_steps(materialize(sums))), commit)
 
     sums = monthly_sums(feeds.STATES_AS_SENT.parse(stream_received_lines(spark, source)))
-    return StreamJob(output, seconds, once).on_trigger(sums, store, "complete")
+    job = StreamJob(Output.claim(spark, output, "running-increases"), seconds, once)
+    return job.on_trigger(sums, store, "complete")
 
 
 def increase_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -107,7 +109,8 @@ def start_state_load(
     shuffle every copy of a report to one task. A report is new while its first trigger is its last.
     """
     lines = stream_received_lines(spark, source)
-    job = StreamJob(output, seconds, once).quarantine(feeds.STATE_REPORTS.rejects(lines))
+    job = StreamJob(Output.claim(spark, output, "state-load"), seconds, once)
+    job.quarantine(feeds.STATE_REPORTS.rejects(lines))
     sightings = (
         feeds.STATE_REPORTS.parse(lines)
         .withColumn("trigger", F.current_timestamp())
@@ -135,7 +138,7 @@ def start_batch_health(
     once: bool = False,
 ) -> StreamJob:
     """Log for each batch how many lines were usable, dropped, or already sent in an earlier one."""
-    job = StreamJob(output, seconds, once)
+    job = StreamJob(Output.claim(spark, output, "batch-health"), seconds, once)
     seen = KeyedTable(spark, job.folders.state("seen_lines"), "raw_line string", ["raw_line"])
 
     def count_copies(lines: DataFrame) -> DataFrame:

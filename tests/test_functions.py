@@ -52,7 +52,7 @@ CASES = {
         "1/22/2020 24:00": None,
     },
     fields.split_filled_fields: {"a,,b,,": ["a", "", "b"], "a, ": ["a", " "], ",,": [], "": []},
-    fields.split_quoted_fields: {'a"b': None, '"a"b,c': None, '"a': None, ',"",': ["", '""', ""]},
+    fields.split_quoted_fields: {'a"b': None, '"a"b,c': None, '"a': None, ',"",': ["", "", ""]},
     text.normalize_name: {" ØVRE\t\n Dal ": "øvre dal", " \r": None, "a\xa0": "a\xa0"},
     text.lower_case: {"İI": "İI".lower(), "ΟΔΟΣ": "οδος", "TITLE": "title"},
     text.tags_of: {"['A', 'a', '', 'É']": ["a", "é"], "['a', 'open": ["a"], "[]": []},
@@ -100,7 +100,7 @@ def test_quoted_records_survive_a_round_trip(spark, records):
     def parse(whole: Column) -> Column:
         return F.transform(
             F.array_remove(fields.split_quoted_records(whole), ""),
-            lambda record: F.transform(fields.split_quoted_fields(record), fields.unquote),
+            lambda record: F.transform(fields.split_quoted_fields(record), fields.undouble_quotes),
         )
 
     assert evaluate(spark, parse, [written.getvalue()]) == [records]

@@ -17,6 +17,7 @@ from crestline.plans import (
     states_sql,
     world_sql,
 )
+from crestline.streaming import cutoff_sql
 from crestline.streaming import hospitals_sql as hospital_stream_sql
 from crestline.streaming import posts_sql as post_stream_sql
 from crestline.streaming import provinces_sql as province_stream_sql
@@ -27,7 +28,7 @@ _SQL_MODULES = (
     *(deliveries_sql, loads_sql, peaks_sql),
     *(audits_sql, counties_sql, county_history_sql, hospitals_sql, models_sql),
     *(posts_sql, provinces_sql, states_sql, world_sql),
-    *(hospital_stream_sql, post_stream_sql, province_stream_sql, state_stream_sql),
+    *(cutoff_sql, hospital_stream_sql, post_stream_sql, province_stream_sql, state_stream_sql),
 )
 _STATEMENTS = ChainMap(*map(vars, _SQL_MODULES))
 

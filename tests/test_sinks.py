@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from crestline.sinks.documents import nest_documents, write_documents
 from crestline.sinks.keyed_table import KeyedTable
+from crestline.sinks.output import Output
 from crestline.sinks.text import key_value_line, write_text
 from tests.compare import assert_rows
 from tests.tables import stored_lines
@@ -13,6 +14,14 @@ from tests.tables import stored_lines
 PAIRS = "key string, value int"
 
 
+def test_an_output_folder_belongs_to_one_job(spark, tmp_path):
+    for _ in range(2):
+        Output.claim(spark, str(tmp_path / "output"), "first")
+    for folder in (tmp_path / "output", tmp_path):
+        with pytest.raises(FileExistsError, match="not the output of second"):
+            Output.claim(spark, str(folder), "second")
+
+
 def test_documents_keep_null_fields_and_replace_an_earlier_run(spark, tmp_path):
     write_documents(spark.createDataFrame([("old", 0)], PAIRS), str(tmp_path))
     stored = write_documents(spark.createDataFrame([(None, 1), ("", 2)], PAIRS), str(tmp_path))
@@ -43,9 +52,9 @@ def test_text_files_in_name_order_are_sorted_and_never_overwritten(spark, tmp_pa
 
 @pytest.mark.parametrize("format", ["parquet", "json"])
 def test_a_keyed_table_acts_like_a_dictionary(spark, tmp_path, format):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], format=format, snapshot_every=3)
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], format=format, merge_every=2)
     keys, current = [None, "", "a", "b", "😷"], {}
-    for commit in range(7):
+    for commit in range(9):
         before = dict(current)
         changes = {keys[commit % 5]: commit, keys[commit * 2 % 5]: None}
         current.update(changes)
@@ -62,17 +71,27 @@ def test_a_failed_commit_is_invisible_and_a_repeated_one_replaces_itself(spark,
     table.upsert(spark.createDataFrame([("a", 1)], PAIRS), 0)
     table.upsert(spark.createDataFrame([("a", 2), ("b", 2)], PAIRS), 1)
     # A stop while the files were being moved into place leaves them without their marker.
-    next(tmp_path.glob("*1-changes/_SUCCESS")).unlink()
+    next(tmp_path.glob("*1/_SUCCESS")).unlink()
     assert_rows(table.read(), [("a", 1)])
     assert table.next_commit() == 1
     table.upsert(spark.createDataFrame([("c", 3)], PAIRS), 1)
     assert_rows(table.read(), [("a", 1), ("c", 3)])
 
 
-def test_a_table_removes_only_outdated_commits_of_its_own_run(spark, tmp_path):
+def test_commits_are_merged_in_tiers(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], merge_every=3)
+    for commit in range(13):
+        table.upsert(spark.range(commit, commit + 1, numPartitions=1), commit)
+    folders = {file.split("/")[-2] for file in table.read().inputFiles()}
+    assert folders == {"00000000-00000008", "00000009-00000011", "00000012-00000012"}
+    assert_rows(table.read(), [(commit,) for commit in range(13)])
+
+
+@pytest.mark.parametrize(("grace", "kept"), [(0, [0, 3, 4]), (600, [0, 1, 2, 3, 4])])
+def test_a_table_removes_only_outdated_commits_of_its_own_run(spark, tmp_path, grace, kept):
     rows = spark.createDataFrame([("a", 1)], PAIRS)
     KeyedTable(spark, str(tmp_path), PAIRS, ["key"]).replace(rows, 0)
-    second_run = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
+    second_run = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], grace_seconds=grace)
     for commit in range(1, 5):
         second_run.replace(rows, commit)
-    assert sorted(int(folder.name[:10]) for folder in tmp_path.iterdir()) == [0, 3, 4]
+    assert sorted(int(folder.name.split("-")[1]) for folder in tmp_path.iterdir()) == kept

@@ -17,6 +17,7 @@ from crestline.sources.layout import Layout
 from crestline.sources.tables import read_table
 from crestline.streaming import (
     cutoff,
+    cutoff_sql,
     hospitals,
     hospitals_sql,
     posts,
@@ -90,7 +91,7 @@ JOBS = [
         cutoff.start_closing_peaks,
         "province_lines",
         cutoff.read_closing_peaks,
-        provinces_sql.PROVINCE_PEAK_LATE_CUTOFF,
+        cutoff_sql.PROVINCE_PEAK_LATE_CUTOFF,
         writes_per_trigger=4,
     ),
     Job(
@@ -147,9 +148,9 @@ JOBS = [
     Job(
         posts.start_bursts,
         "posts",
-        stored(posts.burst_table),
+        posts.read_bursts,
         posts_sql.LOCATION_POST_BURSTS_STREAM,
-        writes_per_trigger=2,
+        writes_per_trigger=1,
     ),
 ]
 
@@ -222,6 +223,13 @@ def test_live_text_gives_one_document_per_batch(spark, tmp_path):
     assert timedelta(0) < age < timedelta(minutes=10)
 
 
+def test_a_source_of_messages_gives_one_line_per_value(spark, tmp_path):
+    numbers = Source("", "rate-micro-batch", {"rowsPerBatch": "3"})
+    provinces.start_province_load(spark, numbers, str(tmp_path), once=True).wait()
+    rejects = spark.read.parquet(str(tmp_path / "rejects")).drop("received_at")
+    assert_rows(rejects, [("0", "short"), ("1", "short"), ("2", "short")])
+
+
 def test_oversized_batches_lose_no_entry(spark, odd_dir, tmp_path):
     landing = Landing(tmp_path, "province_lines")
     landing.add(table_rows(odd_dir, "province_lines"))
@@ -301,9 +309,10 @@ def test_a_late_post_joins_two_bursts(spark, tmp_path):
     first, second, third = at(1, 50), at(2, 10), at(2, 20, 1)
     landing.add(posts_at(first, second, third) * 5)
     landing.run(spark, posts.start_bursts)
-    bursts = posts.burst_table(spark, landing.output)
-    assert_rows(bursts.read(), [("Alba", time, time, 5) for time in (first, second, third)])
+    bursts = posts.read_bursts(spark, landing.output)
+    assert_rows(bursts, [("Alba", time, time, 5) for time in (first, second, third)])
 
     landing.add(posts_at(at(2, 0)))
     landing.run(spark, posts.start_bursts)
-    assert_rows(bursts.read(), [("Alba", first, second, 11), ("Alba", third, third, 5)])
+    bursts = posts.read_bursts(spark, landing.output)
+    assert_rows(bursts, [("Alba", first, second, 11), ("Alba", third, third, 5)])
