@@ -30,6 +30,7 @@ BATCH_JOBS = {
     "hospital-load": loads.run_hospital_load,
     "post-load": loads.run_post_load,
     "county-gate": loads.run_county_gate,
+    "quarantine": loads.run_quarantine,
     "report-upsert": deliveries.run_report_upsert,
     "month-refresh": deliveries.run_month_refresh,
 }

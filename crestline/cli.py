@@ -9,6 +9,7 @@ from typing import Any
 
 from crestline.catalog import BATCH_JOBS, REPORTS, STREAM_JOBS
 from crestline.session import build_session
+from crestline.sinks.document_store import DocumentStore
 from crestline.sources.location import Source
 
 _CATALOG = {"run": BATCH_JOBS, "stream": STREAM_JOBS, "report": REPORTS}
@@ -73,6 +74,8 @@ def _job_settings(job: Callable, args: argparse.Namespace) -> dict[str, Any]:
         settings["source"] = Source(
             settings["source"], settings.pop("format", "text"), settings.pop("options", {})
         )
+    if settings.get("store"):
+        settings["store"] = DocumentStore(**settings["store"])
     inspect.signature(job).bind(spark=None, **settings)
     return settings
 

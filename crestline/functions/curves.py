@@ -48,6 +48,8 @@ def logistic_wave_fit(days: Column, totals: Column) -> Column:
 
 def pool_violators(values: np.ndarray) -> np.ndarray:
     """Isotonic regression: neighbours that fall are pooled to their mean until none do."""
+    if (np.diff(values) >= 0).all():
+        return values.astype(float)
     sums, sizes = [], []
     for total in values.tolist():
         size = 1

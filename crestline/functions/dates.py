@@ -12,6 +12,8 @@ from crestline.functions.text import matches
 LOOSE_TIME_SHAPE = r"\d{4}-\d\d?-\d\d?\s+\d\d?:\d\d?:\d\d?"
 STANDARD_TIME_SHAPE = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_DAY_SECONDS = 24 * 60 * 60
 _NOT_YEAR_ZERO = "(?!0000)"
 _MONTH_FIRST = rf"(\d\d?)/(\d\d?)/{_NOT_YEAR_ZERO}(\d{{4}})"
 
@@ -80,8 +82,7 @@ def is_month_end(day: Column) -> Column:
 
 def in_utc(instant: Column) -> Column:
     """What a clock in UTC shows at an instant, as a time without zone."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH))
 
 
 def seconds_between(start: Column, end: Column) -> Column:
@@ -89,10 +90,26 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("bigint")
 
 
+def slot_number(time: Column, seconds: int) -> Column:
+    """Which slot of ``seconds``, counted from 1970, holds a ``time`` of whole seconds."""
+    return F.floor(seconds_between(F.expr(_EPOCH), time) / seconds)
+
+
+def slot_start(number: Column, seconds: int) -> Column:
+    """The time at which the slot with a :func:`slot_number` begins."""
+    return F.timestamp_add("SECOND", number * seconds, F.expr(_EPOCH))
+
+
 def interval_start(time: Column, seconds: int) -> Column:
-    """The start of the clock interval that holds ``time``; intervals are laid from midnight."""
+    """The start of the clock interval that holds ``time``; intervals are laid from midnight.
+
+    ``time`` must not be null. Intervals that fill a day are Spark's tumbling windows, which need no
+    calendar arithmetic.
+    """
     if seconds < 1:
         raise ValueError(f"An interval lasts at least one second, not {seconds}.")
+    if _DAY_SECONDS % seconds == 0:
+        return F.window(time, f"{seconds} seconds")["start"]
     midnight = time.cast("date").cast("timestamp_ntz")
     elapsed = seconds_between(midnight, time)
     return F.timestamp_add("SECOND", elapsed - elapsed % seconds, midnight)

@@ -25,8 +25,10 @@ def normalize_name(text: Column) -> Column:
 
 def tags_of(listing: Column) -> Column:
     """The distinct lower-case tags of a listing such as ``['StayIn', 'stayin']``."""
-    tags = F.array_remove(F.regexp_extract_all(listing, F.lit("'([^']*)'"), 1), "")
-    return F.array_distinct(F.transform(tags, lower_case))
+    # The spaces keep what stands outside a tag from deciding how a sigma at its edge is lowered.
+    spaced = lower_case(F.replace(listing, F.lit("'"), F.lit(" ' ")))
+    tags = F.regexp_extract_all(spaced, F.lit("' ([^']*) '"), 1)
+    return F.array_distinct(F.array_remove(tags, ""))
 
 
 def string_array(*names: str) -> Column:

@@ -1,10 +1,13 @@
 """What all batch jobs share: the policy for unusable lines, and running on a data folder."""
 
-from collections.abc import Callable
-from typing import Literal
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crestline.concurrency import meanwhile
+from crestline.operators.rejects import Reduction, sift
 from crestline.sinks.documents import write_table
 from crestline.sinks.output import Output
 from crestline.sources.layout import Layout
@@ -20,19 +23,33 @@ class UnusableLineError(ValueError):
     """A job that was asked to be strict met a line that it cannot use."""
 
 
-def screen(lines: DataFrame, layout: Layout, output: Output, on_error: OnError) -> DataFrame:
-    """The usable lines, typed. The others are set aside, dropped, or made to fail the job.
+@contextmanager
+def screened(
+    lines: DataFrame,
+    layout: Layout,
+    output: Output,
+    on_error: OnError,
+    reduce: Reduction | None = None,
+) -> Iterator[DataFrame]:
+    """Give a block the usable lines, typed, and set aside, drop or fail on the others.
 
-    A job fails here, before it writes anything, so the result of its last run stays in place.
+    A job that aggregates passes its first step as ``reduce`` and gets the outcome, which lets one
+    scan serve both sides. A strict job fails before the block, so its last result stays in place.
     """
+    if on_error not in get_args(OnError):
+        raise ValueError(f"on_error must be one of {get_args(OnError)}, not {on_error!r}.")
+    if reduce:
+        usable, rejects = sift(layout.mark(lines), reduce)
+    else:
+        usable, rejects = layout.parse(lines), layout.rejects(lines)
+
     if on_error == "quarantine":
-        write_table(layout.rejects(lines), output.rejects)
-    elif on_error == "fail":
-        if bad := layout.rejects(lines).first():
-            raise UnusableLineError(f"{bad.file_name} ({bad.reason}): {bad.raw_line}")
-    elif on_error != "drop":
-        raise ValueError(f"on_error must be 'quarantine', 'drop' or 'fail', not {on_error!r}.")
-    return layout.parse(lines)
+        with meanwhile(write_table, rejects, output.rejects):
+            yield usable
+    elif on_error == "fail" and (bad := rejects.first()):
+        raise UnusableLineError(f"{bad.file_name} ({bad.reason}): {bad.raw_line}")
+    else:
+        yield usable
 
 
 def run_on_table(job: BatchJob, spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crestline.concurrency import meanwhile
 from crestline.jobs.common import run_on_table
 from crestline.operators.peaks import latest_per_key
 from crestline.plans.counties import MONTHS, PLACE, month_vector, peak_of_vector
@@ -62,8 +63,8 @@ def run_report_upsert(
 
     def merge(delivered: DataFrame, commit: int) -> None:
         lines = number_lines(delivered)
-        append_once(feeds.COUNTY_REPORTS.rejects(lines), folders.rejects, commit)
-        table.upsert(_latest_lines(feeds.COUNTY_REPORTS.parse(lines)), commit)
+        with meanwhile(append_once, feeds.COUNTY_REPORTS.rejects(lines), folders.rejects, commit):
+            table.upsert(_latest_lines(feeds.COUNTY_REPORTS.parse(lines)), commit)
 
     apply_new_deliveries(read_delivered_lines(spark, source), folders, per_commit, merge)
     return table.read()
@@ -85,13 +86,12 @@ def run_month_refresh(
         added = materialize(
             feeds.COUNTIES_AS_SENT.parse(lines)
             .groupBy("county", "delivered_on")
-            .agg(month_vector(F.col("month"), "count").alias("by_month"))
+            .agg(month_vector("month", "count").alias("by_month"))
         )
         history = _answer_history(answers.lookup(added.select("county"), before=commit), added)
         changed = history.where(~F.col("month").eqNullSafe(F.col("previous_month")))
-        append_once(changed.drop("by_month"), log, commit)
-        latest = latest_per_key(history, ["county"], ["month", "by_month"], order="delivered_on")
-        answers.upsert(latest, commit)
+        with meanwhile(append_once, changed.drop("by_month", "is_latest"), log, commit):
+            answers.upsert(history.where("is_latest"), commit)
 
     apply_new_deliveries(read_delivered_lines(spark, source), folders, per_commit, refresh)
     return read_stored(spark, log, _CHANGES)
@@ -114,12 +114,17 @@ def _latest_lines(reports: DataFrame) -> DataFrame:
 def _answer_history(stored: DataFrame, added: DataFrame) -> DataFrame:
     """Each county's sums and peak month after every added delivery, and its peak before it."""
     deliveries = Window.partitionBy("county").orderBy(F.asc_nulls_first("delivered_on"))
-    sums = F.array(*(F.sum(F.element_at("by_month", month)).over(deliveries) for month in MONTHS))
+    sums = F.array(*(F.expr(f"sum(by_month[{month - 1}])").over(deliveries) for month in MONTHS))
     return (
         added.unionByName(stored.drop("month"), allowMissingColumns=True)
         .withColumn("by_month", sums)
         .withColumn("month", peak_of_vector(F.col("by_month")))
-        .withColumn("previous_month", F.lag("month").over(deliveries))
+        .withColumns(
+            {
+                "previous_month": F.lag("month").over(deliveries),
+                "is_latest": F.lead("delivered_on").over(deliveries).isNull(),
+            }
+        )
         .where(F.col("delivered_on").isNotNull())
     )
 
@@ -132,4 +137,5 @@ def _dates(rows: DataFrame) -> list[str]:
 
 def _delivered_on(dates: list[str]) -> Column:
     """A filter of literals, with which a scan skips the files of other deliveries."""
-    return F.col("delivered_on").isin([F.lit(date).cast("date") for date in dates])
+    literals = ", ".join(f"DATE '{date}'" for date in dates)
+    return F.expr(f"delivered_on IN ({literals})") if dates else F.lit(False)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crestline.jobs.common import OnError, run_on_table, screen
+from crestline.concurrency import meanwhile
+from crestline.jobs.common import OnError, run_on_table, screened
 from crestline.operators.skew import broadcast_if_small
 from crestline.plans import audits
 from crestline.plans.hospitals import with_icu_share
@@ -17,6 +18,8 @@ from crestline.sources.posts import linewise_posts, read_exports, sound_posts, u
 from crestline.sources.tables import read_table
 from crestline.storage import fresh_folder, materialize
 
+_WORLD_COLUMNS = "line_id day country province last_update confirmed deaths recovered".split()
+_HOSPITAL_COLUMNS = "line_id day region in_ward icu hospitalized total_cases".split()
 _VERDICTS = (
     "file_name string, line_count bigint, bad_lines bigint, first_bad_line bigint, accepted boolean"
 )
@@ -34,10 +37,8 @@ def run_world_load(
     """Load the world files into a typed table, one row per usable line."""
     folders = Output.claim(spark, output, "world-load")
     lines = number_lines(read_delivered_lines(spark, source))
-    reports = screen(lines, feeds.WORLD_REPORTS, folders, on_error).select(
-        "line_id", "day", "country", "province", "last_update", "confirmed", "deaths", "recovered"
-    )
-    return write_table(reports, folders.result)
+    with screened(lines, feeds.WORLD_REPORTS, folders, on_error) as reports:
+        return write_table(reports.select(*_WORLD_COLUMNS), folders.result)
 
 
 def run_hospital_load(
@@ -47,26 +48,17 @@ def run_hospital_load(
     folders = Output.claim(spark, output, "hospital-load")
     lines = number_lines(read_delivered_lines(spark, source))
     adds_up = F.col("in_ward").cast("bigint") + F.col("icu") == F.col("hospitalized")
-    reports = with_icu_share(screen(lines, feeds.HOSPITAL_REPORTS, folders, on_error)).select(
-        "line_id",
-        "day",
-        "region",
-        "in_ward",
-        "icu",
-        "hospitalized",
-        "total_cases",
-        "ratio",
-        adds_up.alias("adds_up"),
-    )
-    return write_table(reports, folders.result)
+    with screened(lines, feeds.HOSPITAL_REPORTS, folders, on_error) as reports:
+        table = with_icu_share(reports.select(*_HOSPITAL_COLUMNS)).withColumn("adds_up", adds_up)
+        return write_table(table, folders.result)
 
 
 def run_post_load(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Load the sound records of CSV exports of posts into a table, and set the others aside."""
     folders = Output.claim(spark, output, "post-load")
     exports = read_exports(spark, source)
-    write_table(unsound_records(exports), folders.rejects)
-    return write_table(sound_posts(exports), folders.result)
+    with meanwhile(write_table, unsound_records(exports), folders.rejects):
+        return write_table(sound_posts(exports), folders.result)
 
 
 def run_county_gate(spark: SparkSession, source: Source, output: str) -> DataFrame:
@@ -84,13 +76,24 @@ def run_county_gate(spark: SparkSession, source: Source, output: str) -> DataFra
         .join(known.where("accepted"), "file_name", "anti")
         .subtract(known)
     )
-    for accepted, path in ((True, folders.result), (False, folders.rejects)):
-        files = broadcast_if_small(news.where(F.col("accepted") == accepted).select("file_name"))
-        append_once(lines.join(files, "file_name", "semi").select(*lines.columns), path, commit)
+
+    def lines_of(files: DataFrame) -> DataFrame:
+        names = broadcast_if_small(files.select("file_name"))
+        return lines.join(names, "file_name", "semi").select(*lines.columns)
+
+    with meanwhile(append_once, lines_of(news.where("NOT accepted")), folders.rejects, commit):
+        append_once(lines_of(news.where("accepted")), folders.result, commit)
     register.upsert(news, commit)
     return register.read()
 
 
+def run_quarantine(spark: SparkSession, source: Source, output: str) -> DataFrame:
+    """Store the unusable lines of the four unquoted feeds of a data folder in one table."""
+    folders = Output.claim(spark, output, "quarantine")
+    bad_lines = audits.bad_lines(audits.read_feeds(spark, source.path, audits.REQUIREMENTS))
+    return write_table(bad_lines, folders.result)
+
+
 def world_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The world feed as a typed table, with quoted names and three time formats understood."""
     return run_on_table(run_world_load, spark, data_dir, "world_lines")
@@ -116,7 +119,6 @@ def county_file_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_on_table(run_county_gate, spark, data_dir, "county_lines")
 
 
-def bad_line_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """One stored table of the unusable lines of the four unquoted feeds, each with its reason."""
-    bad_lines = audits.bad_lines(audits.read_feeds(spark, data_dir, audits.REQUIREMENTS))
-    return write_table(bad_lines, Output(output or fresh_folder(spark)).result)
+def bad_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unusable lines of the four unquoted feeds, each with its reason."""
+    return run_quarantine(spark, Source(data_dir, "parquet"), fresh_folder(spark))

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crestline.jobs.common import OnError, run_on_table, screen
+from crestline.jobs.common import OnError, run_on_table, screened
 from crestline.operators.ordering import with_position
+from crestline.operators.peaks import max_per_group
 from crestline.plans import counties, hospitals, posts, world
+from crestline.sinks.document_store import DocumentStore
 from crestline.sinks.documents import write_documents
 from crestline.sinks.output import Output
 from crestline.sinks.text import key_value_line, write_text
@@ -13,7 +15,6 @@ from crestline.sources import feeds
 from crestline.sources.lines import number_lines, read_delivered_lines
 from crestline.sources.location import Source
 from crestline.sources.posts import read_posts, timed_posts
-from crestline.storage import materialize
 
 
 def run_death_increase(
@@ -24,12 +25,22 @@ def run_death_increase(
     country: str = world.COUNTRY,
     year: int = world.YEAR,
     on_error: OnError = "quarantine",
+    store: DocumentStore | None = None,
 ) -> DataFrame:
     """Store a document per month for the province of a country whose deaths changed most."""
+
+    def month_ends(reports: DataFrame, reject: str) -> DataFrame:
+        kept = reports.where(world.is_snapshot(country, year) | F.col(reject).isNotNull())
+        month = F.month("day").alias("month")
+        return max_per_group(kept, ["province", month, reject], "deaths", "deaths")
+
     folders = Output.claim(spark, output, "death-increase")
-    reports = screen(read_delivered_lines(spark, source), feeds.WORLD_AS_SENT, folders, on_error)
-    peaks = world.greatest_absolute_changes(world.month_end_snapshots(reports, country, year))
-    return write_documents(peaks, folders.result)
+    lines = read_delivered_lines(spark, source)
+    with screened(lines, feeds.WORLD_AS_SENT, folders, on_error, month_ends) as snapshots:
+        documents = write_documents(world.greatest_absolute_changes(snapshots), folders.result)
+    if store:
+        store.put(documents, key=["month"])
+    return documents
 
 
 def run_icu_share(
@@ -38,9 +49,8 @@ def run_icu_share(
     """Write each day's region with the highest intensive-care share as text, to a new folder."""
     folders = Output.create(spark, output)
     lines = read_delivered_lines(spark, source)
-    reports = screen(lines, feeds.HOSPITALS_AS_SENT, folders, on_error)
-    peaks = materialize(hospitals.share_peaks(hospitals.with_icu_share(reports)))
-    write_text(peaks, folders.result, hospitals.result_line(), order=["day"])
+    with screened(lines, feeds.HOSPITALS_AS_SENT, folders, on_error, hospitals.icu_peaks) as peaks:
+        write_text(peaks, folders.result, hospitals.result_line(), order=["day"])
     return peaks
 
 
@@ -49,9 +59,9 @@ def run_icu_merge(
 ) -> DataFrame:
     """Merge the text results of several intensive-care runs into one, in a new folder."""
     folders = Output.create(spark, output)
-    results = screen(read_delivered_lines(spark, source), hospitals.RESULT_LINES, folders, on_error)
-    peaks = materialize(hospitals.merged_peaks(results))
-    write_text(peaks, folders.result, hospitals.result_line(), order=["day"])
+    lines, layout = read_delivered_lines(spark, source), hospitals.RESULT_LINES
+    with screened(lines, layout, folders, on_error, hospitals.merged_peaks) as peaks:
+        write_text(peaks, folders.result, hospitals.result_line(), order=["day"])
     return peaks
 
 
@@ -60,10 +70,10 @@ def run_county_month(
 ) -> DataFrame:
     """Write each county's month with the greatest sum of last fields as text, to a new folder."""
     folders = Output.create(spark, output)
-    counts = screen(read_delivered_lines(spark, source), feeds.COUNTIES_AS_SENT, folders, on_error)
-    peaks = materialize(counties.peak_months(counts))
+    lines = read_delivered_lines(spark, source)
     line = key_value_line([F.col("county")], [F.col("month")])
-    write_text(peaks, folders.result, line, order=["county"])
+    with screened(lines, feeds.COUNTIES_AS_SENT, folders, on_error, counties.peak_months) as peaks:
+        write_text(peaks, folders.result, line, order=["county"])
     return peaks
 
 
@@ -73,19 +83,25 @@ def run_county_export(
     """Write new cases per county and month as text in one total order, to a new folder."""
     folders = Output.create(spark, output)
     lines = number_lines(read_delivered_lines(spark, source))
-    monthly = counties.new_cases_per(screen(lines, feeds.COUNTY_CASES, folders, on_error), "month")
     line = key_value_line(
         [F.col("state"), F.col("county")], [F.date_format("month", "yyyy-MM"), F.col("new_cases")]
     )
-    numbered = with_position(monthly, [*counties.PLACE, "month"], "line_number")
-    write_text(numbered, folders.result, line)
+    with screened(lines, feeds.COUNTY_CASES, folders, on_error) as reports:
+        monthly = counties.new_cases_per(reports, "month")
+        numbered = with_position(monthly, [*counties.PLACE, "month"], "line_number")
+        write_text(numbered, folders.result, line)
     return numbered.select("line_number", line.alias("text_line"))
 
 
-def run_location_day(spark: SparkSession, source: Source, output: str) -> DataFrame:
+def run_location_day(
+    spark: SparkSession, source: Source, output: str, *, store: DocumentStore | None = None
+) -> DataFrame:
     """Store a document per user location for its day with the most posts."""
     peaks = posts.busiest_days_as_written(timed_posts(read_posts(spark, source)))
-    return write_documents(peaks, Output.claim(spark, output, "location-day").result)
+    documents = write_documents(peaks, Output.claim(spark, output, "location-day").result)
+    if store:
+        store.put(documents, key=["location"])
+    return documents
 
 
 def monthly_death_increase_peak(spark: SparkSession, data_dir: str) -> DataFrame:

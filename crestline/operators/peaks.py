@@ -21,7 +21,9 @@ def count_per_group(rows: DataFrame, keys: Sequence[str | Column], name: str) ->
     return rows.groupBy(*keys).agg(F.count("*").alias(name))
 
 
-def max_per_group(rows: DataFrame, keys: Sequence[str], measure: str, name: str) -> DataFrame:
+def max_per_group(
+    rows: DataFrame, keys: Sequence[str | Column], measure: str, name: str
+) -> DataFrame:
     """One row per group with its greatest ``measure`` in the column ``name``."""
     return rows.groupBy(*keys).agg(F.max(measure).alias(name))
 

@@ -1,4 +1,4 @@
-"""Ordinary least squares on a few integer columns, in one pass and without rounding error."""
+"""Ordinary least squares on a few 32-bit integer columns, in one pass and without rounding."""
 
 from collections.abc import Sequence
 from fractions import Fraction
@@ -16,14 +16,16 @@ def fit_linear(examples: DataFrame, features: Sequence[str], target: str) -> Col
     counts of the same patients are. Without examples the expression is null.
     """
     terms = [F.lit(1), *map(F.col, features)]
-    sums = [
-        F.array(*(F.sum(left.cast("decimal(19,0)") * right) for right in [*terms, F.col(target)]))
-        for left in terms
-    ]
-    equations = examples.agg(*sums).first()
-    if equations[0][0] is None:
+    columns = [*terms, F.col(target)]
+    # The equations are symmetric, so only one half of them is added up.
+    half = np.triu_indices(len(columns))
+    products = (columns[a].cast("bigint") * columns[b] for a, b in zip(*half, strict=True))
+    sums = examples.agg(*(F.sum(product.cast("decimal(28,0)")) for product in products)).first()
+    if sums[0] is None:
         return F.lit(None).cast("double")
-    weights = _solve(np.array([[Fraction(value) for value in row] for row in equations]))
+    moments = np.empty((len(columns), len(columns)), dtype=object)
+    moments[half] = moments.T[half] = [Fraction(value) for value in sums]
+    weights = _solve(moments[:-1])
     return sum(term * float(weight) for term, weight in zip(terms, weights, strict=True))
 
 

@@ -2,11 +2,16 @@
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crestline.operators.skew import broadcast_if_small
+from crestline.storage import materialize
+
 
 def with_stretch(lines: DataFrame, stretches: int | None = None) -> DataFrame:
     """Cut a feed into about equally long stretches of ``line_id``, numbered in ``stretch``.
@@ -21,19 +26,34 @@ def with_stretch(lines: DataFrame, stretches: int | None = None) -> DataFrame:
     return bucketed.withColumn("stretch", F.col("stretch").cast("int"))
 
 
+def revised_keys(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """The keys whose rows do not all have the same ``values``; null is a value."""
+
+    def varies(name: str) -> Column:
+        partly_null = F.count(name).between(1, F.count("*") - 1)
+        return (F.min(name) != F.max(name)) | partly_null
+
+    is_revised = reduce(or_, map(varies, values)).alias("is_revised")
+    return rows.groupBy(*keys).agg(is_revised).where("is_revised").select(*keys)
+
+
 def revisions(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """The rows whose ``values`` differ from those of their key's preceding line.
 
     Each gets the preceding values as the struct ``old``, and a ``revision`` that counts from 1
     within its key. ``rows`` need the column of :func:`with_stretch`: lines are compared within
     each stretch, and only one summary per stretch is lined up by key. So a key that is sent over
-    and over is worked on by as many tasks as there are stretches.
+    and over is worked on by as many tasks as there are stretches. Keys must not be null.
     """
+    # Few keys are ever revised, and an aggregation finds them without sorting any lines.
+    revised = broadcast_if_small(materialize(revised_keys(rows, keys, values)))
+    candidates = rows.join(revised, list(keys), "semi").repartition(*keys, "stretch")
+
     in_stretch = Window.partitionBy(*keys, "stretch").orderBy("line_id")
     differs = F.col("old").isNotNull() & ~F.col("new").eqNullSafe(F.col("old"))
     # Keep the line that opens each stretch (within = 0), and the changes after it.
     compared = (
-        rows.withColumn("new", F.struct(*values))
+        candidates.withColumn("new", F.struct(*values))
         .withColumn("old", F.lag("new").over(in_stretch))
         .where(F.col("old").isNull() | differs)
         .withColumn("within", F.row_number().over(in_stretch) - 1)

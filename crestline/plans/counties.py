@@ -41,10 +41,9 @@ def new_cases_per(reports: DataFrame, period: str) -> DataFrame:
     return period_gains(reports, PLACE, period, "cases", "new_cases")
 
 
-def month_vector(month: Column, measure: str) -> Column:
+def month_vector(month: str, measure: str) -> Column:
     """An aggregate: the twelve sums of ``measure`` by month number, with 0 for absent months."""
-    sums = (F.sum(F.when(month == number, F.col(measure))) for number in MONTHS)
-    return F.array(*map(null_to_zero, sums))
+    return F.array(*(F.expr(f"sum(if({month} = {number}, {measure}, 0))") for number in MONTHS))
 
 
 def peak_of_vector(sums: Column) -> Column:
@@ -53,21 +52,22 @@ def peak_of_vector(sums: Column) -> Column:
     return F.when(greatest > 0, F.array_position(sums, greatest)).otherwise(0).cast("int")
 
 
-def peak_months(counts: DataFrame) -> DataFrame:
+def peak_months(counts: DataFrame, *within: str) -> DataFrame:
     """Per county name, the month number with the greatest sum of ``count``; 0 if none exceeds 0.
 
     Years merge, as do equal names in different states, and repeated lines add again.
     """
-    sums = sum_per_group(counts, ["county", "month"], "count")
-    return positive_peak_per_group(sums, ["county"], "month", "count", no_peak=0).drop("count")
+    sums = counts.groupBy("county", *within).agg(month_vector("month", "count").alias("by_month"))
+    return sums.select("county", *within, peak_of_vector(F.col("by_month")).alias("month"))
 
 
 def year_vectors(monthly: DataFrame) -> DataFrame:
     """Monthly new cases as one dense vector per place and year, with its total and its peak."""
     return (
-        monthly.groupBy(*PLACE, F.year("month").alias("year"))
+        monthly.withColumns({"year": F.year("month"), "month": F.month("month")})
+        .groupBy(*PLACE, "year")
         .agg(
-            month_vector(F.month("month"), "new_cases").alias("by_month"),
+            month_vector("month", "new_cases").alias("by_month"),
             F.sum("new_cases").alias("year_total"),
         )
         .withColumn("peak_month", peak_of_vector(F.col("by_month")))

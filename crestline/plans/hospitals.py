@@ -46,18 +46,23 @@ def share_peaks(shares: DataFrame, *within: str, also: Sequence[Column] = ()) ->
 
     On a day with nobody in intensive care the region is the empty text.
     """
-    keys = [*within, "day"]
+    keys = ["day", *within]
     return positive_peak_per_group(shares, keys, "region", "ratio", no_peak="", also=also)
 
 
-def merged_peaks(peaks: DataFrame) -> DataFrame:
+def icu_peaks(reports: DataFrame, *within: str, also: Sequence[Column] = ()) -> DataFrame:
+    """The :func:`share_peaks` of hospital reports."""
+    return share_peaks(with_icu_share(reports), *within, also=also)
+
+
+def merged_peaks(peaks: DataFrame, *within: str) -> DataFrame:
     """Each day's peak over the peaks of separate runs, and the number of ``merged_lines``."""
-    return share_peaks(peaks, also=[F.count("*").alias("merged_lines")])
+    return share_peaks(peaks, *within, also=[F.count("*").alias("merged_lines")])
 
 
-def corrected_loads(reports: DataFrame) -> DataFrame:
+def corrected_loads(reports: DataFrame, *within: str) -> DataFrame:
     """Each region's patients per day as last sent, with the ``line_id`` that sent them."""
-    return latest_per_key(reports, ["day", "region"], ["icu", "hospitalized", "line_id"])
+    return latest_per_key(reports, ["day", "region", *within], ["icu", "hospitalized", "line_id"])
 
 
 def record_days(loads: DataFrame) -> DataFrame:

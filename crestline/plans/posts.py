@@ -8,7 +8,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crestline.functions.dates import day_text, interval_start, seconds_between
+from crestline.functions.dates import day_text, seconds_between, slot_number, slot_start
 from crestline.functions.text import normalize_name, tags_of
 from crestline.operators.peaks import count_per_group, peak_per_group, top_per_group
 from crestline.operators.series import by_day, with_run_number
@@ -21,6 +21,10 @@ TOP_HASHTAGS = 5
 HEAVY_SHARE = 0.005
 HEAVY_ERROR = 0.0005
 
+_QUARTER_SECONDS = 900
+_QUARTERS_PER_HOUR = 4
+_QUARTERS_PER_BLOCK = 8
+
 # 2**14 registers give a standard error of 0.8%; the sketch of a small location stays small.
 _AUTHOR_SKETCH_BITS = 14
 # Frequent-item sketches are merged in this many groups first, so the last task merges no more.
@@ -76,6 +80,39 @@ def greatest_surges(counts: DataFrame) -> DataFrame:
     return peaks.select(*surges.columns)
 
 
+def sliding_hour_counts(posts: DataFrame) -> DataFrame:
+    """Each location's posts in the hours that start every quarter of an hour.
+
+    A row holds the ``counts`` of eight such hours, from the quarter numbered ``first_quarter`` on.
+    A post thus adds to one row, or early in a block to two. Spark's sliding window would add it to
+    four, and as most posts are alone in their hour, keep about three times as many rows of state.
+    """
+    quarter = F.col("quarter")
+    blocks = (
+        start - F.pmod(start, F.lit(_QUARTERS_PER_BLOCK))
+        for start in (quarter, quarter - _QUARTERS_PER_HOUR + 1)
+    )
+    counts = (
+        F.count_if((quarter - F.col("first_quarter")).between(at, at + _QUARTERS_PER_HOUR - 1))
+        for at in range(_QUARTERS_PER_BLOCK)
+    )
+    return (
+        posts.withColumn("quarter", slot_number(F.col("time"), _QUARTER_SECONDS))
+        .withColumn("first_quarter", F.explode(F.array_distinct(F.array(*blocks))))
+        .groupBy("location", "first_quarter")
+        .agg(F.array(*counts).alias("counts"))
+    )
+
+
+def busiest_hours(blocks: DataFrame) -> DataFrame:
+    """Each location's busiest hour among :func:`sliding_hour_counts`, the earliest on ties."""
+    post_count = F.array_max("counts")
+    quarter = F.col("first_quarter") + F.array_position("counts", post_count) - 1
+    hours = blocks.withColumns({"quarter": quarter, "post_count": post_count})
+    start = slot_start(F.col("quarter"), _QUARTER_SECONDS).alias("window_start")
+    return busiest_periods(hours, "quarter").select("location", start, "post_count")
+
+
 def post_runs(posts: DataFrame, max_pause: int) -> DataFrame:
     """Each location's runs of posts with no pause of over ``max_pause`` seconds.
 
@@ -83,7 +120,7 @@ def post_runs(posts: DataFrame, max_pause: int) -> DataFrame:
     into slots of ``max_pause`` seconds, which no pause can split, so that a location has at most
     one row per slot of the calendar.
     """
-    slots = posts.groupBy("location", interval_start(F.col("time"), max_pause)).agg(
+    slots = posts.groupBy("location", slot_number(F.col("time"), max_pause)).agg(
         F.min("time").alias("first_post"),
         F.max("time").alias("last_post"),
         F.count("*").alias("post_count"),

@@ -19,7 +19,7 @@ def corrected_totals(reports: DataFrame) -> DataFrame:
 
 def leading_provinces(totals: DataFrame, *within: str) -> DataFrame:
     """The province with the greatest total per day and region, separately for each ``within``."""
-    return peak_per_group(totals, [*within, *REGION_DAY], "province", "total")
+    return peak_per_group(totals, [*REGION_DAY, *within], "province", "total")
 
 
 def leaders_with_runners_up(totals: DataFrame) -> DataFrame:
@@ -38,12 +38,10 @@ def leaders_with_runners_up(totals: DataFrame) -> DataFrame:
             at(2, "total").alias("runner_up_total"),
         )
     )
-    ties = (
-        count_per_group(totals, [*REGION_DAY, "total"], "tied")
-        .groupBy(*REGION_DAY)
-        .agg(F.max_by("tied", "total").alias("tied"))
-    )
-    return podium.join(ties, REGION_DAY)
+    shared_total = [*REGION_DAY, "total"]
+    ties = count_per_group(totals, shared_total, "tied").where(F.col("tied") > 1)
+    tied = F.coalesce("tied", F.lit(1)).alias("tied")
+    return podium.join(ties, shared_total, "left").select(*podium.columns, tied)
 
 
 def leader_spells(leaders: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Where deaths rose most, from the cumulative counts of the world feed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crestline.functions.dates import is_month_end
@@ -27,11 +27,15 @@ def lines_naming(lines: DataFrame, country: str) -> DataFrame:
     return lines.where(F.col("raw_line").contains(max(country.split('"'), key=len)))
 
 
+def is_snapshot(country: str, year: int) -> Column:
+    """Whether a report is for ``country`` and the last day of one of the months of ``year``."""
+    day = F.col("day")
+    return (F.col("country") == country) & (F.year(day) == year) & is_month_end(day)
+
+
 def month_end_snapshots(reports: DataFrame, country: str, year: int) -> DataFrame:
     """One country's reports for the last days of a year's months, with the ``month`` number."""
-    day = F.col("day")
-    kept = (F.col("country") == country) & (F.year(day) == year) & is_month_end(day)
-    return reports.where(kept).withColumn("month", F.month(day))
+    return reports.where(is_snapshot(country, year)).withColumn("month", F.month("day"))
 
 
 def greatest_absolute_changes(snapshots: DataFrame) -> DataFrame:

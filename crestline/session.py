@@ -1,6 +1,7 @@
-"""The Spark session that the command line runs with."""
+"""The Spark session that the command line runs with, and defaults for a caller's own."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,3 +22,16 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
         .config(map={**SETTINGS, **(settings or {})})
         .getOrCreate()
     )
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For one block, apply those of ``settings`` that the session has not chosen itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crestline.functions.text import string_array
-from crestline.operators.skew import with_group_total
+from crestline.operators.skew import broadcast_if_small
+from crestline.storage import materialize
 
 ENTRIES_PER_DOCUMENT = 1_000_000
 
@@ -43,14 +44,17 @@ def nest_documents(
     """One document per ``key``, whose ``content`` lists its rows as sorted arrays of text.
 
     A row whose first ``entry`` column is null adds no entry, but makes sure of a document. A
-    document has to fit in one task, so a key with more than ``max_entries`` rows gets several
-    documents of about that size instead. ``rows`` are read more than once: materialize them.
+    document has to fit in one task, so a key with more than ``max_entries`` entries gets several
+    documents of about that size instead, numbered from 0 in ``part``. ``rows`` are read more than
+    once: materialize them.
     """
-    if rows.count() <= max_entries:
+    parts = F.ceil(F.count(entry[0]) / max_entries).alias("parts")
+    oversized = rows.groupBy(key).agg(parts).where(F.col("parts") > 1)
+    if oversized.isEmpty():
         parted = rows.withColumn("part", F.lit(0))
     else:
-        sized = with_group_total(rows, [key], F.sum, F.lit(1), "size")
-        parts = F.ceil(F.col("size") / max_entries)
-        parted = sized.withColumn("part", F.pmod(F.xxhash64(*entry), parts))
+        part = F.pmod(F.xxhash64(*entry), F.coalesce("parts", F.lit(1))).cast("int")
+        sized = rows.join(broadcast_if_small(materialize(oversized)), key, "left")
+        parted = sized.withColumn("part", part)
     entries = F.collect_list(F.when(F.col(entry[0]).isNotNull(), string_array(*entry)))
-    return parted.groupBy(key, "part").agg(F.sort_array(entries).alias("content")).drop("part")
+    return parted.groupBy(key, "part").agg(F.sort_array(entries).alias("content"))

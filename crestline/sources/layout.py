@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from crestline.functions.fields import field_at, split_fields
 from crestline.operators.projection import compute_once
+from crestline.operators.rejects import HEADER_REASON, REJECT, reject_mark
 
 _BYTE_ORDER_MARK = "\ufeff"
 
@@ -80,11 +81,20 @@ class Layout:
         inspected = needed.inspect(self.drop_headers(lines))
         return inspected.where(F.col("reason").isNotNull()).select(*lines.columns, "reason")
 
+    def mark(self, lines: DataFrame) -> DataFrame:
+        """Every line with its typed fields and a ``REJECT``, for :mod:`crestline.operators.rejects`."""
+        reason = F.when(self._is_header(), HEADER_REASON).otherwise(F.col("reason"))
+        reject = F.when(F.col("reason").isNotNull(), reject_mark(lines.columns, reason))
+        return self.inspect(lines).withColumn(REJECT, reject).drop("reason")
+
     def drop_headers(self, lines: DataFrame) -> DataFrame:
         """``lines`` without the header, wherever it stands and even after a byte order mark."""
+        return lines.where(~self._is_header())
+
+    def _is_header(self) -> Column:
         if self.header is None:
-            return lines
-        return lines.where(~F.col("raw_line").isin(self.header, _BYTE_ORDER_MARK + self.header))
+            return F.lit(False)
+        return F.col("raw_line").isin(self.header, _BYTE_ORDER_MARK + self.header)
 
     def _text(self, field: Field) -> Column:
         return self.content(field_at(F.col("_fields"), field.position))

@@ -60,6 +60,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is on a local or network disk, rather than in HDFS or an object store."""
+    file_system, _ = hadoop_path(spark, path)
+    return file_system.getUri().getScheme() == "file"
+
+
 def finished_folders(spark: SparkSession, path: str) -> list[str]:
     """The names of the folders directly under ``path`` that a Spark write has completed."""
     file_system, markers = hadoop_path(spark, f"{path}/*/_SUCCESS")

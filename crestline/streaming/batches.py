@@ -5,15 +5,16 @@ that catches up holds many, and the last of them may go on in the next trigger.
 group by ``batch_start``, and work off any number of batches in one pass.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crestline.concurrency import meanwhile
 from crestline.functions.dates import interval_start
 from crestline.sinks.keyed_table import KeyedTable
-from crestline.storage import materialize
-from crestline.streaming.runner import StreamJob
+from crestline.sinks.output import Output
 
 
 def with_batch_start(lines: DataFrame, seconds: int) -> DataFrame:
@@ -37,26 +38,28 @@ def require_arrival_order(arrived: DataFrame, earlier: DataFrame) -> None:
         )
 
 
-def on_whole_batches(
-    job: StreamJob,
-    rows: DataFrame,
-    reduce: Callable[[DataFrame], DataFrame],
-    publish: Callable[[DataFrame, int], None],
-) -> StreamJob:
-    """Call ``publish(batches, commit)`` with the reduced rows of each trigger's batches.
+class OpenBatch:
+    """The reduced rows of a job's newest batch, carried from one trigger to the next.
 
-    The newest batch is carried over to the next trigger, and published again with whatever has
-    been added to it. So ``reduce`` must keep the columns of ``rows`` and accept its own output, and
-    ``publish`` must replace what it wrote for a batch before. The state is one reduced batch.
+    The job publishes that batch again with whatever has been added to it. So its reduction must
+    accept its own output, and it must replace what it wrote for a batch before.
+
+    Args:
+        schema: The columns of the reduced rows besides ``batch_start``, as DDL.
     """
-    path, schema = job.folders.state("open_batch"), rows.schema.simpleString()
-    carry = KeyedTable(rows.sparkSession, path, schema, ["batch_start"], grace_seconds=0)
 
-    def store(arrived: DataFrame, commit: int) -> None:
-        carried = carry.read(before=commit)
-        batches = materialize(reduce(arrived.unionByName(carried)))
-        require_arrival_order(batches, carried)
-        publish(batches, commit)
-        carry.replace(batches.where(F.col("batch_start") == newest_batch(batches)), commit)
+    def __init__(self, spark: SparkSession, folders: Output, schema: str) -> None:
+        path, columns = folders.state("open_batch"), f"batch_start timestamp_ntz, {schema}"
+        self._table = KeyedTable(spark, path, columns, ["batch_start"], grace_seconds=0)
+
+    def completing(self, arrived: DataFrame, commit: int) -> DataFrame:
+        """The rows of a trigger together with those carried over to it."""
+        return arrived.unionByName(self._table.read(before=commit), allowMissingColumns=True)
 
-    return job.on_trigger(rows, store)
+    @contextmanager
+    def carrying(self, batches: DataFrame, commit: int) -> Iterator[None]:
+        """Keep the newest of the materialized ``batches`` while a block publishes them all."""
+        require_arrival_order(batches, self._table.read(before=commit))
+        newest = batches.where(F.col("batch_start") == newest_batch(batches))
+        with meanwhile(self._table.replace, newest, commit):
+            yield

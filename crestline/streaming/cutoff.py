@@ -8,7 +8,9 @@ itself, as a calendar of the first and the latest batch in which each day was re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crestline.concurrency import meanwhile
 from crestline.operators.peaks import peak_per_group
+from crestline.operators.rejects import separate
 from crestline.plans.provinces import REGION_DAY, leading_provinces
 from crestline.sinks.documents import append_once
 from crestline.sinks.keyed_table import KeyedTable
@@ -42,30 +44,36 @@ def start_closing_peaks(
     peaks of the days that are still open are kept as state.
     """
     lines = stream_received_lines(spark, source)
-    job = StreamJob(Output.claim(spark, output, "closing-peaks"), seconds, once)
-    job.quarantine(feeds.PROVINCE_TOTALS.rejects(lines))
+    job = StreamJob(spark, "closing-peaks", output, seconds, once)
     calendar, open_peaks = _calendar(spark, job.folders), _open_peaks(spark, job.folders)
 
-    def store(arrived: DataFrame, commit: int) -> None:
-        with cached(arrived) as reports:
-            calendar.replace(_extend(calendar.read(before=commit), reports, grace_days), commit)
-            days = calendar.read()
-            # One row per date: the calendar bounds this broadcast, whatever the number of lines.
-            deadlines = F.broadcast(days.select("day", "deadline"))
-            is_late = F.coalesce(F.col("batch_start") > F.col("deadline"), F.lit(False))
-            judged = reports.join(deadlines, "day")
-            append_once(judged.where(is_late), job.folders.folder("late"), commit)
-
-            still_open = open_peaks.read(before=commit)
-            in_time = judged.where(~is_late).select(*still_open.columns).unionByName(still_open)
+    def advance(reports: DataFrame, commit: int) -> None:
+        days = materialize(_extend(calendar.read(before=commit), reports, grace_days))
+        # One row per date: the calendar bounds this broadcast, whatever the number of lines.
+        deadlines = F.broadcast(days.select("day", "deadline"))
+        judged = reports.join(deadlines, "day")
+        is_late = F.coalesce(F.col("batch_start") > F.col("deadline"), F.lit(False))
+        still_open = open_peaks.read(before=commit)
+        in_time = judged.where(~is_late).select(*still_open.columns).unionByName(still_open)
+        with (
+            meanwhile(calendar.replace, days, commit),
+            meanwhile(append_once, judged.where(is_late), job.folders.folder("late"), commit),
+        ):
             peaks = materialize(leading_provinces(in_time).join(deadlines, "day"))
+
         # The newest batch may go on in the next trigger, so the days that it closes wait for that.
         is_final = F.coalesce(F.col("deadline") < newest_batch(days), F.lit(False))
-        append_once(peaks.where(is_final).drop("deadline"), job.folders.result, commit)
-        open_peaks.replace(peaks.where(~is_final), commit)
+        with meanwhile(open_peaks.replace, peaks.where(~is_final), commit):
+            append_once(peaks.where(is_final).drop("deadline"), job.folders.result, commit)
+
+    def publish(arrived: DataFrame, commit: int) -> None:
+        with cached(arrived) as marked:
+            reports, rejects = separate(marked)
+            with job.setting_aside(rejects, commit):
+                advance(reports, commit)
 
-    reports = with_batch_start(feeds.PROVINCE_TOTALS.parse(lines), seconds)
-    return job.on_trigger(reports.drop("raw_line"), store)
+    reports = with_batch_start(feeds.PROVINCE_TOTALS.mark(lines), seconds)
+    return job.on_trigger(reports.drop("raw_line"), publish)
 
 
 def read_closing_peaks(spark: SparkSession, output: str) -> DataFrame:

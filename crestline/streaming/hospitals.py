@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crestline.concurrency import meanwhile
 from crestline.functions.numbers import null_to_zero
-from crestline.plans.hospitals import corrected_loads, share_peaks, with_icu_share
+from crestline.operators.rejects import sift
+from crestline.plans.hospitals import corrected_loads, icu_peaks
 from crestline.sinks.keyed_table import KeyedTable
 from crestline.sinks.output import Output
 from crestline.sources import feeds
 from crestline.sources.lines import number_lines, stream_delivered_lines
 from crestline.sources.location import Source
-from crestline.storage import materialize
 from crestline.streaming.runner import StreamJob, replay_table
 
 TRIGGER_SECONDS = 60
@@ -33,22 +34,21 @@ def start_running_icu_peaks(
     region's current report, and ranks anew just the days that a trigger touches.
     """
     lines = stream_delivered_lines(spark, source)
-    job = StreamJob(Output.claim(spark, output, "running-icu-peaks"), seconds, once)
-    job.quarantine(feeds.HOSPITAL_LOADS.rejects(lines))
+    job = StreamJob(spark, "running-icu-peaks", output, seconds, once)
     peaks = peak_table(spark, output)
     loads = KeyedTable(
         spark, job.folders.state("loads"), _LOADS, ["day", "region"], merge=corrected_loads
     )
 
-    def store(arrived: DataFrame, commit: int) -> None:
+    def publish(arrived: DataFrame, commit: int) -> None:
         last_id = loads.read(before=commit).agg(null_to_zero(F.max("line_id"))).scalar()
-        reports = feeds.HOSPITAL_LOADS.parse(number_lines(arrived, after_id=last_id))
-        news = materialize(corrected_loads(reports))
-        loads.upsert(news, commit)
-        shares = with_icu_share(loads.lookup(news.select("day")))
-        peaks.upsert(share_peaks(shares, also=[F.count("*").alias("regions")]), commit)
+        reports = feeds.HOSPITAL_LOADS.mark(number_lines(arrived, after_id=last_id))
+        news, rejects = sift(reports, corrected_loads)
+        touched = corrected_loads(loads.lookup(news.select("day"), before=commit).unionByName(news))
+        with job.setting_aside(rejects, commit), meanwhile(loads.upsert, news, commit):
+            peaks.upsert(icu_peaks(touched, also=[F.count("*").alias("regions")]), commit)
 
-    return job.on_trigger(lines, store)
+    return job.on_trigger(lines, publish)
 
 
 def peak_table(spark: SparkSession, output: str) -> KeyedTable:

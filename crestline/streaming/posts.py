@@ -9,8 +9,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crestline.operators.peaks import count_per_group
-from crestline.plans.posts import busiest_periods, daily_counts, joined_runs, post_runs
+from crestline.plans.posts import (
+    busiest_hours,
+    busiest_periods,
+    daily_counts,
+    joined_runs,
+    post_runs,
+    sliding_hour_counts,
+)
 from crestline.sinks.keyed_table import KeyedTable
 from crestline.sinks.output import Output
 from crestline.sources.location import Source
@@ -37,12 +43,12 @@ def start_peak_days(
     """Keep one document per location with its busiest day so far."""
     table = peak_day_table(spark, output)
 
-    def store(changed: DataFrame, commit: int) -> None:
+    def publish(changed: DataFrame, commit: int) -> None:
         table.upsert(busiest_periods(changed), commit)
 
     counts = daily_counts(timed_posts(stream_posts(spark, source)))
-    job = StreamJob(Output.claim(spark, output, "peak-days"), seconds, once)
-    return job.on_trigger(counts, store, "update")
+    job = StreamJob(spark, "peak-days", output, seconds, once)
+    return job.on_trigger(counts, publish, "update")
 
 
 def peak_day_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -62,19 +68,18 @@ def start_peak_hours(
     """Keep each location's busiest hour, among the hours that start every quarter of an hour."""
     table = peak_hour_table(spark, output)
 
-    def store(changed: DataFrame, commit: int) -> None:
-        table.upsert(_busiest_hours(changed), commit)
+    def publish(changed: DataFrame, commit: int) -> None:
+        table.upsert(busiest_hours(changed), commit)
 
-    hour = F.window("time", "60 minutes", "15 minutes")["start"]
-    posts = timed_posts(stream_posts(spark, source)).select("location", hour.alias("window_start"))
-    counts = count_per_group(posts, ["location", "window_start"], "post_count")
-    job = StreamJob(Output.claim(spark, output, "peak-hours"), seconds, once)
-    return job.on_trigger(counts, store, "update")
+    counts = sliding_hour_counts(timed_posts(stream_posts(spark, source)))
+    job = StreamJob(spark, "peak-hours", output, seconds, once)
+    return job.on_trigger(counts, publish, "update")
 
 
 def peak_hour_table(spark: SparkSession, output: str) -> KeyedTable:
     """The table that :func:`start_peak_hours` keeps."""
-    return KeyedTable(spark, Output(output).result, _PEAK_HOURS, ["location"], merge=_busiest_hours)
+    busiest = partial(busiest_periods, period="window_start")
+    return KeyedTable(spark, Output(output).result, _PEAK_HOURS, ["location"], merge=busiest)
 
 
 def start_bursts(
@@ -93,12 +98,12 @@ def start_bursts(
     """
     table = _run_table(spark, output, max_pause)
 
-    def store(posts: DataFrame, commit: int) -> None:
+    def publish(posts: DataFrame, commit: int) -> None:
         table.upsert(post_runs(posts, max_pause), commit)
 
     located = timed_posts(stream_posts(spark, source)).where(F.col("location").isNotNull())
-    job = StreamJob(Output.claim(spark, output, "bursts"), seconds, once)
-    return job.on_trigger(located.select("location", "time"), store)
+    job = StreamJob(spark, "bursts", output, seconds, once)
+    return job.on_trigger(located.select("location", "time"), publish)
 
 
 def read_bursts(
@@ -128,7 +133,6 @@ def location_post_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 _replay = partial(replay_table, table="posts")
-_busiest_hours = partial(busiest_periods, period="window_start")
 
 
 def _run_table(spark: SparkSession, output: str, max_pause: int) -> KeyedTable:

@@ -5,15 +5,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crestline.concurrency import meanwhile
 from crestline.operators.peaks import peak
+from crestline.operators.rejects import REJECT, separate, sift
 from crestline.plans.provinces import REGION_DAY, leading_provinces
+from crestline.sinks.document_store import DocumentStore
 from crestline.sinks.documents import ENTRIES_PER_DOCUMENT, nest_documents, write_batches
 from crestline.sinks.keyed_table import KeyedTable
 from crestline.sinks.output import Output, read_stored
 from crestline.sources import feeds
 from crestline.sources.lines import stream_received_lines
 from crestline.sources.location import Source
-from crestline.streaming.batches import newest_batch, on_whole_batches, with_batch_start
+from crestline.storage import materialize
+from crestline.streaming.batches import OpenBatch, newest_batch, with_batch_start
 from crestline.streaming.runner import StreamJob, replay_table
 
 BATCH_SECONDS = 5
@@ -36,25 +40,28 @@ def start_province_peaks(
     seconds: int = BATCH_SECONDS,
     once: bool = False,
     max_entries: int = ENTRIES_PER_DOCUMENT,
+    store: DocumentStore | None = None,
 ) -> StreamJob:
     """Store a document per batch that lists its leading province for each day and region.
 
     Batches are independent of each other. A batch with no usable line gets an empty list.
     """
-    lines = stream_received_lines(spark, source)
-    job = StreamJob(Output.claim(spark, output, "province-peaks"), seconds, once)
-    job.quarantine(feeds.PROVINCES_AS_SENT.rejects(lines))
-    # An unusable line is blanked, not dropped, so that its batch still gets a document.
-    entries = with_batch_start(feeds.PROVINCES_AS_SENT.inspect(lines), seconds).select(
-        "batch_start",
-        *(F.when(F.col("reason").isNull(), F.col(name)).alias(name) for name in _ENTRY),
-    )
+    entries = _batch_entries(stream_received_lines(spark, source), seconds)
+    job = StreamJob(spark, "province-peaks", output, seconds, once)
+    open_batch = OpenBatch(spark, job.folders, _PEAKS)
 
-    def publish(peaks: DataFrame, _commit: int) -> None:
-        documents = nest_documents(peaks, "batch_start", _ENTRY, max_entries)
-        write_batches(documents, job.folders.result, "json")
+    def publish(arrived: DataFrame, commit: int) -> None:
+        peaks = materialize(_batch_peaks(open_batch.completing(arrived, commit), REJECT))
+        # An unusable line is blanked, not dropped, so that its batch still gets a document.
+        batches = peaks.withColumn("day", F.when(F.col(REJECT).isNull(), F.col("day")))
+        rejects = separate(peaks).rejects
+        with open_batch.carrying(batches, commit), job.setting_aside(rejects, commit):
+            documents = nest_documents(batches, "batch_start", _ENTRY, max_entries)
+            write_batches(documents.drop("part"), job.folders.result, "json")
+            if store:
+                store.put(documents, key=["batch_start", "part"])
 
-    return on_whole_batches(job, entries, _batch_peaks, publish)
+    return job.on_trigger(entries, publish)
 
 
 def read_documents(spark: SparkSession, output: str) -> DataFrame:
@@ -72,7 +79,7 @@ def start_province_load(
 ) -> StreamJob:
     """Append each usable province line exactly once to a typed table."""
     lines = stream_received_lines(spark, source)
-    job = StreamJob(Output.claim(spark, output, "province-load"), seconds, once)
+    job = StreamJob(spark, "province-load", output, seconds, once)
     job.quarantine(feeds.PROVINCE_TOTALS.rejects(lines))
     return job.append(feeds.PROVINCE_REPORTS.parse(lines).drop("raw_line"), "result")
 
@@ -92,7 +99,7 @@ def start_running_peaks(
 ) -> StreamJob:
     """Keep a table of the leading province per day and region over the whole stream."""
     lines = stream_received_lines(spark, source)
-    job = StreamJob(Output.claim(spark, output, "running-peaks"), seconds, once)
+    job = StreamJob(spark, "running-peaks", output, seconds, once)
     job.quarantine(feeds.PROVINCES_AS_SENT.rejects(lines))
     peaks = leading_provinces(feeds.PROVINCES_AS_SENT.parse(lines))
     return job.on_trigger(peaks, peak_table(spark, output).upsert, "update")
@@ -112,21 +119,25 @@ def start_leader_changelog(
     once: bool = False,
 ) -> StreamJob:
     """Log a record whenever a batch creates or alters the running peak of a day and region."""
-    lines = stream_received_lines(spark, source)
-    job = StreamJob(Output.claim(spark, output, "leader-changelog"), seconds, once)
-    job.quarantine(feeds.PROVINCES_AS_SENT.rejects(lines))
-    entries = with_batch_start(feeds.PROVINCES_AS_SENT.parse(lines), seconds)
+    entries = _batch_entries(stream_received_lines(spark, source), seconds)
+    job = StreamJob(spark, "leader-changelog", output, seconds, once)
+    open_batch = OpenBatch(spark, job.folders, _PEAKS)
     settled = KeyedTable(
         spark, job.folders.state("peaks"), _PEAKS, REGION_DAY, merge=leading_provinces
     )
 
-    def publish(peaks: DataFrame, commit: int) -> None:
+    def publish(arrived: DataFrame, commit: int) -> None:
+        peaks, rejects = sift(open_batch.completing(arrived, commit), _batch_peaks)
         before = settled.lookup(peaks.select(*REGION_DAY), before=commit)
-        write_batches(_changes(before, peaks), job.folders.result)
         finished = peaks.where(F.col("batch_start") < newest_batch(peaks))
-        settled.upsert(leading_provinces(finished), commit)
+        with (
+            open_batch.carrying(peaks, commit),
+            job.setting_aside(rejects, commit),
+            meanwhile(settled.upsert, leading_provinces(finished), commit),
+        ):
+            write_batches(_changes(before, peaks), job.folders.result)
 
-    return on_whole_batches(job, entries.select("batch_start", *_ENTRY), _batch_peaks, publish)
+    return job.on_trigger(entries, publish)
 
 
 def read_changelog(spark: SparkSession, output: str) -> DataFrame:
@@ -172,8 +183,13 @@ def province_leader_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 _replay = partial(replay_table, table="province_lines")
 
 
-def _batch_peaks(entries: DataFrame) -> DataFrame:
-    return leading_provinces(entries, "batch_start")
+def _batch_entries(lines: DataFrame, seconds: int) -> DataFrame:
+    marked = with_batch_start(feeds.PROVINCES_AS_SENT.mark(lines), seconds)
+    return marked.select("batch_start", *_ENTRY, REJECT)
+
+
+def _batch_peaks(entries: DataFrame, *within: str) -> DataFrame:
+    return leading_provinces(entries, "batch_start", *within)
 
 
 def _changes(before: DataFrame, batch_peaks: DataFrame) -> DataFrame:

@@ -3,29 +3,52 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from crestline.concurrency import meanwhile
+from crestline.session import default_settings
+from crestline.sinks.documents import append_once
 from crestline.sinks.output import Output
 from crestline.sources.tables import table_source
-from crestline.storage import fresh_folder
+from crestline.storage import fresh_folder, is_mounted
 
 _POLL_SECONDS = 1
 
+# State grows with the number of keys, so it is kept off the heap and checkpointed by its changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+# On a mounted disk, Spark's usual way of renaming a checkpoint file starts several processes.
+_MOUNTED_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 class StreamJob:
     """The queries that fill one output folder, each with its checkpoint in that folder.
 
     Args:
-        folders: The output folder.
+        name: The job's name; an output folder that another job has used is refused.
         seconds: The time between triggers.
         once: Work off the input that is there and end, instead of following the source.
     """
 
-    def __init__(self, folders: Output, seconds: int, once: bool) -> None:
-        self.folders = folders
+    def __init__(
+        self, spark: SparkSession, name: str, output: str, seconds: int, once: bool
+    ) -> None:
+        self.folders = Output.claim(spark, output, name)
         self.queries: list[StreamingQuery] = []
+        self._spark = spark
         self._trigger = {"availableNow": True} if once else {"processingTime": f"{seconds} seconds"}
 
     def append(self, rows: DataFrame, folder: str) -> StreamJob:
@@ -33,18 +56,22 @@ class StreamJob:
         writer = rows.writeStream.format("parquet").option("path", self.folders.folder(folder))
         return self._start(writer, folder)
 
-    def quarantine(self, rejects: DataFrame) -> StreamJob:
-        """Keep a stream of unusable lines in the folder ``rejects``."""
-        return self.append(rejects, "rejects")
-
     def on_trigger(
-        self, rows: DataFrame, store: Callable[[DataFrame, int], None], mode: str = "append"
+        self, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamJob:
-        """Call ``store(rows, commit)`` with each trigger's output.
+        """Call ``handle(rows, commit)`` with each trigger's output.
 
         After a stop Spark repeats the unfinished trigger with the same rows and commit number.
         """
-        return self._start(rows.writeStream.outputMode(mode).foreachBatch(store), "result")
+        return self._start(rows.writeStream.outputMode(mode).foreachBatch(handle), "result")
+
+    def quarantine(self, rejects: DataFrame) -> StreamJob:
+        """Keep a stream of unusable lines in the folder ``rejects``, by a query of their own."""
+        return self.append(rejects, "rejects")
+
+    def setting_aside(self, rejects: DataFrame, commit: int) -> AbstractContextManager[None]:
+        """Add one trigger's unusable lines to the folder ``rejects`` while a block runs."""
+        return meanwhile(append_once, rejects, self.folders.rejects, commit)
 
     def wait(self) -> None:
         """Block until all queries have ended. If one fails, stop the others and raise its error."""
@@ -60,9 +87,13 @@ class StreamJob:
             query.stop()
 
     def _start(self, writer: DataStreamWriter, name: str) -> StreamJob:
+        checkpoint = self.folders.checkpoint(name)
+        for_disk = _MOUNTED_DISK_SETTINGS if is_mounted(self._spark, checkpoint) else {}
         writer = writer.trigger(**self._trigger)
         try:
-            self.queries.append(writer.start(checkpointLocation=self.folders.checkpoint(name)))
+            # A query keeps a copy of the settings that it was started with.
+            with default_settings(self._spark, {**_STATE_SETTINGS, **for_disk}):
+                self.queries.append(writer.start(checkpointLocation=checkpoint))
         except Exception:
             self.stop()
             raise

@@ -5,8 +5,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crestline.concurrency import meanwhile
 from crestline.operators.peaks import max_per_group, sum_per_group
+from crestline.operators.rejects import REJECT, sift
 from crestline.plans.states import greatest_steps, monthly_steps, monthly_sums
+from crestline.sinks.document_store import DocumentStore
 from crestline.sinks.documents import append_once, write_batches
 from crestline.sinks.keyed_table import KeyedTable
 from crestline.sinks.output import Output, read_stored
@@ -15,11 +18,12 @@ from crestline.sources.layout import Field
 from crestline.sources.lines import stream_received_lines
 from crestline.sources.location import Source
 from crestline.storage import materialize
-from crestline.streaming.batches import newest_batch, on_whole_batches, with_batch_start
+from crestline.streaming.batches import OpenBatch, newest_batch, with_batch_start
 from crestline.streaming.runner import StreamJob, replay_table
 
 BATCH_SECONDS = 1
 
+_SUMS = "state string, month string, hospitalized bigint"
 _INCREASES = "batch_start timestamp_ntz, state string, monthly_increase bigint"
 _RUNNING = "state string, month string, monthly_increase bigint, increase_across bigint"
 _REPORTS = (
@@ -38,6 +42,7 @@ def start_state_increases(
     *,
     seconds: int = BATCH_SECONDS,
     once: bool = False,
+    store: DocumentStore | None = None,
 ) -> StreamJob:
     """Store a document per batch and state with its greatest step between monthly hospital sums.
 
@@ -45,21 +50,25 @@ def start_state_increases(
     the count empty, so only lines that are cut short are set aside. A batch with no usable line
     writes nothing.
     """
-    lines = stream_received_lines(spark, source)
-    cut_short = feeds.STATES_AS_SENT.rejects(lines).where(F.col("reason").isin("blank", "short"))
-    job = StreamJob(Output.claim(spark, output, "state-increases"), seconds, once)
-    job.quarantine(cut_short)
-    counts = with_batch_start(feeds.STATES_AS_SENT.parse(lines), seconds).select(
-        "batch_start", "state", "month", "hospitalized"
+    lines = feeds.STATES_AS_SENT.mark(stream_received_lines(spark, source))
+    counts = (
+        with_batch_start(lines, seconds)
+        .where(F.col(REJECT).isNull() | F.col(REJECT)["reason"].isin("blank", "short"))
+        .select("batch_start", "state", "month", "hospitalized", REJECT)
     )
+    job = StreamJob(spark, "state-increases", output, seconds, once)
+    open_batch = OpenBatch(spark, job.folders, _SUMS)
 
-    def publish(sums: DataFrame, _commit: int) -> None:
-        steps = monthly_steps(sums, "batch_start")
-        keys = ["batch_start", "state"]
-        greatest = max_per_group(steps, keys, "increase_across", "monthly_increase")
-        write_batches(greatest, job.folders.result, "json")
+    def publish(arrived: DataFrame, commit: int) -> None:
+        sums, rejects = sift(open_batch.completing(arrived, commit), _batch_sums)
+        with open_batch.carrying(sums, commit), job.setting_aside(rejects, commit):
+            key, steps = ["batch_start", "state"], monthly_steps(sums, "batch_start")
+            documents = max_per_group(steps, key, "increase_across", "monthly_increase")
+            write_batches(documents, job.folders.result, "json")
+            if store:
+                store.put(documents, key)
 
-    return on_whole_batches(job, counts, lambda rows: monthly_sums(rows, "batch_start"), publish)
+    return job.on_trigger(counts, publish)
 
 
 def read_increases(spark: SparkSession, output: str) -> DataFrame:
@@ -82,12 +91,12 @@ def start_running_increases(
     """
     table = increase_table(spark, output)
 
-    def store(sums: DataFrame, commit: int) -> None:
+    def publish(sums: DataFrame, commit: int) -> None:
         table.replace(greatest_steps(monthly_steps(materialize(sums))), commit)
 
     sums = monthly_sums(feeds.STATES_AS_SENT.parse(stream_received_lines(spark, source)))
-    job = StreamJob(Output.claim(spark, output, "running-increases"), seconds, once)
-    return job.on_trigger(sums, store, "complete")
+    job = StreamJob(spark, "running-increases", output, seconds, once)
+    return job.on_trigger(sums, publish, "complete")
 
 
 def increase_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -109,7 +118,7 @@ def start_state_load(
     shuffle every copy of a report to one task. A report is new while its first trigger is its last.
     """
     lines = stream_received_lines(spark, source)
-    job = StreamJob(Output.claim(spark, output, "state-load"), seconds, once)
+    job = StreamJob(spark, "state-load", output, seconds, once)
     job.quarantine(feeds.STATE_REPORTS.rejects(lines))
     sightings = (
         feeds.STATE_REPORTS.parse(lines)
@@ -118,10 +127,10 @@ def start_state_load(
         .agg((F.min("trigger") == F.max("trigger")).alias("is_new"))
     )
 
-    def store(reports: DataFrame, commit: int) -> None:
+    def publish(reports: DataFrame, commit: int) -> None:
         append_once(reports.where("is_new").drop("is_new"), job.folders.result, commit)
 
-    return job.on_trigger(sightings, store, "update")
+    return job.on_trigger(sightings, publish, "update")
 
 
 def read_reports(spark: SparkSession, output: str) -> DataFrame:
@@ -138,22 +147,21 @@ def start_batch_health(
     once: bool = False,
 ) -> StreamJob:
     """Log for each batch how many lines were usable, dropped, or already sent in an earlier one."""
-    job = StreamJob(Output.claim(spark, output, "batch-health"), seconds, once)
+    job = StreamJob(spark, "batch-health", output, seconds, once)
+    open_batch = OpenBatch(spark, job.folders, "raw_line string, copies bigint")
     seen = KeyedTable(spark, job.folders.state("seen_lines"), "raw_line string", ["raw_line"])
 
-    def count_copies(lines: DataFrame) -> DataFrame:
-        return sum_per_group(lines, ["batch_start", "raw_line"], "copies")
-
-    def publish(lines: DataFrame, commit: int) -> None:
+    def publish(arrived: DataFrame, commit: int) -> None:
+        copies = open_batch.completing(arrived.withColumn("copies", F.lit(1)), commit)
+        lines = materialize(sum_per_group(copies, ["batch_start", "raw_line"], "copies"))
         marked = _mark_replays(lines, seen.lookup(lines.select("raw_line"), before=commit))
-        write_batches(_health(marked), job.folders.result)
         is_finished = F.col("batch_start") < newest_batch(lines)
-        seen.upsert(marked.where(is_finished & ~F.col("replayed")), commit)
+        first_seen = marked.where(is_finished & ~F.col("replayed"))
+        with open_batch.carrying(lines, commit), meanwhile(seen.upsert, first_seen, commit):
+            write_batches(_health(marked), job.folders.result)
 
-    lines = with_batch_start(stream_received_lines(spark, source), seconds).select(
-        "batch_start", "raw_line", F.lit(1).cast("bigint").alias("copies")
-    )
-    return on_whole_batches(job, lines, count_copies, publish)
+    lines = with_batch_start(stream_received_lines(spark, source), seconds)
+    return job.on_trigger(lines.select("batch_start", "raw_line"), publish)
 
 
 def read_health(spark: SparkSession, output: str) -> DataFrame:
@@ -184,6 +192,10 @@ def state_batch_health(spark: SparkSession, data_dir: str) -> DataFrame:
 _replay = partial(replay_table, table="state_lines")
 
 
+def _batch_sums(counts: DataFrame, *within: str) -> DataFrame:
+    return monthly_sums(counts, "batch_start", *within)
+
+
 def _mark_replays(lines: DataFrame, seen_before: DataFrame) -> DataFrame:
     """Flag the lines, one row per batch and text, whose text came in any earlier batch."""
     batches = Window.partitionBy("raw_line").orderBy(F.asc_nulls_first("batch_start"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from itertools import count
+from threading import Lock
 from unittest.mock import patch
 
 import pytest
@@ -14,12 +14,16 @@ _MESSAGE = "stopped on purpose"
 @contextmanager
 def stopped_after_write(number: int) -> Iterator[None]:
     """Expect the block to fail, because it is stopped as soon as it has made ``number`` writes."""
-    save, writes = DataFrameWriter.save, count(1)
+    save, made, one_at_a_time = DataFrameWriter.save, 0, Lock()
 
     def save_then_stop(writer: DataFrameWriter, *args: object, **options: object) -> None:
-        save(writer, *args, **options)
-        if next(writes) == number:
-            raise RuntimeError(_MESSAGE)
+        nonlocal made
+        with one_at_a_time:
+            if made < number:
+                save(writer, *args, **options)
+                made += 1
+            if made == number:
+                raise RuntimeError(_MESSAGE)
 
     with (
         patch.object(DataFrameWriter, "save", save_then_stop),

@@ -23,7 +23,10 @@ def test_upsert_goes_on_after_a_stop(spark, odd_dir, tmp_path, write):
     with stopped_after_write(WRITES_PER_COMMIT + write):
         deliveries.run_report_upsert(spark, source, output, per_commit=1)
 
-    merged_through = date(2021, 1 if write == 1 else 2, 2)
+    # A commit writes its reports and its rejects side by side, so either may have come first.
+    commits = deliveries.report_table(spark, output).next_commit()
+    assert commits in ((1, 2) if write == 1 else (2,))
+    merged_through = date(2021, commits, 2)
     merged = [row for row in table_rows(odd_dir, "county_lines") if row[3] <= merged_through]
     so_far = write_tables(tmp_path, county_lines=merged)
     assert_matches_sql(deliveries.report_table(spark, output).read(), so_far, COUNTY_REPORT_UPSERT)

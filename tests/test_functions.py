@@ -55,7 +55,13 @@ CASES = {
     fields.split_quoted_fields: {'a"b': None, '"a"b,c': None, '"a': None, ',"",': ["", "", ""]},
     text.normalize_name: {" ØVRE\t\n Dal ": "øvre dal", " \r": None, "a\xa0": "a\xa0"},
     text.lower_case: {"İI": "İI".lower(), "ΟΔΟΣ": "οδος", "TITLE": "title"},
-    text.tags_of: {"['A', 'a', '', 'É']": ["a", "é"], "['a', 'open": ["a"], "[]": []},
+    text.tags_of: {
+        "['A', 'a', '', 'É']": ["a", "é"],
+        "['a', 'open": ["a"],
+        "[]": [],
+        "' '' a '": [" ", " a "],
+        "'ΟΔΟΣ'x'Σ'": ["οδος", "σ"],
+    },
 }
 
 

@@ -32,7 +32,7 @@ def test_documents_keep_null_fields_and_replace_an_earlier_run(spark, tmp_path):
 def test_only_an_oversized_document_is_divided(spark):
     rows = [("large", value) for value in range(1000)] + [("small", 2), ("small", 10), ("no", None)]
     documents = nest_documents(spark.createDataFrame(rows, PAIRS), "key", ["value"], 100)
-    assert_rows(documents.where("key != 'large'"), [("no", []), ("small", [["10"], ["2"]])])
+    assert_rows(documents.where("key != 'large'"), [("no", 0, []), ("small", 0, [["10"], ["2"]])])
     parts = [row.content for row in documents.where("key = 'large'").collect()]
     assert len(parts) == 10
     assert max(map(len, parts)) < 150

@@ -61,7 +61,7 @@ JOBS = [
         "province_lines",
         provinces.read_documents,
         provinces_sql.PROVINCE_BATCH_DOCUMENTS,
-        writes_per_trigger=2,
+        writes_per_trigger=3,
         quarantines_by=feeds.PROVINCES_AS_SENT,
     ),
     Job(
@@ -85,21 +85,23 @@ JOBS = [
         "province_lines",
         provinces.read_changelog,
         provinces_sql.PROVINCE_LEADER_CHANGELOG,
-        writes_per_trigger=3,
+        writes_per_trigger=4,
+        quarantines_by=feeds.PROVINCES_AS_SENT,
     ),
     Job(
         cutoff.start_closing_peaks,
         "province_lines",
         cutoff.read_closing_peaks,
         cutoff_sql.PROVINCE_PEAK_LATE_CUTOFF,
-        writes_per_trigger=4,
+        writes_per_trigger=5,
+        quarantines_by=feeds.PROVINCE_TOTALS,
     ),
     Job(
         states.start_state_increases,
         "state_lines",
         states.read_increases,
         states_sql.STATE_PEAK_INCREASE_STREAM,
-        writes_per_trigger=2,
+        writes_per_trigger=3,
     ),
     Job(
         states.start_running_increases,
@@ -128,7 +130,7 @@ JOBS = [
         "hospital_lines",
         stored(hospitals.peak_table),
         hospitals_sql.RUNNING_ICU_PEAK_CORRECTED,
-        writes_per_trigger=2,
+        writes_per_trigger=3,
         quarantines_by=feeds.HOSPITAL_LOADS,
     ),
     Job(
@@ -191,7 +193,8 @@ def test_triggers_and_stops_do_not_change_the_result(spark, odd_dir, tmp_path, j
     assert_matches_sql(job.read(spark, landing.output), odd_dir, job.sql)
     if job.quarantines_by:
         bad_lines = job.quarantines_by.rejects(read_table(spark, odd_dir, job.table))
-        assert_rows(spark.read.parquet(f"{landing.output}/rejects"), bad_lines.collect())
+        set_aside = spark.read.parquet(f"{landing.output}/rejects").drop("commit")
+        assert_rows(set_aside, bad_lines.collect())
     assert not spark.streams.active
 
 
