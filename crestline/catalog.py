@@ -1,12 +1,13 @@
 """The jobs and reports that the command line offers, by name."""
 
-from crestline.jobs import deliveries, loads, peaks
+from crestline.jobs import deliveries, imports, loads, peaks
 from crestline.plans import (
     audits,
     counties,
     county_history,
     hospitals,
     models,
+    peak_audits,
     posts,
     provinces,
     states,
@@ -25,7 +26,7 @@ BATCH_JOBS = {
     "county-month": peaks.run_county_month,
     "county-export": peaks.run_county_export,
     "location-day": peaks.run_location_day,
-    "line-import": loads.run_line_import,
+    "import": imports.run_import,
     "world-load": loads.run_world_load,
     "hospital-load": loads.run_hospital_load,
     "post-load": loads.run_post_load,
@@ -114,6 +115,11 @@ REPORTS = {
         audits.field_width_profile,
         audits.post_timestamp_audit,
         audits.county_last_field_audit,
+        peak_audits.peak_tie_audit,
+        peak_audits.province_batch_conflicts,
+        peak_audits.death_increase_audit,
+        peak_audits.location_peak_day_by_reader,
+        peak_audits.county_backlog_days,
         models.county_monotone_repair,
         models.county_growth_fit,
         models.county_curve_clusters,

@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 from typing import Any
 
@@ -98,6 +98,13 @@ def _run_report(args: argparse.Namespace) -> None:
 def _print_catalog() -> None:
     for command, entries in _CATALOG.items():
         for name, function in entries.items():
-            defaults = (function.__kwdefaults__ or {}).items()
-            print(command, name, *(f"[{key}={json.dumps(value)}]" for key, value in defaults))
-            print("   ", inspect.getdoc(function).splitlines()[0])
+            print(command, name, *_parameter_hints(function))
+            print("   ", inspect.getdoc(function).splitlines()[0].replace("``", ""))
+
+
+def _parameter_hints(function: Callable) -> Iterator[str]:
+    """The parameters that ``--set`` takes, the optional ones in brackets with their defaults."""
+    for name, parameter in inspect.signature(function).parameters.items():
+        if parameter.kind is parameter.KEYWORD_ONLY:
+            is_required = parameter.default is parameter.empty
+            yield f"{name}=..." if is_required else f"[{name}={json.dumps(parameter.default)}]"

@@ -25,12 +25,6 @@ _VERDICTS = (
 )
 
 
-def run_line_import(spark: SparkSession, source: Source, output: str) -> DataFrame:
-    """Number the lines of delivered text files and store them as a line table for the reports."""
-    folders = Output.claim(spark, output, "line-import")
-    return write_table(number_lines(read_delivered_lines(spark, source)), folders.result)
-
-
 def run_world_load(
     spark: SparkSession, source: Source, output: str, *, on_error: OnError = "quarantine"
 ) -> DataFrame:

@@ -41,10 +41,14 @@ def busiest_periods(counts: DataFrame, period: str = "day") -> DataFrame:
     return peak_per_group(counts, ["location"], period, "post_count")
 
 
+def with_day_as_written(posts: DataFrame) -> DataFrame:
+    """Make ``day`` the text before the first space: ``2020-7-5`` is then not ``2020-07-05``."""
+    return posts.withColumn("day", day_text(F.col("posted_at"), " "))
+
+
 def busiest_days_as_written(posts: DataFrame) -> DataFrame:
-    """Each location's busiest day, where ``2020-7-5`` and ``2020-07-05`` are different days."""
-    as_written = posts.withColumn("day", day_text(F.col("posted_at"), " "))
-    return busiest_periods(daily_counts(as_written)).drop("post_count")
+    """Each location's busiest day, with days told apart as they are written."""
+    return busiest_periods(daily_counts(with_day_as_written(posts))).drop("post_count")
 
 
 def busiest_days_normalized(posts: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from crestline.sources import feeds
 from crestline.sources.tables import read_table
 
 REGION_DAY = ["day", "region"]
+BATCH_SECONDS = 5
 
 
 def corrected_totals(reports: DataFrame) -> DataFrame:

@@ -38,13 +38,19 @@ def month_end_snapshots(reports: DataFrame, country: str, year: int) -> DataFram
     return reports.where(is_snapshot(country, year)).withColumn("month", F.month("day"))
 
 
+def monthly_changes(snapshots: DataFrame) -> DataFrame:
+    """Each province's snapshots of one year, paired with those of the month before."""
+    changes = adjacent_changes(snapshots, ["province"], "month", F.col("month") + 1, "deaths")
+    return changes.where(F.col("month") <= 12)
+
+
 def greatest_absolute_changes(snapshots: DataFrame) -> DataFrame:
     """Per month, the province whose deaths changed most against the month before.
 
     A fall counts like a rise, and a snapshot that lacks a neighbour counts in full. So the month
     after a province's last snapshot is credited with all its deaths.
     """
-    changes = _monthly_changes(snapshots).where(F.col("month") <= 12)
+    changes = monthly_changes(snapshots)
     return peak_per_group(changes, ["month"], "province", "absolute_change").select(
         "month", "province", F.col("absolute_change").cast("int").alias("increase")
     )
@@ -54,7 +60,7 @@ def greatest_signed_rises(snapshots: DataFrame) -> DataFrame:
     """Per month with a snapshot, the province whose deaths rose most, after corrections."""
     corrected = latest_per_key(snapshots, ["province", "month"], ["deaths"])
     rises = (
-        _monthly_changes(corrected)
+        monthly_changes(corrected)
         .where(F.col("deaths").isNotNull())
         .withColumn("increase", F.coalesce("signed_change", "deaths"))
     )
@@ -117,7 +123,3 @@ def country_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_fatality_ratio_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's country with the highest ratio of deaths to confirmed cases."""
     return fatality_ratio_peaks(feeds.WORLD_CASES.parse(read_table(spark, data_dir, "world_lines")))
-
-
-def _monthly_changes(snapshots: DataFrame) -> DataFrame:
-    return adjacent_changes(snapshots, ["province"], "month", F.col("month") + 1, "deaths")

@@ -29,17 +29,28 @@ def read_delivered_lines(spark: SparkSession, source: Source) -> DataFrame:
     without: see :func:`number_lines`.
     """
     if source.format == "text":
-        return _with_origin(open_batch(spark, source, _TEXT))
+        return _as_delivered(open_batch(spark, source, _TEXT))
     return open_batch(spark, source, DELIVERED_LINES)
 
 
 def stream_delivered_lines(spark: SparkSession, source: Source) -> DataFrame:
     """:func:`read_delivered_lines` as a stream of arriving files."""
     if source.format == "text":
-        return _with_origin(open_stream(spark, source, _TEXT))
+        return _as_delivered(open_stream(spark, source, _TEXT))
     return open_stream(spark, source, DELIVERED_LINES)
 
 
+def read_received_lines(spark: SparkSession, source: Source) -> DataFrame:
+    """A recorded stream as a line table. A text file was received when it was last modified."""
+    if source.format != "text":
+        return open_batch(spark, source, RECEIVED_LINES)
+    text = open_batch(spark, source, _TEXT)
+    arrivals = _with_origin(text, in_utc(F.col("_metadata.file_modification_time")))
+    return number_lines(arrivals, after_id=F.lit(0)).select(
+        "line_id", F.col("delivered_on").alias("received_at"), "raw_line"
+    )
+
+
 def stream_received_lines(spark: SparkSession, source: Source) -> DataFrame:
     """A stream of lines with at least ``received_at`` and ``raw_line``.
 
@@ -98,12 +109,16 @@ def number_lines(lines: DataFrame, after_id: Column | None = None) -> DataFrame:
     )
 
 
-def _with_origin(text: DataFrame) -> DataFrame:
+def _as_delivered(text: DataFrame) -> DataFrame:
     in_dated_folders = "delivered_on" in text.columns
     delivered = F.col("delivered_on" if in_dated_folders else "_metadata.file_modification_time")
+    return _with_origin(text, delivered.cast("date"))
+
+
+def _with_origin(text: DataFrame, arrival: Column) -> DataFrame:
     return text.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
-        delivered.cast("date").alias("delivered_on"),
+        arrival.alias("delivered_on"),
         "raw_line",
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from crestline.concurrency import meanwhile
 from crestline.operators.peaks import peak_per_group
 from crestline.operators.rejects import separate
-from crestline.plans.provinces import REGION_DAY, leading_provinces
+from crestline.plans.provinces import BATCH_SECONDS, REGION_DAY, leading_provinces
 from crestline.sinks.documents import append_once
 from crestline.sinks.keyed_table import KeyedTable
 from crestline.sinks.output import Output, read_stored
@@ -20,7 +20,6 @@ from crestline.sources.lines import stream_received_lines
 from crestline.sources.location import Source
 from crestline.storage import cached, materialize
 from crestline.streaming.batches import newest_batch, require_arrival_order, with_batch_start
-from crestline.streaming.provinces import BATCH_SECONDS
 from crestline.streaming.runner import StreamJob, replay_table
 
 GRACE_DAYS = 7

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crestline.concurrency import meanwhile
 from crestline.operators.peaks import peak
 from crestline.operators.rejects import REJECT, separate, sift
-from crestline.plans.provinces import REGION_DAY, leading_provinces
+from crestline.plans.provinces import BATCH_SECONDS, REGION_DAY, leading_provinces
 from crestline.sinks.document_store import DocumentStore
 from crestline.sinks.documents import ENTRIES_PER_DOCUMENT, nest_documents, write_batches
 from crestline.sinks.keyed_table import KeyedTable
@@ -20,8 +20,6 @@ from crestline.storage import materialize
 from crestline.streaming.batches import OpenBatch, newest_batch, with_batch_start
 from crestline.streaming.runner import StreamJob, replay_table
 
-BATCH_SECONDS = 5
-
 _ENTRY = ["day", "region", "province", "total"]
 _PEAKS = "day string, region string, province string, total bigint"
 _DOCUMENTS = "batch_start timestamp_ntz, content array<array<string>>"

@@ -7,11 +7,13 @@ import pytest
 
 from crestline import Source
 from crestline.jobs import loads, peaks
-from crestline.jobs.common import UnusableLineError
-from crestline.plans.counties import county_daily_new_cases
-from crestline.sources.feeds import WORLD_HEADER
+from crestline.jobs.common import UnusableLineError, screened
+from crestline.jobs.loads_sql import BAD_LINE_QUARANTINE
+from crestline.plans.hospitals import icu_peaks
+from crestline.sinks.output import Output
+from crestline.sources.feeds import HOSPITALS_AS_SENT, WORLD_HEADER
 from crestline.sources.tables import POST_COLUMNS
-from tests.compare import assert_rows
+from tests.compare import assert_matches_sql, assert_rows
 from tests.tables import county_line, hospital_line, stored_lines, world_line, write_lines
 
 
@@ -200,10 +202,24 @@ def test_the_gate_publishes_each_clean_file_once(spark, text_source, output):
     assert published == [good, good, other]
 
 
-def test_imported_lines_feed_the_reports(spark, text_source, output, tmp_path):
-    days = [("2020-03-01", 1), ("2020-03-02", 9), ("2020-03-02", 4)]
-    source = text_source(*(county_line(day, "Alba", cases) for day, cases in days))
-    loads.run_line_import(spark, source, str(output))
-    (tmp_path / "county_lines.parquet").symlink_to(output / "result")
-    daily = county_daily_new_cases(spark, str(tmp_path))
-    assert_rows(daily.select("cases", "new_cases"), [(1, 0), (4, 3)])
+def test_a_rerun_of_the_quarantine_doubles_no_line(spark, odd_dir, output):
+    for _ in range(2):
+        table = loads.run_quarantine(spark, Source(odd_dir, "parquet"), str(output))
+    assert_matches_sql(table, odd_dir, BAD_LINE_QUARANTINE)
+
+
+def test_one_scan_gives_the_peaks_and_every_copy_of_a_bad_line(spark, output):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    texts = [hospital_line("d", "Alba", 1, 2), *[hospital_line("d", "Brio", "n/a", 2)] * 5]
+    lines = spark.createDataFrame([(text,) for text in texts], "raw_line string").coalesce(2)
+    counted, folders = lines.mapInArrow(count_rows, lines.schema), Output(str(output))
+    with screened(counted, HOSPITALS_AS_SENT, folders, "quarantine", icu_peaks) as result:
+        assert_rows(result, [("d", "Alba", 0.5)])
+    assert_rows(rejects(spark, output, "*"), [(text, "count") for text in texts[1:]])
+    assert scanned.value == len(texts)

@@ -1,13 +1,17 @@
 """Both ways of reading post exports, each against an independent reader."""
 
 import csv
+from collections import Counter, defaultdict
+from contextlib import suppress
+from datetime import datetime
 
 import pytest
 
 from crestline import Source
 from crestline.jobs.loads import post_csv_linewise_read, post_csv_load, run_post_load
+from crestline.plans.peak_audits import location_peak_day_by_reader
 from crestline.sources.posts import read_posts
-from crestline.sources.tables import POST_COLUMNS
+from crestline.sources.tables import POST_COLUMNS, POSTS
 from tests.compare import assert_rows
 from tests.tables import table_rows
 
@@ -78,3 +82,28 @@ def test_linewise_rows_are_those_of_sparks_default_csv_reader(spark, data_dir, t
     expected = spark.read.csv(folder, result.schema, header=True).collect()
     assert_rows(result, expected)
     assert_rows(read_posts(spark, Source(folder, "linewise")), expected)
+
+
+def busiest_days(posts) -> dict[str | None, tuple[str, int]]:
+    days = defaultdict(Counter)
+    for post in (dict(zip(POST_COLUMNS, values, strict=True)) for values in posts):
+        with suppress(TypeError, ValueError):
+            datetime.strptime(post["posted_at"], "%Y-%m-%d %H:%M:%S")
+            if post["posted_at"].isascii():
+                days[post["user_location"]][post["posted_at"].partition(" ")[0]] += 1
+    return {
+        location: (max(sorted(counts), key=counts.get), counts.total())
+        for location, counts in days.items()
+    }
+
+
+def test_each_reader_gets_its_own_busiest_days(spark, data_dir, tmp_path):
+    sound = [record for _, record in records_of(data_dir) if is_sound(record)]
+    torn = spark.read.csv(as_files(data_dir, tmp_path / "exports"), POSTS, header=True)
+    readings = [busiest_days(map(values_of, sound)), busiest_days(torn.collect())]
+    expected = []
+    for location in set().union(*readings):
+        days, counts = zip(*(found.get(location, (None, 0)) for found in readings), strict=True)
+        expected.append((location, *days, *counts, days[0] == days[1]))
+    assert {row[-1] for row in expected} == {True, False}
+    assert_rows(location_peak_day_by_reader(spark, data_dir), expected)

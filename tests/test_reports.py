@@ -12,6 +12,7 @@ from crestline.plans import (
     county_history_sql,
     hospitals_sql,
     models_sql,
+    peak_audits_sql,
     posts_sql,
     provinces_sql,
     states_sql,
@@ -27,15 +28,16 @@ from tests.compare import assert_matches_sql
 _SQL_MODULES = (
     *(deliveries_sql, loads_sql, peaks_sql),
     *(audits_sql, counties_sql, county_history_sql, hospitals_sql, models_sql),
-    *(posts_sql, provinces_sql, states_sql, world_sql),
+    *(peak_audits_sql, posts_sql, provinces_sql, states_sql, world_sql),
     *(cutoff_sql, hospital_stream_sql, post_stream_sql, province_stream_sql, state_stream_sql),
 )
-_STATEMENTS = ChainMap(*map(vars, _SQL_MODULES))
+STATEMENTS = ChainMap(*map(vars, _SQL_MODULES))
 
 # These are compared with brute force in test_posts.py, test_estimates.py and test_models.py.
 WITHOUT_SQL = (
     "post_csv_load",
     "post_csv_linewise_read",
+    "location_peak_day_by_reader",
     "approx_location_authors",
     "approx_busiest_locations",
     "approx_new_case_quantiles",
@@ -49,13 +51,13 @@ WITH_SQL = [name for name in REPORTS if name not in WITHOUT_SQL]
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(REPORTS[name](spark, sample_dir), sample_dir, _STATEMENTS[name.upper()])
+    assert_matches_sql(REPORTS[name](spark, sample_dir), sample_dir, STATEMENTS[name.upper()])
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
 @pytest.mark.usefixtures("many_partitions")
 def test_odd_tables(spark, odd_dir, name):
-    assert_matches_sql(REPORTS[name](spark, odd_dir), odd_dir, _STATEMENTS[name.upper()])
+    assert_matches_sql(REPORTS[name](spark, odd_dir), odd_dir, STATEMENTS[name.upper()])
 
 
 @pytest.mark.parametrize("name", REPORTS)
