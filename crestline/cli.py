@@ -7,31 +7,32 @@ from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 from typing import Any
 
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
+
 from crestline.catalog import BATCH_JOBS, REPORTS, STREAM_JOBS
+from crestline.jobs.common import UnusableLineError
 from crestline.session import build_session
 from crestline.sinks.document_store import DocumentStore
+from crestline.sinks.output import Output, read_stored
 from crestline.sources.location import Source
 
 _CATALOG = {"run": BATCH_JOBS, "stream": STREAM_JOBS, "report": REPORTS}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Carry out one command line."""
+    """Carry out one command line. Exits with 2 on wrong settings, and with 1 if the work fails."""
     parser = _parser()
     args = parser.parse_args(argv)
-    if args.command == "list":
-        _print_catalog()
-    elif args.command == "report":
-        _run_report(args)
-    else:
-        job = _CATALOG[args.command][args.name]
-        try:
-            settings = _job_settings(job, args)
-        except (TypeError, ValueError, OSError) as error:
-            parser.error(f"{args.name}: {error}")
-        started = job(build_session(args.name), **settings)
-        if args.command == "stream":
-            started.wait()
+    try:
+        if args.command == "list":
+            _print_catalog()
+        elif args.command == "report":
+            _run_report(parser, args)
+        else:
+            _run_job(parser, args)
+    except (AnalysisException, FileExistsError, UnusableLineError) as error:
+        parser.exit(1, f"{parser.prog}: {args.name}: {error}\n")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -39,22 +40,25 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="describe all jobs and reports")
 
+    parameters = argparse.ArgumentParser(add_help=False)
+    parameters.add_argument(
+        "--set",
+        action="append",
+        default=[],
+        type=_assignment,
+        metavar="NAME=VALUE",
+        help="a parameter, as shown by 'list'",
+    )
+
     for command, purpose in (("run", "run a batch job"), ("stream", "follow a stream")):
-        job = commands.add_parser(command, help=purpose)
+        job = commands.add_parser(command, help=purpose, parents=[parameters])
         job.add_argument("name", choices=_CATALOG[command])
         job.add_argument("--config", type=Path, help="a JSON file with any of the settings below")
         job.add_argument("--source", help="the file, folder or glob to read")
         job.add_argument("--format", help="text (the default), parquet, or for posts linewise")
         job.add_argument("--output", help="the job's output folder")
-        job.add_argument(
-            "--set",
-            action="append",
-            default=[],
-            metavar="NAME=VALUE",
-            help="a parameter of the job, as shown by 'list'",
-        )
 
-    report = commands.add_parser("report", help="compute a report from a data folder")
+    report = commands.add_parser("report", help="compute a report", parents=[parameters])
     report.add_argument("name", choices=REPORTS, metavar="name")
     report.add_argument("--data-dir", required=True, help="the folder that holds the tables")
     report.add_argument("--output", help="a new folder to write to; without it, show some rows")
@@ -62,14 +66,31 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _run_job(parser: argparse.ArgumentParser, args: argparse.Namespace) -> None:
+    job = _CATALOG[args.command][args.name]
+    try:
+        settings = _job_settings(job, args)
+    except (TypeError, ValueError, OSError) as error:
+        parser.error(f"{args.name}: {error}")
+    outcome = job(build_session(args.name), **settings)
+    if args.command == "stream":
+        outcome.wait()
+    else:
+        _print_summary(outcome, Output(settings["output"]))
+
+
+def _print_summary(result: DataFrame, folders: Output) -> None:
+    """One line of JSON for a scheduler's log: what the output folder now holds."""
+    rejects = read_stored(result.sparkSession, folders.rejects, "reason string")
+    print(json.dumps({"output": folders.root, "rows": result.count(), "rejects": rejects.count()}))
+
+
 def _job_settings(job: Callable, args: argparse.Namespace) -> dict[str, Any]:
     """The job's arguments from the configuration file, overridden by the command line."""
     settings = json.loads(args.config.read_text()) if args.config else {}
     given = {name: getattr(args, name) for name in ("source", "format", "output")}
     settings.update({name: value for name, value in given.items() if value is not None})
-    for assignment in args.set:
-        name, _, text = assignment.partition("=")
-        settings[name] = _value(text)
+    settings.update(args.set)
     if "source" in settings:
         settings["source"] = Source(
             settings["source"], settings.pop("format", "text"), settings.pop("options", {})
@@ -80,15 +101,22 @@ def _job_settings(job: Callable, args: argparse.Namespace) -> dict[str, Any]:
     return settings
 
 
-def _value(text: str) -> Any:
+def _assignment(text: str) -> tuple[str, Any]:
+    """A name and its value, which is read as JSON if it can be and as text otherwise."""
+    name, _, value = text.partition("=")
     try:
-        return json.loads(text)
+        return name, json.loads(value)
     except json.JSONDecodeError:
-        return text
+        return name, value
 
 
-def _run_report(args: argparse.Namespace) -> None:
-    result = REPORTS[args.name](build_session(args.name), args.data_dir)
+def _run_report(parser: argparse.ArgumentParser, args: argparse.Namespace) -> None:
+    report, settings = REPORTS[args.name], dict(args.set)
+    try:
+        inspect.signature(report).bind(None, args.data_dir, **settings)
+    except TypeError as error:
+        parser.error(f"{args.name}: {error}")
+    result = report(build_session(args.name), args.data_dir, **settings)
     if args.output:
         result.write.save(args.output, args.format, "errorifexists")
     else:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 @contextmanager
 def meanwhile(write: Callable[..., object], rows: DataFrame, *args: object) -> Iterator[None]:
-    """Run ``write(rows, *args)`` beside a block, which ends when both have and fails if either does.
+    """Run ``write(rows, *args)`` beside a block, wait for both, and fail if either does.
 
     A job's small side outputs would otherwise each leave the cluster idle for a commit. The write
     stays in the caller's job group, so stopping a stream cancels it too.

@@ -69,8 +69,8 @@ def fit_current_wave(days: np.ndarray, totals: np.ndarray) -> dict[str, float]:
     curves that the data do not rule out. The ranges span them all, and have no upper end if they
     reach the horizon.
 
-    The best curve gives the wave's final ``size``, its ``peak`` day and that day's ``height``. Early
-    growth fits any distant peak equally well, so a peak counts for less the further ahead it lies.
+    The best curve gives the wave's final ``size``, its ``peak`` day and that day's ``height``.
+    Early growth fits any far peak equally well, so a peak counts for less the further off it is.
     """
     gains = np.diff(pool_violators(totals))
     first = _wave_start((gains / np.diff(days)).tolist())
@@ -110,7 +110,7 @@ def _wave_start(rates: list[float]) -> int:
     """The period in which the latest wave takes off.
 
     Waves part at a trough before which the daily rate halved, and after which it more than doubled.
-    The quiet periods that follow belong as much to the wave before, and are left out if they can be.
+    The quiet periods that follow belong as much to the wave before, and are left out if possible.
     """
     smooth = [median(rates[max(at - 1, 0) : at + 2]) for at in range(len(rates))]
     start, top, trough = 0, 0.0, None

@@ -26,6 +26,17 @@ def split_filled_fields(line: Column) -> Column:
     )
 
 
+def count_fields(line: Column) -> Column:
+    """The number of :func:`split_fields`, without making them."""
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))) + 1
+
+
+def count_unfilled_fields(line: Column) -> Column:
+    """The number of empty fields at the line's end, which :func:`split_filled_fields` drops."""
+    filled = F.when(line.endswith(","), F.rtrim(line, F.lit(","))).otherwise(line)
+    return F.octet_length(line) - F.octet_length(filled) + (filled == "").cast("int")
+
+
 def split_quoted_fields(record: Column) -> Column:
     """The fields of an RFC 4180 record without enclosing quotes; null if its quoting is broken.
 

@@ -15,7 +15,7 @@ from crestline.sources import feeds
 from crestline.sources.lines import number_lines, read_delivered_lines
 from crestline.sources.location import Source
 from crestline.sources.posts import linewise_posts, read_exports, sound_posts, unsound_records
-from crestline.sources.tables import read_table
+from crestline.sources.tables import table_source
 from crestline.storage import fresh_folder, materialize
 
 _WORLD_COLUMNS = "line_id day country province last_update confirmed deaths recovered".split()
@@ -105,7 +105,7 @@ def post_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_csv_linewise_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the splittable, line-by-line CSV reader makes of the post exports."""
-    return linewise_posts(read_table(spark, data_dir, "post_files"))
+    return linewise_posts(read_exports(spark, table_source(data_dir, "post_files")))
 
 
 def county_file_gate(spark: SparkSession, data_dir: str) -> DataFrame:

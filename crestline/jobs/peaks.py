@@ -39,7 +39,7 @@ def run_death_increase(
     with screened(lines, feeds.WORLD_AS_SENT, folders, on_error, month_ends) as snapshots:
         documents = write_documents(world.greatest_absolute_changes(snapshots), folders.result)
     if store:
-        store.put(documents, key=["month"])
+        store.put(documents, key=[F.lit(country), F.lit(year), "month"])
     return documents
 
 

@@ -28,8 +28,13 @@ class Sifted(NamedTuple):
 
 
 def reject_mark(line: list[str], reason: Column) -> Column:
-    """The value of ``REJECT`` for an unusable line: the columns of ``line``, and why."""
-    return F.struct(*line, reason.alias("reason"), F.uuid().alias("_copy"))
+    """The value of ``REJECT`` for an unusable line: the columns of ``line``, and why.
+
+    Unnumbered copies of a line are kept apart by a seeded random id. Such lines must come straight
+    from a scan, so that a repeated task sees them in the same order and draws the same ids.
+    """
+    copy = F.col("line_id") if "line_id" in line else F.uuid()
+    return F.struct(*line, reason.alias("reason"), copy.alias("_copy"))
 
 
 def separate(marked: DataFrame) -> Sifted:

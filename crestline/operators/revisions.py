@@ -12,13 +12,17 @@ from pyspark.sql import functions as F
 from crestline.operators.skew import broadcast_if_small
 from crestline.storage import materialize
 
+# Stretches are hashed to tasks, so several small ones per task spread more evenly than one.
+STRETCHES_PER_PARTITION = 4
+
 
 def with_stretch(lines: DataFrame, stretches: int | None = None) -> DataFrame:
     """Cut a feed into about equally long stretches of ``line_id``, numbered in ``stretch``.
 
-    By default there is one per shuffle partition. Finding the cuts reads only ``line_id``.
+    By default there are a few per shuffle partition. Finding the cuts reads only ``line_id``.
     """
-    stretches = stretches or int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stretches = stretches or STRETCHES_PER_PARTITION * partitions
     quantiles = [index / stretches for index in range(stretches)]
     cuts = lines.approxQuantile("line_id", quantiles, relativeError=0.25 / stretches)
     splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]

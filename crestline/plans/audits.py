@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crestline.functions.dates import LOOSE_TIME_SHAPE, STANDARD_TIME_SHAPE, loose_time
-from crestline.functions.fields import split_fields, split_filled_fields
+from crestline.functions.fields import count_fields, count_unfilled_fields, split_fields
 from crestline.functions.text import matches
 from crestline.operators.projection import compute_once
 from crestline.sources import feeds
@@ -41,11 +41,9 @@ def width_profile(lines_by_feed: Mapping[str, DataFrame]) -> DataFrame:
     line = F.col("raw_line")
     return (
         _stacked(lines_by_feed, "line_id", "raw_line")
-        .groupBy(
-            "feed",
-            F.size(split_fields(line)).alias("width"),
-            F.size(split_filled_fields(line)).alias("filled_width"),
-        )
+        .withColumn("width", count_fields(line))
+        .withColumn("filled_width", F.col("width") - count_unfilled_fields(line))
+        .groupBy("feed", "width", "filled_width")
         .agg(
             F.count("*").alias("line_count"),
             F.max(F.length(line)).alias("longest"),
@@ -117,8 +115,8 @@ def time_verdicts(posts: DataFrame) -> DataFrame:
 
 def shifted_counts(lines: DataFrame) -> DataFrame:
     """The counties with lines whose last filled field is not the deaths, and what those add."""
-    width = F.size(split_filled_fields(F.col("raw_line")))
-    shifted = width != feeds.COUNTY_DEATHS.position + 1
+    line = F.col("raw_line")
+    shifted = count_fields(line) - count_unfilled_fields(line) != feeds.COUNTY_DEATHS.position + 1
     return (
         feeds.COUNTIES_AS_SENT.parse(lines)
         .groupBy("county")
@@ -152,6 +150,6 @@ def county_last_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return shifted_counts(read_table(spark, data_dir, "county_lines"))
 
 
-def _stacked(rows_by_feed: Mapping[str, DataFrame], *columns: str) -> DataFrame:
-    parts = (rows.select(F.lit(feed).alias("feed"), *columns) for feed, rows in rows_by_feed.items())
+def _stacked(by_feed: Mapping[str, DataFrame], *columns: str) -> DataFrame:
+    parts = (rows.select(F.lit(feed).alias("feed"), *columns) for feed, rows in by_feed.items())
     return reduce(lambda stack, part: stack.unionByName(part), parts)

@@ -43,7 +43,8 @@ POST_TIMESTAMP_AUDIT = rf"""
 WITH judged AS (
     SELECT client_app, {POSTED} AS posted,
            CASE WHEN posted_at IS NULL THEN 'missing'
-                WHEN NOT regexp_full_match(posted_at, '\d{{4}}-\d\d?-\d\d?{BLANKS}\d\d?:\d\d?:\d\d?')
+                WHEN NOT regexp_full_match(
+                    posted_at, '\d{{4}}-\d\d?-\d\d?{BLANKS}\d\d?:\d\d?:\d\d?')
                     THEN 'malformed'
                 WHEN posted IS NULL THEN 'impossible'
                 WHEN posted_at = posted::VARCHAR THEN 'standard'

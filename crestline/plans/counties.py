@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crestline.functions.numbers import null_to_zero
 from crestline.operators.peaks import (
     latest_per_key,
     peak,
@@ -167,14 +166,16 @@ def county_daily_new_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_new_cases(daily_series(read_reports(spark, data_dir)))
 
 
-def county_wave_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def county_wave_peaks(spark: SparkSession, data_dir: str, *, reach: int = WAVE_DAYS) -> DataFrame:
     """The peak of every wave per county: days that top the four weeks on either side."""
-    return wave_peaks(daily_series(read_reports(spark, data_dir)))
+    return wave_peaks(daily_series(read_reports(spark, data_dir)), reach)
 
 
-def state_weekly_top_counties(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_weekly_top_counties(
+    spark: SparkSession, data_dir: str, *, size: int = TOP_COUNTIES
+) -> DataFrame:
     """The three counties with most new cases in each state and week, with their share."""
-    return weekly_top(new_cases_per(read_reports(spark, data_dir), "week"))
+    return weekly_top(new_cases_per(read_reports(spark, data_dir), "week"), size)
 
 
 def case_to_death_peak_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,5 +185,5 @@ def case_to_death_peak_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_new_case_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and upper percentiles of counties' daily new cases, to judge a peak by."""
+    """The median and upper percentiles of counties' daily new cases, to size up a peak by."""
     return monthly_quantiles(county_daily_new_cases(spark, data_dir))

@@ -118,9 +118,11 @@ def county_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting_gaps(read_reports(spark, data_dir))
 
 
-def state_daily_cases_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_daily_cases_filled(
+    spark: SparkSession, data_dir: str, *, carry_days: int = CARRY_DAYS
+) -> DataFrame:
     """Daily state totals, carrying a silent county's last count forward for up to two weeks."""
-    return filled_state_totals(daily_series(read_reports(spark, data_dir)))
+    return filled_state_totals(daily_series(read_reports(spark, data_dir)), carry_days)
 
 
 def county_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,7 +86,7 @@ def peak_forecasts(reports: DataFrame) -> DataFrame:
 
     A logistic curve is fitted to the wave's weekly closing counts, which carry no weekday pattern.
     The ranges have about 95% confidence; their upper ends are null while a wave shows no sign of
-    levelling off. ``outlook`` is ``rising``, ``past_peak``, or ``no_wave`` if nothing can be fitted.
+    levelling off. ``outlook`` is ``rising``, ``past_peak``, or ``no_wave`` if no curve fits.
     """
     weekly = reports.groupBy(*PLACE, F.trunc("day", "week")).agg(
         F.max("day").alias("day"), F.max_by("cases", F.struct("day", "line_id")).alias("cases")
@@ -130,15 +130,19 @@ def county_growth_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_growth(daily_series(read_reports(spark, data_dir)))
 
 
-def county_curve_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counties in four clusters by when in 2020 their cases came; cluster 0 was hit first."""
-    profiles = materialize(year_profiles(daily_series(read_reports(spark, data_dir))))
-    return with_cluster(profiles, "profile", CLUSTERS)
+def county_curve_clusters(
+    spark: SparkSession, data_dir: str, *, year: int = PROFILE_YEAR, clusters: int = CLUSTERS
+) -> DataFrame:
+    """Counties in clusters by when in the year their cases came; cluster 0 was hit first."""
+    profiles = materialize(year_profiles(daily_series(read_reports(spark, data_dir)), year))
+    return with_cluster(profiles, "profile", clusters)
 
 
-def icu_week_ahead_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each region's intensive-care load a week ahead, learned from 2020, beside the outcome."""
-    return icu_forecasts(read_loads(spark, data_dir))
+def icu_week_ahead_forecast(
+    spark: SparkSession, data_dir: str, *, first_day: str = FIRST_FORECAST_DAY
+) -> DataFrame:
+    """Each region's intensive-care load a week ahead, learned from the past, and its outcome."""
+    return icu_forecasts(read_loads(spark, data_dir), first_day)
 
 
 def county_peak_date_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

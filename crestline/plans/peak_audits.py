@@ -24,8 +24,8 @@ from crestline.plans.counties import PLACE
 from crestline.plans.provinces import REGION_DAY
 from crestline.sources import feeds
 from crestline.sources.layout import Layout
-from crestline.sources.posts import linewise_posts, sound_posts, timed_posts
-from crestline.sources.tables import read_table
+from crestline.sources.posts import linewise_posts, read_exports, sound_posts, timed_posts
+from crestline.sources.tables import read_table, table_source
 
 BACKLOG_REACH_DAYS = 7
 BACKLOG_FACTOR = 10
@@ -141,7 +141,7 @@ def peak_tie_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = parsed(feeds.COUNTIES_AS_SENT, "county_lines")
     dated_posts = posts.with_day_as_written(timed_posts(read_table(spark, data_dir, "posts")))
     best_totals = max_per_group(totals, [*REGION_DAY, "province"], "total", "total")
-    changes = world.monthly_changes(_snapshots(spark, data_dir))
+    changes = world.monthly_changes(_snapshots(spark, data_dir, world.COUNTRY, world.YEAR))
     best_shares = max_per_group(shares, ["day", "region"], "ratio", "ratio").where("ratio > 0")
     sums = sum_per_group(counts, ["county", "month"], "count").where("count > 0")
     summaries = [
@@ -154,29 +154,35 @@ def peak_tie_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(lambda stack, summary: stack.unionByName(summary), summaries)
 
 
-def province_batch_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def province_batch_conflicts(
+    spark: SparkSession, data_dir: str, *, seconds: int = provinces.BATCH_SECONDS
+) -> DataFrame:
     """The days and regions on which the per-batch province documents contradict each other."""
     reports = feeds.PROVINCES_AS_SENT.parse(read_table(spark, data_dir, "province_lines"))
-    batch_start = interval_start(F.col("received_at"), provinces.BATCH_SECONDS)
+    batch_start = interval_start(F.col("received_at"), seconds)
     batched = reports.withColumn("batch_start", batch_start)
     return batch_conflicts(provinces.leading_provinces(batched, "batch_start"))
 
 
-def death_increase_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def death_increase_audit(
+    spark: SparkSession, data_dir: str, *, country: str = world.COUNTRY, year: int = world.YEAR
+) -> DataFrame:
     """Whether each month's answer of the deaths job is a real rise, a fall or a missing month."""
-    return winning_changes(_snapshots(spark, data_dir))
+    return winning_changes(_snapshots(spark, data_dir, country, year))
 
 
 def location_peak_day_by_reader(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts job on the raw exports with either CSV reader, and whether the answers agree."""
-    return peak_days_by_reader(read_table(spark, data_dir, "post_files"))
+    return peak_days_by_reader(read_exports(spark, table_source(data_dir, "post_files")))
 
 
-def county_backlog_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def county_backlog_days(
+    spark: SparkSession, data_dir: str, *, factor: int = BACKLOG_FACTOR
+) -> DataFrame:
     """County reports that look like a backlog sent at once, which can fake a peak month."""
-    return backlog_days(counties.county_daily_new_cases(spark, data_dir))
+    return backlog_days(counties.county_daily_new_cases(spark, data_dir), factor=factor)
 
 
-def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = world.lines_naming(read_table(spark, data_dir, "world_lines"), world.COUNTRY)
-    return world.month_end_snapshots(feeds.WORLD_AS_SENT.parse(lines), world.COUNTRY, world.YEAR)
+def _snapshots(spark: SparkSession, data_dir: str, country: str, year: int) -> DataFrame:
+    lines = world.lines_naming(read_table(spark, data_dir, "world_lines"), country)
+    return world.month_end_snapshots(feeds.WORLD_AS_SENT.parse(lines), country, year)

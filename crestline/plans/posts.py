@@ -201,13 +201,11 @@ def heavy_locations(
     location is missed, and the long tail of rare ones is never shuffled.
     """
     tracked = F.lit(math.ceil(3 / error))
+    top = F.call_function("approx_top_k_accumulate", F.col("user_location"), tracked)
     sketches = (
         posts.where(F.col("user_location").isNotNull())
         .groupBy(F.spark_partition_id() % _SKETCH_GROUPS)
-        .agg(
-            F.call_function("approx_top_k_accumulate", F.col("user_location"), tracked).alias("top"),
-            F.count("*").alias("all_posts"),
-        )
+        .agg(top.alias("top"), F.count("*").alias("all_posts"))
     )
     # A constant key, unlike no key, gives no row to combine when there are no posts.
     combined = sketches.groupBy(F.lit("all")).agg(
@@ -236,9 +234,11 @@ def location_post_surge(spark: SparkSession, data_dir: str) -> DataFrame:
     return greatest_surges(daily_counts(_posts(spark, data_dir)))
 
 
-def daily_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_top_hashtags(
+    spark: SparkSession, data_dir: str, *, size: int = TOP_HASHTAGS
+) -> DataFrame:
     """The five most used hashtags of each day, each with the location that used it most."""
-    return top_hashtags(_posts(spark, data_dir))
+    return top_hashtags(_posts(spark, data_dir), size)
 
 
 def state_post_peak_vs_hospital_peak(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,10 +103,12 @@ def fatality_ratio_peaks(reports: DataFrame) -> DataFrame:
     return positive_peak_per_group(countries, ["day"], "country", "ratio", no_peak="")
 
 
-def monthly_death_increase_signed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per month of 2020, the Mainland China province with the greatest real rise in deaths."""
-    lines = lines_naming(read_table(spark, data_dir, "world_lines"), COUNTRY)
-    snapshots = month_end_snapshots(feeds.WORLD_DEATHS.parse(lines), COUNTRY, YEAR)
+def monthly_death_increase_signed(
+    spark: SparkSession, data_dir: str, *, country: str = COUNTRY, year: int = YEAR
+) -> DataFrame:
+    """Per month of a year, a country's province with the greatest real rise in deaths."""
+    lines = lines_naming(read_table(spark, data_dir, "world_lines"), country)
+    snapshots = month_end_snapshots(feeds.WORLD_DEATHS.parse(lines), country, year)
     return greatest_signed_rises(snapshots)
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -19,7 +19,7 @@ class DocumentStore:
     format: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def put(self, documents: DataFrame, key: Sequence[str]) -> None:
+    def put(self, documents: DataFrame, key: Sequence[str | Column]) -> None:
         """Write ``documents`` from the executors, with an ``_id`` that follows from ``key``.
 
         A repeated task, trigger or run thus replaces its documents instead of doubling them.

@@ -26,13 +26,18 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return write_documents(rows, path, "parquet")
 
 
-def write_batches(rows: DataFrame, path: str, format: str = "parquet") -> None:
-    """Store each ``batch_start`` in a folder of its own; a batch written again replaces itself."""
+def write_partitions(rows: DataFrame, path: str, column: str, format: str = "parquet") -> None:
+    """Store each value of ``column`` in a folder of its own, replacing just those folders."""
     rows.write.options(partitionOverwriteMode="dynamic", ignoreNullFields=False).save(
-        path, format, "overwrite", partitionBy="batch_start"
+        path, format, "overwrite", partitionBy=column
     )
 
 
+def write_batches(rows: DataFrame, path: str, format: str = "parquet") -> None:
+    """Store rows by their ``batch_start``; a batch that is written again replaces itself."""
+    write_partitions(rows, path, "batch_start", format)
+
+
 def append_once(rows: DataFrame, path: str, commit: int) -> None:
     """Add ``rows`` to a Parquet table; repeating a ``commit`` replaces what it added before."""
     write_table(rows, f"{path}/commit={commit}")

@@ -82,7 +82,7 @@ class Layout:
         return inspected.where(F.col("reason").isNotNull()).select(*lines.columns, "reason")
 
     def mark(self, lines: DataFrame) -> DataFrame:
-        """Every line with its typed fields and a ``REJECT``, for :mod:`crestline.operators.rejects`."""
+        """Every line with its typed fields and a ``REJECT``, which is null for a usable line."""
         reason = F.when(self._is_header(), HEADER_REASON).otherwise(F.col("reason"))
         reject = F.when(F.col("reason").isNotNull(), reject_mark(lines.columns, reason))
         return self.inspect(lines).withColumn(REJECT, reject).drop("reason")

@@ -38,11 +38,14 @@ def timed_posts(posts: DataFrame) -> DataFrame:
 
 def read_exports(spark: SparkSession, source: Source) -> DataFrame:
     """Whole exports as ``file_id`` and ``csv_text``. The id of a text file is its path."""
-    if source.format != "text":
-        return open_batch(spark, source, POST_FILES)
-    whole_files = Source(source.path, "text", {**source.options, "wholetext": "true"})
-    exports = open_batch(spark, whole_files, "csv_text string")
-    return exports.select(F.col("_metadata.file_path").alias("file_id"), "csv_text")
+    if source.format == "text":
+        whole_files = Source(source.path, "text", {**source.options, "wholetext": "true"})
+        exports = open_batch(spark, whole_files, "csv_text string")
+        return exports.select(F.col("_metadata.file_path").alias("file_id"), "csv_text")
+
+    # A row is a whole export, so one row group, which Spark cannot split, may hold the whole table.
+    exports, cores = open_batch(spark, source, POST_FILES), spark.sparkContext.defaultParallelism
+    return exports if len(exports.inputFiles()) >= cores else exports.repartition("file_id")
 
 
 def sound_posts(exports: DataFrame) -> DataFrame:

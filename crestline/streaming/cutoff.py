@@ -43,7 +43,7 @@ def start_closing_peaks(
     peaks of the days that are still open are kept as state.
     """
     lines = stream_received_lines(spark, source)
-    job = StreamJob(spark, "closing-peaks", output, seconds, once)
+    job = StreamJob(spark, f"closing-peaks-{seconds}s-{grace_days}d", output, seconds, once)
     calendar, open_peaks = _calendar(spark, job.folders), _open_peaks(spark, job.folders)
 
     def advance(reports: DataFrame, commit: int) -> None:

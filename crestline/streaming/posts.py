@@ -102,7 +102,7 @@ def start_bursts(
         table.upsert(post_runs(posts, max_pause), commit)
 
     located = timed_posts(stream_posts(spark, source)).where(F.col("location").isNotNull())
-    job = StreamJob(spark, "bursts", output, seconds, once)
+    job = StreamJob(spark, f"bursts-{max_pause}s", output, seconds, once)
     return job.on_trigger(located.select("location", "time"), publish)
 
 

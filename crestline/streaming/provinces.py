@@ -45,7 +45,7 @@ def start_province_peaks(
     Batches are independent of each other. A batch with no usable line gets an empty list.
     """
     entries = _batch_entries(stream_received_lines(spark, source), seconds)
-    job = StreamJob(spark, "province-peaks", output, seconds, once)
+    job = StreamJob(spark, f"province-peaks-{seconds}s", output, seconds, once)
     open_batch = OpenBatch(spark, job.folders, _PEAKS)
 
     def publish(arrived: DataFrame, commit: int) -> None:
@@ -118,7 +118,7 @@ def start_leader_changelog(
 ) -> StreamJob:
     """Log a record whenever a batch creates or alters the running peak of a day and region."""
     entries = _batch_entries(stream_received_lines(spark, source), seconds)
-    job = StreamJob(spark, "leader-changelog", output, seconds, once)
+    job = StreamJob(spark, f"leader-changelog-{seconds}s", output, seconds, once)
     open_batch = OpenBatch(spark, job.folders, _PEAKS)
     settled = KeyedTable(
         spark, job.folders.state("peaks"), _PEAKS, REGION_DAY, merge=leading_provinces

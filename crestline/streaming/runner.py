@@ -6,11 +6,12 @@ from collections.abc import Callable
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from crestline.concurrency import meanwhile
 from crestline.session import default_settings
-from crestline.sinks.documents import append_once
+from crestline.sinks.documents import write_partitions
 from crestline.sinks.output import Output
 from crestline.sources.tables import table_source
 from crestline.storage import fresh_folder, is_mounted
@@ -38,7 +39,8 @@ class StreamJob:
     """The queries that fill one output folder, each with its checkpoint in that folder.
 
     Args:
-        name: The job's name; an output folder that another job has used is refused.
+        name: The job's name, followed by the parameters on which its stored state depends. An
+            output folder that was filled under another name is refused.
         seconds: The time between triggers.
         once: Work off the input that is there and end, instead of following the source.
     """
@@ -70,8 +72,9 @@ class StreamJob:
         return self.append(rejects, "rejects")
 
     def setting_aside(self, rejects: DataFrame, commit: int) -> AbstractContextManager[None]:
-        """Add one trigger's unusable lines to the folder ``rejects`` while a block runs."""
-        return meanwhile(append_once, rejects, self.folders.rejects, commit)
+        """Add a trigger's unusable lines, if any, to the folder ``rejects`` while a block runs."""
+        numbered = rejects.withColumn("commit", F.lit(commit))
+        return meanwhile(write_partitions, numbered, self.folders.rejects, "commit")
 
     def wait(self) -> None:
         """Block until all queries have ended. If one fails, stop the others and raise its error."""

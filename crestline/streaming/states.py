@@ -56,7 +56,7 @@ def start_state_increases(
         .where(F.col(REJECT).isNull() | F.col(REJECT)["reason"].isin("blank", "short"))
         .select("batch_start", "state", "month", "hospitalized", REJECT)
     )
-    job = StreamJob(spark, "state-increases", output, seconds, once)
+    job = StreamJob(spark, f"state-increases-{seconds}s", output, seconds, once)
     open_batch = OpenBatch(spark, job.folders, _SUMS)
 
     def publish(arrived: DataFrame, commit: int) -> None:
@@ -147,7 +147,7 @@ def start_batch_health(
     once: bool = False,
 ) -> StreamJob:
     """Log for each batch how many lines were usable, dropped, or already sent in an earlier one."""
-    job = StreamJob(spark, "batch-health", output, seconds, once)
+    job = StreamJob(spark, f"batch-health-{seconds}s", output, seconds, once)
     open_batch = OpenBatch(spark, job.folders, "raw_line string, copies bigint")
     seen = KeyedTable(spark, job.folders.state("seen_lines"), "raw_line string", ["raw_line"])
 

@@ -63,7 +63,7 @@ def assert_matches_sql(result: DataFrame, data_dir: str | Path, sql: str) -> Non
 def physical_plan(result: DataFrame) -> str:
     """The plan that Spark starts with, as text."""
     with redirect_stdout(io.StringIO()) as printed:
-        result.explain("formatted")
+        result.explain()
     return printed.getvalue()
 
 

@@ -94,8 +94,8 @@ def hospital_line(day: object, region: str, icu: object, hospitalized: object) -
     return f"1,{day}T17:00:00,ORV,1,{region},0.0,0.0,1,{icu},{hospitalized},0,0,0,0,0,9,"
 
 
-def county_line(day: object, county: str, cases: object, deaths: object = "", code: str = "") -> str:
-    return f"{day},{county},Tessa,{code},{cases},{deaths}"
+def county_line(day: object, county: str, cases: object, deaths: object = "") -> str:
+    return f"{day},{county},Tessa,,{cases},{deaths}"
 
 
 def state_line(day: str, state: str, hospitalized: object) -> str:
@@ -180,8 +180,9 @@ class _OddValues(random.Random):
             self.progress = at / size
             line = ",".join(fields())
             cut = line[: self.randrange(len(line))]
-            damaged = ["", ",,,", header, cut, cut, line.replace(",", ";"), f"{line},,", f"{line},7"]
-            line = self.mostly(line, [*damaged, f'{line},"{"long note " * 2000}"'], 0.08)
+            damaged = ["", ",,,", header, cut, cut, line.replace(",", ";")]
+            damaged += [f"{line},,", f"{line},7", f'{line},"{"long note " * 2000}"']
+            line = self.mostly(line, damaged, 0.08)
             lines.append(self.mostly(line, lines or [line], 0.08))
         return lines
 
@@ -230,6 +231,7 @@ class _OddValues(random.Random):
         for _ in range(self.randrange(8)):
             record = self.post()
             writer.writerow(self.mostly(record, [record[:5], (*record, "more")]))
-            text.write(self.mostly("", ["\n", "\r\n", " \n", "\r", 'a"b"c,', '"', ",,,,,,,,,,,,\n"]))
+            strays = ["\n", "\r\n", " \n", "\r", 'a"b"c,', '"', ",,,,,,,,,,,,\n"]
+            text.write(self.mostly("", strays))
         whole = text.getvalue()
         return self.mostly(whole, ["", whole[:-1], whole[: self.randrange(len(whole))]], 0.4)

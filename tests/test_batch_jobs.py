@@ -123,7 +123,8 @@ def test_county_export_files_follow_the_line_numbers(spark, sample_dir, output):
 
 
 @pytest.mark.parametrize(
-    "job", [peaks.run_icu_share, peaks.run_icu_merge, peaks.run_county_month, peaks.run_county_export]
+    "job",
+    [peaks.run_icu_share, peaks.run_icu_merge, peaks.run_county_month, peaks.run_county_export],
 )
 def test_text_jobs_leave_an_existing_output_folder_alone(spark, text_source, output, job):
     output.mkdir()

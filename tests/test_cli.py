@@ -6,7 +6,7 @@ import pytest
 
 from crestline.catalog import BATCH_JOBS, REPORTS, STREAM_JOBS
 from crestline.cli import main
-from tests.tables import state_line, stored_lines, world_line, write_lines
+from tests.tables import hospital_line, state_line, stored_lines, world_line, write_lines
 
 
 @pytest.fixture(autouse=True)
@@ -25,12 +25,25 @@ def test_a_batch_job_takes_paths_and_parameters(tmp_path):
     source = write_lines(tmp_path / "world.csv", [world_line("12/31/2021", "Alba", 4, "Far Isles")])
     paths = ["--source", source, "--output", str(tmp_path / "output")]
     main(["run", "death-increase", *paths, "--set", "year=2021", "--set", "country=Far Isles"])
-    assert stored_lines(tmp_path / "output/result") == ['{"month":12,"province":"Alba","increase":4}']
+    documents = stored_lines(tmp_path / "output/result")
+    assert documents == ['{"month":12,"province":"Alba","increase":4}']
+
+
+def test_a_batch_job_sums_up_its_output_and_names_a_refusal(tmp_path, capsys):
+    source = write_lines(tmp_path / "hospitals.csv", [hospital_line("d", "Alba", 1, 2), "", ""])
+    output = str(tmp_path / "output")
+    command = ["run", "icu-share", "--source", source, "--output", output]
+    main(command)
+    assert json.loads(capsys.readouterr().out) == {"output": output, "rows": 1, "rejects": 2}
+    with pytest.raises(SystemExit, match="1"):
+        main(command)
+    assert "already exists" in capsys.readouterr().err
 
 
 def test_the_command_line_overrides_a_configuration_file(tmp_path):
     source = write_lines(tmp_path / "states.csv", [state_line("20200301", "Alba", 4)])
     settings = {"source": source, "output": str(tmp_path / "unused"), "seconds": 2, "once": True}
+    settings["store"] = {"format": "noop", "options": {"collection": "states"}}
     config = write_lines(tmp_path / "job.json", [json.dumps(settings)])
     main(["stream", "state-increases", "--config", config, "--output", str(tmp_path / "output")])
     assert stored_lines(tmp_path / "output/result") == ['{"state":"Alba","monthly_increase":0}']
@@ -57,3 +70,12 @@ def test_a_report_is_shown_or_written(sample_dir, tmp_path, capsys):
     assert "increase" in capsys.readouterr().out
     main([*report, "--output", str(tmp_path / "output"), "--format", "json"])
     assert len(stored_lines(tmp_path / "output")) == 12
+
+
+def test_a_report_takes_its_own_parameters_only(sample_dir, tmp_path, capsys):
+    report = ["report", "monthly_death_increase_signed", "--data-dir", sample_dir]
+    main([*report, "--set", "year=2021", "--output", str(tmp_path / "output"), "--format", "json"])
+    assert sorted(json.loads(line)["month"] for line in stored_lines(tmp_path)) == [1, 2]
+    with pytest.raises(SystemExit):
+        main([*report, "--set", "clusters=3"])
+    assert "clusters" in capsys.readouterr().err

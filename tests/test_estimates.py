@@ -20,7 +20,8 @@ def test_author_estimates(spark, data_dir):
         SELECT location, date_trunc('month', day)::DATE, count(*), count(DISTINCT user_name)
         FROM {TIMED_POSTS} GROUP BY ALL"""
     exact = {row[:3]: row[3] for row in query(data_dir, sql)}
-    estimates = {row[:3]: row[3] for row in posts.approx_location_authors(spark, data_dir).collect()}
+    rows = posts.approx_location_authors(spark, data_dir).collect()
+    estimates = {row[:3]: row[3] for row in rows}
     assert estimates == pytest.approx(exact, rel=0.03)
 
 

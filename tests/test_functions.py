@@ -52,6 +52,7 @@ CASES = {
         "1/22/2020 24:00": None,
     },
     fields.split_filled_fields: {"a,,b,,": ["a", "", "b"], "a, ": ["a", " "], ",,": [], "": []},
+    fields.count_unfilled_fields: {"a,,é,,": 2, "a, ": 0, ",,": 3, "": 1},
     fields.split_quoted_fields: {'a"b': None, '"a"b,c': None, '"a': None, ',"",': ["", "", ""]},
     text.normalize_name: {" ØVRE\t\n Dal ": "øvre dal", " \r": None, "a\xa0": "a\xa0"},
     text.lower_case: {"İI": "İI".lower(), "ΟΔΟΣ": "οδος", "TITLE": "title"},
@@ -93,8 +94,9 @@ def test_loose_time_agrees_with_strptime(spark):
 @given(texts_of('a,\n "'))
 def test_plain_splits_agree_with_python(spark, lines):
     assert evaluate(spark, fields.split_fields, lines) == [line.split(",") for line in lines]
-    last = evaluate(spark, lambda line: fields.field_at(fields.split_filled_fields(line), -1), lines)
+    last = evaluate(spark, lambda raw: fields.field_at(fields.split_filled_fields(raw), -1), lines)
     assert last == [line.rstrip(",").split(",")[-1] or None for line in lines]
+    assert evaluate(spark, fields.count_fields, lines) == [len(line.split(",")) for line in lines]
 
 
 @few_large_examples
@@ -149,5 +151,7 @@ def test_float_ratio_is_the_32_bit_quotient(spark):
     ],
 )
 def test_intervals_are_laid_from_midnight(spark, time, seconds, start):
-    found = evaluate(spark, lambda t: dates.interval_start(t.cast("timestamp_ntz"), seconds), [time])
-    assert found == [datetime.fromisoformat(start)]
+    def start_of(value: Column) -> Column:
+        return dates.interval_start(value.cast("timestamp_ntz"), seconds)
+
+    assert evaluate(spark, start_of, [time]) == [datetime.fromisoformat(start)]

@@ -64,7 +64,8 @@ def test_curve_clusters_are_a_fixed_point_of_k_means(spark, data_dir):
     result = models.county_curve_clusters(spark, data_dir)
     assert_rows(result.drop("cluster"), profiles)
 
-    points, clusters = map(np.array, zip(*result.select("profile", "cluster").collect(), strict=True))
+    rows = result.select("profile", "cluster").collect()
+    points, clusters = map(np.array, zip(*rows, strict=True))
     assert set(clusters) == {0, 1, 2, 3}
     centres = np.array([points[clusters == cluster].mean(axis=0) for cluster in range(4)])
     assert (np.linalg.norm(points[:, None] - centres, axis=2).argmin(axis=1) == clusters).all()

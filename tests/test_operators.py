@@ -90,7 +90,8 @@ def test_positions_and_predecessors_follow_one_total_order(spark, size):
 
 def test_group_totals_leave_a_hot_group_spread_out(spark):
     key = F.when(F.col("id") < 6000, -1).otherwise(F.col("id") % 1000)
-    sized = with_group_total(spark.range(9000).withColumn("key", key), ["key"], F.sum, F.lit(1), "n")
+    members = spark.range(9000).withColumn("key", key)
+    sized = with_group_total(members, ["key"], F.sum, F.lit(1), "n")
     rows = sized.withColumn("task", F.spark_partition_id()).collect()
     assert Counter(row.n for row in rows) == {6000: 6000, 3: 3000}
     assert max(Counter(row.task for row in rows).values()) < 1800

@@ -4,7 +4,7 @@ from crestline.session import default_settings
 
 
 def test_defaults_yield_to_the_session_and_do_not_outlast_their_block(spark, configure):
-    chosen, left_open = "spark.sql.files.maxRecordsPerFile", "spark.sql.streaming.minBatchesToRetain"
+    chosen, left_open = "spark.sql.files.maxRecordsPerFile", "spark.sql.pivotMaxValues"
     configure(chosen, "7")
     with default_settings(spark, {chosen: "1", left_open: "2"}):
         assert (spark.conf.get(chosen), spark.conf.get(left_open)) == ("7", "2")

@@ -270,6 +270,14 @@ def test_a_replay_out_of_arrival_order_is_refused(spark, tmp_path, start):
         landing.run(spark, start)
 
 
+def test_a_restart_with_parameters_that_do_not_fit_the_state_is_refused(spark, tmp_path):
+    landing = Landing(tmp_path, "posts")
+    landing.add([post("Alba", "2020-03-08 01:00:00")])
+    landing.run(spark, posts.start_bursts)
+    with pytest.raises(FileExistsError, match="not the output of bursts-60s"):
+        landing.run(spark, posts.start_bursts, max_pause=60)
+
+
 def test_a_closed_day_is_written_once_and_later_lines_are_set_aside(spark, tmp_path):
     def report(second, day, province, total):
         return second, province_line(f"2020-03-{day:02}", "R", province, total)
