@@ -14,6 +14,12 @@ from tests.tables import odd_tables, write_tables
 # Thousands of small plans run once each, so the JVM's optimizing compiler never pays off.
 _QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
+# Treat small data like large data: no merged partitions and no automatic broadcasts.
+MANY_PARTITIONS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -53,9 +59,9 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def many_partitions(configure: Callable[[str, object], None]) -> None:
-    """Treat small data like large data: no merged partitions and no automatic broadcasts."""
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    """Run one test with ``MANY_PARTITIONS``."""
+    for setting in MANY_PARTITIONS.items():
+        configure(*setting)
 
 
 @pytest.fixture(scope="session")

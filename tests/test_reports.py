@@ -1,8 +1,11 @@
 """Every report whose result SQL can state equals that SQL, on sample, odd and empty tables."""
 
 from collections import ChainMap
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from crestline.catalog import REPORTS
 from crestline.jobs import deliveries_sql, loads_sql, peaks_sql
@@ -18,12 +21,14 @@ from crestline.plans import (
     states_sql,
     world_sql,
 )
+from crestline.storage import materialize
 from crestline.streaming import cutoff_sql
 from crestline.streaming import hospitals_sql as hospital_stream_sql
 from crestline.streaming import posts_sql as post_stream_sql
 from crestline.streaming import provinces_sql as province_stream_sql
 from crestline.streaming import states_sql as state_stream_sql
 from tests.compare import assert_matches_sql
+from tests.conftest import MANY_PARTITIONS
 
 _SQL_MODULES = (
     *(deliveries_sql, loads_sql, peaks_sql),
@@ -48,18 +53,53 @@ WITHOUT_SQL = (
 )
 WITH_SQL = [name for name in REPORTS if name not in WITHOUT_SQL]
 
+# One report on small tables leaves most cores idle.
+REPORTS_AT_ONCE = 5
+
+
+def start_reports(
+    request: pytest.FixtureRequest, spark: SparkSession, data_dir: str
+) -> Iterator[dict[str, Future[DataFrame]]]:
+    """Compute ahead the reports of those selected tests that use the requesting fixture."""
+
+    def compute(name: str) -> DataFrame:
+        return materialize(REPORTS[name](spark, data_dir))
+
+    users = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    names = [test.callspec.params["name"] for test in users]
+    pool = ThreadPoolExecutor(REPORTS_AT_ONCE)
+    yield {name: pool.submit(compute, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def sample_reports(request, spark, sample_dir):
+    yield from start_reports(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def odd_reports(request, spark, odd_dir):
+    session = spark.newSession()
+    for setting in MANY_PARTITIONS.items():
+        session.conf.set(*setting)
+    yield from start_reports(request, session, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_reports(request, spark, empty_dir):
+    yield from start_reports(request, spark, empty_dir)
+
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(REPORTS[name](spark, sample_dir), sample_dir, STATEMENTS[name.upper()])
+def test_sample_tables(sample_reports, sample_dir, name):
+    assert_matches_sql(sample_reports[name].result(), sample_dir, STATEMENTS[name.upper()])
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-@pytest.mark.usefixtures("many_partitions")
-def test_odd_tables(spark, odd_dir, name):
-    assert_matches_sql(REPORTS[name](spark, odd_dir), odd_dir, STATEMENTS[name.upper()])
+def test_odd_tables(odd_reports, odd_dir, name):
+    assert_matches_sql(odd_reports[name].result(), odd_dir, STATEMENTS[name.upper()])
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_empty_tables(spark, empty_dir, name):
-    assert REPORTS[name](spark, empty_dir).collect() == []
+def test_empty_tables(empty_reports, name):
+    assert empty_reports[name].result().collect() == []
