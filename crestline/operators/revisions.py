@@ -15,16 +15,21 @@ from crestline.storage import materialize
 # Stretches are hashed to tasks, so several small ones per task spread more evenly than one.
 STRETCHES_PER_PARTITION = 4
 
+_PROBES_PER_STRETCH = 100
+
 
 def with_stretch(lines: DataFrame, stretches: int | None = None) -> DataFrame:
     """Cut a feed into about equally long stretches of ``line_id``, numbered in ``stretch``.
 
-    By default there are a few per shuffle partition. Finding the cuts reads only ``line_id``.
+    By default there are a few per shuffle partition. As in a range sort, the cuts are placed by a
+    bounded sample of the ids. They decide only how the work is shared: every line gets a stretch.
     """
     partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     stretches = stretches or STRETCHES_PER_PARTITION * partitions
     quantiles = [index / stretches for index in range(stretches)]
-    cuts = lines.approxQuantile("line_id", quantiles, relativeError=0.25 / stretches)
+    share = min(1.0, _PROBES_PER_STRETCH * stretches / max(lines.count(), 1))
+    probes = lines.select("line_id").sample(fraction=share, seed=0)
+    cuts = probes.approxQuantile("line_id", quantiles, relativeError=0.25 / stretches)
     splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
     bucketed = Bucketizer(splits=splits, inputCol="line_id", outputCol="stretch").transform(lines)
     return bucketed.withColumn("stretch", F.col("stretch").cast("int"))

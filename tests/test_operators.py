@@ -121,6 +121,13 @@ def test_revisions_are_the_same_for_any_number_of_stretches(spark, stretches):
     assert_rows(result.drop("stretch"), expected)
 
 
+def test_stretches_are_even_however_the_ids_are_spaced(spark):
+    lines = spark.range(40_000).select((F.col("id") * F.col("id") * F.col("id")).alias("line_id"))
+    sizes = dict(with_stretch(lines, 20).groupBy("stretch").count().collect())
+    assert sum(sizes.values()) == 40_000
+    assert max(sizes.values()) < 2 * 40_000 / 20
+
+
 def test_components_follow_long_chains_and_large_stars(spark):
     draw = random.Random(11)
     chain, ring = draw.sample(range(100), 100), draw.sample(range(100, 120), 20)
