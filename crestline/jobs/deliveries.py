@@ -1,8 +1,10 @@
 """Jobs that bring stored county tables up to date with the deliveries they have not seen yet.
 
-A delivery is all lines with one ``delivered_on``. It must be complete when a job first sees it.
+A delivery is all lines with one ``delivered_on``. It is applied once, so it must be complete
+by then. While a day's files are still coming in, give the jobs the day before as ``through``.
 """
 
+import datetime
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -56,7 +58,12 @@ def report_table(spark: SparkSession, output: str) -> KeyedTable:
 
 
 def run_report_upsert(
-    spark: SparkSession, source: Source, output: str, *, per_commit: int = DELIVERIES_PER_COMMIT
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    *,
+    through: str | None = None,
+    per_commit: int = DELIVERIES_PER_COMMIT,
 ) -> DataFrame:
     """Merge new deliveries into the table of county reports, where the latest line wins."""
     folders, table = Output.claim(spark, output, "report-upsert"), report_table(spark, output)
@@ -66,7 +73,7 @@ def run_report_upsert(
         with meanwhile(append_once, feeds.COUNTY_REPORTS.rejects(lines), folders.rejects, commit):
             table.upsert(_latest_lines(feeds.COUNTY_REPORTS.parse(lines)), commit)
 
-    apply_new_deliveries(read_delivered_lines(spark, source), folders, per_commit, merge)
+    apply_new_deliveries(_delivered_through(spark, source, through), folders, per_commit, merge)
     return table.read()
 
 
@@ -76,7 +83,12 @@ def answer_table(spark: SparkSession, output: str) -> KeyedTable:
 
 
 def run_month_refresh(
-    spark: SparkSession, source: Source, output: str, *, per_commit: int = DELIVERIES_PER_COMMIT
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    *,
+    through: str | None = None,
+    per_commit: int = DELIVERIES_PER_COMMIT,
 ) -> DataFrame:
     """Add new deliveries to each county's monthly sums, and log every change of its peak month."""
     folders, answers = Output.claim(spark, output, "month-refresh"), answer_table(spark, output)
@@ -93,7 +105,7 @@ def run_month_refresh(
         with meanwhile(append_once, changed.drop("by_month", "is_latest"), log, commit):
             answers.upsert(history.where("is_latest"), commit)
 
-    apply_new_deliveries(read_delivered_lines(spark, source), folders, per_commit, refresh)
+    apply_new_deliveries(_delivered_through(spark, source, through), folders, per_commit, refresh)
     return read_stored(spark, log, _CHANGES)
 
 
@@ -107,6 +119,13 @@ def county_peak_month_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_on_table(run_month_refresh, spark, data_dir, "county_lines")
 
 
+def _delivered_through(spark: SparkSession, source: Source, last_day: str | None) -> DataFrame:
+    lines = read_delivered_lines(spark, source)
+    if last_day is None:
+        return lines
+    return lines.where(F.col("delivered_on") <= datetime.date.fromisoformat(last_day))
+
+
 def _latest_lines(reports: DataFrame) -> DataFrame:
     return latest_per_key(reports, [*PLACE, "day"], ["cases", "deaths", "line_id", "delivered_on"])
 

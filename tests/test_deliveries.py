@@ -69,3 +69,18 @@ def test_refresh_does_not_open_the_files_of_older_deliveries(spark, tmp_path):
     write_lines(second / "a.csv", [county_line("2020-04-01", "Alba", 6)])
     log = deliveries.run_month_refresh(spark, source, output)
     assert_rows(log, [("Alba", date(2020, 4, 2), 3, None), ("Alba", date(2020, 5, 2), 4, 3)])
+
+
+@pytest.mark.parametrize("job", [deliveries.run_report_upsert, deliveries.run_month_refresh])
+def test_a_delivery_that_is_still_coming_in_can_be_left_for_later(spark, tmp_path, job):
+    source, output = Source(str(tmp_path / "input")), str(tmp_path / "output")
+
+    def deliver(day, county):
+        file = tmp_path / f"input/delivered_on={day}/{county}.csv"
+        write_lines(file, [county_line("2020-03-01", county, 5)])
+
+    deliver("2020-04-01", "Alba")
+    deliver("2020-04-02", "Brio")
+    assert_rows(job(spark, source, output, through="2020-04-01").select("county"), [("Alba",)])
+    deliver("2020-04-02", "Capa")
+    assert_rows(job(spark, source, output).select("county"), [("Alba",), ("Brio",), ("Capa",)])
