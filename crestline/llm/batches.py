@@ -69,7 +69,9 @@ def map_groups(
 ) -> DataFrame:
     """Apply ``work`` to each group of ``rows``. The caller has to bound the size of a group."""
     _share_library(rows.sparkSession)
-    return rows.groupBy(*keys).applyInArrow(lambda group: work(group), schema)
+    # Spark would be content with rows partitioned by just one of the keys, which may be a hot one.
+    groups = rows.repartition(*keys).groupBy(*keys)
+    return groups.applyInArrow(lambda group: work(group), schema)
 
 
 def _share_library(spark: SparkSession) -> None:

@@ -35,6 +35,7 @@ from crestline.llm.batches import (
 )
 from crestline.llm.corpus import join_side, spread, store, texts_of, without_documents
 from crestline.operators.components import component_roots
+from crestline.operators.skew import broadcast_if_small
 
 SHINGLES_PER_TASK = 1_000_000
 
@@ -189,7 +190,7 @@ def _join_regions(members: DataFrame, threshold: Fraction, capacity: int) -> Dat
     while True:
         large = store(_large_regions(members, capacity))
         dealt = (
-            members.join(large, "region", "left")
+            members.join(broadcast_if_small(large), "region", "left")
             .fillna({"slices": 1, "crowded": False})
             .where(F.col("slices") > 0)
         )
