@@ -58,9 +58,18 @@ def join_side(stored: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose ``doc_id`` is not in ``unwanted``."""
-    ids = join_side(store(unwanted.select("doc_id"))).toDF("unwanted_id")
-    return docs.join(ids, docs["doc_id"] == ids["unwanted_id"], "left_anti")
+    """The rows of ``docs``, with all their columns, that have a ``doc_id`` not in ``unwanted``."""
+    return _joined_by_id(docs.where(F.col("doc_id").isNotNull()), unwanted, "left_anti")
+
+
+def only_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose ``doc_id`` is in ``wanted``."""
+    return _joined_by_id(docs, wanted, "left_semi")
+
+
+def _joined_by_id(docs: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    ids = join_side(store(others.select(F.col("doc_id").alias("other_id"))))
+    return docs.join(ids, docs["doc_id"] == ids["other_id"], how)
 
 
 def _field_bytes(field: StructField) -> Column:

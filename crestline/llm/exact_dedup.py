@@ -3,7 +3,7 @@
 Splitters from a sample cut the sort order into ranges. Each range is sorted externally, which puts
 equal contents side by side, and every row is compared in full with the one before it. The sort key
 ends in a hash of the id, so a huge group of copies is cut into ranges like everything else. Only
-the first and the last run of a range can go on in another one; those few runs are compared again.
+the runs at the two ends of a range can go on in another one; those few runs are compared again.
 """
 
 import json
@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crestline.llm.corpus import lower_ascii, store, texts_of, without_documents
+from crestline.llm.corpus import lower_ascii, only_documents, store, texts_of, without_documents
 
 RANGES_PER_PARTITION = 8
 SAMPLES_PER_RANGE = 16
@@ -43,7 +43,7 @@ def find_exact_duplicates(
 
     texts = texts_of(docs)
     splitters = _sample_splitters(texts, normalize, ranges)
-    ranged = _keyed(texts, normalize).select("doc_id", "content", _range_of(splitters))
+    ranged = _keyed(texts, normalize).select("doc_id", "content", "head", _range_of(splitters))
     runs = store(_runs(ranged, F.asc("doc_id") if keep == "smallest" else F.desc("doc_id")))
 
     # At most two rows of four numbers per range.
@@ -59,21 +59,22 @@ def find_exact_duplicates(
 
 
 def drop_exact_duplicates(docs: DataFrame, **options: object) -> DataFrame:
-    """``docs`` with one document of each group. ``options`` go to ``find_exact_duplicates``."""
-    groups = find_exact_duplicates(docs, **options)
-    return without_documents(docs, groups.where(F.col("doc_id") != F.col("keep_id")))
+    """``docs`` with one row of each group. ``options`` go to ``find_exact_duplicates``."""
+    copies = store(find_exact_duplicates(docs, **options).where("NOT kept").drop("text_sha256"))
+    kept, repeated = without_documents(docs, copies), copies.where("doc_id = keep_id")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(only_documents(docs, repeated).dropDuplicates(["doc_id"]))
 
 
 def _keyed(texts: DataFrame, normalize: Callable[[Column], Column]) -> DataFrame:
-    """Add a short ``key`` under which equal contents are neighbours, in the order of a salt."""
-    key = F.concat_ws(
-        " ",
-        F.hex(F.substring("content", 1, _LEADING_BYTES)),
-        F.hex(F.xxhash64("content")),
-        F.hex(F.xxhash64("doc_id")),
+    """Add a short ``head`` that equal contents share, and a ``key`` that goes on with a salt."""
+    leading = F.hex(F.substring("content", 1, _LEADING_BYTES))
+    return (
+        texts.select("doc_id", normalize(F.col("text")).cast("binary").alias("content"))
+        .withColumn("head", F.concat_ws(" ", leading, F.hex(F.xxhash64("content"))))
+        .withColumn("key", F.concat_ws(" ", "head", F.hex(F.xxhash64("doc_id"))))
     )
-    content = normalize(F.col("text")).cast("binary").alias("content")
-    return texts.select("doc_id", content).withColumn("key", key)
 
 
 def _sample_splitters(
@@ -101,15 +102,10 @@ def _runs(ranged: DataFrame, preference: Column) -> DataFrame:
     in_range = Window.partitionBy("range")
     in_order = in_range.orderBy("content", preference)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    is_outer = (F.col("run") == 1) | (F.col("run") == F.max("run").over(in_range))
+    is_outer = F.col("head").isin(F.min("head").over(in_range), F.max("head").over(in_range))
     return (
         ranged.withColumn("opens", ~F.col("content").eqNullSafe(F.lag("content").over(in_order)))
-        .withColumns(
-            {
-                "leader": F.last(F.when(F.col("opens"), F.col("doc_id")), True).over(so_far),
-                "run": F.count_if("opens").over(so_far),
-            }
-        )
+        .withColumn("leader", F.last(F.when(F.col("opens"), F.col("doc_id")), True).over(so_far))
         .select(
             "doc_id",
             "range",
