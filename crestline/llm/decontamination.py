@@ -47,19 +47,19 @@ def find_contamination(
     """Find where documents hold a window of a ``benchmark`` item (``item_id``, ``text``).
 
     Words are compared with A to Z in lower case, and punctuation only separates them. A window is
-    ``window_words`` consecutive words of an item, or all of a shorter item. Returns one row per row:
-    ``doc_id``, ``n_words``, the maximal ``spans`` of hit words (``start``, exclusive ``end``) and
-    the distinct ``item_ids`` that occur, as sorted strings. Null and empty texts have no words, so
-    such documents are clean and such items hit nothing. An item without an id hits but is not
+    ``window_words`` consecutive words of an item, or all of a shorter item. Returns one row per
+    row: ``doc_id``, ``n_words``, the maximal ``spans`` of hit words (``start``, exclusive ``end``)
+    and the distinct ``item_ids`` that occur, as sorted strings. Null and empty texts have no words,
+    so such documents are clean and such items hit nothing. An item without an id hits but is not
     listed. ``broadcast_bytes`` bounds the item text in one broadcast, and changes no result.
     """
     if window_words < 1:
         raise ValueError("window_words must be at least 1.")
     texts = spread(texts_of(docs, "binary"))
     schema = f"doc_id bigint, n_words bigint, spans {SPANS}, item_ids array<string>"
-    scans = []
+    build, scans = partial(WindowSet, width=window_words), []
     for part in _parts(benchmark, broadcast_bytes):
-        windows = PerWorker(docs.sparkSession, partial(WindowSet, width=window_words), part.toArrow())
+        windows = PerWorker(docs.sparkSession, build, part.toArrow())
         scans.append(map_texts(texts, partial(_scan, windows=windows), schema))
     return scans[0] if len(scans) == 1 else _merge_scans(scans)
 
@@ -114,7 +114,8 @@ class WindowSet:
     def occurrences(self, words: Words) -> list[list[int]]:
         """Each verified occurrence as ``[text, first word, end, item]``, in that order."""
         vocabulary, indices = distinct_values(words.values)
-        numbers = np.array([self._number_of.get(word, 0) for word in vocabulary], np.uint64)[indices]
+        known_as = [self._number_of.get(word, 0) for word in vocabulary]
+        numbers = np.array(known_as, np.uint64)[indices]
         found, hashes = [], np.zeros(len(numbers) + 1, np.uint64)
         for length in range(1, max(self._by_length, default=0) + 1):
             hashes = extend_hashes(hashes[:-1], numbers[length - 1 :])

@@ -6,7 +6,6 @@ byte, times the logarithm of the sample's length, estimate the text's cross-entr
 language, and the least one wins. A suffix automaton of each sample gives the longest matches.
 """
 
-import string
 from functools import partial
 
 import numpy as np
@@ -27,7 +26,7 @@ LANE_BYTES = 512
 
 _EXCERPT_BYTES = 256
 _SPACE = ord(" ")
-_LETTERS_ONLY = bytes(b if b > 127 or chr(b) in string.ascii_letters else _SPACE for b in range(256))
+_LETTERS_ONLY = bytes(b if b > 127 or chr(b).isalpha() else _SPACE for b in range(256))
 
 
 def sample_languages(labelled: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> dict[str, bytes]:
@@ -120,7 +119,7 @@ class CrossParser:
         self._table = (2 * table.shape[1] * table + begins).ravel()
 
     def phrases(self, steps: list[np.ndarray]) -> np.ndarray:
-        """The number of phrases in each lane; a step has the next byte of each lane not yet over."""
+        """The number of phrases in each lane; a step has the next byte of each running lane."""
         states = np.zeros(len(steps[0]), np.int32)
         counts = np.zeros(len(steps[0]), np.int32)
         for step in steps:

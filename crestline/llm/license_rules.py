@@ -37,6 +37,9 @@ _LICENSE = "licen[cs]e"
 _GPL = f"general public {_LICENSE}"
 _PUBLISHED = "( as published by the free software foundation)?( either)?"
 _LATER = f"( of the {_LICENSE})? or( at your option)?( any)? (later|newer|higher)( version)?"
+_OFFERED = "(licensed|released|distributed|available) under( the| an?)? [^ ]+"
+_GRANTED = "permission is hereby granted free of charge to any person"
+_FORBIDDEN = "(copying|reproduction|use)( [^ ]+){0,8} is( strictly)? prohibited"
 _CC = "creative commons attribution"
 _CC_VERSION = "( [1-4] [05])?( international| unported| generic)?"
 _CC_ADDRESS = "creativecommons org licenses by"
@@ -44,8 +47,8 @@ _NC, _SA, _ND = "non ?commercial", "share ?alike", "no ?deriv(s|atives|ative wor
 
 # Statements that take back what a name beside them would suggest.
 _DENIALS = (
-    ("disclaimed", "not( currently)? (licensed|released|distributed|available) under( the| an?)? [^ ]+"),
-    ("disclaimed", "longer (licensed|released|distributed|available) under( the| an?)? [^ ]+"),
+    ("disclaimed", f"not( currently)? {_OFFERED}"),
+    ("disclaimed", f"longer {_OFFERED}"),
     ("disclaimed", "not covered by( the| an?)? (gnu|[al]?gpl|apache|mit|bsd|cc|creative)"),
     ("disclaimed", "incompatible with( the)? (gnu|[al]?gpl(v[23])?|apache|mit|bsd|cc|creative)"),
     ("disclaimed", "not in the public domain"),
@@ -53,23 +56,23 @@ _DENIALS = (
 
 # Sentences from the licenses' own texts and standard headers.
 _TEXTS = (
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy"),
+    ("mit", f"{_GRANTED} obtaining a copy"),
     ("mit", "above copyright notice and this permission notice shall be included in all copies"),
-    ("boost", "permission is hereby granted free of charge to any person or organization obtaining"),
-    ("ofl", "permission is hereby granted free of charge to any person obtaining a copy of the font"),
-    ("isc", "permission to use copy modify and( or)? distribute this software for any purpose with"),
+    ("boost", f"{_GRANTED} or organization obtaining"),
+    ("ofl", f"{_GRANTED} obtaining a copy of the font"),
+    ("isc", "permission to use copy modify and( or)? distribute this software for any purpose"),
     ("hpnd", "permission to use copy modify( and)? distribute( and sell)? this software and its"),
     ("zlib", "permission is granted to anyone to use this software for any purpose including"),
     ("zlib", "altered source versions must be plainly marked as such"),
-    ("gfdl", "permission is granted to copy distribute and or modify this document under the terms"),
-    ("fsf-all-permissive", "copying and distribution of this file with or without modification are"),
+    ("gfdl", "permission is granted to copy distribute and or modify this document under"),
+    ("fsf-all-permissive", "copying and distribution of this file with or without modification"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are"),
     ("bsd", "redistributions of source code must retain the above copyright notice"),
     ("bsd", "redistributions in binary form must reproduce the above copyright notice"),
     ("bsd-3-clause", "neither the name of( [^ ]+){1,10} nor the names of its contributors may be"),
     ("bsd-4-clause", "advertising materials mentioning features or use of this software must"),
     ("apache-2.0", "licensed to the apache software foundation asf under one or more contributor"),
-    ("apache-2.0", "unless required by applicable law or agreed to in writing software distributed"),
+    ("apache-2.0", "unless required by applicable law or agreed to in writing software"),
     ("mpl-2.0", "source code form is subject to the terms of the mozilla public license v 2 0"),
     ("mpl-2.0", "source code form is incompatible with secondary licenses"),
     ("unlicense", "free and unencumbered software released into the public domain"),
@@ -83,8 +86,8 @@ _TEXTS = (
     ("ogl", "contains public sector information licensed under the open government licence"),
     ("us-government-work", "work of the (united states|u s)( federal)? government"),
     ("proprietary", "part of this (publication|book|work|document) may be (reproduced|copied)"),
-    ("proprietary", "unauthorized (copying|reproduction|use)( [^ ]+){0,8} is( strictly)? prohibited"),
-    ("proprietary", "unauthorised (copying|reproduction|use)( [^ ]+){0,8} is( strictly)? prohibited"),
+    ("proprietary", f"unauthorized {_FORBIDDEN}"),
+    ("proprietary", f"unauthorised {_FORBIDDEN}"),
     ("proprietary", "material may not be published broadcast rewritten or redistributed"),
 )
 

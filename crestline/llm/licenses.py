@@ -27,31 +27,29 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Find the license notices in each whole text.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case.
-    Returns one row per ``doc_id``, however often its row repeats: ``n_words``, and ``detections`` in
-    the order of the text. A detection has ``start`` and exclusive ``end`` in words from 0, its
+    Returns one row per ``doc_id``, however often its row repeats: ``n_words``, and ``detections``
+    in the order of the text. A detection has ``start`` and exclusive ``end`` in words from 0, its
     ``rule`` as an index into ``rules``, that rule's ``label``, ``confidence`` and ``base``, and
     whether another detection has ``suppressed`` it. Null and empty texts have no words.
     """
     table = [{"rule": at, "keyword": rule.keyword, **asdict(rule)} for at, rule in enumerate(rules)]
     signatures = F.broadcast(docs.sparkSession.createDataFrame(pa.Table.from_pylist(table)))
-    anchored = F.concat(F.lit("^(?:"), "pattern", F.lit(r")(?![^ ])"))
+    match = F.regexp_substr("context", F.concat(F.lit("^(?:"), "pattern", F.lit(")(?![^ ])")))
     matches = (
         _keyword_places(docs, sorted({rule.keyword for rule in rules}))
         .join(signatures, "keyword", "left")
-        .withColumn("end", F.col("start") + F.array_size(F.split(F.regexp_substr("context", anchored), " ")))
+        .withColumn("end", F.col("start") + F.array_size(F.split(match, " ")))
         .where(F.col("end").isNotNull() | F.col("keyword").isNull())
-        .select("doc_id", "n_words", "start", "end", "rule", "label", "confidence", "base", "priority")
+        .drop("keyword", "context", "pattern")
         .repartition("doc_id")
         .distinct()
     )
     detection = F.struct("start", "end", "rule", "label", "confidence", "base", "suppressed")
+    detections = F.sort_array(F.collect_list(F.when(F.col("end").isNotNull(), detection)))
     return (
         matches.withColumn("suppressed", _is_suppressed(sorted({r.priority for r in rules})))
         .groupBy("doc_id")
-        .agg(
-            F.max("n_words").alias("n_words"),
-            F.sort_array(F.collect_list(F.when(F.col("end").isNotNull(), detection))).alias("detections"),
-        )
+        .agg(F.max("n_words").alias("n_words"), detections.alias("detections"))
     )
 
 
@@ -59,7 +57,9 @@ def _keyword_places(docs: DataFrame, keywords: list[str]) -> DataFrame:
     """A row for each keyword with the words from there on, and one without for each document."""
 
     def place(start: Column) -> Column:
-        context = F.array_join(F.slice("words", start + 1, SIGNATURE_WORDS), " ")
+        # Inside a lambda, ``slice`` would copy all words of the text for every keyword.
+        following = F.sequence(start, start + SIGNATURE_WORDS - 1)
+        context = F.array_join(F.transform(following, lambda at: F.get("words", at)), " ")
         keyword = F.get("words", start)
         return F.struct(start.alias("start"), keyword.alias("keyword"), context.alias("context"))
 

@@ -2,8 +2,9 @@
 
 Each distinct normalized line gets a SimHash of its words (Charikar, 2002), cut into blocks of 32
 bits. By the pigeonhole principle, lines whose hashes differ in fewer bits than there are blocks
-agree on a whole block (Manku et al., 2007), so they meet in that block's *bucket*. Lines of a bucket
-are linked if their edit similarity is high enough, and each connected group keeps its first line.
+agree on a whole block (Manku et al., 2007), so they meet in that block's *bucket*. Lines of a
+bucket are linked if their edit similarity is high enough, and each connected group keeps its first
+line.
 
 A bucket is not expanded into all its pairs. Its lines are first compared with two of them, which
 connects a large family of variants in linear time. Only lines that are then still in different
@@ -22,7 +23,6 @@ from crestline.operators.components import component_roots
 # with more distinct words than they can count has one SimHash for each stretch of so many.
 _WORDS_PER_HASH = (1 << 14) - 1
 _COUNTER_ONES = 0x0001_0001_0001_0001
-_BLOCK_BITS = 32
 
 
 def remove_repeated_lines(
@@ -31,10 +31,10 @@ def remove_repeated_lines(
     """Keep only the first occurrence, by ``doc_id`` and position, of each group of alike lines.
 
     Lines end at line feeds and are compared after ``normalize_line``. Two lines are linked if they
-    are equal, or share one of the ``blocks`` of their SimHashes and have an edit distance of at most
-    ``1 - min_similarity`` of the longer one. Returns one row per row: ``doc_id``, the remaining
-    ``text``, ``n_lines`` and ``n_removed``. Lines without letters or digits always stay, so a null
-    or empty text gives one empty line. Repeated rows get the same result.
+    are equal, or share one of the ``blocks`` of their SimHashes and have an edit distance of at
+    most ``1 - min_similarity`` of the longer one. Returns one row per row: ``doc_id``, the
+    remaining ``text``, ``n_lines`` and ``n_removed``. Lines without letters or digits always stay,
+    so a null or empty text gives one empty line. Repeated rows get the same result.
     """
     if not 0 < min_similarity <= 1 or blocks < 1:
         raise ValueError("min_similarity must be above 0 and at most 1, and blocks at least 1.")
@@ -59,15 +59,15 @@ def remove_repeated_lines(
 
 
 def normalize_line(line: Column) -> Column:
-    """Lower case, with one space for each run of other characters than letters, marks and digits."""
+    """Lower case, with one space for each run of anything but letters, marks and digits."""
     return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{M}\p{N}]+", " "))
 
 
 def simhashes(lines: DataFrame, blocks: int) -> DataFrame:
     """For rows with a normalized ``line``: their other columns, and the ``buckets`` of its SimHash.
 
-    A bit is set if it is in the hashes of more than half of the line's distinct words. A bucket is a
-    block's number followed by its bits. The other columns must tell the rows apart.
+    A bit is set if it is in the hashes of more than half of the line's distinct words. A bucket is
+    a block's number followed by its bits. The other columns must tell the rows apart.
     """
     keys = [name for name in lines.columns if name != "line"]
     hashes = {f"hash{n}": F.xxhash64("word", F.lit(n)) for n in range((blocks + 1) // 2)}
@@ -86,8 +86,9 @@ def simhashes(lines: DataFrame, blocks: int) -> DataFrame:
         ]
         return reduce(Column.bitwiseOR, majorities, F.lit(block << 56))
 
+    words = F.array_distinct(F.split("line", " "))
     return (
-        lines.select(*keys, F.posexplode(F.array_distinct(F.split("line", " "))).alias("at", "word"))
+        lines.select(*keys, F.posexplode(words).alias("at", "word"))
         .withColumns(hashes)
         .groupBy(*keys, F.expr(f"at DIV {_WORDS_PER_HASH}"))
         .agg(F.array(*map(bucket, range(blocks))).alias("buckets"))
@@ -149,7 +150,8 @@ def _texts_at(places: DataFrame, lines: DataFrame) -> DataFrame:
 def _pairs_with_leaders(members: DataFrame) -> DataFrame:
     """Each line with the first and the last line of each of its buckets."""
     leaders = members.groupBy("bucket").agg(F.array(F.min("node"), F.max("node")).alias("leaders"))
-    return members.join(store(leaders), "bucket").select("node", F.explode("leaders").alias("other"))
+    led = members.join(store(leaders), "bucket")
+    return led.select("node", F.explode("leaders").alias("other"))
 
 
 def _pairs_across_groups(members: DataFrame, roots: DataFrame) -> DataFrame:

@@ -66,7 +66,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: the ``doc_ids`` and ``lengths`` of its pieces, and all their ``ids``."""
+    """One row per sequence: the ``doc_ids`` and ``lengths`` of its pieces, and their ``ids``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     return (
         packed.groupBy("sequence_id")

@@ -67,7 +67,7 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each document loses when only the first of each group of alike lines stays."""
     cleaned = remove_repeated_lines(read_corpus_table(spark, sf_dir))
-    return cleaned.select("doc_id", "n_lines", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
 
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:

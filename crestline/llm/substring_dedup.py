@@ -47,11 +47,11 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Remove each byte that lies in a string of ``min_bytes`` which also starts somewhere else.
 
-    Texts are compared as UTF-8 bytes. Matches may overlap and may be in the same document, but never
-    cross a document's end; all occurrences go. Returns one row per row: ``doc_id``, ``n_bytes``,
-    the maximal removed ``spans`` (``start``, exclusive ``end``) and the bytes ``kept``, which may
-    hold parts of characters. Null, empty and short texts lose nothing. A repeated row is a second
-    occurrence of its text. ``block_bytes`` only bounds a task's memory.
+    Texts are compared as UTF-8 bytes. Matches may overlap and may be in the same document, but
+    never cross a document's end; all occurrences go. Returns one row per row: ``doc_id``,
+    ``n_bytes``, the maximal removed ``spans`` (``start``, exclusive ``end``) and the bytes
+    ``kept``, which may hold parts of characters. Null, empty and short texts lose nothing. A
+    repeated row is a second occurrence of its text. ``block_bytes`` only bounds a task's memory.
     """
     if not 2 <= min_bytes < 1 << (_POSITION_BITS - 1):
         raise ValueError(f"min_bytes must be from 2 to {(1 << (_POSITION_BITS - 1)) - 1}.")

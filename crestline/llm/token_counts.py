@@ -47,7 +47,8 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     """
     model = PerWorker(docs.sparkSession, _load, Path(model_path).read_bytes())
     texts = spread(texts_of(docs).withColumn("text", F.make_valid_utf8("text")))
-    return map_texts(texts, partial(_count, model=model), "doc_id long, n_bytes long, n_tokens long")
+    schema = "doc_id bigint, n_bytes bigint, n_tokens bigint"
+    return map_texts(texts, partial(_count, model=model), schema)
 
 
 class UnigramCounter:

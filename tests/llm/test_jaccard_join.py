@@ -75,7 +75,7 @@ def test_regions_too_large_for_a_task_are_cut_without_losing_a_link(spark):
 
 def test_a_similarity_of_exactly_the_threshold_links_and_repeated_rows_are_one(spark):
     text = words(random.Random(1), 14)
-    rows = [(1, text), (2, text[:12]), (2, text[:12]), (3, text[3:]), (4, ["alone"]), (4, ["alone"])]
+    rows = [(1, text), (3, text[3:]), *[(2, text[:12]), (4, ["alone"])] * 2]
     docs = documents(spark, ((doc_id, " ".join(each)) for doc_id, each in rows))
     assert_rows(find_near_duplicates(docs), [(1, 10, 1), (2, 8, 1), (3, 7, 3), (4, 1, 4)])
 

@@ -31,7 +31,8 @@ LABELLED = [
 
 @pytest.fixture(scope="module")
 def samples(spark):
-    return sample_languages(spark.createDataFrame(LABELLED * 2, "doc_id int, lang string, text string"))
+    labelled = spark.createDataFrame(LABELLED * 2, "doc_id int, lang string, text string")
+    return sample_languages(labelled)
 
 
 def naive_phrases(text, sample):
@@ -77,7 +78,9 @@ def test_texts_without_letters_are_undetermined_and_rejected(spark, samples):
     assert_rows(kept.select("text"), [("the weather was fine",)])
 
 
-@pytest.mark.parametrize(("model", "verdict"), [({"b": b"x", "a": b"x"}, ("a", 0.5)), ({}, ("und", 0))])
+@pytest.mark.parametrize(
+    ("model", "verdict"), [({"b": b"x", "a": b"x"}, ("a", 0.5)), ({}, ("und", 0))]
+)
 def test_a_tie_and_a_model_without_languages(spark, model, verdict):
     found = identify_languages(documents(spark, [(1, "xy")]), model)
     assert_rows(found.select("lang_pred", "score"), [verdict])

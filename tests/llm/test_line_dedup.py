@@ -17,6 +17,10 @@ def normalized(line):
     return " ".join(re.findall(r"[^\W_]+", line.lower()))
 
 
+def edit_distance(a, b):
+    return duckdb.execute("SELECT levenshtein(?, ?)", [a, b]).fetchone()[0]
+
+
 def plain_buckets(spark, lines):
     """Each line's four blocks, from a majority vote on every single bit."""
     vocabulary = [(word,) for word in {word for line in lines for word in line.split()}]
@@ -26,7 +30,8 @@ def plain_buckets(spark, lines):
     def bucket(line, block):
         own = [hashes[word][block // 2] >> 8 * (block % 2) for word in set(line.split())]
         bits = (bit for bit in range(64) if bit % 16 < 8)
-        return block << 56 | sum(1 << b for b in bits if 2 * sum(h >> b & 1 for h in own) > len(own))
+        elected = (bit for bit in bits if 2 * sum(each >> bit & 1 for each in own) > len(own))
+        return block << 56 | sum(1 << bit for bit in elected)
 
     return {line: [bucket(line, block) for block in range(4)] for line in lines}
 
@@ -42,12 +47,11 @@ def all_pairs_result(spark, texts):
     links = [
         (first[a], first[b])
         for a, b in combinations(first, 2)
-        if set(buckets[a]) & set(buckets[b])
-        and 5 * duckdb.execute("SELECT levenshtein(?, ?)", [a, b]).fetchone()[0] <= max(len(a), len(b))
+        if set(buckets[a]) & set(buckets[b]) and 5 * edit_distance(a, b) <= max(len(a), len(b))
     ]
     roots = set(smallest_reachable(first.values(), links).values())
     for doc_id, own in lines.items():
-        kept = [line for at, line in enumerate(own) if (doc_id, at) in roots or not normalized(line)]
+        kept = [line for n, line in enumerate(own) if (doc_id, n) in roots or not normalized(line)]
         yield doc_id, "\n".join(kept), len(own), len(own) - len(kept)
 
 

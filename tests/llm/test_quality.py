@@ -43,7 +43,8 @@ def corpus(spark):
     draw = random.Random(2)
     texts = [(" " if at % 4 else "### ").join(words(draw, 20 + at)) for at in range(200)]
     rows = [*enumerate([*texts, *ODD_TEXTS, "very long " * 200_000]), (1, texts[1])]
-    labels = [*((at, int(at % 4 > 0)) for at in range(100)), (1, 1), (100, None), (-5, 0), (None, 0)]
+    labels = [(at, int(at % 4 > 0)) for at in range(100)]
+    labels += [(1, 1), (100, None), (-5, 0), (None, 0)]
     return documents(spark, rows), spark.createDataFrame(labels, LABELS)
 
 

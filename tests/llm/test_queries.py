@@ -99,7 +99,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     with patch.object(corpus_pipeline, "STAGES", stages):
         pieces = corpus_pipeline.run(spark, data_dir)
     assert seen[1:] == [[0, 1, 2, 2, 3, 4, 5, 6, 7], [*range(7)], [*range(5), 6], [*range(5)]]
-    assert_rows(pieces.select("doc_id", F.length("ids") / F.col("length")), [(n, 4) for n in range(5)])
+    bytes_per_token = F.length("ids") / F.col("length")
+    assert_rows(pieces.select("doc_id", bytes_per_token), [(doc_id, 4) for doc_id in range(5)])
 
 
 def test_a_side_is_broadcast_only_within_its_measured_limit(spark, many_partitions):
