@@ -1,11 +1,12 @@
 """The jobs and reports that the command line offers, by name."""
 
-from crestline.jobs import deliveries, imports, loads, peaks
+from crestline.jobs import case_reports, deliveries, imports, loads, peaks
 from crestline.plans import (
     audits,
     counties,
     county_history,
     hospitals,
+    hotspots,
     models,
     peak_audits,
     posts,
@@ -22,6 +23,7 @@ from crestline.streaming import states as state_stream
 BATCH_JOBS = {
     "death-increase": peaks.run_death_increase,
     "icu-share": peaks.run_icu_share,
+    "icu-by-file": peaks.run_icu_by_file,
     "icu-merge": peaks.run_icu_merge,
     "county-month": peaks.run_county_month,
     "county-export": peaks.run_county_export,
@@ -32,12 +34,14 @@ BATCH_JOBS = {
     "post-load": loads.run_post_load,
     "county-gate": loads.run_county_gate,
     "quarantine": loads.run_quarantine,
+    "case-table": case_reports.run_case_table,
     "report-upsert": deliveries.run_report_upsert,
     "month-refresh": deliveries.run_month_refresh,
 }
 
 STREAM_JOBS = {
     "province-peaks": province_stream.start_province_peaks,
+    "own-header-peaks": province_stream.start_own_header_peaks,
     "province-load": province_stream.start_province_load,
     "running-peaks": province_stream.start_running_peaks,
     "leader-changelog": province_stream.start_leader_changelog,
@@ -66,15 +70,18 @@ REPORTS = {
         loads.post_csv_linewise_read,
         loads.county_file_gate,
         loads.bad_line_quarantine,
+        case_reports.case_report_table,
         deliveries.county_report_upsert,
         deliveries.county_peak_month_refresh,
         province_stream.province_daily_peak_stream,
         province_stream.province_batch_documents,
+        province_stream.province_own_header_stream,
         province_stream.province_feed_load,
         province_stream.running_province_peak,
         province_stream.province_leader_changelog,
         cutoff.province_peak_late_cutoff,
         state_stream.state_peak_increase_stream,
+        state_stream.state_live_pace_stream,
         state_stream.running_state_increase,
         state_stream.state_replay_dedup_stream,
         state_stream.state_batch_health,
@@ -85,6 +92,7 @@ REPORTS = {
         provinces.province_daily_peak_corrected,
         provinces.region_leader_spells,
         provinces.province_region_reconcile,
+        hotspots.province_neighbour_hotspots,
         world.monthly_death_increase_signed,
         world.month_end_deltas,
         world.country_month_rollup,

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from crestline.catalog import BATCH_JOBS, REPORTS, STREAM_JOBS
 from crestline.jobs.common import UnusableLineError
+from crestline.jobs.loads import ChangedFileError
 from crestline.session import build_session
 from crestline.sinks.document_store import DocumentStore
 from crestline.sinks.output import Output, read_stored
@@ -31,7 +32,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             _run_report(parser, args)
         else:
             _run_job(parser, args)
-    except (AnalysisException, FileExistsError, UnusableLineError) as error:
+    except (AnalysisException, ChangedFileError, FileExistsError, UnusableLineError) as error:
         parser.exit(1, f"{parser.prog}: {args.name}: {error}\n")
 
 

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 # The fits travel with their tasks, so executors need numpy and pandas but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-HORIZON_DAYS = 120
 USUAL_LEAD_DAYS = 28
+USUAL_SCALE_DAYS = 15
+USUAL_GROWTH = 2
 MIN_PERIODS = 5
 
 _WAVE_FIELDS = ("start", "size", "peak", "earliest", "latest", "height", "lowest", "highest")
-_SCALE_DAYS = (3, 60)
 _QUIET_SHARE = 0.05
 _GRIDS = 3
 _GRID_STEPS = 24
@@ -36,12 +36,13 @@ def monotone_fit(values: Column) -> Column:
     return fit(values)
 
 
-def logistic_wave_fit(days: Column, totals: Column) -> Column:
+def logistic_wave_fit(days: Column, totals: Column, usual_lead: float = USUAL_LEAD_DAYS) -> Column:
     """:func:`fit_current_wave` on arrays of day numbers and totals, as a struct of doubles."""
 
     @F.pandas_udf(", ".join(f"{name} double" for name in _WAVE_FIELDS))
     def fit(days: pd.Series, totals: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(fit_current_wave, days, totals), columns=_WAVE_FIELDS, dtype=float)
+        waves = (fit_current_wave(*series, usual_lead) for series in zip(days, totals, strict=True))
+        return pd.DataFrame(waves, columns=_WAVE_FIELDS, dtype=float)
 
     return fit(days, totals)
 
@@ -61,48 +62,58 @@ def pool_violators(values: np.ndarray) -> np.ndarray:
     return np.repeat(np.divide(sums, sizes), sizes)
 
 
-def fit_current_wave(days: np.ndarray, totals: np.ndarray) -> dict[str, float]:
-    """Fit a logistic curve to the latest wave of a cumulative series; empty if it is too short.
+def fit_current_wave(
+    days: np.ndarray, totals: np.ndarray, usual_lead: float = USUAL_LEAD_DAYS
+) -> dict[str, float]:
+    """Fit a logistic curve to the latest wave of a cumulative series.
 
     The curve is fitted to the gains between the given days, whose errors, unlike those of running
-    totals, are about independent. A grid of peak days and time scales is narrowed down to the
-    curves that the data do not rule out. The ranges span them all, and have no upper end if they
-    reach the horizon.
-
-    The best curve gives the wave's final ``size``, its ``peak`` day and that day's ``height``.
-    Early growth fits any far peak equally well, so a peak counts for less the further off it is.
+    totals, are about independent. Early growth fits any far peak equally well, so a curve is
+    penalized for each ``usual_lead`` days that its peak lies ahead, for each factor
+    ``USUAL_GROWTH`` by which it tops the highest rate so far, and for an unusual time scale. The
+    best curve gives the wave's final ``size``, its ``peak`` day and that day's ``height``. The
+    ranges span all curves that the same penalized fit does not rule out.
+
+    The search has no limits: its grid moves outwards while such curves touch its edge. A wave that
+    is too short to fit has only its ``start``, and a series that does not grow has nothing.
     """
     gains = np.diff(pool_violators(totals))
     first = _wave_start((gains / np.diff(days)).tolist())
     days, gains = days[first:], gains[first:]
-    if len(gains) < MIN_PERIODS or gains.sum() <= 0:
+    if len(gains) < MIN_PERIODS:
+        return {"start": days[0]}
+    if gains.sum() <= 0:
         return {}
 
-    horizon, freedom = days[-1] + HORIZON_DAYS, len(gains) - 3
-    peak_range, scale_range = (days[0], horizon), _SCALE_DAYS
-    for _ in range(_GRIDS):
-        peaks, scales = np.meshgrid(
-            np.linspace(*peak_range, _GRID_STEPS), np.geomspace(*scale_range, _GRID_STEPS)
+    freedom, top_rate, narrowed = len(gains) - 3, (gains / np.diff(days)).max(), 0
+    peak_range, stretch_range = (days[0], days[-1] + 4 * usual_lead), (-1.5, 1.5)
+    while narrowed < _GRIDS:
+        peaks, stretches = np.meshgrid(
+            np.linspace(*peak_range, _GRID_STEPS), np.linspace(*stretch_range, _GRID_STEPS)
         )
-        sizes, deviance = _score_curves(days, gains, peaks, scales)
+        scales = USUAL_SCALE_DAYS * np.exp(stretches)
+        log_sizes, deviance = _score_curves(days, gains, peaks, scales)
         # Counts scatter more than Poisson counts do, by as much as they do around the best curve.
-        misfit = (deviance - deviance.min()) / max(deviance.min() / freedom, 1.0)
-        plausible = misfit <= _student_t95(freedom) ** 2
+        cost = deviance / max(deviance.min() / freedom, 1.0)
+        growth = (log_sizes - np.log(4 * scales * top_rate)).clip(0) / np.log(USUAL_GROWTH)
+        cost += ((peaks - days[-1]).clip(0) / usual_lead) ** 2 + growth**2 + stretches**2
+        plausible = cost - cost.min() <= _student_t95(freedom) ** 2
         peak_range = _enclosing(peaks[0], plausible.any(axis=0))
-        scale_range = _enclosing(scales[:, 0], plausible.any(axis=1))
+        stretch_range = _enclosing(stretches[:, 0], plausible.any(axis=1))
+        narrowed += plausible.sum() == plausible[1:-1, 1:-1].sum()
 
-    remoteness = (np.maximum(peaks - days[-1], 0) / USUAL_LEAD_DAYS) ** 2
-    best = np.where(plausible, misfit + remoteness, np.inf).argmin()
-    heights, is_open = sizes / (4 * scales), peak_range[1] >= horizon
+    best = cost[plausible].argmin()
+    peaks, sizes = peaks[plausible], np.exp(log_sizes[plausible])
+    heights = sizes / (4 * scales[plausible])
     return {
         "start": days[0],
-        "size": sizes.flat[best],
-        "peak": peaks.flat[best],
+        "size": sizes[best],
+        "peak": peaks[best],
         "earliest": peak_range[0],
-        "latest": np.nan if is_open else peak_range[1],
-        "height": heights.flat[best],
-        "lowest": heights[plausible].min(),
-        "highest": np.nan if is_open else heights[plausible].max(),
+        "latest": peak_range[1],
+        "height": heights[best],
+        "lowest": heights.min(),
+        "highest": heights.max(),
     }
 
 
@@ -128,12 +139,15 @@ def _wave_start(rates: list[float]) -> int:
 def _score_curves(
     days: np.ndarray, gains: np.ndarray, peaks: np.ndarray, scales: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each curve's most likely final size, and its Poisson deviance from the gains."""
-    reached = np.tanh((days - peaks[..., None]) / (2 * scales[..., None])) / 2
-    shares = np.maximum(np.diff(reached), 1e-12)
-    sizes = gains.sum() / shares.sum(axis=-1)
+    """The logarithm of each curve's most likely final size, and its Poisson deviance."""
+    phases = (days - peaks[..., None]) / scales[..., None]
+    # The logarithms of a logistic curve's rises, in a form that stays exact far from the peak.
+    log_left = -np.logaddexp(0, phases)
+    log_shares = log_left[..., :-1] + (phases + log_left)[..., 1:]
+    log_shares += np.log(-np.expm1(-np.diff(phases)))
+    log_sizes = np.log(gains.sum()) - np.logaddexp.reduce(log_shares, axis=-1)
     perfect_fit = gains @ np.log(np.maximum(gains, 1e-12))
-    return sizes, 2 * (perfect_fit - np.log(shares) @ gains - gains.sum() * np.log(sizes))
+    return log_sizes, 2 * (perfect_fit - log_shares @ gains - gains.sum() * log_sizes)
 
 
 def _student_t95(freedom: int) -> float:
@@ -142,6 +156,7 @@ def _student_t95(freedom: int) -> float:
 
 
 def _enclosing(axis: np.ndarray, marked: np.ndarray) -> tuple[float, float]:
-    """The values of ``axis`` just outside its first and its last marked one."""
+    """The values just outside the marked ones; twice the span where the marks reach an end."""
     first, last = np.flatnonzero(marked)[[0, -1]]
-    return axis[max(first - 1, 0)], axis[min(last + 1, len(axis) - 1)]
+    wider = np.concatenate([[2 * axis[0] - axis[-1]], axis, [2 * axis[-1] - axis[0]]])
+    return wider[first], wider[last + 2]

@@ -35,15 +35,15 @@ def padded_count(text: Column) -> Column:
     return summable_count(F.trim(text))
 
 
-def plain_count(text: Column) -> Column:
-    """One to nine digits without a sign."""
-    return parse_number(text, r"[0-9]{1,9}", "bigint")
+def plain_count(text: Column, digits: int = 9) -> Column:
+    """Up to so many ``digits`` without a sign."""
+    return parse_number(text, rf"[0-9]{{1,{digits}}}", "bigint")
 
 
-def decimal_count(text: Column) -> Column:
-    """A count written like ``12.0``; any fraction is cut off."""
+def decimal_count(text: Column, digits: int = 9) -> Column:
+    """A count of up to so many whole ``digits``, written like ``12.0``; any fraction is cut off."""
     whole_part = F.substring_index(text, ".", 1).try_cast("bigint")
-    return F.when(matches(text, r"[0-9]{1,9}(\.[0-9]+)?"), whole_part)
+    return F.when(matches(text, rf"[0-9]{{1,{digits}}}(\.[0-9]+)?"), whole_part)
 
 
 def float32(text: Column) -> Column:

@@ -36,10 +36,10 @@ def string_array(*names: str) -> Column:
     return F.array(*(F.col(name).cast("string") for name in names))
 
 
-def escape(text: Column) -> Column:
-    """Write the characters that a key-value line cannot hold as ``\\uXXXX``."""
-    for character, code in _ESCAPES.items():
-        text = F.replace(text, F.lit(character), F.lit(code))
+def escape(text: Column, characters: str = "".join(_ESCAPES)) -> Column:
+    """Write ``characters``, by default all that endanger a key-value line, as ``\\uXXXX``."""
+    for character in characters:
+        text = F.replace(text, F.lit(character), F.lit(_ESCAPES[character]))
     return text
 
 

@@ -1,13 +1,13 @@
 """Jobs that bring stored county tables up to date with the deliveries they have not seen yet.
 
-A delivery is all lines with one ``delivered_on``. It is applied once, so it must be complete
-by then. While a day's files are still coming in, give the jobs the day before as ``through``.
+A delivery is all lines with one ``delivered_on``. The jobs note each file that they have applied,
+so the files of a delivery may come in over several runs, even after those of later dates.
 """
 
 import datetime
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crestline.concurrency import meanwhile
@@ -18,7 +18,7 @@ from crestline.sinks.documents import append_once
 from crestline.sinks.keyed_table import KeyedTable
 from crestline.sinks.output import Output, read_stored
 from crestline.sources import feeds
-from crestline.sources.lines import number_lines, read_delivered_lines
+from crestline.sources.lines import list_delivered_files, number_lines, read_delivered_files
 from crestline.sources.location import Source
 from crestline.storage import materialize
 
@@ -29,27 +29,36 @@ _REPORTS = (
     " delivered_on date"
 )
 _ANSWERS = "county string, month int, by_month array<bigint>"
-_CHANGES = "county string, delivered_on date, month int, previous_month int"
+_ADDED = "county string, delivered_on date, by_month array<bigint>"
+_CHANGES = "county string, delivered_on date, month int, previous_month int, commit bigint"
+_FILE = ["delivered_on", "file_name"]
 
 
-def apply_new_deliveries(
-    lines: DataFrame, folders: Output, per_commit: int, apply: Callable[[DataFrame, int], None]
+def apply_new_files(
+    spark: SparkSession,
+    source: Source,
+    folders: Output,
+    through: str | None,
+    per_commit: int,
+    apply: Callable[[DataFrame, int], None],
 ) -> None:
-    """Call ``apply(lines, commit)`` on the deliveries not applied before, oldest first.
+    """Call ``apply(lines, commit)`` on the files not applied before, up to the date ``through``.
 
-    Up to ``per_commit`` deliveries share a commit, so a backlog is caught up in a few passes.
-    They are noted as applied only afterwards. After a stop ``apply`` therefore gets the same commit
-    number again, and what it writes replaces what it had written.
+    The files of up to ``per_commit`` dates share a commit, oldest first, so a backlog is caught up
+    in a few passes. They are noted as applied only afterwards. After a stop ``apply`` therefore
+    gets the same commit number again, and what it writes replaces what it had written.
     """
-    ledger = KeyedTable(
-        lines.sparkSession, folders.state("deliveries"), "delivered_on date", ["delivered_on"]
-    )
-    pending = _dates(lines.where(~_delivered_on(_dates(ledger.read()))))
-    for start in range(0, len(pending), per_commit):
-        dates, commit = pending[start : start + per_commit], ledger.next_commit()
-        apply(lines.where(_delivered_on(dates)), commit)
-        applied = F.explode(F.lit(dates).cast("array<date>")).alias("delivered_on")
-        ledger.upsert(lines.sparkSession.range(1, numPartitions=1).select(applied), commit)
+    ledger = KeyedTable(spark, folders.state("files"), "delivered_on date, file_name string", _FILE)
+    files = list_delivered_files(spark, source)
+    if through is not None:
+        files = files.where(F.col("delivered_on") <= datetime.date.fromisoformat(through))
+    pending = materialize(files.join(ledger.read(), _FILE, "anti"))
+    dates = sorted(row.delivered_on for row in pending.select("delivered_on").distinct().collect())
+    for start in range(0, len(dates), per_commit):
+        files = pending.where(F.col("delivered_on").isin(dates[start : start + per_commit]))
+        commit = ledger.next_commit()
+        apply(read_delivered_files(spark, source, files), commit)
+        ledger.upsert(files, commit)
 
 
 def report_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -67,13 +76,17 @@ def run_report_upsert(
 ) -> DataFrame:
     """Merge new deliveries into the table of county reports, where the latest line wins."""
     folders, table = Output.claim(spark, output, "report-upsert"), report_table(spark, output)
+    last_ids = KeyedTable(
+        spark, folders.state("last_ids"), "delivered_on date, last_id bigint", ["delivered_on"]
+    )
 
-    def merge(delivered: DataFrame, commit: int) -> None:
-        lines = number_lines(delivered)
+    def merge(lines: DataFrame, commit: int) -> None:
+        if "line_id" not in lines.columns:
+            lines = _number_on(lines, last_ids, commit)
         with meanwhile(append_once, feeds.COUNTY_REPORTS.rejects(lines), folders.rejects, commit):
             table.upsert(_latest_lines(feeds.COUNTY_REPORTS.parse(lines)), commit)
 
-    apply_new_deliveries(_delivered_through(spark, source, through), folders, per_commit, merge)
+    apply_new_files(spark, source, folders, through, per_commit, merge)
     return table.read()
 
 
@@ -90,23 +103,32 @@ def run_month_refresh(
     through: str | None = None,
     per_commit: int = DELIVERIES_PER_COMMIT,
 ) -> DataFrame:
-    """Add new deliveries to each county's monthly sums, and log every change of its peak month."""
+    """Add new deliveries to each county's monthly sums, and log every change of its peak month.
+
+    A late file can alter what was logged for its date and those after. The log then gets a newer
+    record for each such date; one whose two months are equal withdraws the change.
+    """
     folders, answers = Output.claim(spark, output, "month-refresh"), answer_table(spark, output)
-    log = folders.folder("changes")
+    log, key = folders.folder("changes"), ["county", "delivered_on"]
+    sums = KeyedTable(spark, folders.state("added"), _ADDED, key, merge=_added_together)
 
     def refresh(lines: DataFrame, commit: int) -> None:
         added = materialize(
             feeds.COUNTIES_AS_SENT.parse(lines)
-            .groupBy("county", "delivered_on")
+            .groupBy(*key)
             .agg(month_vector("month", "count").alias("by_month"))
         )
-        history = _answer_history(answers.lookup(added.select("county"), before=commit), added)
-        changed = history.where(~F.col("month").eqNullSafe(F.col("previous_month")))
-        with meanwhile(append_once, changed.drop("by_month", "is_latest"), log, commit):
+        earlier = sums.lookup(added.select("county"), before=commit)
+        history = materialize(_answer_history(_added_together(earlier.union(added))))
+        with (
+            meanwhile(sums.upsert, added, commit),
+            meanwhile(append_once, _news(history, _answer_history(earlier)), log, commit),
+        ):
             answers.upsert(history.where("is_latest"), commit)
 
-    apply_new_deliveries(_delivered_through(spark, source, through), folders, per_commit, refresh)
-    return read_stored(spark, log, _CHANGES)
+    apply_new_files(spark, source, folders, through, per_commit, refresh)
+    months = ["month", "previous_month"]
+    return _changes(latest_per_key(read_stored(spark, log, _CHANGES), key, months, "commit"))
 
 
 def county_report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,24 +141,31 @@ def county_peak_month_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_on_table(run_month_refresh, spark, data_dir, "county_lines")
 
 
-def _delivered_through(spark: SparkSession, source: Source, last_day: str | None) -> DataFrame:
-    lines = read_delivered_lines(spark, source)
-    if last_day is None:
-        return lines
-    return lines.where(F.col("delivered_on") <= datetime.date.fromisoformat(last_day))
+def _number_on(text: DataFrame, last_ids: KeyedTable, commit: int) -> DataFrame:
+    """Number text so that a later file of a date comes after the files applied before."""
+    # The calendar bounds this map.
+    used = F.map_from_entries(F.collect_list(F.struct("delivered_on", "last_id")))
+    last_id = F.try_element_at(last_ids.read(before=commit).agg(used).scalar(), "delivered_on")
+    lines = number_lines(text, after_id=last_id)
+    last_ids.upsert(lines.groupBy("delivered_on").agg(F.max("line_id").alias("last_id")), commit)
+    return lines
 
 
 def _latest_lines(reports: DataFrame) -> DataFrame:
     return latest_per_key(reports, [*PLACE, "day"], ["cases", "deaths", "line_id", "delivered_on"])
 
 
-def _answer_history(stored: DataFrame, added: DataFrame) -> DataFrame:
-    """Each county's sums and peak month after every added delivery, and its peak before it."""
-    deliveries = Window.partitionBy("county").orderBy(F.asc_nulls_first("delivered_on"))
+def _added_together(added: DataFrame) -> DataFrame:
+    sums = F.array(*(F.expr(f"sum(by_month[{month - 1}])") for month in MONTHS))
+    return added.groupBy("county", "delivered_on").agg(sums.alias("by_month"))
+
+
+def _answer_history(added: DataFrame) -> DataFrame:
+    """Each county's sums and peak month after every delivery, and its peak before it."""
+    deliveries = Window.partitionBy("county").orderBy("delivered_on")
     sums = F.array(*(F.expr(f"sum(by_month[{month - 1}])").over(deliveries) for month in MONTHS))
     return (
-        added.unionByName(stored.drop("month"), allowMissingColumns=True)
-        .withColumn("by_month", sums)
+        added.withColumn("by_month", sums)
         .withColumn("month", peak_of_vector(F.col("by_month")))
         .withColumns(
             {
@@ -144,17 +173,16 @@ def _answer_history(stored: DataFrame, added: DataFrame) -> DataFrame:
                 "is_latest": F.lead("delivered_on").over(deliveries).isNull(),
             }
         )
-        .where(F.col("delivered_on").isNotNull())
     )
 
 
-def _dates(rows: DataFrame) -> list[str]:
-    """The distinct delivery dates, oldest first; there is at most one per calendar day."""
-    dates = rows.select("delivered_on").distinct().select(F.col("delivered_on").cast("string"))
-    return sorted(row.delivered_on for row in dates.collect())
+def _changes(history: DataFrame) -> DataFrame:
+    changed = history.where(~F.col("month").eqNullSafe(F.col("previous_month")))
+    return changed.select("county", "delivered_on", "month", "previous_month")
 
 
-def _delivered_on(dates: list[str]) -> Column:
-    """A filter of literals, with which a scan skips the files of other deliveries."""
-    literals = ", ".join(f"DATE '{date}'" for date in dates)
-    return F.expr(f"delivered_on IN ({literals})") if dates else F.lit(False)
+def _news(history: DataFrame, logged_history: DataFrame) -> DataFrame:
+    """The records that turn the changes of ``logged_history`` into those of ``history``."""
+    changes, logged = _changes(history), _changes(logged_history)
+    revisited = history.join(logged, ["county", "delivered_on"], "semi").select(*changes.columns)
+    return changes.union(revisited).subtract(logged)

@@ -14,17 +14,28 @@ from crestline.sinks.output import Output
 from crestline.sources import feeds
 from crestline.sources.lines import number_lines, read_delivered_lines
 from crestline.sources.location import Source
-from crestline.sources.posts import linewise_posts, read_exports, sound_posts, unsound_records
+from crestline.sources.posts import (
+    linewise_posts,
+    read_exports,
+    read_records,
+    sound_posts,
+    unsound_records,
+)
 from crestline.sources.tables import table_source
 from crestline.storage import fresh_folder, materialize
 
 _WORLD_COLUMNS = "line_id day country province last_update confirmed deaths recovered".split()
 _HOSPITAL_COLUMNS = "line_id day region in_ward icu hospitalized total_cases".split()
 _VERDICTS = (
-    "file_name string, line_count bigint, bad_lines bigint, first_bad_line bigint, accepted boolean"
+    "file_name string, line_count bigint, bad_lines bigint, first_bad_line bigint,"
+    " accepted boolean, fingerprint bigint"
 )
 
 
+class ChangedFileError(ValueError):
+    """A file no longer holds the lines that were published under its name."""
+
+
 def run_world_load(
     spark: SparkSession, source: Source, output: str, *, on_error: OnError = "quarantine"
 ) -> DataFrame:
@@ -50,9 +61,9 @@ def run_hospital_load(
 def run_post_load(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Load the sound records of CSV exports of posts into a table, and set the others aside."""
     folders = Output.claim(spark, output, "post-load")
-    exports = read_exports(spark, source)
-    with meanwhile(write_table, unsound_records(exports), folders.rejects):
-        return write_table(sound_posts(exports), folders.result)
+    records = materialize(read_records(spark, source))
+    with meanwhile(write_table, unsound_records(records), folders.rejects):
+        return write_table(sound_posts(records), folders.result)
 
 
 def run_county_gate(spark: SparkSession, source: Source, output: str) -> DataFrame:
@@ -60,16 +71,19 @@ def run_county_gate(spark: SparkSession, source: Source, output: str) -> DataFra
 
     A file is published once. A rejected file is judged anew on every run, so it is published once
     it has been mended. The verdicts are stored last: a run that stops earlier is simply repeated.
+    A published file cannot be taken back. If one has changed, the run deals with all other files
+    and then fails, until that file is restored or its new lines come under another name.
     """
     folders = Output.claim(spark, output, "county-gate")
     register = KeyedTable(spark, folders.state("verdicts"), _VERDICTS, ["file_name"])
     commit, known = register.next_commit(), register.read()
     lines = number_lines(read_delivered_lines(spark, source))
-    news = materialize(
-        audits.file_verdicts(lines, feeds.COUNTIES_AS_SENT)
-        .join(known.where("accepted"), "file_name", "anti")
-        .subtract(known)
-    )
+    fingerprint = F.bit_xor(F.xxhash64("line_no", "raw_line")).alias("fingerprint")
+    verdicts = audits.file_verdicts(lines, feeds.COUNTIES_AS_SENT, fingerprint)
+    published = known.where("accepted").select("file_name", F.lit(True).alias("was_published"))
+    unknown = verdicts.select(*known.columns).subtract(known).join(published, "file_name", "left")
+    unknown = materialize(unknown)
+    news = unknown.where(F.col("was_published").isNull())
 
     def lines_of(files: DataFrame) -> DataFrame:
         names = broadcast_if_small(files.select("file_name"))
@@ -78,7 +92,9 @@ def run_county_gate(spark: SparkSession, source: Source, output: str) -> DataFra
     with meanwhile(append_once, lines_of(news.where("NOT accepted")), folders.rejects, commit):
         append_once(lines_of(news.where("accepted")), folders.result, commit)
     register.upsert(news, commit)
-    return register.read()
+    if changed := unknown.where("was_published").first():
+        raise ChangedFileError(f"{changed.file_name} has changed since it was published.")
+    return register.read().drop("fingerprint")
 
 
 def run_quarantine(spark: SparkSession, source: Source, output: str) -> DataFrame:

@@ -54,6 +54,21 @@ def run_icu_share(
     return peaks
 
 
+def run_icu_by_file(
+    spark: SparkSession, source: Source, output: str, *, on_error: OnError = "quarantine"
+) -> DataFrame:
+    """Write each file's own daily intensive-care peaks as text for a merge, to a new folder."""
+
+    def per_file(reports: DataFrame, reject: str) -> DataFrame:
+        return hospitals.icu_peaks(reports, "file_name", reject)
+
+    folders = Output.create(spark, output)
+    lines = read_delivered_lines(spark, source)
+    with screened(lines, feeds.HOSPITALS_AS_SENT, folders, on_error, per_file) as peaks:
+        write_text(peaks, folders.result, hospitals.result_line(reversible=True))
+    return peaks
+
+
 def run_icu_merge(
     spark: SparkSession, source: Source, output: str, *, on_error: OnError = "fail"
 ) -> DataFrame:

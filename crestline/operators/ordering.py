@@ -4,11 +4,13 @@ import json
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crestline.storage import materialize
 
+ROWS_PER_TASK = 500_000
+
 # monotonically_increasing_id() counts a partition's rows in its low 33 bits.
 _ROW_IN_PARTITION = (1 << 33) - 1
 
@@ -34,11 +36,18 @@ def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame
     return ranges.withColumn(name, start + F.col(name)).drop("_range")
 
 
-def with_predecessor(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+def with_predecessor(
+    rows: DataFrame, order: Sequence[str], name: str, count: int | None = None
+) -> DataFrame:
     """Add each row's predecessor in ``order`` as the struct ``name``; the first row gets null.
 
-    This is ``lag`` over an unpartitioned window, computed as a join on unique positions.
+    This is ``lag`` over an unpartitioned window, computed as a join on unique positions. If the
+    rows are materialized and their measured ``count`` makes just one range, that range is sorted as
+    is.
     """
+    if count is not None and count <= ROWS_PER_TASK:
+        one_range = Window.partitionBy(F.spark_partition_id()).orderBy(*order)
+        return rows.coalesce(1).withColumn(name, F.lag(F.struct(*rows.columns)).over(one_range))
     numbered = with_position(rows, order, "_position")
     predecessors = numbered.select(
         (F.col("_position") + 1).alias("_position"), F.struct(*rows.columns).alias(name)

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crestline.functions.dates import LOOSE_TIME_SHAPE, STANDARD_TIME_SHAPE, loose_time
@@ -73,7 +73,7 @@ def header_check(lines: DataFrame, header: str) -> DataFrame:
     )
 
 
-def file_verdicts(lines: DataFrame, layout: Layout) -> DataFrame:
+def file_verdicts(lines: DataFrame, layout: Layout, *also: Column) -> DataFrame:
     """Each file's lines and bad lines under ``layout``; it is ``accepted`` if none is bad."""
     is_bad = F.col("reason").isNotNull()
     return (
@@ -83,6 +83,7 @@ def file_verdicts(lines: DataFrame, layout: Layout) -> DataFrame:
             F.count("*").alias("line_count"),
             F.count_if(is_bad).alias("bad_lines"),
             F.min(F.when(is_bad, F.col("line_no"))).alias("first_bad_line"),
+            *also,
         )
         .withColumn("accepted", F.col("bad_lines") == 0)
     )

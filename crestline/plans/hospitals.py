@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crestline.functions.fields import split_fields
 from crestline.functions.numbers import parse_number, safe_ratio, strip_percent
 from crestline.functions.text import escape, unescape
 from crestline.operators.peaks import latest_per_key, positive_peak_per_group
@@ -27,13 +28,21 @@ RESULT_LINES = Layout(
     ),
     min_fields=3,
     max_fields=3,
-    split=lambda line: F.split(line, "[\t,]"),
+    split=lambda line: F.flatten(F.transform(F.split(line, "\t", 2), split_fields)),
 )
 
 
-def result_line() -> Column:
-    """A peak as ``day TAB region,ratio``, escaped so that ``RESULT_LINES`` reads it back."""
-    return key_value_line([escape(F.col("day"))], [escape(F.col("region")), F.col("ratio")])
+def result_line(reversible: bool = False) -> Column:
+    """A peak as ``day TAB region,ratio``.
+
+    Names stand as they are, but for what the line cannot carry: line breaks, and a tab in the day.
+    ``reversible`` also escapes backslashes, so that ``RESULT_LINES`` gives back even a name that
+    looks like an escape.
+    """
+    day, region = F.col("day"), F.col("region")
+    if reversible:
+        return key_value_line([escape(day)], [escape(region), F.col("ratio")])
+    return key_value_line([escape(day, "\t\n\r")], [escape(region, "\n\r"), F.col("ratio")])
 
 
 def with_icu_share(reports: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crestline.functions.curves import logistic_wave_fit, monotone_fit
+from crestline.functions.curves import USUAL_LEAD_DAYS, logistic_wave_fit, monotone_fit
 from crestline.functions.numbers import null_to_zero
 from crestline.operators.clustering import with_cluster
 from crestline.operators.regression import fit_linear
@@ -81,29 +81,31 @@ def icu_forecasts(
     )
 
 
-def peak_forecasts(reports: DataFrame) -> DataFrame:
+def peak_forecasts(reports: DataFrame, usual_lead: float = USUAL_LEAD_DAYS) -> DataFrame:
     """One row per place: when and how high its current wave peaks, ``as_of`` its last report.
 
     A logistic curve is fitted to the wave's weekly closing counts, which carry no weekday pattern.
-    The ranges have about 95% confidence; their upper ends are null while a wave shows no sign of
-    levelling off. ``outlook`` is ``rising``, ``past_peak``, or ``no_wave`` if no curve fits.
+    The ranges aim at 95% confidence, given that a coming peak is usually within ``usual_lead``
+    days. ``outlook`` is ``rising`` or ``past_peak``; without a curve it is ``too_few_reports`` if
+    the wave is too young to fit, and ``no_wave`` if cases do not grow.
     """
     weekly = reports.groupBy(*PLACE, F.trunc("day", "week")).agg(
         F.max("day").alias("day"), F.max_by("cases", F.struct("day", "line_id")).alias("cases")
     )
-    wave = F.col("wave")
+    wave, day_numbers = F.col("wave"), F.transform("day", F.unix_date)
 
     def as_date(day_number: Column) -> Column:
         return F.date_from_unix_date(day_number.cast("int"))
 
     outlook = (
-        F.when(F.col("peak_day").isNull(), "no_wave")
+        F.when(F.col("wave_start").isNull(), "no_wave")
+        .when(F.col("peak_day").isNull(), "too_few_reports")
         .when(F.col("peak_day") > F.col("as_of"), "rising")
         .otherwise("past_peak")
     )
     return (
         _as_arrays(weekly)
-        .withColumn("wave", logistic_wave_fit(F.transform("day", F.unix_date), F.col("cases")))
+        .withColumn("wave", logistic_wave_fit(day_numbers, F.col("cases"), usual_lead))
         .select(
             *PLACE,
             F.array_max("day").alias("as_of"),
@@ -145,9 +147,11 @@ def icu_week_ahead_forecast(
     return icu_forecasts(read_loads(spark, data_dir), first_day)
 
 
-def county_peak_date_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def county_peak_date_forecast(
+    spark: SparkSession, data_dir: str, *, usual_lead: float = USUAL_LEAD_DAYS
+) -> DataFrame:
     """The date and height of the peak of each county's current wave, with uncertainty ranges."""
-    return peak_forecasts(read_reports(spark, data_dir))
+    return peak_forecasts(read_reports(spark, data_dir), usual_lead)
 
 
 def _as_arrays(series: DataFrame) -> DataFrame:

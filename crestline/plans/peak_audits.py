@@ -19,12 +19,18 @@ from crestline.operators.peaks import (
     sum_per_group,
 )
 from crestline.operators.series import by_day
-from crestline.plans import counties, hospitals, posts, provinces, world
+from crestline.plans import counties, hospitals, posts, provinces, states, world
 from crestline.plans.counties import PLACE
 from crestline.plans.provinces import REGION_DAY
 from crestline.sources import feeds
 from crestline.sources.layout import Layout
-from crestline.sources.posts import linewise_posts, read_exports, sound_posts, timed_posts
+from crestline.sources.posts import (
+    export_records,
+    linewise_posts,
+    read_exports,
+    sound_posts,
+    timed_posts,
+)
 from crestline.sources.tables import read_table, table_source
 
 BACKLOG_REACH_DAYS = 7
@@ -78,9 +84,9 @@ def winning_changes(snapshots: DataFrame) -> DataFrame:
 
 def peak_days_by_reader(exports: DataFrame) -> DataFrame:
     """Each location's busiest day and valid posts under the strict and the linewise CSV reader."""
-    readers = {"strict": sound_posts, "linewise": linewise_posts}
+    readers = {"strict": sound_posts(export_records(exports)), "linewise": linewise_posts(exports)}
     strict, linewise = (
-        posts.with_day_as_written(timed_posts(read(exports))).select(
+        posts.with_day_as_written(timed_posts(read)).select(
             "location", "day", F.lit(name).alias("reader")
         )
         for name, read in readers.items()
@@ -131,25 +137,36 @@ def backlog_days(
 
 
 def peak_tie_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per headline question, how many peaks are shared, and so are decided by name or date."""
+    """Per headline question, how many peaks are shared, and so are decided by name or date.
+
+    The two stream questions are judged per batch, as their jobs answer them.
+    """
 
     def parsed(layout: Layout, table: str) -> DataFrame:
         return layout.parse(read_table(spark, data_dir, table))
 
-    totals = parsed(feeds.PROVINCES_AS_SENT, "province_lines")
+    def batched(layout: Layout, table: str, seconds: int) -> DataFrame:
+        batch_start = interval_start(F.col("received_at"), seconds)
+        return parsed(layout, table).withColumn("batch_start", batch_start)
+
+    totals = batched(feeds.PROVINCES_AS_SENT, "province_lines", provinces.BATCH_SECONDS)
+    patients = batched(feeds.STATES_AS_SENT, "state_lines", states.BATCH_SECONDS)
+    steps = states.monthly_steps(states.monthly_sums(patients, "batch_start"), "batch_start")
+    batch_day = ["batch_start", *REGION_DAY]
     shares = hospitals.with_icu_share(parsed(feeds.HOSPITALS_AS_SENT, "hospital_lines"))
     counts = parsed(feeds.COUNTIES_AS_SENT, "county_lines")
     dated_posts = posts.with_day_as_written(timed_posts(read_table(spark, data_dir, "posts")))
-    best_totals = max_per_group(totals, [*REGION_DAY, "province"], "total", "total")
+    best_totals = max_per_group(totals, [*batch_day, "province"], "total", "total")
     changes = world.monthly_changes(_snapshots(spark, data_dir, world.COUNTRY, world.YEAR))
     best_shares = max_per_group(shares, ["day", "region"], "ratio", "ratio").where("ratio > 0")
     sums = sum_per_group(counts, ["county", "month"], "count").where("count > 0")
     summaries = [
-        tie_summary("province_total", best_totals, REGION_DAY, "total"),
+        tie_summary("province_total", best_totals, batch_day, "total"),
         tie_summary("death_increase", changes, ["month"], "absolute_change"),
         tie_summary("icu_share", best_shares, ["day"], "ratio"),
         tie_summary("county_month", sums, ["county"], "count"),
         tie_summary("location_day", posts.daily_counts(dated_posts), ["location"], "post_count"),
+        tie_summary("state_increase", steps, ["batch_start", "state"], "increase_across"),
     ]
     return reduce(lambda stack, summary: stack.unionByName(summary), summaries)
 

@@ -3,7 +3,14 @@
 from crestline.jobs.peaks_sql import COUNTY_SUMS, DEATH_CHANGES, WRITTEN_DAY_COUNTS
 from crestline.plans.counties_sql import COUNTY_DAILY_NEW_CASES, MONTHLY_NEW_CASES
 from crestline.sources.feeds_sql import HOSPITALS_AS_SENT, PROVINCES_AS_SENT
-from crestline.streaming.provinces_sql import PROVINCE_DAILY_PEAK_STREAM, RUNNING_PROVINCE_PEAK
+from crestline.streaming.provinces_sql import (
+    BATCH_START,
+    PROVINCE_DAILY_PEAK_STREAM,
+    RUNNING_PROVINCE_PEAK,
+)
+from crestline.streaming.states_sql import BATCH_STEPS
+
+_BATCH_TOTALS = f"(SELECT *, {BATCH_START} FROM {PROVINCES_AS_SENT})"
 
 
 def _ties(question: str, scores: str, keys: str, label: str, measure: str) -> str:
@@ -18,11 +25,12 @@ def _ties(question: str, scores: str, keys: str, label: str, measure: str) -> st
 
 PEAK_TIE_AUDIT = " UNION ALL ".join(
     [
-        _ties("province_total", PROVINCES_AS_SENT, "day, region", "province", "total"),
+        _ties("province_total", _BATCH_TOTALS, "batch_start, day, region", "province", "total"),
         _ties("death_increase", DEATH_CHANGES, "month", "province", "change"),
         _ties("icu_share", f"{HOSPITALS_AS_SENT} WHERE ratio > 0", "day", "region", "ratio"),
         _ties("county_month", f"{COUNTY_SUMS} WHERE total > 0", "county", "month", "total"),
         _ties("location_day", WRITTEN_DAY_COUNTS, "location", "written", "post_count"),
+        _ties("state_increase", BATCH_STEPS, "batch_start, state", "month", "step"),
     ]
 )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from crestline.functions.dates import day_text, seconds_between, slot_number, slot_start
 from crestline.functions.text import normalize_name, tags_of
-from crestline.operators.peaks import count_per_group, peak_per_group, top_per_group
+from crestline.operators.peaks import count_per_group, peak_per_group, sum_per_group, top_per_group
 from crestline.operators.series import by_day, with_run_number
 from crestline.sources import feeds
 from crestline.sources.posts import timed_posts
@@ -53,7 +53,8 @@ def busiest_days_as_written(posts: DataFrame) -> DataFrame:
 
 def busiest_days_normalized(posts: DataFrame) -> DataFrame:
     """Each location's busiest day, with spellings merged that differ in case or white space."""
-    counts = daily_counts(posts.withColumn("location", normalize_name(F.col("location"))))
+    spellings = daily_counts(posts).withColumn("location", normalize_name(F.col("location")))
+    counts = sum_per_group(spellings, ["location", "day"], "post_count")
     all_posts = F.sum("post_count").alias("all_posts")
     peaks = peak_per_group(counts, ["location"], "day", "post_count", also=[all_posts])
     return peaks.withColumnRenamed("post_count", "peak_posts")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crestline.functions.numbers import null_to_zero
-from crestline.operators.peaks import count_per_group, latest_per_key, peak_per_group, top_per_group
+from crestline.operators.peaks import latest_per_key, peak_per_group, top_per_group
 from crestline.operators.series import by_day, with_run_number
 from crestline.sources import feeds
 from crestline.sources.tables import read_table
@@ -29,20 +29,20 @@ def leaders_with_runners_up(totals: DataFrame) -> DataFrame:
     def at(standing: int, name: str) -> Column:
         return F.max(F.when(F.col("standing") == standing, F.col(name)))
 
-    podium = (
-        top_per_group(totals, REGION_DAY, "province", "total", size=2)
+    # Both halves of the union read the same shuffle, which the two sides of a join would not.
+    podium = top_per_group(totals, REGION_DAY, "province", "total", size=2)
+    sharing = totals.groupBy(*REGION_DAY, "total").agg(F.count("province").alias("sharing"))
+    return (
+        podium.unionByName(sharing, allowMissingColumns=True)
         .groupBy(*REGION_DAY)
         .agg(
             at(1, "province").alias("province"),
             at(1, "total").alias("total"),
             at(2, "province").alias("runner_up"),
             at(2, "total").alias("runner_up_total"),
+            F.max(F.struct("total", "sharing"))["sharing"].alias("tied"),
         )
     )
-    shared_total = [*REGION_DAY, "total"]
-    ties = count_per_group(totals, shared_total, "tied").where(F.col("tied") > 1)
-    tied = F.coalesce("tied", F.lit(1)).alias("tied")
-    return podium.join(ties, shared_total, "left").select(*podium.columns, tied)
 
 
 def leader_spells(leaders: DataFrame) -> DataFrame:

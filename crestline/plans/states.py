@@ -13,6 +13,8 @@ from crestline.operators.series import month_closings, step
 from crestline.sources import feeds
 from crestline.sources.tables import read_table
 
+BATCH_SECONDS = 1
+
 
 def monthly_sums(reports: DataFrame, *within: str) -> DataFrame:
     """The sum of ``hospitalized`` per state and month, separately for each ``within``."""
@@ -40,11 +42,34 @@ def monthly_steps(sums: DataFrame, *within: str) -> DataFrame:
     )
 
 
-def greatest_steps(steps: DataFrame) -> DataFrame:
-    """Each state's greatest ``monthly_increase`` with its month, and its greatest step across."""
-    across = F.max("increase_across").alias("increase_across")
-    peaks = peak_per_group(steps, ["state"], "month", "increase", also=[across])
-    return peaks.withColumnRenamed("increase", "monthly_increase")
+def state_outlines(sums: DataFrame, *within: str) -> DataFrame:
+    """Reduce monthly sums to one row per state, separately for each ``within``.
+
+    It has the state's ``first_sum`` and ``last_sum``, its greatest ``inner_step`` if it has several
+    months, and the ``month`` of its greatest ``monthly_increase``, where the first step is 0.
+    """
+    keys, hospitalized = [*within, "state"], F.col("hospitalized")
+    months = Window.partitionBy(*keys).orderBy("month")
+    steps = sums.withColumn("inner_step", hospitalized - F.lag(hospitalized).over(months))
+    steps = steps.withColumn("monthly_increase", null_to_zero(F.col("inner_step")))
+    ends = [
+        F.min_by(hospitalized, "month").alias("first_sum"),
+        F.max_by(hospitalized, "month").alias("last_sum"),
+        F.max("inner_step").alias("inner_step"),
+    ]
+    return peak_per_group(steps, keys, "month", "monthly_increase", also=ends)
+
+
+def with_step_across(outlines: DataFrame, *within: str, count: int | None = None) -> DataFrame:
+    """Add each state's greatest ``increase_across``, and the outline ``before`` it.
+
+    ``count`` is the number of ``outlines``, if they are materialized and it is known.
+    """
+    same = (F.col(name) == F.col("before")[name] for name in within)
+    preceding_sum = F.when(reduce(and_, same, F.lit(True)), F.col("before.last_sum"))
+    across = F.greatest("inner_step", null_to_zero(F.col("first_sum") - preceding_sum))
+    ordered = with_predecessor(outlines, [*within, "state"], "before", count)
+    return ordered.withColumn("increase_across", across)
 
 
 def greatest_monthly_rises(reports: DataFrame) -> DataFrame:

@@ -2,14 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crestline.functions.text import string_array
-from crestline.operators.skew import broadcast_if_small
-from crestline.storage import materialize
+from crestline.sinks.output import read_stored
 
-ENTRIES_PER_DOCUMENT = 1_000_000
+_OPENING, _CLOSING = '{"content":[', "]}"
 
 
 def write_documents(rows: DataFrame, path: str, format: str = "json", **options: str) -> DataFrame:
@@ -26,16 +25,17 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return write_documents(rows, path, "parquet")
 
 
-def write_partitions(rows: DataFrame, path: str, column: str, format: str = "parquet") -> None:
-    """Store each value of ``column`` in a folder of its own, replacing just those folders."""
-    rows.write.options(partitionOverwriteMode="dynamic", ignoreNullFields=False).save(
-        path, format, "overwrite", partitionBy=column
-    )
+def write_partitions(
+    rows: DataFrame, path: str, *columns: str, format: str = "parquet", **options: object
+) -> None:
+    """Store each value of ``columns`` in a folder of its own, replacing just those folders."""
+    writer = rows.write.options(partitionOverwriteMode="dynamic", ignoreNullFields=False, **options)
+    writer.save(path, format, "overwrite", partitionBy=list(columns))
 
 
 def write_batches(rows: DataFrame, path: str, format: str = "parquet") -> None:
     """Store rows by their ``batch_start``; a batch that is written again replaces itself."""
-    write_partitions(rows, path, "batch_start", format)
+    write_partitions(rows, path, "batch_start", format=format)
 
 
 def append_once(rows: DataFrame, path: str, commit: int) -> None:
@@ -43,23 +43,47 @@ def append_once(rows: DataFrame, path: str, commit: int) -> None:
     write_table(rows, f"{path}/commit={commit}")
 
 
-def nest_documents(
-    rows: DataFrame, key: str, entry: Sequence[str], max_entries: int = ENTRIES_PER_DOCUMENT
-) -> DataFrame:
-    """One document per ``key``, whose ``content`` lists its rows as sorted arrays of text.
+def write_batch_documents(rows: DataFrame, path: str, entry: Sequence[str]) -> None:
+    """Store each batch as one JSON file ``{"content": [...]}`` of its rows as sorted text arrays.
+
+    The document is streamed from a sort, one entry per line, so it may be of any size. A row whose
+    first ``entry`` column is null adds no entry, but makes sure of a document.
+    """
+    in_order = Window.partitionBy("batch_start").orderBy(F.asc_nulls_last(entry[0]), *entry[1:])
+    follows = F.lead(F.col(entry[0]).isNotNull()).over(in_order)
+    listed = F.concat(F.to_json(string_array(*entry)), F.when(follows, ",").otherwise(""))
+    lines = F.concat_ws(
+        "\n",
+        F.when(F.lag(F.lit(True)).over(in_order).isNull(), _OPENING),
+        F.when(F.col(entry[0]).isNotNull(), listed),
+        F.when(follows.isNull(), _CLOSING),
+    )
+    text = rows.select("batch_start", lines.alias("lines")).where(F.col("lines") != "")
+    write_partitions(text, path, "batch_start", format="text", maxRecordsPerFile=0)
+
+
+def read_batch_entries(spark: SparkSession, path: str) -> DataFrame:
+    """Read such documents in splits: a row per ``entry``, and null entries for each frame."""
+    lines = read_stored(spark, path, "line string, batch_start string", "text")
+    entry = F.from_json(F.rtrim("line", F.lit(",")), "array<string>")
+    return lines.select(
+        F.col("batch_start").cast("timestamp_ntz"),
+        F.when(F.col("line").startswith("["), entry).alias("entry"),
+    )
+
 
-    A row whose first ``entry`` column is null adds no entry, but makes sure of a document. A
-    document has to fit in one task, so a key with more than ``max_entries`` entries gets several
-    documents of about that size instead, numbered from 0 in ``part``. ``rows`` are read more than
-    once: materialize them.
+def nest_documents(rows: DataFrame, key: str, entry: Sequence[str], parts: int = 1) -> DataFrame:
+    """Like :func:`write_batch_documents`, as rows for a database that limits a document's size.
+
+    Every ``key`` gets exactly ``parts`` documents, empty ones too, each with ``part`` and
+    ``parts``.
     """
-    parts = F.ceil(F.count(entry[0]) / max_entries).alias("parts")
-    oversized = rows.groupBy(key).agg(parts).where(F.col("parts") > 1)
-    if oversized.isEmpty():
-        parted = rows.withColumn("part", F.lit(0))
-    else:
-        part = F.pmod(F.xxhash64(*entry), F.coalesce("parts", F.lit(1))).cast("int")
-        sized = rows.join(broadcast_if_small(materialize(oversized)), key, "left")
-        parted = sized.withColumn("part", part)
-    entries = F.collect_list(F.when(F.col(entry[0]).isNotNull(), string_array(*entry)))
-    return parted.groupBy(key, "part").agg(F.sort_array(entries).alias("content"))
+    listed = F.when(F.col(entry[0]).isNotNull(), string_array(*entry)).alias("entry")
+    part = F.pmod(F.xxhash64(*entry), F.lit(parts)).cast("int").alias("part")
+    every_part = F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    return (
+        rows.select(key, part, listed)
+        .union(rows.select(key).distinct().select(key, every_part, F.lit(None)))
+        .groupBy(key, "part", F.lit(parts).alias("parts"))
+        .agg(F.sort_array(F.collect_list("entry")).alias("content"))
+    )

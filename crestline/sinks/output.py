@@ -70,4 +70,5 @@ def read_stored(spark: SparkSession, path: str, schema: str, format: str = "parq
     empty = no_rows(spark, schema)
     if not exists(spark, path):
         return empty
-    return spark.read.load(path, format, schema).select(*empty.columns)
+    stored = spark.read.load(path, format, schema)
+    return stored.select(*empty.columns) if len(stored._jdf.inputFiles()) else empty

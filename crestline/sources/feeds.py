@@ -5,6 +5,8 @@ A feed has several layouts because a line is only as bad as the fields a job nee
 others insist on real dates, so that corrections and calendar periods can be told apart.
 """
 
+from functools import partial
+
 from crestline.functions import dates, numbers
 from crestline.functions.fields import split_filled_fields, split_quoted_fields, undouble_quotes
 from crestline.sources.layout import Field, Layout
@@ -31,8 +33,10 @@ PROVINCE_TOTALS = _PROVINCES.adding(_REPORTED_DAY, _TOTAL)
 PROVINCE_SUMMANDS = _PROVINCES.adding(
     _REPORTED_DAY, Field("total", 10, numbers.summable_count, "count")
 )
-PROVINCE_REPORTS = PROVINCE_TOTALS.adding(
-    Field("latitude", 8, numbers.coordinate), Field("longitude", 9, numbers.coordinate)
+_POSITION = (Field("latitude", 8, numbers.coordinate), Field("longitude", 9, numbers.coordinate))
+PROVINCE_REPORTS = PROVINCE_TOTALS.adding(*_POSITION)
+PROVINCE_POSITIONS = _PROVINCES.adding(
+    _REPORTED_DAY, Field("total", 10, partial(numbers.plain_count, digits=12), "count"), *_POSITION
 )
 
 # Hospitals: patients and cumulative cases per day and region.

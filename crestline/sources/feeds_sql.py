@@ -85,15 +85,17 @@ HOSPITAL_REPORTS = latest(HOSPITAL_LINES, "region, day")
 
 _CSV_FIELD = '(?:"(?:[^"]|"")*"|[^",]*)'
 
+WORLD_FIELDS = f"""(
+    SELECT line_id,
+           [if(part LIKE ',"%', replace(part[3:-2], '""', '"'), part[2:])
+            FOR part IN regexp_extract_all(',' || raw_line, ',{_CSV_FIELD}')] AS f
+    FROM world_lines
+    WHERE regexp_full_match(',' || raw_line, '(,{_CSV_FIELD}){{8}}'))"""
+
 WORLD_LINES = f"""(
     SELECT *, {WORLD_DAY} AS day, f[4] AS country, f[3] AS province,
            {decimal_count(5)} AS confirmed, {decimal_count(6)} AS deaths
-    FROM (
-        SELECT line_id,
-               [if(part LIKE ',"%', replace(part[3:-2], '""', '"'), part[2:])
-                FOR part IN regexp_extract_all(',' || raw_line, ',{_CSV_FIELD}')] AS f
-        FROM world_lines
-        WHERE regexp_full_match(',' || raw_line, '(,{_CSV_FIELD}){{8}}'))
+    FROM {WORLD_FIELDS}
     WHERE day IS NOT NULL AND deaths IS NOT NULL)"""
 
 WORLD_REPORTS = latest(WORLD_LINES, "country, province, day")

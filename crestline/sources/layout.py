@@ -81,10 +81,16 @@ class Layout:
         inspected = needed.inspect(self.drop_headers(lines))
         return inspected.where(F.col("reason").isNotNull()).select(*lines.columns, "reason")
 
-    def mark(self, lines: DataFrame) -> DataFrame:
-        """Every line with its typed fields and a ``REJECT``, which is null for a usable line."""
+    def mark(self, lines: DataFrame, overruling: Column | None = None) -> DataFrame:
+        """Every line with its typed fields and a ``REJECT``, which is null for a usable line.
+
+        Where the reason ``overruling`` is not null, a line is unusable whatever its fields hold.
+        """
         reason = F.when(self._is_header(), HEADER_REASON).otherwise(F.col("reason"))
-        reject = F.when(F.col("reason").isNotNull(), reject_mark(lines.columns, reason))
+        reason = F.when(F.col("reason").isNotNull(), reason)
+        if overruling is not None:
+            reason = F.coalesce(overruling, reason)
+        reject = F.when(reason.isNotNull(), reject_mark(lines.columns, reason))
         return self.inspect(lines).withColumn(REJECT, reject).drop("reason")
 
     def drop_headers(self, lines: DataFrame) -> DataFrame:

@@ -33,6 +33,33 @@ def read_delivered_lines(spark: SparkSession, source: Source) -> DataFrame:
     return open_batch(spark, source, DELIVERED_LINES)
 
 
+def list_delivered_files(spark: SparkSession, source: Source) -> DataFrame:
+    """The ``delivered_on`` and ``file_name`` of each file with lines. No text file is opened."""
+    if source.format != "text":
+        return read_delivered_lines(spark, source).select("delivered_on", "file_name").distinct()
+    files = spark.read.load(source.path, "binaryFile", **source.options).where("length > 0")
+    dated = _as_delivered(files.withColumn("raw_line", F.lit("")))
+    return dated.select("delivered_on", "file_name")
+
+
+def read_delivered_files(spark: SparkSession, source: Source, files: DataFrame) -> DataFrame:
+    """:func:`read_delivered_lines` for some of the listed ``files``, which must be materialized.
+
+    Text files are picked by a filter of literals, with which the scan leaves the others unopened.
+    Their names pass through the submitting machine, which has listed all of them anyway.
+    """
+    lines = read_delivered_lines(spark, source)
+    if source.format == "text":
+        names = [row.file_name for row in files.select("file_name").collect()]
+        return lines.where(F.col("file_name").isin(names))
+    dates = [row.delivered_on for row in files.select("delivered_on").distinct().collect()]
+    return (
+        lines.where(F.col("delivered_on").isin(dates))
+        .join(broadcast_if_small(files), ["delivered_on", "file_name"], "semi")
+        .select(*lines.columns)
+    )
+
+
 def stream_delivered_lines(spark: SparkSession, source: Source) -> DataFrame:
     """:func:`read_delivered_lines` as a stream of arriving files."""
     if source.format == "text":
@@ -51,28 +78,41 @@ def read_received_lines(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def stream_received_lines(spark: SparkSession, source: Source) -> DataFrame:
+def stream_received_lines(
+    spark: SparkSession, source: Source, by_arrival: bool = False
+) -> DataFrame:
     """A stream of lines with at least ``received_at`` and ``raw_line``.
 
     A line table is replayed with its recorded times. Text and messages are received at the time,
     in UTC, of the trigger that picks them up; Spark logs it, so a repeat gives the same rows.
+    ``by_arrival`` takes a file's modification time or a message's ``timestamp`` instead. Those do
+    not depend on how fast the job is, but need not come in order.
     """
+    time = F.current_timestamp()
     if not source.path:
-        messages = spark.readStream.load(format=source.format, **source.options)
+        options = {"includeTimestamp": "true", **source.options}
+        messages = spark.readStream.load(format=source.format, **options)
+        arrival = F.col("timestamp") if "timestamp" in messages.columns else time
     elif source.format == "text":
         messages = open_stream(spark, source, "value string")
+        arrival = F.col("_metadata.file_modification_time")
     else:
         return open_stream(spark, source, RECEIVED_LINES)
     return messages.select(
-        in_utc(F.current_timestamp()).alias("received_at"),
+        in_utc(arrival if by_arrival else time).alias("received_at"),
         F.col("value").cast("string").alias("raw_line"),
     )
 
 
+def is_recorded(source: Source) -> bool:
+    """Whether a stream of ``source`` replays a line table, rather than live text or messages."""
+    return bool(source.path) and source.format != "text"
+
+
 def number_lines(lines: DataFrame, after_id: Column | None = None) -> DataFrame:
     """Give freshly read text the ``line_no`` and ``line_id`` that a line table already has.
 
-    Ids follow delivery date, file name and line. They count on from ``after_id``, by default from
+    Ids follow delivery date, file name and line. They count on from ``after_id``, or else from
     a number fixed by the delivery date, so that a delivery gets the same ids whenever it is read.
 
     Each block of a file numbers its own lines and adds the sizes of the blocks before it, so
@@ -81,8 +121,8 @@ def number_lines(lines: DataFrame, after_id: Column | None = None) -> DataFrame:
     """
     if "line_id" in lines.columns:
         return lines
-    if after_id is None:
-        after_id = F.unix_date("delivered_on") * _IDS_PER_DELIVERY
+    by_date = F.unix_date(F.col("delivered_on").cast("date")) * _IDS_PER_DELIVERY
+    after_id = by_date if after_id is None else F.coalesce(after_id, by_date)
     block = ["delivered_on", "file_name", "block_start"]
     scanned = materialize(lines.withColumn("row", F.monotonically_increasing_id()))
 

@@ -7,23 +7,26 @@ from crestline.functions import fields
 from crestline.functions.dates import loose_time
 from crestline.operators.projection import compute_once
 from crestline.sources.location import Source
+from crestline.sources.quoted_records import read_quoted_records
 from crestline.sources.tables import POST_COLUMNS, POST_FILES, POSTS, open_batch, open_stream
 
-# "text" follows RFC 4180 and gives each file to one task. "linewise" lets Spark split large
-# files, at the price of tearing apart the posts that hold a line break.
-_CSV_DIALECTS = {
-    "text": {"multiLine": "true", "escape": '"'},
-    "linewise": {"multiLine": "false", "escape": "\\"},
-}
+# The format "text" follows RFC 4180. "linewise" is Spark's default CSV dialect, which needs no
+# shuffle but tears apart the posts that hold a line break.
+_LINEWISE = {"multiLine": "false", "escape": "\\"}
 
 
 def read_posts(spark: SparkSession, source: Source) -> DataFrame:
-    """The thirteen text columns of posts, from quoted CSV with a header or from a table."""
+    """The thirteen text columns of posts, from the sound records of CSV files or from a table."""
+    if source.format == "text":
+        return sound_posts(read_records(spark, source)).drop("file_id")
     return open_batch(spark, _in_spark_terms(source), POSTS)
 
 
 def stream_posts(spark: SparkSession, source: Source) -> DataFrame:
-    """:func:`read_posts` as a stream of arriving files."""
+    """:func:`read_posts` as a stream of arriving files, each of which is read in one piece."""
+    if source.format == "text":
+        exports = _as_exports(open_stream(spark, _in_one_piece(source), "csv_text string"))
+        return sound_posts(export_records(exports)).drop("file_id")
     return open_stream(spark, _in_spark_terms(source), POSTS)
 
 
@@ -39,32 +42,43 @@ def timed_posts(posts: DataFrame) -> DataFrame:
 def read_exports(spark: SparkSession, source: Source) -> DataFrame:
     """Whole exports as ``file_id`` and ``csv_text``. The id of a text file is its path."""
     if source.format == "text":
-        whole_files = Source(source.path, "text", {**source.options, "wholetext": "true"})
-        exports = open_batch(spark, whole_files, "csv_text string")
-        return exports.select(F.col("_metadata.file_path").alias("file_id"), "csv_text")
+        return _as_exports(open_batch(spark, _in_one_piece(source), "csv_text string"))
 
     # A row is a whole export, so one row group, which Spark cannot split, may hold the whole table.
     exports, cores = open_batch(spark, source, POST_FILES), spark.sparkContext.defaultParallelism
     return exports if len(exports.inputFiles()) >= cores else exports.repartition("file_id")
 
 
-def sound_posts(exports: DataFrame) -> DataFrame:
-    """The RFC 4180 records of ``exports`` that have thirteen fields; empty fields are null."""
+def read_records(spark: SparkSession, source: Source) -> DataFrame:
+    """The records of CSV files of any size or of a table of exports: see :func:`export_records`."""
+    if source.format == "text":
+        return _inspected(read_quoted_records(spark, source))
+    return export_records(read_exports(spark, source))
+
+
+def export_records(exports: DataFrame) -> DataFrame:
+    """The RFC 4180 records after each header, numbered from 1 in ``record_no``.
+
+    A sound record has its thirteen ``fields``; any other has a ``reason`` and its text, ``record``.
+    """
+    records = F.posexplode(fields.split_quoted_records(F.col("csv_text")))
+    return _inspected(exports.select("file_id", records.alias("record_no", "record")))
+
+
+def sound_posts(records: DataFrame) -> DataFrame:
+    """The sound ``records`` as posts; empty fields are null."""
 
     def value(position: int) -> Column:
         field = fields.field_at(F.col("fields"), position)
         return F.when(field != "", fields.undouble_quotes(field))
 
-    return (
-        _inspected_records(exports)
-        .where(F.col("reason").isNull())
-        .select("file_id", *(value(at).alias(name) for at, name in enumerate(POST_COLUMNS)))
-    )
+    values = (value(at).alias(name) for at, name in enumerate(POST_COLUMNS))
+    return records.where(F.col("reason").isNull()).select("file_id", *values)
 
 
-def unsound_records(exports: DataFrame) -> DataFrame:
+def unsound_records(records: DataFrame) -> DataFrame:
     """The records that :func:`sound_posts` leaves out, each with its place and ``reason``."""
-    return _inspected_records(exports).where(F.col("reason").isNotNull()).drop("fields")
+    return records.where(F.col("reason").isNotNull()).drop("fields")
 
 
 def linewise_posts(exports: DataFrame) -> DataFrame:
@@ -82,28 +96,34 @@ def linewise_posts(exports: DataFrame) -> DataFrame:
     )
     return (
         lines.where((F.col("at") > F.col("header_at")) & F.col("line").rlike(r"[^\x00-\x20]"))
-        .withColumn("post", F.from_csv("line", POSTS, _CSV_DIALECTS["linewise"]))
+        .withColumn("post", F.from_csv("line", POSTS, _LINEWISE))
         .select("file_id", (F.col("at") + 1).cast("bigint").alias("line_no"), "post.*")
     )
 
 
-def _inspected_records(exports: DataFrame) -> DataFrame:
-    """The records after each header, numbered from 1, with their fields and any ``reason``."""
-    records = exports.select(
-        "file_id",
-        F.posexplode(fields.split_quoted_records(F.col("csv_text"))).alias("record_no", "record"),
-    ).where((F.col("record_no") > 0) & (F.col("record") != ""))
+def _inspected(records: DataFrame) -> DataFrame:
+    records = records.where((F.col("record_no") > 0) & (F.col("record") != ""))
     reason = (
         F.when(F.col("fields").isNull(), "quoting")
         .when(F.size("fields") < len(POST_COLUMNS), "short")
         .when(F.size("fields") > len(POST_COLUMNS), "long")
     )
     split = compute_once(records, fields=fields.split_quoted_fields(F.col("record")))
-    return split.withColumn("reason", reason)
+    is_sound = F.col("reason").isNull()
+    return split.withColumn("reason", reason).withColumns(
+        {"fields": F.when(is_sound, F.col("fields")), "record": F.when(~is_sound, F.col("record"))}
+    )
+
+
+def _in_one_piece(source: Source) -> Source:
+    return Source(source.path, "text", {**source.options, "wholetext": "true"})
+
+
+def _as_exports(files: DataFrame) -> DataFrame:
+    return files.select(F.col("_metadata.file_path").alias("file_id"), "csv_text")
 
 
 def _in_spark_terms(source: Source) -> Source:
-    if source.format not in _CSV_DIALECTS:
+    if source.format != "linewise":
         return source
-    options = {"header": "true", **_CSV_DIALECTS[source.format], **source.options}
-    return Source(source.path, "csv", options)
+    return Source(source.path, "csv", {"header": "true", **_LINEWISE, **source.options})

@@ -5,16 +5,22 @@ that catches up holds many, and the last of them may go on in the next trigger.
 group by ``batch_start``, and work off any number of batches in one pass.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crestline.concurrency import meanwhile
-from crestline.functions.dates import interval_start
+from crestline.functions.dates import interval_start, slot_number
+from crestline.operators.rejects import HEADER_REASON, REJECT, separate
+from crestline.sinks.documents import write_partitions
 from crestline.sinks.keyed_table import KeyedTable
 from crestline.sinks.output import Output
+from crestline.storage import exists, materialize_measuring
+
+OUT_OF_ORDER = "out_of_order"
 
 
 def with_batch_start(lines: DataFrame, seconds: int) -> DataFrame:
@@ -27,20 +33,78 @@ def newest_batch(rows: DataFrame) -> Column:
     return rows.agg(F.max("batch_start")).scalar()
 
 
-def require_arrival_order(arrived: DataFrame, earlier: DataFrame) -> None:
-    """Refuse lines of a batch that an earlier trigger has already left behind."""
-    if earlier.isEmpty():
-        return
-    if not arrived.where(F.col("batch_start") < newest_batch(earlier)).isEmpty():
-        raise ValueError(
-            "Lines came out of the order of received_at. Replay the table in one trigger, or give"
-            " its files modification times in that order."
+def out_of_order(earlier: DataFrame) -> Column:
+    """The reason to set aside the lines of a batch that the rows ``earlier`` have left behind."""
+    newest = earlier.agg(F.max("batch_start").cast("string")).first()[0]
+    return F.when(F.col("received_at") < F.lit(newest).cast("timestamp_ntz"), OUT_OF_ORDER)
+
+
+class Reduced(NamedTuple):
+    """A trigger's materialized reduction, with what was measured on the way.
+
+    Attributes:
+        rows: Rows with ``batch_start`` and ``REJECT``.
+        count: Their number.
+        batches: The seconds since 1970 at which their batches start; the clock bounds this list.
+        rejects: The unusable lines among them, or None if there are none.
+    """
+
+    rows: DataFrame
+    count: int
+    batches: list[int]
+    rejects: DataFrame | None
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Reduced":
+        """Compute ``rows``."""
+        is_marked = REJECT in rows.columns
+        is_bad = F.col(REJECT)["reason"] != HEADER_REASON if is_marked else F.lit(False)
+        rows, seen = materialize_measuring(
+            rows, count=F.count("*"), batches=F.collect_set(_second()), bad=F.count_if(is_bad)
         )
+        rejects = separate(rows).rejects if seen.get("bad") else None
+        return cls(rows, seen.get("count", 0), seen.get("batches", []), rejects)
+
+
+class BatchParts:
+    """What each trigger added to each batch, for jobs whose batches are independent.
+
+    A trigger publishes every batch that it touches from all of that batch's parts. So lines may
+    come in any order, and a trigger reads nothing of the batches that it leaves alone.
+    """
+
+    def __init__(self, folders: Output) -> None:
+        self._path = folders.state("batch_parts")
+
+    @contextmanager
+    def completing(
+        self,
+        part: DataFrame,
+        reduced: Reduced,
+        commit: int,
+        merge: Callable[[DataFrame], DataFrame],
+    ) -> Iterator[Reduced]:
+        """Keep a ``part`` made from ``reduced``, while a block gets the whole of its batches."""
+        spark = part.sparkSession
+        folders = [f"{self._path}/second={second}" for second in reduced.batches if commit > 0]
+        whole = reduced._replace(rows=part)
+        if stored := [folder for folder in folders if exists(spark, folder)]:
+            earlier = spark.read.schema(part.schema).option("basePath", self._path).parquet(*stored)
+            earlier = earlier.where(F.col("commit") < commit).select(*part.columns)
+            whole = Reduced.of(merge(part.union(earlier)))
+        placed = part.withColumns({"second": _second(), "commit": F.lit(commit)})
+        with meanwhile(write_partitions, placed, self._path, "second", "commit"):
+            yield whole
+
+
+def _second() -> Column:
+    return slot_number(F.col("batch_start"), 1)
 
 
 class OpenBatch:
     """The reduced rows of a job's newest batch, carried from one trigger to the next.
 
+    This is for jobs whose batches build on each other, so that older ones cannot be reopened.
     The job publishes that batch again with whatever has been added to it. So its reduction must
     accept its own output, and it must replace what it wrote for a batch before.
 
@@ -52,6 +116,10 @@ class OpenBatch:
         path, columns = folders.state("open_batch"), f"batch_start timestamp_ntz, {schema}"
         self._table = KeyedTable(spark, path, columns, ["batch_start"], grace_seconds=0)
 
+    def left_behind(self, commit: int) -> Column:
+        """:func:`out_of_order` for the lines of the trigger ``commit``."""
+        return out_of_order(self._table.read(before=commit))
+
     def completing(self, arrived: DataFrame, commit: int) -> DataFrame:
         """The rows of a trigger together with those carried over to it."""
         return arrived.unionByName(self._table.read(before=commit), allowMissingColumns=True)
@@ -59,7 +127,6 @@ class OpenBatch:
     @contextmanager
     def carrying(self, batches: DataFrame, commit: int) -> Iterator[None]:
         """Keep the newest of the materialized ``batches`` while a block publishes them all."""
-        require_arrival_order(batches, self._table.read(before=commit))
         newest = batches.where(F.col("batch_start") == newest_batch(batches))
         with meanwhile(self._table.replace, newest, commit):
             yield

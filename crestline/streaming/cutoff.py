@@ -12,14 +12,14 @@ from crestline.concurrency import meanwhile
 from crestline.operators.peaks import peak_per_group
 from crestline.operators.rejects import separate
 from crestline.plans.provinces import BATCH_SECONDS, REGION_DAY, leading_provinces
-from crestline.sinks.documents import append_once
+from crestline.sinks.documents import append_once, write_table
 from crestline.sinks.keyed_table import KeyedTable
 from crestline.sinks.output import Output, read_stored
 from crestline.sources import feeds
-from crestline.sources.lines import stream_received_lines
+from crestline.sources.lines import is_recorded, stream_received_lines
 from crestline.sources.location import Source
-from crestline.storage import cached, materialize
-from crestline.streaming.batches import newest_batch, require_arrival_order, with_batch_start
+from crestline.storage import cached, exists, materialize
+from crestline.streaming.batches import newest_batch, out_of_order, with_batch_start
 from crestline.streaming.runner import StreamJob, replay_table
 
 GRACE_DAYS = 7
@@ -36,23 +36,39 @@ def start_closing_peaks(
     seconds: int = BATCH_SECONDS,
     once: bool = False,
     grace_days: int = GRACE_DAYS,
+    whole_batches: bool = True,
 ) -> StreamJob:
     """Write each day's province peaks once, when the day closes; later lines go to ``late``.
 
     A day closes with the first batch that reports a day more than ``grace_days`` after it. The
-    peaks of the days that are still open are kept as state.
+    peaks of the days that are still open are kept as state. A closed day is written as soon as its
+    batch is over: live, with the trigger; in a replay, when a later batch comes or the input ends
+    or falls idle. If the input may pause in the middle of a batch, turn off ``whole_batches``: then
+    only a later batch ends it. Lines of a batch that the job has left behind are set aside.
     """
     lines = stream_received_lines(spark, source)
     job = StreamJob(spark, f"closing-peaks-{seconds}s-{grace_days}d", output, seconds, once)
     calendar, open_peaks = _calendar(spark, job.folders), _open_peaks(spark, job.folders)
 
+    def end_batch(commit: int) -> None:
+        """Write the days that the newest batch of ``commit`` closed, unless that is done."""
+        folder = _end_of_batch(job.folders, commit)
+        if commit >= 0 and not exists(spark, f"{folder}/_SUCCESS"):
+            waiting = open_peaks.read(before=commit + 1).where(F.col("deadline").isNotNull())
+            write_table(waiting.drop("deadline"), folder)
+
     def advance(reports: DataFrame, commit: int) -> None:
-        days = materialize(_extend(calendar.read(before=commit), reports, grace_days))
+        known, still_open = calendar.read(before=commit), open_peaks.read(before=commit)
+        days = materialize(_extend(known, reports, grace_days))
+        is_late = F.col("batch_start") > F.col("deadline")
+        if exists(spark, _end_of_batch(job.folders, commit - 1)):
+            end_batch(commit - 1)
+            still_open = still_open.where(F.col("deadline").isNull())
+            is_late |= F.col("deadline") <= newest_batch(known)
+
         # One row per date: the calendar bounds this broadcast, whatever the number of lines.
         deadlines = F.broadcast(days.select("day", "deadline"))
-        judged = reports.join(deadlines, "day")
-        is_late = F.coalesce(F.col("batch_start") > F.col("deadline"), F.lit(False))
-        still_open = open_peaks.read(before=commit)
+        judged, is_late = reports.join(deadlines, "day"), F.coalesce(is_late, F.lit(False))
         in_time = judged.where(~is_late).select(*still_open.columns).unionByName(still_open)
         with (
             meanwhile(calendar.replace, days, commit),
@@ -60,25 +76,33 @@ def start_closing_peaks(
         ):
             peaks = materialize(leading_provinces(in_time).join(deadlines, "day"))
 
-        # The newest batch may go on in the next trigger, so the days that it closes wait for that.
+        # The newest batch may go on in the next trigger, so the days it closes wait for its end.
         is_final = F.coalesce(F.col("deadline") < newest_batch(days), F.lit(False))
         with meanwhile(open_peaks.replace, peaks.where(~is_final), commit):
             append_once(peaks.where(is_final).drop("deadline"), job.folders.result, commit)
 
     def publish(arrived: DataFrame, commit: int) -> None:
-        with cached(arrived) as marked:
-            reports, rejects = separate(marked)
+        marked = feeds.PROVINCE_TOTALS.mark(arrived, out_of_order(calendar.read(before=commit)))
+        with cached(with_batch_start(marked, seconds).drop("raw_line")) as batched:
+            reports, rejects = separate(batched)
             with job.setting_aside(rejects, commit):
                 advance(reports, commit)
+        if not is_recorded(source):
+            end_batch(commit)
 
-    reports = with_batch_start(feeds.PROVINCE_TOTALS.mark(lines), seconds)
-    return job.on_trigger(reports.drop("raw_line"), publish)
+    if whole_batches:
+        job.at_rest(lambda: end_batch(open_peaks.next_commit() - 1))
+    return job.on_trigger(lines, publish)
 
 
 def read_closing_peaks(spark: SparkSession, output: str) -> DataFrame:
-    """The closed and the open peaks, each with the number of ``late_lines`` that it missed."""
+    """The written and the open peaks, each with the number of ``late_lines`` that it missed."""
     folders = Output(output)
-    peaks = read_stored(spark, folders.result, _PEAKS).union(_open_peaks(spark, folders).read())
+    table = _open_peaks(spark, folders)
+    unwritten = table.read()
+    if exists(spark, f"{_end_of_batch(folders, table.next_commit() - 1)}/_SUCCESS"):
+        unwritten = unwritten.where(F.col("deadline").isNull())
+    peaks = read_stored(spark, folders.result, _PEAKS).union(unwritten.drop("deadline"))
     late = read_stored(spark, folders.folder("late"), "day date, region string")
     entries = peaks.unionByName(late, allowMissingColumns=True)
     late_lines = F.count_if(F.col("total").isNull()).alias("late_lines")
@@ -99,7 +123,13 @@ def _calendar(spark: SparkSession, folders: Output) -> KeyedTable:
 
 
 def _open_peaks(spark: SparkSession, folders: Output) -> KeyedTable:
-    return KeyedTable(spark, folders.state("open_peaks"), _PEAKS, REGION_DAY)
+    schema = f"{_PEAKS}, deadline timestamp_ntz"
+    return KeyedTable(spark, folders.state("open_peaks"), schema, REGION_DAY)
+
+
+def _end_of_batch(folders: Output, commit: int) -> str:
+    """The folder whose presence says that the newest batch of ``commit`` is over."""
+    return f"{folders.result}/commit={commit}-end"
 
 
 def _extend(calendar: DataFrame, reports: DataFrame, grace_days: int) -> DataFrame:
@@ -110,7 +140,6 @@ def _extend(calendar: DataFrame, reports: DataFrame, grace_days: int) -> DataFra
             F.min(first).alias("first_batch"), F.max("batch_start").alias("batch_start")
         )
 
-    require_arrival_order(reports, calendar)
     days = spans(spans(reports, "batch_start").union(calendar.drop("deadline")), "first_batch")
     # The calendar has one row per date, so it needs no partitioning.
     beyond_grace = Window.orderBy(-F.unix_date("day")).rangeBetween(

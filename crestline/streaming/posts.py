@@ -1,7 +1,7 @@
 """Jobs on the post stream. No post is too late: it counts for the time at which it was posted.
 
 For the peaks, Spark keeps the counts and hands over those that a trigger changed. Counts only grow,
-so a location's peak is the best of all counts ever handed over, and no trigger rereads older ones.
+so a location's peak is the best of its stored peak and those counts.
 """
 
 from functools import partial
@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crestline.operators.peaks import peak_per_group
 from crestline.plans.posts import (
     busiest_hours,
     busiest_periods,
@@ -17,10 +18,12 @@ from crestline.plans.posts import (
     post_runs,
     sliding_hour_counts,
 )
+from crestline.sinks.current_documents import BUCKETS, CurrentDocuments
 from crestline.sinks.keyed_table import KeyedTable
-from crestline.sinks.output import Output
+from crestline.sinks.output import Output, read_stored
 from crestline.sources.location import Source
 from crestline.sources.posts import stream_posts, timed_posts
+from crestline.storage import materialize
 from crestline.streaming.runner import StreamJob, replay_table
 
 TRIGGER_SECONDS = 60
@@ -39,22 +42,22 @@ def start_peak_days(
     *,
     seconds: int = TRIGGER_SECONDS,
     once: bool = False,
+    buckets: int = BUCKETS,
 ) -> StreamJob:
-    """Keep one document per location with its busiest day so far."""
-    table = peak_day_table(spark, output)
+    """Keep one document per location with its busiest day so far, in ``buckets`` folders."""
+    counts = daily_counts(timed_posts(stream_posts(spark, source)))
+    job = StreamJob(spark, f"peak-days-{buckets}b", output, seconds, once)
+    documents = CurrentDocuments(spark, job.folders, _PEAK_DAYS, "location", buckets)
 
     def publish(changed: DataFrame, commit: int) -> None:
-        table.upsert(busiest_periods(changed), commit)
+        _raise_peaks(documents, busiest_periods(changed), "day", commit)
 
-    counts = daily_counts(timed_posts(stream_posts(spark, source)))
-    job = StreamJob(spark, "peak-days", output, seconds, once)
     return job.on_trigger(counts, publish, "update")
 
 
-def peak_day_table(spark: SparkSession, output: str) -> KeyedTable:
+def read_peak_days(spark: SparkSession, output: str) -> DataFrame:
     """The documents that :func:`start_peak_days` keeps."""
-    path = Output(output).result
-    return KeyedTable(spark, path, _PEAK_DAYS, ["location"], merge=busiest_periods, format="json")
+    return read_stored(spark, Output(output).result, _PEAK_DAYS, "json")
 
 
 def start_peak_hours(
@@ -64,22 +67,22 @@ def start_peak_hours(
     *,
     seconds: int = TRIGGER_SECONDS,
     once: bool = False,
+    buckets: int = BUCKETS,
 ) -> StreamJob:
     """Keep each location's busiest hour, among the hours that start every quarter of an hour."""
-    table = peak_hour_table(spark, output)
+    counts = sliding_hour_counts(timed_posts(stream_posts(spark, source)))
+    job = StreamJob(spark, f"peak-hours-{buckets}b", output, seconds, once)
+    documents = CurrentDocuments(spark, job.folders, _PEAK_HOURS, "location", buckets)
 
     def publish(changed: DataFrame, commit: int) -> None:
-        table.upsert(busiest_hours(changed), commit)
+        _raise_peaks(documents, busiest_hours(changed), "window_start", commit)
 
-    counts = sliding_hour_counts(timed_posts(stream_posts(spark, source)))
-    job = StreamJob(spark, "peak-hours", output, seconds, once)
     return job.on_trigger(counts, publish, "update")
 
 
-def peak_hour_table(spark: SparkSession, output: str) -> KeyedTable:
-    """The table that :func:`start_peak_hours` keeps."""
-    busiest = partial(busiest_periods, period="window_start")
-    return KeyedTable(spark, Output(output).result, _PEAK_HOURS, ["location"], merge=busiest)
+def read_peak_hours(spark: SparkSession, output: str) -> DataFrame:
+    """The documents that :func:`start_peak_hours` keeps."""
+    return read_stored(spark, Output(output).result, _PEAK_HOURS, "json")
 
 
 def start_bursts(
@@ -119,12 +122,12 @@ def read_bursts(
 
 def running_location_peak_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's busiest calendar day over the whole post stream."""
-    return peak_day_table(spark, _replay(start_peak_days, spark, data_dir)).read()
+    return read_peak_days(spark, _replay(start_peak_days, spark, data_dir))
 
 
 def location_peak_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's busiest hour in the post stream, over windows that slide by 15 minutes."""
-    return peak_hour_table(spark, _replay(start_peak_hours, spark, data_dir)).read()
+    return read_peak_hours(spark, _replay(start_peak_hours, spark, data_dir))
 
 
 def location_post_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,6 +138,15 @@ def location_post_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame
 _replay = partial(replay_table, table="posts")
 
 
+def _raise_peaks(documents: CurrentDocuments, rivals: DataFrame, period: str, commit: int) -> None:
+    """Store those ``rivals``, one per location, that beat the location's stored peak."""
+    rivals = materialize(rivals.withColumn("is_new", F.lit(True)))
+    stored = documents.lookup(rivals, before=commit).withColumn("is_new", F.lit(False))
+    both = rivals.unionByName(stored)
+    best = peak_per_group(both, ["location"], period, "post_count", carry=["is_new"])
+    documents.put(best.where("is_new").drop("is_new"), commit)
+
+
 def _run_table(spark: SparkSession, output: str, max_pause: int) -> KeyedTable:
     join = partial(joined_runs, max_pause=max_pause)
     return KeyedTable(spark, Output(output).result, _RUNS, ["location", "first_post"], merge=join)

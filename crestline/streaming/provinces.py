@@ -1,28 +1,45 @@
 """Jobs on the province stream."""
 
+from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crestline.concurrency import meanwhile
-from crestline.operators.peaks import peak
-from crestline.operators.rejects import REJECT, separate, sift
+from crestline.functions.fields import split_filled_fields
+from crestline.operators.peaks import peak, peak_per_group, sum_per_group
+from crestline.operators.rejects import HEADER_REASON, REJECT, sift
 from crestline.plans.provinces import BATCH_SECONDS, REGION_DAY, leading_provinces
 from crestline.sinks.document_store import DocumentStore
-from crestline.sinks.documents import ENTRIES_PER_DOCUMENT, nest_documents, write_batches
+from crestline.sinks.documents import (
+    nest_documents,
+    read_batch_entries,
+    write_batch_documents,
+    write_batches,
+)
 from crestline.sinks.keyed_table import KeyedTable
 from crestline.sinks.output import Output, read_stored
 from crestline.sources import feeds
-from crestline.sources.lines import stream_received_lines
+from crestline.sources.lines import is_recorded, read_header, stream_received_lines
 from crestline.sources.location import Source
-from crestline.storage import materialize
-from crestline.streaming.batches import OpenBatch, newest_batch, with_batch_start
+from crestline.sources.tables import RECEIVED_LINES, open_batch
+from crestline.streaming.batches import (
+    BatchParts,
+    OpenBatch,
+    Reduced,
+    newest_batch,
+    with_batch_start,
+)
 from crestline.streaming.runner import StreamJob, replay_table
 
 _ENTRY = ["day", "region", "province", "total"]
 _PEAKS = "day string, region string, province string, total bigint"
-_DOCUMENTS = "batch_start timestamp_ntz, content array<array<string>>"
+_ACCOUNTS = (
+    "batch_start timestamp_ntz, header array<string>, header_lines bigint, valid_lines bigint,"
+    " bad_lines bigint"
+)
+_LINE_COUNTS = ["header_lines", "valid_lines", "bad_lines"]
 _CHANGES = f"batch_start timestamp_ntz, {_PEAKS}, old_province string, old_total bigint"
 _REPORTS = (
     "line_id bigint, received_at timestamp_ntz, day date, region string, province string,"
@@ -37,34 +54,63 @@ def start_province_peaks(
     *,
     seconds: int = BATCH_SECONDS,
     once: bool = False,
-    max_entries: int = ENTRIES_PER_DOCUMENT,
     store: DocumentStore | None = None,
+    store_parts: int = 1,
 ) -> StreamJob:
     """Store a document per batch that lists its leading province for each day and region.
 
-    Batches are independent of each other. A batch with no usable line gets an empty list.
+    Batches are independent of each other, and their lines may come in any order. A batch with no
+    usable line gets an empty list. ``store`` gets each batch as ``store_parts`` documents.
     """
-    entries = _batch_entries(stream_received_lines(spark, source), seconds)
+    marked = feeds.PROVINCES_AS_SENT.mark(stream_received_lines(spark, source))
     job = StreamJob(spark, f"province-peaks-{seconds}s", output, seconds, once)
-    open_batch = OpenBatch(spark, job.folders, _PEAKS)
+    publish = partial(_publish_peaks, job, store, store_parts, None)
+    return job.on_trigger(_counted_entries(marked, seconds), publish)
 
-    def publish(arrived: DataFrame, commit: int) -> None:
-        peaks = materialize(_batch_peaks(open_batch.completing(arrived, commit), REJECT))
-        # An unusable line is blanked, not dropped, so that its batch still gets a document.
-        batches = peaks.withColumn("day", F.when(F.col(REJECT).isNull(), F.col("day")))
-        rejects = separate(peaks).rejects
-        with open_batch.carrying(batches, commit), job.setting_aside(rejects, commit):
-            documents = nest_documents(batches, "batch_start", _ENTRY, max_entries)
-            write_batches(documents.drop("part"), job.folders.result, "json")
-            if store:
-                store.put(documents, key=["batch_start", "part"])
 
-    return job.on_trigger(entries, publish)
+def start_own_header_peaks(
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    *,
+    header_file: str | None = None,
+    seconds: int = BATCH_SECONDS,
+    once: bool = False,
+    store: DocumentStore | None = None,
+    store_parts: int = 1,
+) -> StreamJob:
+    """Run the province job under the feed's own header, and account for each batch's lines.
+
+    The header is the first line of ``header_file``, whatever its wording; a line table has its own
+    first line. Every line with the same filled fields is dropped without being set aside. The
+    folder ``accounts`` tells how many lines of each batch were headers, valid and bad.
+    """
+    header, line = F.lit(_first_line(spark, source, header_file).rstrip(",")), F.col("raw_line")
+    is_header = line.startswith(header) & (F.rtrim(line, F.lit(",")) == header)
+    layout = replace(feeds.PROVINCES_AS_SENT, header=None)
+    marked = layout.mark(stream_received_lines(spark, source), F.when(is_header, HEADER_REASON))
+    job = StreamJob(spark, f"own-header-peaks-{seconds}s", output, seconds, once)
+    publish = partial(_publish_peaks, job, store, store_parts, split_filled_fields(header))
+    return job.on_trigger(_counted_entries(marked, seconds), publish)
+
+
+def read_entries(spark: SparkSession, output: str) -> DataFrame:
+    """The entries of the documents that the two jobs above have stored, as rows."""
+    entries = read_batch_entries(spark, Output(output).result).where(F.col("entry").isNotNull())
+    return entries.select(
+        "batch_start", *(F.col("entry")[at].alias(name) for at, name in enumerate(_ENTRY))
+    )
 
 
 def read_documents(spark: SparkSession, output: str) -> DataFrame:
-    """The documents that :func:`start_province_peaks` has stored."""
-    return read_stored(spark, Output(output).result, _DOCUMENTS, "json")
+    """Those documents as one row each. A row ends at 2 GB; :func:`read_entries` has no limit."""
+    batches = read_batch_entries(spark, Output(output).result).groupBy("batch_start")
+    return batches.agg(F.sort_array(F.collect_list("entry")).alias("content"))
+
+
+def read_accounts(spark: SparkSession, output: str) -> DataFrame:
+    """The line counts that :func:`start_own_header_peaks` has stored."""
+    return read_stored(spark, Output(output).folder("accounts"), _ACCOUNTS)
 
 
 def start_province_load(
@@ -116,8 +162,11 @@ def start_leader_changelog(
     seconds: int = BATCH_SECONDS,
     once: bool = False,
 ) -> StreamJob:
-    """Log a record whenever a batch creates or alters the running peak of a day and region."""
-    entries = _batch_entries(stream_received_lines(spark, source), seconds)
+    """Log a record whenever a batch creates or alters the running peak of a day and region.
+
+    The log is never rewritten, so lines of a batch that it has left behind are set aside.
+    """
+    lines = stream_received_lines(spark, source)
     job = StreamJob(spark, f"leader-changelog-{seconds}s", output, seconds, once)
     open_batch = OpenBatch(spark, job.folders, _PEAKS)
     settled = KeyedTable(
@@ -125,7 +174,9 @@ def start_leader_changelog(
     )
 
     def publish(arrived: DataFrame, commit: int) -> None:
-        peaks, rejects = sift(open_batch.completing(arrived, commit), _batch_peaks)
+        marked = feeds.PROVINCES_AS_SENT.mark(arrived, open_batch.left_behind(commit))
+        entries = with_batch_start(marked, seconds).select("batch_start", *_ENTRY, REJECT)
+        peaks, rejects = sift(open_batch.completing(entries, commit), _batch_peaks)
         before = settled.lookup(peaks.select(*REGION_DAY), before=commit)
         finished = peaks.where(F.col("batch_start") < newest_batch(peaks))
         with (
@@ -135,7 +186,7 @@ def start_leader_changelog(
         ):
             write_batches(_changes(before, peaks), job.folders.result)
 
-    return job.on_trigger(entries, publish)
+    return job.on_trigger(lines, publish)
 
 
 def read_changelog(spark: SparkSession, output: str) -> DataFrame:
@@ -143,24 +194,19 @@ def read_changelog(spark: SparkSession, output: str) -> DataFrame:
     return read_stored(spark, Output(output).result, _CHANGES)
 
 
-def document_entries(documents: DataFrame) -> DataFrame:
-    """The entries of batch documents as rows."""
-    entries = documents.select("batch_start", F.explode("content").alias("entry"))
-    return entries.select(
-        "batch_start", *(F.col("entry")[at].alias(name) for at, name in enumerate(_ENTRY))
-    )
-
-
 def province_daily_peak_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """In each five-second batch, the province with most total cases per day and region."""
-    return document_entries(read_documents(spark, _replay(start_province_peaks, spark, data_dir)))
+    return read_entries(spark, _replay(start_province_peaks, spark, data_dir))
 
 
 def province_batch_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch's province peaks as one nested document, as read back from storage."""
-    documents = read_documents(spark, _replay(start_province_peaks, spark, data_dir))
-    rejoined = F.sort_array(F.flatten(F.collect_list("content")))
-    return documents.groupBy("batch_start").agg(rejoined.alias("content"))
+    return read_documents(spark, _replay(start_province_peaks, spark, data_dir))
+
+
+def province_own_header_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each batch's header, valid and bad lines, when the feed's first line gives the header."""
+    return read_accounts(spark, _replay(start_own_header_peaks, spark, data_dir))
 
 
 def province_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,9 +227,55 @@ def province_leader_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 _replay = partial(replay_table, table="province_lines")
 
 
-def _batch_entries(lines: DataFrame, seconds: int) -> DataFrame:
-    marked = with_batch_start(feeds.PROVINCES_AS_SENT.mark(lines), seconds)
-    return marked.select("batch_start", *_ENTRY, REJECT)
+def _first_line(spark: SparkSession, source: Source, header_file: str | None) -> str:
+    if header_file:
+        return ",".join(read_header(spark, header_file))
+    if not is_recorded(source):
+        raise ValueError("Live lines have no first line: name the feed's file as header_file.")
+    lines = open_batch(spark, source, RECEIVED_LINES)
+    first = lines.orderBy("line_id").first()
+    return first.raw_line if first else ""
+
+
+def _counted_entries(marked: DataFrame, seconds: int) -> DataFrame:
+    """An unusable line is blanked, not dropped, so that its batch still gets a document."""
+    is_valid, is_header = F.col(REJECT).isNull(), F.col(REJECT)["reason"].eqNullSafe(HEADER_REASON)
+    kinds = zip(_LINE_COUNTS, [is_header, is_valid, ~is_header & ~is_valid], strict=True)
+    return with_batch_start(marked, seconds).select(
+        "batch_start",
+        *(F.when(is_valid, F.col(name)).alias(name) for name in _ENTRY),
+        *(is_of_kind.cast("bigint").alias(name) for name, is_of_kind in kinds),
+        F.when(~is_header, F.col(REJECT)).alias(REJECT),
+    )
+
+
+def _counted_peaks(entries: DataFrame, *within: str) -> DataFrame:
+    keys = [*REGION_DAY, "batch_start", *within]
+    counts = [F.sum(name).alias(name) for name in _LINE_COUNTS]
+    return peak_per_group(entries, keys, "province", "total", also=counts)
+
+
+def _publish_peaks(
+    job: StreamJob,
+    store: DocumentStore | None,
+    store_parts: int,
+    header: Column | None,
+    entries: DataFrame,
+    commit: int,
+) -> None:
+    reduced = Reduced.of(_counted_peaks(entries, REJECT))
+    part = reduced.rows.drop(REJECT)
+    with (
+        job.setting_aside(reduced.rejects, commit),
+        BatchParts(job.folders).completing(part, reduced, commit, _counted_peaks) as whole,
+    ):
+        write_batch_documents(whole.rows, job.folders.result, _ENTRY)
+        if header is not None:
+            accounts = sum_per_group(whole.rows, ["batch_start"], *_LINE_COUNTS)
+            write_batches(accounts.withColumn("header", header), job.folders.folder("accounts"))
+        if store:
+            documents = nest_documents(whole.rows, "batch_start", _ENTRY, store_parts)
+            store.put(documents, key=["batch_start", "part"])
 
 
 def _batch_peaks(entries: DataFrame, *within: str) -> DataFrame:

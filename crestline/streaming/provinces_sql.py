@@ -1,6 +1,6 @@
 """What the jobs on the province stream have stored at its end, in DuckDB SQL."""
 
-from crestline.sources.feeds_sql import PROVINCE_LINES, PROVINCES_AS_SENT, number
+from crestline.sources.feeds_sql import PROVINCE_LINES, PROVINCES_AS_SENT, integer, number, split
 
 BATCH_START = "time_bucket(INTERVAL 5 SECONDS, received_at) AS batch_start"
 LEADER = "first(province ORDER BY total DESC, province)"
@@ -46,3 +46,16 @@ FROM peaks
 WINDOW batches AS (PARTITION BY day, region ORDER BY batch_start)
 QUALIFY province IS DISTINCT FROM old_province OR total IS DISTINCT FROM old_total
 """
+
+PROVINCE_OWN_HEADER_STREAM = f"""
+WITH lines AS (
+    SELECT {BATCH_START}, rtrim(raw_line, ',') AS filled, {integer(10, "BIGINT")} AS total,
+           first(rtrim(raw_line, ',')) OVER (ORDER BY line_id) AS first_line
+    FROM {split("province_lines")}
+)
+SELECT batch_start, if(first_line = '', [], string_split(first_line, ',')) AS header,
+       count(*) FILTER (filled = first_line) AS header_lines,
+       count(*) FILTER (filled != first_line AND total IS NOT NULL) AS valid_lines,
+       count(*) FILTER (filled != first_line AND total IS NULL) AS bad_lines
+FROM lines GROUP BY batch_start, first_line
+"""

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, nullcontext
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +54,9 @@ class StreamJob:
         self.queries: list[StreamingQuery] = []
         self._spark = spark
         self._trigger = {"availableNow": True} if once else {"processingTime": f"{seconds} seconds"}
+        self._seconds, self._once = seconds, once
+        self._in_trigger, self._last_trigger = Lock(), time.monotonic()
+        self._at_rest: Callable[[], None] | None = None
 
     def append(self, rows: DataFrame, folder: str) -> StreamJob:
         """Append each row of a stream exactly once to the Parquet table ``folder``."""
@@ -65,14 +70,27 @@ class StreamJob:
 
         After a stop Spark repeats the unfinished trigger with the same rows and commit number.
         """
-        return self._start(rows.writeStream.outputMode(mode).foreachBatch(handle), "result")
+
+        def run(arrived: DataFrame, commit: int) -> None:
+            with self._in_trigger:
+                self._last_trigger = None
+                handle(arrived, commit)
+                self._last_trigger = time.monotonic()
+
+        return self._start(rows.writeStream.outputMode(mode).foreachBatch(run), "result")
+
+    def at_rest(self, finish: Callable[[], None]) -> None:
+        """Let :meth:`wait` call ``finish`` whenever the input has ended or has fallen idle."""
+        self._at_rest = finish
 
     def quarantine(self, rejects: DataFrame) -> StreamJob:
         """Keep a stream of unusable lines in the folder ``rejects``, by a query of their own."""
         return self.append(rejects, "rejects")
 
-    def setting_aside(self, rejects: DataFrame, commit: int) -> AbstractContextManager[None]:
+    def setting_aside(self, rejects: DataFrame | None, commit: int) -> AbstractContextManager[None]:
         """Add a trigger's unusable lines, if any, to the folder ``rejects`` while a block runs."""
+        if rejects is None:
+            return nullcontext()
         numbered = rejects.withColumn("commit", F.lit(commit))
         return meanwhile(write_partitions, numbered, self.folders.rejects, "commit")
 
@@ -80,7 +98,10 @@ class StreamJob:
         """Block until all queries have ended. If one fails, stop the others and raise its error."""
         try:
             while not all([query.awaitTermination(_POLL_SECONDS) for query in self.queries]):
-                pass
+                if not self._once and all(map(_has_run_dry, self.queries)):
+                    self._rest(idle_seconds=2 * self._seconds)
+            if self._once:
+                self._rest(idle_seconds=0)
         finally:
             self.stop()
 
@@ -89,6 +110,14 @@ class StreamJob:
         for query in self.queries:
             query.stop()
 
+    def _rest(self, idle_seconds: float) -> None:
+        if self._at_rest is None:
+            return
+        with self._in_trigger:
+            if self._last_trigger and time.monotonic() - self._last_trigger >= idle_seconds:
+                self._at_rest()
+                self._last_trigger = None
+
     def _start(self, writer: DataStreamWriter, name: str) -> StreamJob:
         checkpoint = self.folders.checkpoint(name)
         for_disk = _MOUNTED_DISK_SETTINGS if is_mounted(self._spark, checkpoint) else {}
@@ -103,6 +132,10 @@ class StreamJob:
         return self
 
 
+def _has_run_dry(query: StreamingQuery) -> bool:
+    return query.lastProgress is not None and not query.status["isDataAvailable"]
+
+
 def replay_table(
     start: Callable[..., StreamJob], spark: SparkSession, data_dir: str, table: str
 ) -> str:

@@ -1,14 +1,18 @@
 """Jobs on the state stream, whose sender repeats its file over and over."""
 
+import time
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crestline.concurrency import meanwhile
-from crestline.operators.peaks import max_per_group, sum_per_group
-from crestline.operators.rejects import REJECT, sift
-from crestline.plans.states import greatest_steps, monthly_steps, monthly_sums
+from crestline.functions.dates import slot_number
+from crestline.operators.ordering import ROWS_PER_TASK
+from crestline.operators.peaks import sum_per_group
+from crestline.operators.rejects import REJECT, separate
+from crestline.plans.states import BATCH_SECONDS, monthly_sums, state_outlines, with_step_across
+from crestline.sinks.current_documents import BUCKETS, CurrentDocuments
 from crestline.sinks.document_store import DocumentStore
 from crestline.sinks.documents import append_once, write_batches
 from crestline.sinks.keyed_table import KeyedTable
@@ -17,22 +21,23 @@ from crestline.sources import feeds
 from crestline.sources.layout import Field
 from crestline.sources.lines import stream_received_lines
 from crestline.sources.location import Source
-from crestline.storage import materialize
-from crestline.streaming.batches import OpenBatch, newest_batch, with_batch_start
+from crestline.storage import materialize, materialize_measuring
+from crestline.streaming.batches import BatchParts, Reduced, with_batch_start
 from crestline.streaming.runner import StreamJob, replay_table
 
-BATCH_SECONDS = 1
-
 _SUMS = "state string, month string, hospitalized bigint"
 _INCREASES = "batch_start timestamp_ntz, state string, monthly_increase bigint"
 _RUNNING = "state string, month string, monthly_increase bigint, increase_across bigint"
 _REPORTS = (
     "state string, day date, positive bigint, tests bigint, patients bigint, hospitalized bigint"
 )
-_HEALTH = (
-    "batch_start timestamp_ntz, line_count bigint, valid_lines bigint, unfilled_lines bigint,"
-    " bad_lines bigint, short_lines bigint, replayed_lines bigint, skipped boolean"
+_OUTLINES = (
+    "state string, month string, monthly_increase bigint, first_sum bigint, last_sum bigint,"
+    " inner_step bigint"
 )
+_PACE = "batch_start timestamp_ntz, documents bigint, waited_seconds double, delay_seconds double"
+_LINE_COUNTS = "line_count valid_lines unfilled_lines bad_lines short_lines replayed_lines".split()
+_HEALTH = f"batch_start timestamp_ntz, {' bigint, '.join(_LINE_COUNTS)} bigint, skipped boolean"
 
 
 def start_state_increases(
@@ -43,34 +48,53 @@ def start_state_increases(
     seconds: int = BATCH_SECONDS,
     once: bool = False,
     store: DocumentStore | None = None,
+    report_pace: bool = False,
 ) -> StreamJob:
     """Store a document per batch and state with its greatest step between monthly hospital sums.
 
-    Steps run across states, as ``increase_across`` of :func:`monthly_steps` does. Many states leave
+    A state's first month is measured against the last month of the state before. Many states leave
     the count empty, so only lines that are cut short are set aside. A batch with no usable line
     writes nothing.
+
+    Live lines belong to the batch in which they arrived, not to that in which the job got round to
+    them, so a slow trigger delays batches but never merges them. ``report_pace`` logs those delays
+    in the folder ``pace``: see :func:`read_pace`.
     """
-    lines = feeds.STATES_AS_SENT.mark(stream_received_lines(spark, source))
+    lines = feeds.STATES_AS_SENT.mark(stream_received_lines(spark, source, by_arrival=True))
     counts = (
         with_batch_start(lines, seconds)
         .where(F.col(REJECT).isNull() | F.col(REJECT)["reason"].isin("blank", "short"))
         .select("batch_start", "state", "month", "hospitalized", REJECT)
     )
     job = StreamJob(spark, f"state-increases-{seconds}s", output, seconds, once)
-    open_batch = OpenBatch(spark, job.folders, _SUMS)
+    parts, started = BatchParts(job.folders), time.time()
 
     def publish(arrived: DataFrame, commit: int) -> None:
-        sums, rejects = sift(open_batch.completing(arrived, commit), _batch_sums)
-        with open_batch.carrying(sums, commit), job.setting_aside(rejects, commit):
-            key, steps = ["batch_start", "state"], monthly_steps(sums, "batch_start")
-            documents = max_per_group(steps, key, "increase_across", "monthly_increase")
+        picked_up = time.time()
+        reduced = Reduced.of(_batch_sums(arrived, REJECT))
+        with (
+            job.setting_aside(reduced.rejects, commit),
+            parts.completing(separate(reduced.rows).usable, reduced, commit, _batch_sums) as sums,
+        ):
+            documents = _batch_increases(sums)
             write_batches(documents, job.folders.result, "json")
             if store:
-                store.put(documents, key)
+                store.put(documents, ["batch_start", "state"])
+        if report_pace:
+            due = F.greatest(slot_number(F.col("batch_start"), 1) + seconds, F.lit(started))
+            write_batches(_pace(sums.rows, due, picked_up), job.folders.folder("pace"))
 
     return job.on_trigger(counts, publish)
 
 
+def read_pace(spark: SparkSession, output: str) -> DataFrame:
+    """For each batch with ``documents``, how long after it was due it was picked up and stored.
+
+    A batch is due when its interval ends or, if that was earlier, when the job is started.
+    """
+    return read_stored(spark, Output(output).folder("pace"), _PACE)
+
+
 def read_increases(spark: SparkSession, output: str) -> DataFrame:
     """The documents that :func:`start_state_increases` has stored."""
     return read_stored(spark, Output(output).result, _INCREASES, "json")
@@ -83,25 +107,39 @@ def start_running_increases(
     *,
     seconds: int = BATCH_SECONDS,
     once: bool = False,
+    buckets: int = BUCKETS,
 ) -> StreamJob:
     """Keep one document per state with its greatest monthly steps over the whole stream.
 
-    Spark keeps the sums, about twelve per state. A new sum also alters the step of the next state,
-    so each trigger derives all documents anew.
+    Spark keeps the sums and hands over those that changed. A trigger outlines just their states
+    anew, and writes the documents of these and of the states that follow them, whose first step
+    starts from their last sum. The documents lie in ``buckets`` folders.
     """
-    table = increase_table(spark, output)
-
-    def publish(sums: DataFrame, commit: int) -> None:
-        table.replace(greatest_steps(monthly_steps(materialize(sums))), commit)
+    totals = monthly_sums(feeds.STATES_AS_SENT.parse(stream_received_lines(spark, source)))
+    job = StreamJob(spark, f"running-increases-{buckets}b", output, seconds, once)
+    sums = KeyedTable(spark, job.folders.state("sums"), _SUMS, ["state", "month"])
+    outlines = KeyedTable(spark, job.folders.state("outlines"), _OUTLINES, ["state"])
+    documents = CurrentDocuments(spark, job.folders, _RUNNING, "state", buckets)
 
-    sums = monthly_sums(feeds.STATES_AS_SENT.parse(stream_received_lines(spark, source)))
-    job = StreamJob(spark, "running-increases", output, seconds, once)
-    return job.on_trigger(sums, publish, "complete")
-
-
-def increase_table(spark: SparkSession, output: str) -> KeyedTable:
+    def publish(arrived: DataFrame, commit: int) -> None:
+        changed = materialize(arrived)
+        with meanwhile(sums.upsert, changed, commit):
+            stored = sums.lookup(changed.select("state"), before=commit)
+            touched = state_outlines(_overlaid(stored, changed, "state", "month"))
+            everyone = _overlaid(outlines.read(before=commit), touched, "state")
+            everyone, seen = materialize_measuring(everyone, count=F.count("*"))
+            stepped = with_step_across(everyone, count=seen.get("count"))
+            with meanwhile(outlines.upsert, everyone.where("is_new"), commit):
+                affected = stepped.where("is_new OR before.is_new")
+                columns = ["state", "month", "monthly_increase", "increase_across"]
+                documents.put(affected.select(*columns), commit)
+
+    return job.on_trigger(totals, publish, "update")
+
+
+def read_running_increases(spark: SparkSession, output: str) -> DataFrame:
     """The documents that :func:`start_running_increases` keeps."""
-    return KeyedTable(spark, Output(output).result, _RUNNING, ["state"], format="json")
+    return read_stored(spark, Output(output).result, _RUNNING, "json")
 
 
 def start_state_load(
@@ -146,22 +184,26 @@ def start_batch_health(
     seconds: int = BATCH_SECONDS,
     once: bool = False,
 ) -> StreamJob:
-    """Log for each batch how many lines were usable, dropped, or already sent in an earlier one."""
+    """Log for each batch how many lines were usable, dropped, or already sent in an earlier one.
+
+    Spark's state store keeps the first batch of each distinct line under its digest, so a trigger
+    costs the same however many lines came before. A line that comes out of order counts in its own
+    batch, but does not turn the copies that have been logged already into replays.
+    """
+    lines = with_batch_start(stream_received_lines(spark, source), seconds)
+    lines = lines.withColumn("digest", F.unhex(F.sha2("raw_line", 256)))
+    firsts = lines.groupBy("digest").agg(F.min("batch_start").alias("batch_start"))
     job = StreamJob(spark, f"batch-health-{seconds}s", output, seconds, once)
-    open_batch = OpenBatch(spark, job.folders, "raw_line string, copies bigint")
-    seen = KeyedTable(spark, job.folders.state("seen_lines"), "raw_line string", ["raw_line"])
+    parts = BatchParts(job.folders)
 
     def publish(arrived: DataFrame, commit: int) -> None:
-        copies = open_batch.completing(arrived.withColumn("copies", F.lit(1)), commit)
-        lines = materialize(sum_per_group(copies, ["batch_start", "raw_line"], "copies"))
-        marked = _mark_replays(lines, seen.lookup(lines.select("raw_line"), before=commit))
-        is_finished = F.col("batch_start") < newest_batch(lines)
-        first_seen = marked.where(is_finished & ~F.col("replayed"))
-        with open_batch.carrying(lines, commit), meanwhile(seen.upsert, first_seen, commit):
-            write_batches(_health(marked), job.folders.result)
+        reduced = Reduced.of(_line_totals(_with_replays(arrived)))
+        with parts.completing(reduced.rows, reduced, commit, _line_totals) as totals:
+            health = totals.rows.withColumn("skipped", F.col("valid_lines") == 0)
+            write_batches(health, job.folders.result)
 
-    lines = with_batch_start(stream_received_lines(spark, source), seconds)
-    return job.on_trigger(lines.select("batch_start", "raw_line"), publish)
+    sightings = _line_kinds(lines).unionByName(firsts, allowMissingColumns=True)
+    return job.on_trigger(sightings, publish, "update")
 
 
 def read_health(spark: SparkSession, output: str) -> DataFrame:
@@ -174,9 +216,15 @@ def state_peak_increase_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_increases(spark, _replay(start_state_increases, spark, data_dir))
 
 
+def state_live_pace_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each one-second batch of the state job: its documents, and how late they were stored."""
+    start = partial(start_state_increases, report_pace=True)
+    return read_pace(spark, _replay(start, spark, data_dir))
+
+
 def running_state_increase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's greatest step between monthly hospital sums over the whole stream."""
-    return increase_table(spark, _replay(start_running_increases, spark, data_dir)).read()
+    return read_running_increases(spark, _replay(start_running_increases, spark, data_dir))
 
 
 def state_replay_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,32 +244,58 @@ def _batch_sums(counts: DataFrame, *within: str) -> DataFrame:
     return monthly_sums(counts, "batch_start", *within)
 
 
-def _mark_replays(lines: DataFrame, seen_before: DataFrame) -> DataFrame:
-    """Flag the lines, one row per batch and text, whose text came in any earlier batch."""
-    batches = Window.partitionBy("raw_line").orderBy(F.asc_nulls_first("batch_start"))
-    return (
-        lines.unionByName(seen_before, allowMissingColumns=True)
-        .withColumn("replayed", F.row_number().over(batches) > 1)
-        .where(F.col("batch_start").isNotNull())
+def _batch_increases(sums: Reduced) -> DataFrame:
+    # A live batch is small, and shuffling it would take longer than its interval.
+    rows = sums.rows.coalesce(1) if sums.count <= ROWS_PER_TASK else sums.rows
+    outlines = state_outlines(rows, "batch_start")
+    return with_step_across(outlines, "batch_start", count=sums.count).select(
+        "batch_start", "state", F.col("increase_across").alias("monthly_increase")
+    )
+
+
+def _pace(sums: DataFrame, due: Column, picked_up: float) -> DataFrame:
+    def overdue_at(moment: float) -> Column:
+        return F.round(F.greatest(moment - due, F.lit(0.0)), 3)
+
+    batches = sums.groupBy("batch_start").agg(F.count_distinct("state").alias("documents"))
+    return batches.withColumns(
+        {"waited_seconds": overdue_at(picked_up), "delay_seconds": overdue_at(time.time())}
     )
 
 
-def _health(lines: DataFrame) -> DataFrame:
-    def lines_with(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("copies")).otherwise(0))
+def _overlaid(stored: DataFrame, new: DataFrame, *keys: str) -> DataFrame:
+    """The ``new`` rows, marked ``is_new``, and the ``stored`` ones whose keys they lack."""
+    marked = new.withColumn("is_new", F.lit(True))
+    both = stored.withColumn("is_new", F.lit(False)).unionByName(marked)
+    newest = F.max_by(F.struct(*both.columns), "is_new").alias("newest")
+    return both.groupBy(*keys).agg(newest).select("newest.*")
 
+
+def _line_kinds(lines: DataFrame) -> DataFrame:
+    """Each line's batch and digest, with a 1 in the counts that it belongs to."""
     text, is_valid = F.col("count_text"), F.col("hospitalized").isNotNull()
     layout = feeds.STATES_AS_SENT.adding(Field("count_text", feeds.HOSPITALIZED.position, F.trim))
+    kinds = {
+        "line_count": F.lit(True),
+        "valid_lines": is_valid,
+        "unfilled_lines": text == "",
+        "bad_lines": (text != "") & ~is_valid,
+        "short_lines": text.isNull(),
+    }
+    ones = (F.when(is_of_kind, 1).otherwise(0).alias(name) for name, is_of_kind in kinds.items())
+    return layout.inspect(lines).select("batch_start", "digest", *ones)
+
+
+def _with_replays(sightings: DataFrame) -> DataFrame:
+    """Count the copies outside a line's first batch, which a row without counts may name."""
+    first_batch = F.min("batch_start").over(Window.partitionBy("digest"))
+    replays = F.when(F.col("batch_start") > first_batch, F.col("line_count")).otherwise(0)
     return (
-        layout.inspect(lines)
-        .groupBy("batch_start")
-        .agg(
-            F.sum("copies").alias("line_count"),
-            lines_with(is_valid).alias("valid_lines"),
-            lines_with(text == "").alias("unfilled_lines"),
-            lines_with((text != "") & ~is_valid).alias("bad_lines"),
-            lines_with(text.isNull()).alias("short_lines"),
-            lines_with(F.col("replayed")).alias("replayed_lines"),
-        )
-        .withColumn("skipped", F.col("valid_lines") == 0)
+        sum_per_group(sightings, ["digest", "batch_start"], *_LINE_COUNTS[:-1])
+        .withColumn("replayed_lines", replays)
+        .where(F.col("line_count").isNotNull())
     )
+
+
+def _line_totals(counts: DataFrame) -> DataFrame:
+    return sum_per_group(counts, ["batch_start"], *_LINE_COUNTS)

@@ -5,15 +5,15 @@ from crestline.sources.feeds_sql import STATE_LINES, STATES_AS_SENT, padded_coun
 
 _BATCH_START = "date_trunc('second', received_at) AS batch_start"
 
+BATCH_STEPS = f"""(
+    SELECT *, coalesce(total - lag(total) OVER in_batch, 0) AS step
+    FROM (
+        SELECT {_BATCH_START}, state, month, sum(hospitalized)::BIGINT AS total
+        FROM {STATES_AS_SENT} GROUP BY ALL)
+    WINDOW in_batch AS (PARTITION BY batch_start ORDER BY state, month))"""
+
 STATE_PEAK_INCREASE_STREAM = f"""
-WITH sums AS (
-    SELECT {_BATCH_START}, state, month, sum(hospitalized)::BIGINT AS total
-    FROM {STATES_AS_SENT} GROUP BY ALL
-), steps AS (
-    SELECT *, total - lag(total) OVER (PARTITION BY batch_start ORDER BY state, month) AS step
-    FROM sums
-)
-SELECT batch_start, state, max(coalesce(step, 0)) AS monthly_increase FROM steps GROUP BY ALL
+SELECT batch_start, state, max(step) AS monthly_increase FROM {BATCH_STEPS} GROUP BY ALL
 """
 
 RUNNING_STATE_INCREASE = f"""

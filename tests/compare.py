@@ -67,6 +67,12 @@ def physical_plan(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def final_plan(result: DataFrame) -> str:
+    """The plan that adaptive execution ends up running, as text."""
+    result.collect()
+    return physical_plan(result).partition("== Initial Plan ==")[0]
+
+
 def _null_safe(row: tuple) -> list:
     return [(value is not None, value) for value in row]
 

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import json
 import random
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime, timedelta
@@ -76,6 +77,16 @@ def stored_lines(folder: Path) -> list[str]:
     return [line for file in files for line in file.read_text(encoding="utf-8").splitlines()]
 
 
+def stored_documents(folder: Path) -> list[dict]:
+    """The JSON lines under ``folder`` as any reader sees them, sorted."""
+    return sorted(map(json.loads, stored_lines(folder)), key=str)
+
+
+def stored_json_files(folder: Path) -> list[dict]:
+    """Each file under ``folder`` parsed as one JSON document, in the order of their names."""
+    return [json.loads(file.read_bytes()) for file in sorted(folder.rglob("part-*"))]
+
+
 def delivered(lines: Iterable[str], on: date = date(2021, 1, 2), first_id: int = 1) -> list[tuple]:
     """The rows of one delivered file."""
     return [(first_id + at, f"{on}.csv", at + 1, on, line) for at, line in enumerate(lines)]

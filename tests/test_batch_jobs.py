@@ -7,14 +7,23 @@ import pytest
 
 from crestline import Source
 from crestline.jobs import loads, peaks
+from crestline.jobs.case_reports import run_case_table
 from crestline.jobs.common import UnusableLineError, screened
 from crestline.jobs.loads_sql import BAD_LINE_QUARANTINE
+from crestline.jobs.peaks_sql import DAILY_ICU_SHARE_PEAK
 from crestline.plans.hospitals import icu_peaks
 from crestline.sinks.output import Output
-from crestline.sources.feeds import HOSPITALS_AS_SENT, WORLD_HEADER
-from crestline.sources.tables import POST_COLUMNS
+from crestline.sources.feeds import HOSPITALS_AS_SENT, PROVINCE_HEADER, WORLD_HEADER
+from crestline.sources.tables import POST_COLUMNS, table_source
 from tests.compare import assert_matches_sql, assert_rows
-from tests.tables import county_line, hospital_line, stored_lines, world_line, write_lines
+from tests.tables import (
+    county_line,
+    hospital_line,
+    province_line,
+    stored_lines,
+    world_line,
+    write_lines,
+)
 
 
 @pytest.fixture
@@ -94,7 +103,43 @@ def test_icu_merge_takes_percent_signs_and_escaped_names(spark, text_source, out
     source = text_source("d1\tAlba,0.5", "d1\tCapa,0.25", "d2\t,0.0", name="second")
     merged = peaks.run_icu_merge(spark, source, str(output))
     assert_rows(merged.drop("ratio"), [("d1", "Alba", 3), ("d2", "", 2), ("d3", "a\tb", 1)])
-    assert stored_lines(output / "result") == ["d1\tAlba,0.5", "d2\t,0.0", "d3\ta\\u0009b,1.0E-4"]
+    assert stored_lines(output / "result") == ["d1\tAlba,0.5", "d2\t,0.0", "d3\ta\tb,1.0E-4"]
+
+
+def test_icu_share_writes_every_name_that_a_line_can_carry_unchanged(spark, text_source, output):
+    names = ["A\\B", "a\\u0009", "a\tb", "\ufeffA"]
+    source = text_source(*(hospital_line(day, name, 1, 2) for day, name in enumerate(names)))
+    peaks.run_icu_share(spark, source, str(output))
+    expected = [f"{day}\t{name},0.5" for day, name in enumerate(names)]
+    assert stored_lines(output / "result") == expected
+
+
+def test_merging_each_files_peaks_equals_one_run_over_all_files(spark, odd_dir, tmp_path, output):
+    peaks.run_icu_by_file(spark, table_source(odd_dir, "hospital_lines"), str(tmp_path / "runs"))
+    merged = peaks.run_icu_merge(spark, Source(str(tmp_path / "runs/result")), str(output))
+    assert_matches_sql(merged.drop("merged_lines"), odd_dir, DAILY_ICU_SHARE_PEAK)
+
+
+def test_the_case_table_takes_the_text_of_all_five_feeds(spark, tmp_path, output):
+    lines = {
+        "province": [PROVINCE_HEADER, province_line("2020-03-01", "R", "Alba", 7)],
+        "hospital": [hospital_line("2020-03-01", "R", 1, 2)],
+        "county": [county_line("2020-03-01", "Brio", *counts) for counts in ((9, "2.9"), (8, ""))],
+        "state": ["20200301,Tessa,5", "20200302,Tessa,n/a"],
+        "world": [WORLD_HEADER, world_line("3/1/2020", '"A, B"', "3.0", "Isles")],
+    }
+    paths = {feed: write_lines(tmp_path / f"{feed}.csv", lines[feed]) for feed in lines}
+    for _ in range(2):
+        run_case_table(spark, str(output), **paths)
+    expected = [
+        ("province", "R", "Alba", 7, None),
+        ("hospital", "ORV", "R", 9, 0),
+        ("county", "Tessa", "Brio", 8, None),
+        ("state", None, "Tessa", 5, None),
+        ("world", "Isles", "A, B", 100, 3),
+    ]
+    assert_rows(spark.read.parquet(str(output / "result")).drop("day", "line_id"), expected)
+    assert_rows(rejects(spark, output, "feed", "raw_line"), [("state", "20200302,Tessa,n/a")])
 
 
 def test_county_month_sums_the_last_filled_field_over_all_years(spark, text_source, output):
@@ -202,6 +247,12 @@ def test_the_gate_publishes_each_clean_file_once(spark, text_source, output):
     assert_rows(verdicts, [(2, 0, None, True), (1, 0, None, True)])
     assert published == [good, good, other]
 
+    text_source(good, other, name="clean.csv")
+    text_source(other, name="new.csv")
+    with pytest.raises(loads.ChangedFileError, match="clean.csv"):
+        run_gate()
+    assert spark.read.parquet(str(output / "result")).count() == 4
+
 
 def test_a_rerun_of_the_quarantine_doubles_no_line(spark, odd_dir, output):
     for _ in range(2):

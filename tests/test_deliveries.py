@@ -1,5 +1,6 @@
 """The delivery jobs give the same tables however their work is cut up, stopped or repeated."""
 
+import gzip
 from datetime import date
 
 import pytest
@@ -15,6 +16,7 @@ from tests.stops import stopped_after_write
 from tests.tables import county_line, table_rows, write_lines, write_table, write_tables
 
 WRITES_PER_COMMIT = 3
+WRITES_PER_REFRESH = 4
 
 
 @pytest.mark.parametrize("write", range(1, WRITES_PER_COMMIT + 1))
@@ -47,10 +49,10 @@ def test_upsert_takes_deliveries_out_of_order_and_merges_none_twice(spark, odd_d
     assert deliveries.report_table(spark, output).next_commit() == 2
 
 
-@pytest.mark.parametrize("write", range(1, WRITES_PER_COMMIT + 1))
+@pytest.mark.parametrize("write", range(1, WRITES_PER_REFRESH + 1))
 def test_refresh_counts_no_delivery_twice_after_a_stop(spark, odd_dir, tmp_path, write):
     source, output = table_source(odd_dir, "county_lines"), str(tmp_path)
-    with stopped_after_write(WRITES_PER_COMMIT + write):
+    with stopped_after_write(WRITES_PER_REFRESH + write):
         deliveries.run_month_refresh(spark, source, output, per_commit=1)
     log = deliveries.run_month_refresh(spark, source, output, per_commit=3)
     assert_matches_sql(log, odd_dir, COUNTY_PEAK_MONTH_REFRESH)
@@ -58,17 +60,42 @@ def test_refresh_counts_no_delivery_twice_after_a_stop(spark, odd_dir, tmp_path,
     assert_matches_sql(answers, odd_dir, COUNTY_PEAK_MONTH)
 
 
-def test_refresh_does_not_open_the_files_of_older_deliveries(spark, tmp_path):
+def test_refresh_adds_a_second_file_of_a_date_once_and_opens_no_other(spark, tmp_path):
     source, output = Source(str(tmp_path / "input")), str(tmp_path / "output")
     first, second = (tmp_path / f"input/delivered_on=2020-0{month}-02" for month in (4, 5))
-    write_lines(first / "a.csv", [county_line("2020-03-01", "Alba", 5)])
+    first.mkdir(parents=True)
+    (first / "a b.csv.gz").write_bytes(gzip.compress(county_line("2020-03-01", "Alba", 5).encode()))
     deliveries.run_month_refresh(spark, source, output)
 
-    # A file made unreadable for the test: opening it would fail the job.
-    (first / "broken.csv.gz").write_text("not compressed")
-    write_lines(second / "a.csv", [county_line("2020-04-01", "Alba", 6)])
+    # The applied file is made unreadable for the test: opening it would fail the job.
+    (first / "a b.csv.gz").write_text("not compressed")
+    write_lines(first / "b ä%.csv", [county_line("2020-02-01", "Alba", 6)])
+    write_lines(second / "a.csv", [county_line("2020-04-01", "Alba", 7)])
+    with stopped_after_write(WRITES_PER_REFRESH - 1):
+        deliveries.run_month_refresh(spark, source, output)
     log = deliveries.run_month_refresh(spark, source, output)
-    assert_rows(log, [("Alba", date(2020, 4, 2), 3, None), ("Alba", date(2020, 5, 2), 4, 3)])
+    assert_rows(log, [("Alba", date(2020, 4, 2), 2, None), ("Alba", date(2020, 5, 2), 4, 2)])
+
+
+def test_refresh_gives_the_same_log_whatever_the_order_of_the_files(spark, odd_dir, tmp_path):
+    source, output = table_source(str(tmp_path), "county_lines"), str(tmp_path / "output")
+    rows = table_rows(odd_dir, "county_lines")
+    names = sorted({row[1] for row in rows})
+    for turn in range(3):
+        some = [row for row in rows if row[1] in names[turn::3]]
+        write_table(tmp_path / f"county_lines.parquet/{turn}.parquet", "county_lines", some)
+        log = deliveries.run_month_refresh(spark, source, output)
+    assert_matches_sql(log, odd_dir, COUNTY_PEAK_MONTH_REFRESH)
+
+
+def test_a_second_file_of_a_date_corrects_the_first(spark, tmp_path):
+    source, output = Source(str(tmp_path / "input")), str(tmp_path / "output")
+    files = {"b.csv": [("Capa", 1), ("Brio", 1), ("Alba", 5)], "a.csv": [("Alba", 4), ("Dorn", 1)]}
+    for name, reports in files.items():
+        write_lines(tmp_path / "input" / name, (county_line("2020-03-01", *r) for r in reports))
+        table = deliveries.run_report_upsert(spark, source, output)
+    expected = [("Alba", 4), ("Brio", 1), ("Capa", 1), ("Dorn", 1)]
+    assert_rows(table.select("county", "cases"), expected)
 
 
 @pytest.mark.parametrize("job", [deliveries.run_report_upsert, deliveries.run_month_refresh])

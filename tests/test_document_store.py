@@ -22,7 +22,7 @@ from tests.tables import (
     write_tables,
 )
 
-WRITES_PER_TRIGGER = 4
+WRITES_PER_TRIGGER = 3
 
 
 @pytest.fixture(scope="module")
@@ -78,7 +78,7 @@ def test_the_null_and_the_empty_location_are_different_documents(spark, tmp_path
             start_province_peaks,
             "province_lines",
             province_line("d", "R", "A", 7),
-            {"part": 0, "content": [["d", "R", "A", "7"]]},
+            {"part": 0, "parts": 1, "content": [["d", "R", "A", "7"]]},
         ),
         (
             start_state_increases,

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from crestline.functions.curves import pool_violators
+from crestline.functions.curves import fit_current_wave, pool_violators
 from crestline.plans import models
 from crestline.plans.counties import read_reports
 from crestline.sources.feeds_sql import COUNTY_REPORTS, HOSPITAL_REPORTS
@@ -119,15 +119,25 @@ def test_peak_forecast_recovers_the_second_of_two_known_waves(spark, tmp_path):
         "rising": "rising",
         "unchecked": "rising",
         "past": "past_peak",
-        **dict.fromkeys(["brief", "flat", "single"], "no_wave"),
+        "flat": "no_wave",
+        **dict.fromkeys(["brief", "single"], "too_few_reports"),
     }
     for row in (found["rising"], found["past"]):
         assert abs(row.peak_day - day(200)).days <= 1
         assert row.peak_day_earliest <= day(200) <= row.peak_day_latest
         assert row.peak_daily_cases_low <= 2000 <= row.peak_daily_cases_high
         assert row.wave_cases == pytest.approx(80_000, rel=0.05)
-    assert found["unchecked"].peak_day_latest is None
-    assert found["unchecked"].peak_daily_cases_high is None
+    unchecked = found["unchecked"]
+    assert unchecked.as_of < unchecked.peak_day < unchecked.peak_day_latest
+    assert unchecked.peak_daily_cases < unchecked.peak_daily_cases_high < np.inf
+
+
+@pytest.mark.parametrize(("peak", "scale"), [(900, 150), (350, 1.5)])
+def test_a_far_peak_and_an_unusual_pace_are_found(peak, scale):
+    days = np.arange(0, 700, 2)
+    wave = fit_current_wave(days, (10**9 / (1 + np.exp((peak - days) / scale))).astype(int))
+    assert wave["peak"] == pytest.approx(peak, abs=1)
+    assert wave["height"] == pytest.approx(10**9 / (4 * scale), rel=0.02)
 
 
 def realized_peak(days, cases, forecast):
@@ -150,12 +160,16 @@ def test_peak_forecasts_hold_on_days_that_were_held_out(spark, large_sample_dir)
         for row in forecasts.where("outlook = 'rising'").collect():
             if realized := realized_peak(*series[row.state, row.county], row):
                 day, height = realized
-                covered = row.peak_day_earliest <= day <= (row.peak_day_latest or date.max)
+                first, last = row.peak_day_earliest, row.peak_day_latest
+                low, high = row.peak_daily_cases_low, row.peak_daily_cases_high
+                ranges = [first <= day <= last, (last - first).days]
+                ranges += [low <= height <= high, high / low]
                 errors = abs(row.peak_day - day).days, abs(row.as_of - day).days
-                outcomes.append((covered, *errors, row.peak_daily_cases / height))
+                outcomes.append((*ranges, *errors, row.peak_daily_cases / height))
 
-    covered, error, error_of_peak_today, height_ratio = np.array(outcomes).T
+    has_day, days, has_height, factor, error, error_of_peak_today, ratio = np.array(outcomes).T
     assert len(outcomes) > 100
-    assert covered.mean() > 0.85
+    assert has_day.mean() > 0.85 and np.median(days) < 75
+    assert has_height.mean() > 0.8 and np.median(factor) < 8
     assert np.median(error) < 0.75 * np.median(error_of_peak_today)
-    assert np.median(np.abs(np.log(height_ratio))) < np.log(1.5)
+    assert np.median(np.abs(np.log(ratio))) < np.log(1.5)

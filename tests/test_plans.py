@@ -8,7 +8,7 @@ from unittest.mock import patch
 import pytest
 
 from crestline.catalog import REPORTS
-from tests.compare import physical_plan
+from tests.compare import final_plan, physical_plan
 
 PLANS = [name for name, report in REPORTS.items() if ".plans." in report.__module__]
 
@@ -53,3 +53,8 @@ def test_lines_are_pruned_and_reduced_before_they_are_shuffled(spark, odd_dir, n
         assert "post_text" not in path[0]
         before, shuffle = next(pair for pair in pairwise(path) if "Exchange" in pair[1])
         assert "Aggregate(" in before or SHUFFLED_BY[name] in shuffle
+
+
+def test_corrected_peaks_parse_the_feed_once(spark, sample_dir):
+    result = REPORTS["province_daily_peak_corrected"](spark, sample_dir)
+    assert final_plan(result).count("FileScan") == 1

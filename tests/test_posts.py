@@ -6,13 +6,16 @@ from contextlib import suppress
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from crestline import Source
 from crestline.jobs.loads import post_csv_linewise_read, post_csv_load, run_post_load
+from crestline.jobs.peaks import run_location_day
 from crestline.plans.peak_audits import location_peak_day_by_reader
-from crestline.sources.posts import read_posts
-from crestline.sources.tables import POST_COLUMNS, POSTS
-from tests.compare import assert_rows
+from crestline.sources.posts import read_posts, read_records
+from crestline.sources.tables import POST_COLUMNS, POSTS, table_source
+from crestline.streaming.posts import read_peak_days, start_peak_days
+from tests.compare import assert_rows, final_plan
 from tests.tables import table_rows
 
 
@@ -76,6 +79,31 @@ def test_load_from_files_sets_the_other_records_aside(spark, data_dir, tmp_path)
     assert_rows(rejects, [(record,) for record in records if not is_sound(record)])
 
 
+def test_files_cut_into_many_blocks_give_the_same_records(spark, odd_dir, tmp_path, configure):
+    whole = read_records(spark, table_source(odd_dir, "post_files")).collect()
+    configure("spark.sql.files.maxPartitionBytes", 90)
+    records = read_records(spark, Source(as_files(odd_dir, tmp_path / "exports")))
+    number = F.regexp_extract("file_id", r"(\d+).csv", 1).cast("int")
+    records = records.withColumn("file_id", number)
+    assert_rows(records, whole)
+    assert final_plan(records).count("FileScan") == 1
+
+
+def test_all_jobs_keep_a_quoted_line_end_as_it_is(spark, tmp_path):
+    # Posts made up for the test.
+    locations = ["X\r\nY", "X\nY", "X\rY"]
+    records = [f'ann,"{location}",,,,,,,2020-7-5 1:2:3,,,,' for location in locations]
+    (tmp_path / "posts.csv").write_bytes("\r\n".join(["\ufeffheader", *records]).encode())
+    source, followed = Source(str(tmp_path / "posts.csv")), str(tmp_path / "followed")
+    start_peak_days(spark, source, followed, once=True).wait()
+    for found in (
+        run_post_load(spark, source, str(tmp_path / "loaded")).select("user_location"),
+        run_location_day(spark, source, str(tmp_path / "peaks")).select("location"),
+        read_peak_days(spark, followed).select("location"),
+    ):
+        assert_rows(found, [(location,) for location in locations])
+
+
 def test_linewise_rows_are_those_of_sparks_default_csv_reader(spark, data_dir, tmp_path):
     folder = as_files(data_dir, tmp_path / "exports")
     result = post_csv_linewise_read(spark, data_dir).select(*POST_COLUMNS)

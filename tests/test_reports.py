@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from crestline.catalog import REPORTS
-from crestline.jobs import deliveries_sql, loads_sql, peaks_sql
+from crestline.jobs import case_reports_sql, deliveries_sql, loads_sql, peaks_sql
 from crestline.plans import (
     audits_sql,
     counties_sql,
     county_history_sql,
     hospitals_sql,
+    hotspots_sql,
     models_sql,
     peak_audits_sql,
     posts_sql,
@@ -31,14 +32,14 @@ from tests.compare import assert_matches_sql
 from tests.conftest import MANY_PARTITIONS
 
 _SQL_MODULES = (
-    *(deliveries_sql, loads_sql, peaks_sql),
-    *(audits_sql, counties_sql, county_history_sql, hospitals_sql, models_sql),
+    *(case_reports_sql, deliveries_sql, loads_sql, peaks_sql),
+    *(audits_sql, counties_sql, county_history_sql, hospitals_sql, hotspots_sql, models_sql),
     *(peak_audits_sql, posts_sql, provinces_sql, states_sql, world_sql),
     *(cutoff_sql, hospital_stream_sql, post_stream_sql, province_stream_sql, state_stream_sql),
 )
 STATEMENTS = ChainMap(*map(vars, _SQL_MODULES))
 
-# These are compared with brute force in test_posts.py, test_estimates.py and test_models.py.
+# These have tests in test_posts.py, test_estimates.py, test_models.py and test_streaming.py.
 WITHOUT_SQL = (
     "post_csv_load",
     "post_csv_linewise_read",
@@ -50,6 +51,7 @@ WITHOUT_SQL = (
     "county_curve_clusters",
     "icu_week_ahead_forecast",
     "county_peak_date_forecast",
+    "state_live_pace_stream",
 )
 WITH_SQL = [name for name in REPORTS if name not in WITHOUT_SQL]
 

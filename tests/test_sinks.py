@@ -4,12 +4,18 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from crestline.sinks.documents import nest_documents, write_documents
+from crestline.sinks.current_documents import CurrentDocuments
+from crestline.sinks.documents import (
+    nest_documents,
+    read_batch_entries,
+    write_batch_documents,
+    write_documents,
+)
 from crestline.sinks.keyed_table import KeyedTable
 from crestline.sinks.output import Output
 from crestline.sinks.text import key_value_line, write_text
 from tests.compare import assert_rows
-from tests.tables import stored_lines
+from tests.tables import START, stored_documents, stored_json_files, stored_lines
 
 PAIRS = "key string, value int"
 
@@ -29,14 +35,43 @@ def test_documents_keep_null_fields_and_replace_an_earlier_run(spark, tmp_path):
     assert_rows(stored, [(None, 1), ("", 2)])
 
 
-def test_only_an_oversized_document_is_divided(spark):
-    rows = [("large", value) for value in range(1000)] + [("small", 2), ("small", 10), ("no", None)]
-    documents = nest_documents(spark.createDataFrame(rows, PAIRS), "key", ["value"], 100)
-    assert_rows(documents.where("key != 'large'"), [("no", 0, []), ("small", 0, [["10"], ["2"]])])
+def test_a_batch_of_any_size_is_one_document(spark, tmp_path, configure):
+    configure("spark.sql.files.maxRecordsPerFile", 1000)
+    large, odd = 1_100_000, 'a "b",\n\\]}'
+    entries = [(50, None), (50, None), (51, odd), (51, None), (51, "")]
+    rows = [(START.replace(second=second), value) for second, value in entries]
+    many = spark.range(large).selectExpr("TIMESTAMP_NTZ '2022-01-01 00:00:00'", "string(id)")
+    batches = spark.createDataFrame(rows, "batch_start timestamp_ntz, value string").union(many)
+    write_batch_documents(batches, str(tmp_path), ["value"])
+
+    contents = [[], [[""], [odd]], sorted([str(value)] for value in range(large))]
+    assert stored_json_files(tmp_path) == [{"content": content} for content in contents]
+    stored = read_batch_entries(spark, str(tmp_path))
+    assert stored.agg(F.count_distinct("batch_start"), F.count("entry")).first() == (3, large + 2)
+
+
+def test_every_key_gets_the_number_of_parts_asked_for(spark):
+    rows = [("large", value) for value in range(300)] + [("no", None)]
+    documents = nest_documents(spark.createDataFrame(rows, PAIRS), "key", ["value"], parts=3)
+    assert_rows(documents.where("key = 'no'"), [("no", part, 3, []) for part in range(3)])
     parts = [row.content for row in documents.where("key = 'large'").collect()]
-    assert len(parts) == 10
-    assert max(map(len, parts)) < 150
-    assert sorted(int(value) for part in parts for (value,) in part) == list(range(1000))
+    assert len(parts) == 3 and max(map(len, parts)) < 150
+    assert sorted(int(value) for part in parts for (value,) in part) == list(range(300))
+
+
+def test_current_documents_rewrite_only_the_buckets_that_change(spark, tmp_path):
+    def put(commit, rows):
+        documents = CurrentDocuments(spark, Output(str(tmp_path)), PAIRS, "key", buckets=3)
+        documents.put(spark.createDataFrame(list(rows), PAIRS), commit)
+        return set(tmp_path.glob("result/*/part-*"))
+
+    current = dict.fromkeys([None, *"abcdefghijkl"], 0)
+    first_files = put(0, current.items())
+    for _ in range(2):
+        files = put(1, [(None, 1)])
+    assert len({file.parent for file in files - first_files}) == 1
+    expected = [{"key": key, "value": value} for key, value in (current | {None: 1}).items()]
+    assert stored_documents(tmp_path / "result") == sorted(expected, key=str)
 
 
 @pytest.mark.usefixtures("many_partitions")

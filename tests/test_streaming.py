@@ -1,20 +1,21 @@
 """The streaming jobs over many triggers, with stops, and on live text files."""
 
-import json
 import os
+import random
+import time
 from collections.abc import Callable
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
+from threading import Thread
 from typing import NamedTuple
 
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from crestline import Source
 from crestline.sources import feeds
 from crestline.sources.layout import Layout
-from crestline.sources.tables import read_table
+from crestline.sources.tables import read_table, table_source
 from crestline.streaming import (
     cutoff,
     cutoff_sql,
@@ -27,7 +28,7 @@ from crestline.streaming import (
     states,
     states_sql,
 )
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, query
 from tests.stops import stopped_after_write
 from tests.tables import (
     hospital_line,
@@ -35,7 +36,8 @@ from tests.tables import (
     province_line,
     received,
     state_line,
-    stored_lines,
+    stored_documents,
+    stored_json_files,
     table_rows,
     write_lines,
     write_table,
@@ -64,6 +66,13 @@ JOBS = [
         writes_per_trigger=3,
         quarantines_by=feeds.PROVINCES_AS_SENT,
     ),
+    Job(
+        provinces.start_own_header_peaks,
+        "province_lines",
+        provinces.read_accounts,
+        provinces_sql.PROVINCE_OWN_HEADER_STREAM,
+        writes_per_trigger=4,
+    ),
     Job(
         provinces.start_province_load,
         "province_lines",
@@ -106,9 +115,9 @@ JOBS = [
     Job(
         states.start_running_increases,
         "state_lines",
-        stored(states.increase_table),
+        states.read_running_increases,
         states_sql.RUNNING_STATE_INCREASE,
-        writes_per_trigger=1,
+        writes_per_trigger=4,
     ),
     Job(
         states.start_state_load,
@@ -123,7 +132,7 @@ JOBS = [
         "state_lines",
         states.read_health,
         states_sql.STATE_BATCH_HEALTH,
-        writes_per_trigger=3,
+        writes_per_trigger=2,
     ),
     Job(
         hospitals.start_running_icu_peaks,
@@ -136,16 +145,16 @@ JOBS = [
     Job(
         posts.start_peak_days,
         "posts",
-        stored(posts.peak_day_table),
+        posts.read_peak_days,
         posts_sql.RUNNING_LOCATION_PEAK_DAY,
-        writes_per_trigger=1,
+        writes_per_trigger=2,
     ),
     Job(
         posts.start_peak_hours,
         "posts",
-        stored(posts.peak_hour_table),
+        posts.read_peak_hours,
         posts_sql.LOCATION_PEAK_WINDOW_STREAM,
-        writes_per_trigger=1,
+        writes_per_trigger=2,
     ),
     Job(
         posts.start_bursts,
@@ -179,14 +188,13 @@ class Landing:
 def test_triggers_and_stops_do_not_change_the_result(spark, odd_dir, tmp_path, job):
     """Files end in the middle of batches. A trigger is stopped half done, and then fully done."""
     rows, landing = table_rows(odd_dir, job.table), Landing(tmp_path, job.table)
-    landing.add(rows[:301], rows[301:310], rows[310:650])
-    if job.writes_per_trigger:
-        with stopped_after_write(2 * job.writes_per_trigger + 1):
+    landing.add(rows[:301], rows[301:310])
+    paused = {"whole_batches": False} if job.start is cutoff.start_closing_peaks else {}
+    landing.run(spark, job.start, **paused)
+    landing.add(rows[310:650])
+    for writes in sorted({1, job.writes_per_trigger}) if job.writes_per_trigger else ():
+        with stopped_after_write(writes):
             landing.run(spark, job.start)
-        with stopped_after_write(job.writes_per_trigger):
-            landing.run(spark, job.start)
-    else:
-        landing.run(spark, job.start)
     landing.add([], rows[650:])
     landing.run(spark, job.start)
 
@@ -215,7 +223,7 @@ def test_live_text_gives_one_document_per_batch(spark, tmp_path):
     finally:
         job.stop()
 
-    assert list(map(json.loads, stored_lines(tmp_path / "output/result"))) == [
+    assert stored_json_files(tmp_path / "output/result") == [
         {"content": [["d", "R", "A", "7"]]},
         {"content": []},
         {"content": [["d", "R", "C", "1"]]},
@@ -233,14 +241,97 @@ def test_a_source_of_messages_gives_one_line_per_value(spark, tmp_path):
     assert_rows(rejects, [("0", "short"), ("1", "short"), ("2", "short")])
 
 
-def test_oversized_batches_lose_no_entry(spark, odd_dir, tmp_path):
-    landing = Landing(tmp_path, "province_lines")
-    landing.add(table_rows(odd_dir, "province_lines"))
-    landing.run(spark, provinces.start_province_peaks, max_entries=10)
-    documents = provinces.read_documents(spark, landing.output)
-    assert documents.count() > documents.select("batch_start").distinct().count()
-    entries = provinces.document_entries(documents)
-    assert_matches_sql(entries, odd_dir, provinces_sql.PROVINCE_DAILY_PEAK_STREAM)
+@pytest.mark.parametrize("start", [provinces.start_province_peaks, states.start_state_increases])
+def test_independent_batches_take_their_lines_in_any_order(spark, odd_dir, tmp_path, start):
+    (job,) = (job for job in JOBS if job.start is start)
+    rows, landing = table_rows(odd_dir, job.table), Landing(tmp_path, job.table)
+    random.Random(1).shuffle(rows)
+    landing.add(rows[:400], rows[400:405], rows[405:])
+    landing.run(spark, start)
+    assert_matches_sql(job.read(spark, landing.output), odd_dir, job.sql)
+
+
+def test_the_header_is_whatever_the_feeds_file_begins_with(spark, tmp_path):
+    header, line = province_line("d", "R", "looks valid", 99), province_line("d", "R", "A", 1)
+    file = write_lines(tmp_path / "feed.csv", [header, line, f"{header},,", feeds.PROVINCE_HEADER])
+    source, output = Source(file), str(tmp_path / "output")
+    with pytest.raises(ValueError, match="header_file"):
+        provinces.start_own_header_peaks(spark, source, output, once=True)
+    provinces.start_own_header_peaks(spark, source, output, header_file=file, once=True).wait()
+
+    assert stored_json_files(tmp_path / "output/result") == [{"content": [["d", "R", "A", "1"]]}]
+    accounts = provinces.read_accounts(spark, output).drop("batch_start")
+    assert_rows(accounts, [(header.split(","), 2, 1, 1)])
+    rejects = spark.read.parquet(f"{output}/rejects").select("raw_line")
+    assert_rows(rejects, [(feeds.PROVINCE_HEADER,)])
+
+
+def test_a_slow_trigger_delays_live_batches_but_does_not_merge_them(spark, tmp_path):
+    landing, output = tmp_path / "landing", str(tmp_path / "output")
+    landing.mkdir()
+    job = states.start_state_increases(spark, Source(f"{landing}/*"), output, report_pace=True)
+    try:
+        first = int(time.time()) + 1
+        for second in (0, 1):
+            lines = [state_line("20200301", "A", 1), state_line("20200401", "A", 5 + second)]
+            arrival = first + second + 0.5
+            os.utime(write_lines(tmp_path / f"held/{second}.csv", lines), (arrival, arrival))
+        time.sleep(first + 3 - time.time())
+        (landing / "both").symlink_to(tmp_path / "held")
+        job.queries[0].processAllAvailable()
+    finally:
+        job.stop()
+
+    documents = stored_documents(tmp_path / "output/result")
+    assert documents == [{"state": "A", "monthly_increase": step} for step in (4, 5)]
+    older, newer = sorted(states.read_pace(spark, output).collect())
+    assert older.delay_seconds == pytest.approx(newer.delay_seconds + 1, abs=0.01)
+    assert 0 < newer.waited_seconds < newer.delay_seconds
+
+
+def test_the_pace_report_has_every_batch_with_documents(spark, sample_dir):
+    sql = f"SELECT batch_start, count(*) FROM ({states_sql.STATE_PEAK_INCREASE_STREAM}) GROUP BY 1"
+    pace = states.state_live_pace_stream(spark, sample_dir).where("delay_seconds > 0")
+    assert_rows(pace.select("batch_start", "documents"), query(sample_dir, sql))
+
+
+@pytest.mark.parametrize(
+    ("start", "most_jobs"), [(states.start_state_increases, 5), (states.start_batch_health, 6)]
+)
+def test_a_trigger_costs_a_few_jobs_however_many_came_before(spark, tmp_path, start, most_jobs):
+    landing = Landing(tmp_path, "state_lines")
+    files = [received((second, state_line("20200301", "A", second % 2))) for second in range(3)]
+    landing.add(*files[:2])
+    landing.run(spark, start)
+    landing.add(files[2])
+    job = start(spark, landing.source, landing.output, once=True)
+    job.wait()
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(job.queries[0].runId)
+    assert 0 < len(jobs) <= most_jobs
+
+
+def test_a_smaller_count_in_a_later_run_leaves_the_stored_peak_alone(spark, tmp_path):
+    landing, result = Landing(tmp_path, "posts"), tmp_path / "output/result"
+    landing.add([post("Alba", "2020-07-01 01:00:00")] * 5)
+    landing.run(spark, posts.start_peak_days)
+    files = set(result.rglob("part-*"))
+    landing.add([post("Alba", "2020-07-02 01:00:00")])
+    landing.run(spark, posts.start_peak_days)
+    assert set(result.rglob("part-*")) == files
+    assert stored_documents(result) == [{"location": "Alba", "day": "2020-07-01", "post_count": 5}]
+
+
+def test_a_new_sum_rewrites_only_its_state_and_the_next(spark, tmp_path):
+    landing = Landing(tmp_path, "state_lines")
+    for lines in ([("A", 1), ("B", 2), ("C", 4), ("D", 8)], [("B", 10)]):
+        landing.add(received(*((0, state_line("20200301", *line)) for line in lines)))
+        landing.run(spark, states.start_running_increases)
+    documents = stored_documents(tmp_path / "output/result")
+    assert [(each["state"], each["increase_across"]) for each in documents] == [
+        *zip("ABCD", (0, 11, -8, 4), strict=True)
+    ]
+    rewritten = spark.read.parquet(f"{landing.output}/state/documents/*1")
+    assert_rows(rewritten.select("state"), [("B",), ("C",)])
 
 
 def test_state_steps_cross_states_but_not_batches(spark, tmp_path):
@@ -254,7 +345,7 @@ def test_state_steps_cross_states_but_not_batches(spark, tmp_path):
     result = tmp_path / "output/result"
     assert len(list(result.glob("batch_start=*"))) == 2
     increases = {"A": 0, "B": 88, "D": -99, "E": 0}
-    assert sorted(map(json.loads, stored_lines(result)), key=str) == [
+    assert stored_documents(result) == [
         {"state": state, "monthly_increase": increase} for state, increase in increases.items()
     ]
     rejects = spark.read.parquet(f"{landing.output}/rejects")
@@ -262,12 +353,58 @@ def test_state_steps_cross_states_but_not_batches(spark, tmp_path):
 
 
 @pytest.mark.parametrize("start", [provinces.start_leader_changelog, cutoff.start_closing_peaks])
-def test_a_replay_out_of_arrival_order_is_refused(spark, tmp_path, start):
-    line = province_line("2020-03-01", "R", "A", 1)
+def test_lines_of_a_batch_left_behind_are_set_aside(spark, tmp_path, start):
+    def report(second, day, province):
+        return received((second, province_line(f"2020-03-{day}", "R", province, second)))
+
+    landing = Landing(tmp_path, "province_lines")
+    landing.add(report(5, 11, "first"), report(4, 12, "behind"), report(10, 31, "next"))
+    landing.run(spark, start)
+    rejects = spark.read.parquet(f"{landing.output}/rejects")
+    assert_rows(rejects.selectExpr("reason", "raw_line LIKE '%behind%'"), [("out_of_order", True)])
+    written = spark.read.parquet(f"{landing.output}/result").where("province != 'next'")
+    assert_rows(written.select("province"), [("first",)])
+
+
+def test_batch_health_counts_a_line_out_of_order_in_its_own_batch(spark, tmp_path):
+    landing = Landing(tmp_path, "state_lines")
+    landing.add(received((0, "a"), (2, "b")), received((0, "c"), (1, "a")), received((3, "c")))
+    landing.run(spark, states.start_batch_health)
+    health = sorted(states.read_health(spark, landing.output).collect())
+    counts = [(row.line_count, row.replayed_lines) for row in health]
+    assert counts == [(2, 0), (1, 1), (1, 0), (1, 1)]
+
+
+def test_every_closed_day_is_in_the_result_when_the_input_ends(spark, sample_dir, tmp_path):
+    source, output, files = table_source(sample_dir, "province_lines"), str(tmp_path), []
+    for _ in range(2):
+        cutoff.start_closing_peaks(spark, source, output, once=True).wait()
+        files.append(set(tmp_path.glob("result/*/part-*")))
+    assert files[0] == files[1]
+    closed = f"""
+        SELECT day, region, province, total FROM ({cutoff_sql.PROVINCE_PEAK_LATE_CUTOFF})
+        WHERE closed AND total IS NOT NULL"""
+    assert_matches_sql(spark.read.parquet(f"{output}/result").drop("commit"), sample_dir, closed)
+
+
+def test_a_day_written_when_the_input_fell_idle_is_never_changed(spark, tmp_path):
+    def report(second, day, province, total):
+        return second, province_line(f"2020-03-{day:02}", "R", province, total)
+
     landing = Landing(tmp_path, "province_lines")
-    landing.add(received((5, line)), received((4, line)))
-    with pytest.raises(StreamingQueryException, match="out of the order"):
-        landing.run(spark, start)
+    landing.add(received(report(0, 1, "first", 1), report(0, 9, "closes day 1", 1)))
+    job = cutoff.start_closing_peaks(spark, landing.source, landing.output, seconds=1)
+    waiting, deadline = Thread(target=job.wait), time.monotonic() + 120
+    waiting.start()
+    while not any(tmp_path.glob("output/result/*end/_SUCCESS")) and time.monotonic() < deadline:
+        time.sleep(0.2)
+    job.stop()
+    waiting.join()
+    landing.add(received(report(0.5, 1, "same batch", 2)))
+    landing.run(spark, cutoff.start_closing_peaks, seconds=1)
+
+    assert_rows(spark.read.parquet(f"{landing.output}/result").select("province"), [("first",)])
+    assert_rows(spark.read.parquet(f"{landing.output}/late").select("province"), [("same batch",)])
 
 
 def test_a_restart_with_parameters_that_do_not_fit_the_state_is_refused(spark, tmp_path):
