@@ -52,6 +52,9 @@ def find_contamination(
     and the distinct ``item_ids`` that occur, as sorted strings. Null and empty texts have no words,
     so such documents are clean and such items hit nothing. An item without an id hits but is not
     listed. ``broadcast_bytes`` bounds the item text in one broadcast, and changes no result.
+
+    Texts of any length are read whole. Other columns and rows without an id are ignored, and an
+    empty table gives no rows.
     """
     if window_words < 1:
         raise ValueError("window_words must be at least 1.")

@@ -35,6 +35,9 @@ def find_exact_duplicates(
     texts form one group. A repeated row counts as a further copy, and just one row of a group is
     ``kept``. No hash decides equality, however long the texts are. ``ranges`` only shares out the
     work; by default it follows ``spark.sql.shuffle.partitions``.
+
+    Texts of any length are read whole. Other columns and rows without an id are ignored, and an
+    empty table gives no rows.
     """
     if keep not in ("smallest", "largest"):
         raise ValueError(f"keep must be 'smallest' or 'largest', not {keep!r}.")

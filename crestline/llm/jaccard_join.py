@@ -64,6 +64,9 @@ def find_near_duplicates(
     ``component_id``, the smallest id that it reaches by links. A text without words, or null, has
     an empty set and stays alone. A similarity of exactly ``threshold`` links. No link is lost to
     sampling or caps; ``shingles_per_task`` only bounds a task's memory.
+
+    Texts of any length are read whole. Other columns and rows without an id are ignored, and an
+    empty table gives no rows.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("threshold must be above 0 and at most 1, and shingle_words at least 1.")

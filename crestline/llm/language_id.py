@@ -67,6 +67,9 @@ def identify_languages(docs: DataFrame, samples: dict[str, bytes]) -> DataFrame:
     evidence, from 0 to 1) and its cross-entropy in ``bits_per_byte``. A text that is null or has no
     letter gets ``und``, 0 and null, as does every text if there are no samples. A tie goes to the
     language whose name sorts first.
+
+    Texts of any length are read whole. Other columns and rows without an id are ignored, and an
+    empty table gives no rows.
     """
     parsers = PerWorker(docs.sparkSession, _parsers, samples)
     texts = spread(texts_of(docs).withColumn("text", F.make_valid_utf8("text")))

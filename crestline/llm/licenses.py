@@ -31,6 +31,9 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     in the order of the text. A detection has ``start`` and exclusive ``end`` in words from 0, its
     ``rule`` as an index into ``rules``, that rule's ``label``, ``confidence`` and ``base``, and
     whether another detection has ``suppressed`` it. Null and empty texts have no words.
+
+    Texts of any length are read whole. Other columns and rows without an id are ignored, and an
+    empty table gives no rows.
     """
     table = [{"rule": at, "keyword": rule.keyword, **asdict(rule)} for at, rule in enumerate(rules)]
     signatures = F.broadcast(docs.sparkSession.createDataFrame(pa.Table.from_pylist(table)))

@@ -56,6 +56,9 @@ def classify_quality(
     Null and empty texts are scored like any other, and equal texts get equal scores. Labels that
     are null or name no document are ignored. Without both labels nothing can be learned: all
     documents tie, and documents that tie at the cut pass.
+
+    Texts of any length are read whole. Other columns and rows without an id are ignored, and an
+    empty table gives no rows.
     """
     features = store(text_features(docs))
     known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality").distinct()

@@ -52,6 +52,9 @@ def remove_repeated_passages(
     ``n_bytes``, the maximal removed ``spans`` (``start``, exclusive ``end``) and the bytes
     ``kept``, which may hold parts of characters. Null, empty and short texts lose nothing. A
     repeated row is a second occurrence of its text. ``block_bytes`` only bounds a task's memory.
+
+    Texts of any length are read whole. Other columns and rows without an id are ignored, and an
+    empty table gives no rows.
     """
     if not 2 <= min_bytes < 1 << (_POSITION_BITS - 1):
         raise ValueError(f"min_bytes must be from 2 to {(1 << (_POSITION_BITS - 1)) - 1}.")

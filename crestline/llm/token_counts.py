@@ -44,6 +44,9 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     The model gives the normalization, the pieces and their scores; only the submitting machine
     needs the file. Whatever its type, it is read as a unigram vocabulary. Returns one row per row:
     ``doc_id``, ``n_bytes`` and ``n_tokens``. A null or empty text has no tokens.
+
+    Texts of any length are read whole. Other columns and rows without an id are ignored, and an
+    empty table gives no rows.
     """
     model = PerWorker(docs.sparkSession, _load, Path(model_path).read_bytes())
     texts = spread(texts_of(docs).withColumn("text", F.make_valid_utf8("text")))

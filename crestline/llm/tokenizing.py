@@ -80,6 +80,9 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, *, capacity: int, end_id: i
     needs it. Returns one row per piece: ``doc_id``, ``piece`` from 0, ``start`` (the document's
     tokens before it), ``length``, and ``ids`` as little-endian unsigned 32-bit numbers. A null or
     empty text gives one piece that holds ``end_id``. A repeated row gives its pieces again.
+
+    Texts of any length are read whole. Other columns and rows without an id are ignored, and an
+    empty table gives no rows.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1.")
