@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
+from crestline.functions.text import lower_case
 from crestline.operators.skew import BROADCAST_BYTES
 from crestline.session import default_settings
 from crestline.storage import materialize
@@ -30,7 +31,7 @@ def lower_ascii(text: Column) -> Column:
     """
     other_capital = r"[^\x00-\xBF\xDF-\xFF]"
     exactly = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(text.rlike(other_capital), exactly).otherwise(F.lower(text))
+    return F.when(text.rlike(other_capital), exactly).otherwise(lower_case(text))
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -7,11 +7,11 @@ two rules: one that overlaps a detection of higher priority goes, and so does on
 another of its own priority. Of two with the same words and priority, the earlier rule stays.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import asdict
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crestline.llm.corpus import lower_ascii, spread, texts_of
@@ -21,6 +21,10 @@ from crestline.llm.license_rules import RULES, Rule
 SIGNATURE_WORDS = 32
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_RULE_FIELDS = (
+    "rule int, keyword string, label string, pattern string, priority int, confidence double,"
+    " base boolean"
+)
 
 
 def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -35,8 +39,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     Texts of any length are read whole. Other columns and rows without an id are ignored, and an
     empty table gives no rows.
     """
-    table = [{"rule": at, "keyword": rule.keyword, **asdict(rule)} for at, rule in enumerate(rules)]
-    signatures = F.broadcast(docs.sparkSession.createDataFrame(pa.Table.from_pylist(table)))
+    signatures = F.broadcast(_rule_table(docs.sparkSession, rules))
     match = F.regexp_substr("context", F.concat(F.lit("^(?:"), "pattern", F.lit(")(?![^ ])")))
     matches = (
         _keyword_places(docs, sorted({rule.keyword for rule in rules}))
@@ -56,6 +59,12 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     )
 
 
+def _rule_table(spark: SparkSession, rules: Sequence[Rule]) -> DataFrame:
+    rows = [{"rule": at, "keyword": rule.keyword, **asdict(rule)} for at, rule in enumerate(rules)]
+    listed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{_RULE_FIELDS}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(listed))
+
+
 def _keyword_places(docs: DataFrame, keywords: list[str]) -> DataFrame:
     """A row for each keyword with the words from there on, and one without for each document."""
 
