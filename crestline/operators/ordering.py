@@ -36,6 +36,11 @@ def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame
     return ranges.withColumn(name, start + F.col(name)).drop("_range")
 
 
+def fits_one_task(count: int) -> bool:
+    """Whether so many short rows are no more than one range of a sort."""
+    return count <= ROWS_PER_TASK
+
+
 def with_predecessor(
     rows: DataFrame, order: Sequence[str], name: str, count: int | None = None
 ) -> DataFrame:
@@ -45,7 +50,7 @@ def with_predecessor(
     rows are materialized and their measured ``count`` makes just one range, that range is sorted as
     is.
     """
-    if count is not None and count <= ROWS_PER_TASK:
+    if count is not None and fits_one_task(count):
         one_range = Window.partitionBy(F.spark_partition_id()).orderBy(*order)
         return rows.coalesce(1).withColumn(name, F.lag(F.struct(*rows.columns)).over(one_range))
     numbered = with_position(rows, order, "_position")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from crestline.concurrency import meanwhile
 from crestline.functions.dates import slot_number
-from crestline.operators.ordering import ROWS_PER_TASK
+from crestline.operators.ordering import fits_one_task
 from crestline.operators.peaks import sum_per_group
 from crestline.operators.rejects import REJECT, separate
 from crestline.plans.states import BATCH_SECONDS, monthly_sums, state_outlines, with_step_across
@@ -246,7 +246,7 @@ def _batch_sums(counts: DataFrame, *within: str) -> DataFrame:
 
 def _batch_increases(sums: Reduced) -> DataFrame:
     # A live batch is small, and shuffling it would take longer than its interval.
-    rows = sums.rows.coalesce(1) if sums.count <= ROWS_PER_TASK else sums.rows
+    rows = sums.rows.coalesce(1) if fits_one_task(sums.count) else sums.rows
     outlines = state_outlines(rows, "batch_start")
     return with_step_across(outlines, "batch_start", count=sums.count).select(
         "batch_start", "state", F.col("increase_across").alias("monthly_increase")

@@ -251,6 +251,15 @@ def test_independent_batches_take_their_lines_in_any_order(spark, odd_dir, tmp_p
     assert_matches_sql(job.read(spark, landing.output), odd_dir, job.sql)
 
 
+@pytest.mark.parametrize(
+    "report", [states.state_peak_increase_stream, states.running_state_increase]
+)
+def test_triggers_too_large_for_one_task_give_the_same_steps(spark, odd_dir, monkeypatch, report):
+    monkeypatch.setattr("crestline.operators.ordering.ROWS_PER_TASK", 3)
+    expected = getattr(states_sql, report.__name__.upper())
+    assert_matches_sql(report(spark, odd_dir), odd_dir, expected)
+
+
 def test_the_header_is_whatever_the_feeds_file_begins_with(spark, tmp_path):
     header, line = province_line("d", "R", "looks valid", 99), province_line("d", "R", "A", 1)
     file = write_lines(tmp_path / "feed.csv", [header, line, f"{header},,", feeds.PROVINCE_HEADER])
