@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from crestline.llm import queries, queries_sql
+from crestline.llm.__main__ import main
 from crestline.llm.corpus import join_side
 from tests.compare import assert_rows, physical_plan
 from tests.llm.corpora import edited, words
@@ -107,3 +108,10 @@ def test_a_side_is_broadcast_only_within_its_measured_limit(spark, many_partitio
     side = spark.range(100).withColumn("numbers", F.sequence(F.lit(1), F.lit(100)))
     for limit, strategy in ((10**6, "BroadcastHashJoin"), (10**4, "SortMergeJoin")):
         assert strategy in physical_plan(spark.range(10).join(join_side(side, limit), "id"))
+
+
+def test_the_command_line_writes_an_operators_result(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("crestline.llm.__main__.build_session", lambda name: spark)
+    data_dir = data_folder(spark, tmp_path, [(1, "MIT License", None, None, None)])
+    main(["licenses", "--data-dir", data_dir, "--output", str(tmp_path / "output")])
+    assert_rows(spark.read.parquet(str(tmp_path / "output")).select("labels"), [("mit",)])
