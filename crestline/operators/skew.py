@@ -19,10 +19,14 @@ def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFra
     Pass stored or materialized rows. They are then cheap to measure, and beyond the limit they
     enter a plain shuffle join, whose hot partitions adaptive execution splits.
     """
+    return F.broadcast(rows) if rows.agg(total_bytes(rows)).first()[0] <= limit else rows
+
+
+def total_bytes(rows: DataFrame) -> Column:
+    """An aggregate: about how much memory flat ``rows`` take."""
     texts = [null_to_zero(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
     row_bytes = sum(texts, start=F.lit(_BYTES_PER_VALUE * len(rows.columns)).cast("bigint"))
-    size = rows.agg(null_to_zero(F.sum(row_bytes))).first()[0]
-    return F.broadcast(rows) if size <= limit else rows
+    return null_to_zero(F.sum(row_bytes))
 
 
 def with_group_total(

@@ -7,7 +7,7 @@ from crestline.concurrency import meanwhile
 from crestline.sinks.documents import write_partitions
 from crestline.sinks.keyed_table import KeyedTable
 from crestline.sinks.output import Output
-from crestline.storage import materialize
+from crestline.storage import materialize_measuring
 
 BUCKETS = 4
 
@@ -33,8 +33,9 @@ class CurrentDocuments:
 
     def put(self, changed: DataFrame, commit: int) -> None:
         """Insert or replace the documents ``changed``, of which a key has at most one."""
-        changed = materialize(changed.select(self._bucket, "*"))
-        neighbours = self._table.lookup(changed.select("bucket"), commit)
+        placed = changed.select(self._bucket, "*")
+        changed, seen = materialize_measuring(placed, buckets=F.collect_set("bucket"))
+        neighbours = self._table.read(before=commit).where(F.col("bucket").isin(seen["buckets"]))
         same_key = neighbours[self._key].eqNullSafe(changed[self._key])
         whole = neighbours.join(changed, same_key, "anti").unionByName(changed)
         with meanwhile(self._table.upsert, changed, commit):

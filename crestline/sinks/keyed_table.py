@@ -9,9 +9,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crestline.operators.skew import broadcast_if_small
+from crestline.operators.skew import BROADCAST_BYTES, total_bytes
 from crestline.sinks.output import no_rows
-from crestline.storage import finished_folders, hadoop_path, materialize
+from crestline.storage import finished_folders, hadoop_path, materialize_measuring
 
 MERGE_EVERY = 16
 READER_GRACE_SECONDS = 600
@@ -88,13 +88,14 @@ class KeyedTable:
         folders = self._live_folders(before)
         if not folders:
             return self._empty
-        wanted = materialize(wanted.distinct())
         first, kind = F.col(self._keys[0]), wanted.schema[self._keys[0]].dataType
-        low, high = wanted.agg(F.min(first).cast("string"), F.max(first).cast("string")).first()
-        in_range = first.between(F.lit(low).cast(kind), F.lit(high).cast(kind)) | first.isNull()
+        ends = {"low": F.min(first).cast("string"), "high": F.max(first).cast("string")}
+        wanted, seen = materialize_measuring(wanted.distinct(), size=total_bytes(wanted), **ends)
+        in_range = first.between(*(F.lit(seen[end]).cast(kind) for end in ends)) | first.isNull()
         stored = self._load(folders).where(in_range)
         same_key = reduce(and_, (stored[key].eqNullSafe(wanted[key]) for key in wanted.columns))
-        return self._current(stored.join(broadcast_if_small(wanted), same_key, "semi"), folders)
+        side = F.broadcast(wanted) if seen["size"] <= BROADCAST_BYTES else wanted
+        return self._current(stored.join(side, same_key, "semi"), folders)
 
     def upsert(self, rows: DataFrame, commit: int) -> None:
         """Insert or update ``rows``, which must already be merged among themselves."""

@@ -43,7 +43,7 @@ class Reduced(NamedTuple):
     """A trigger's materialized reduction, with what was measured on the way.
 
     Attributes:
-        rows: Rows with ``batch_start`` and ``REJECT``.
+        rows: Rows with ``batch_start`` and, if the job sets lines aside, ``REJECT``.
         count: Their number.
         batches: The seconds since 1970 at which their batches start; the clock bounds this list.
         rejects: The unusable lines among them, or None if there are none.
@@ -62,8 +62,8 @@ class Reduced(NamedTuple):
         rows, seen = materialize_measuring(
             rows, count=F.count("*"), batches=F.collect_set(_second()), bad=F.count_if(is_bad)
         )
-        rejects = separate(rows).rejects if seen.get("bad") else None
-        return cls(rows, seen.get("count", 0), seen.get("batches", []), rejects)
+        rejects = separate(rows).rejects if seen["bad"] else None
+        return cls(rows, seen["count"], seen["batches"], rejects)
 
 
 class BatchParts:

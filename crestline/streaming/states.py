@@ -128,7 +128,7 @@ def start_running_increases(
             touched = state_outlines(_overlaid(stored, changed, "state", "month"))
             everyone = _overlaid(outlines.read(before=commit), touched, "state")
             everyone, seen = materialize_measuring(everyone, count=F.count("*"))
-            stepped = with_step_across(everyone, count=seen.get("count"))
+            stepped = with_step_across(everyone, count=seen["count"])
             with meanwhile(outlines.upsert, everyone.where("is_new"), commit):
                 affected = stepped.where("is_new OR before.is_new")
                 columns = ["state", "month", "monthly_increase", "increase_across"]

@@ -305,7 +305,12 @@ def test_the_pace_report_has_every_batch_with_documents(spark, sample_dir):
 
 
 @pytest.mark.parametrize(
-    ("start", "most_jobs"), [(states.start_state_increases, 5), (states.start_batch_health, 6)]
+    ("start", "most_jobs"),
+    [
+        (states.start_state_increases, 5),
+        (states.start_batch_health, 6),
+        (states.start_running_increases, 20),
+    ],
 )
 def test_a_trigger_costs_a_few_jobs_however_many_came_before(spark, tmp_path, start, most_jobs):
     landing = Landing(tmp_path, "state_lines")
