@@ -6,24 +6,29 @@ agree on a whole block (Manku et al., 2007), so they meet in that block's *bucke
 bucket are linked if their edit similarity is high enough, and each connected group keeps its first
 line.
 
-A bucket is not expanded into all its pairs. Its lines are first compared with two of them, which
-connects a large family of variants in linear time. Only lines that are then still in different
-groups are compared with each other, so no link that matters is missed.
+A bucket is not expanded into all its pairs. Its lines are first compared with two of them, the
+leaders, which connects a large family of variants in linear time. Only the lines that the better
+leader leaves over are then compared with the rest, so no link that matters is missed.
 """
 
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crestline.functions.text import lower_case
 from crestline.llm.corpus import join_side, spread, store, texts_of
 from crestline.operators.components import component_roots
+from crestline.operators.projection import compute_once
 
 # Four counters of 16 bits share one number, so that a word costs an addition per four bits. A line
 # with more distinct words than they can count has one SimHash for each stretch of so many.
 _WORDS_PER_HASH = (1 << 14) - 1
 _COUNTER_ONES = 0x0001_0001_0001_0001
 
+_PIECE_CHARACTERS = (256, 2048)
+
 
 def remove_repeated_lines(
     docs: DataFrame, *, min_similarity: float = 0.8, blocks: int = 4
@@ -35,6 +40,9 @@ def remove_repeated_lines(
     most ``1 - min_similarity`` of the longer one. Returns one row per row: ``doc_id``, the
     remaining ``text``, ``n_lines`` and ``n_removed``. Lines without letters or digits always stay,
     so a null or empty text gives one empty line. Repeated rows get the same result.
+
+    Texts of any length are read whole. Other columns and rows without an id are ignored, and an
+    empty table gives no rows.
     """
     if not 0 < min_similarity <= 1 or blocks < 1:
         raise ValueError("min_similarity must be above 0 and at most 1, and blocks at least 1.")
@@ -60,7 +68,7 @@ def remove_repeated_lines(
 
 def normalize_line(line: Column) -> Column:
     """Lower case, with one space for each run of anything but letters, marks and digits."""
-    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{M}\p{N}]+", " "))
+    return F.trim(F.regexp_replace(lower_case(line), r"[^\p{L}\p{M}\p{N}]+", " "))
 
 
 def simhashes(lines: DataFrame, blocks: int) -> DataFrame:
@@ -120,14 +128,14 @@ def _variants(hashed: DataFrame, lines: DataFrame, min_similarity: float) -> Dat
     entries = hashed.select(_place().alias("node"), F.explode("buckets").alias("bucket"))
     shared = store(entries.groupBy("bucket").count().where(F.col("count") > 1).select("bucket"))
     members = store(entries.join(join_side(shared), "bucket", "left_semi"))
-    texts = store(_texts_at(members.select("node.*").distinct(), lines))
+    texts = store(_texts_at(members.select("node.*"), lines))
 
-    links = store(_verified(_pairs_with_leaders(members), texts, min_similarity))
-    roots = component_roots(links)
-    late = store(_verified(_pairs_across_groups(members, roots), texts, min_similarity))
-    if not late.isEmpty():
-        roots = component_roots(late.union(roots))
-    return roots.select("node.*")
+    ends = F.array(F.min("node"), F.max("node")).alias("leaders")
+    members = store(members.join(store(members.groupBy("bucket").agg(ends)), "bucket"))
+    with_leaders = members.select("bucket", "node", F.explode("leaders").alias("other"))
+    links = store(_verified(with_leaders, texts, min_similarity))
+    late = _verified(_pairs_left_over(members, with_leaders, links), texts, min_similarity)
+    return component_roots(links.union(late)).select("node.*")
 
 
 def _place() -> Column:
@@ -135,7 +143,7 @@ def _place() -> Column:
 
 
 def _texts_at(places: DataFrame, lines: DataFrame) -> DataFrame:
-    wanted = store(places.groupBy("doc_id").agg(F.collect_list("line_no").alias("numbers")))
+    wanted = store(places.groupBy("doc_id").agg(F.collect_set("line_no").alias("numbers")))
     picked = F.transform(
         "numbers", lambda n: F.struct(n.alias("line_no"), F.get("lines", n).alias("line"))
     )
@@ -147,38 +155,20 @@ def _texts_at(places: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_with_leaders(members: DataFrame) -> DataFrame:
-    """Each line with the first and the last line of each of its buckets."""
-    leaders = members.groupBy("bucket").agg(F.array(F.min("node"), F.max("node")).alias("leaders"))
-    led = members.join(store(leaders), "bucket")
-    return led.select("node", F.explode("leaders").alias("other"))
-
-
-def _pairs_across_groups(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The pairs of a bucket that are in different groups and of which neither is a leader.
-
-    The group with most lines in a bucket does not look for partners there; it is only found.
-    """
-    ends = members.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last"))
-    inner = store(
-        members.join(store(ends), "bucket")
-        .where((F.col("node") > F.col("first")) & (F.col("node") < F.col("last")))
-        .join(roots, "node", "left")
-        .select("bucket", "node", F.coalesce("root", "node").alias("root"))
-    )
-    largest_first = Window.partitionBy("bucket").orderBy(F.desc("count"), "root")
-    largest = (
-        inner.groupBy("bucket", "root")
+def _pairs_left_over(members: DataFrame, with_leaders: DataFrame, links: DataFrame) -> DataFrame:
+    """The untried pairs of each bucket, but for those among the followers of its better leader."""
+    both_ways = links.union(links.select("other", "node"))
+    followers = store(with_leaders.join(both_ways, ["node", "other"], "left_semi"))
+    better = (
+        followers.groupBy("bucket", "other")
         .count()
-        .withColumn("rank", F.row_number().over(largest_first))
-        .where(F.col("rank") == 1)
-    )
-    seekers = store(inner.join(store(largest), ["bucket", "root"], "left_anti"))
-    return (
-        seekers.join(inner.toDF("bucket", "other", "other_root"), "bucket")
-        .where(F.col("root") != F.col("other_root"))
-        .select("node", "other")
+        .groupBy("bucket")
+        .agg(F.max(F.struct("count", "other"))["other"].alias("other"))
     )
+    connected = followers.join(store(better), ["bucket", "other"], "left_semi")
+    inner = members.where(~F.array_contains("leaders", F.col("node"))).select("bucket", "node")
+    left_over = store(inner.join(connected, ["bucket", "node"], "left_anti"))
+    return left_over.join(inner.toDF("bucket", "other"), "bucket")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
@@ -186,13 +176,34 @@ def _verified(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> Data
     ordered = pairs.where(F.col("node") != F.col("other")).select(
         F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
     )
-    longer = F.greatest(F.length("line"), F.length("other_line"))
-    allowed = F.floor(longer * (1 - min_similarity) + 1e-9).cast("int")
+    compared = compute_once(
+        ordered.distinct().join(texts, "node").join(texts.toDF("other", "other_line"), "other"),
+        size=F.length("line").cast("bigint"),
+        other_size=F.length("other_line").cast("bigint"),
+    )
+    longer, allowed = F.greatest("size", "other_size"), F.col("allowed")
+    shortcuts = ((longer > size) & (_edits_by_piece(size) <= allowed) for size in _PIECE_CHARACTERS)
+    is_close = reduce(or_, [*shortcuts, F.expr("levenshtein(line, other_line, allowed) >= 0")])
     return (
-        ordered.distinct()
-        .join(texts, "node")
-        .join(texts.toDF("other", "other_line"), "other")
-        .withColumn("allowed", allowed)
-        .where(F.expr("levenshtein(line, other_line, allowed) >= 0"))
+        compared.withColumn("allowed", F.floor(longer * (1 - min_similarity) + 1e-9).cast("int"))
+        .where((F.abs(F.col("size") - F.col("other_size")) <= allowed) & is_close)
         .select("node", "other")
     )
+
+
+def _edits_by_piece(characters: int) -> Column:
+    """An upper bound on the edit distance, from cutting both lines into equally many pieces.
+
+    It takes linear time, where the distance itself takes quadratic, and is tight for near copies.
+    """
+    pieces = F.ceil(F.greatest("size", "other_size") / characters)
+
+    def piece(line: str, size: str, number: Column) -> Column:
+        start, end = (F.floor(F.col(size) * at / pieces) for at in (number - 1, number))
+        return F.substr(line, (start + 1).cast("int"), (end - start).cast("int"))
+
+    def add(edits: Column, number: Column) -> Column:
+        own, other = piece("line", "size", number), piece("other_line", "other_size", number)
+        return edits + F.levenshtein(own, other)
+
+    return F.aggregate(F.sequence(F.lit(1), pieces), F.lit(0), add)
