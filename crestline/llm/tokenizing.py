@@ -33,6 +33,7 @@ REMEMBERED_WORDS = 600_000
 
 _ID = np.dtype("<u4")
 _WORDS_PER_CALL = 256
+_MARKER = b" \x01 "
 
 # Steps of a tokenizer that never look across white space, and those that also drop it.
 _LOCAL_STEPS = {"NFC", "NFD", "Lowercase", "StripAccents", "Punctuation", "Digits"}
@@ -118,12 +119,12 @@ class _Encoder:
         self._tokenizer.no_padding()
         self._by_word = _words_are_independent(json.loads(definition))
         self._memory = WordMemory(self._encode_words)
+        (self._marker,) = self._encode_whole([_MARKER.decode()])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts``, and the bounds of each text in them."""
         if not self._by_word:
-            encoded = self._tokenizer.encode_batch_fast(values_of(texts), add_special_tokens=False)
-            ids = [np.array(each.ids, _ID) for each in encoded]
+            ids = self._encode_whole(values_of(texts))
             return np.concatenate(ids), bounds_of(np.fromiter(map(len, ids), np.int64))
         words = Words.split(texts, WHITE_SPACE, lower=False)
         vocabulary, indices = distinct_values(words.values)
@@ -132,14 +133,20 @@ class _Encoder:
         return data.view(_ID), bounds[words.bounds] // _ID.itemsize
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        encoded = []
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = [word.decode() for word in words[first : first + _WORDS_PER_CALL]]
-            result = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            data = np.array(result.ids, _ID).tobytes()
-            bounds = _ID.itemsize * np.searchsorted(result.word_ids, np.arange(len(some) + 1))
-            encoded += [data[a:b] for a, b in pairwise(bounds.tolist())]
-        return encoded
+        calls = (words[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL))
+        return [ids for some in calls for ids in self._encode_joined(some)]
+
+    def _encode_joined(self, words: list[bytes]) -> list[bytes]:
+        """Encode ``words`` as one text with a marker after each, unless they hold its id too."""
+        (ids,) = self._encode_whole([_MARKER.join([*words, b""]).decode()])
+        markers = np.flatnonzero(np.isin(ids, self._marker)).tolist()
+        if len(self._marker) != 1 or len(markers) != len(words):
+            return [own.tobytes() for own in self._encode_whole([word.decode() for word in words])]
+        return [ids[before + 1 : end].tobytes() for before, end in pairwise([-1, *markers])]
+
+    def _encode_whole(self, texts: list[str]) -> list[np.ndarray]:
+        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(each.ids, _ID) for each in encoded]
 
 
 def _words_are_independent(definition: dict) -> bool:

@@ -69,7 +69,8 @@ def test_the_plan_for_a_trillion_pieces_stays_small():
 
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER, "byte_bpe_50k.json"])
 def test_sequences_hold_every_token_of_odd_texts(spark, name):
-    texts = [*ODD_TEXTS, "a " * 15, "a " * 16, "Lengthy" * 3000, "many words, " * 5000]
+    texts = [*ODD_TEXTS, "a\x01 \x01 b", "a " * 15, "a " * 16]
+    texts += ["Lengthy" * 3000, "many words, " * 5000]
     rows = [*enumerate(texts), (0, texts[0])]
     pieces = cut_pieces(documents(spark, rows), tokenizer_file(name), capacity=16, end_id=0)
     packed = pack_pieces(pieces.selectExpr("*", "'taken' AS offset"), capacity=16)
