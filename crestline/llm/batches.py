@@ -59,6 +59,7 @@ def map_texts(
             lengths = pc.binary_length(batch["text"]).to_numpy()
             for first, end in pairwise(run_bounds(bounds_of(lengths)[:-1] // slice_bytes)):
                 yield pa.record_batch(work(batch.slice(first, end - first)))
+        pa.default_memory_pool().release_unused()
 
     _share_library(rows.sparkSession)
     return rows.mapInArrow(run, schema)

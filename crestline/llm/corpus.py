@@ -11,7 +11,11 @@ from crestline.operators.skew import BROADCAST_BYTES
 from crestline.session import default_settings
 from crestline.storage import materialize
 
-_DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STORE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Batches for Python lie outside the heap, twice, and the default is 10,000 whole texts.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 _SMALL_BYTES_PER_CORE = 4 * 1024 * 1024
 
 
@@ -43,7 +47,7 @@ def spread(rows: DataFrame) -> DataFrame:
 
 def store(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` in the shared folder and free the shuffles that led to them."""
-    with default_settings(rows.sparkSession, _DROP_FINISHED_SHUFFLES):
+    with default_settings(rows.sparkSession, _STORE_SETTINGS):
         return materialize(rows.select("*"))
 
 

@@ -23,15 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from crestline.llm.batches import (
-    PerWorker,
-    bounds_of,
-    cut_bytes,
-    distinct_values,
-    flat_bytes,
-    map_texts,
-    values_of,
-)
+from crestline.llm.batches import PerWorker, bounds_of, cut_bytes, flat_bytes, map_texts, values_of
 from crestline.llm.corpus import spread, texts_of
 from crestline.llm.tokenizing import WordMemory
 
@@ -70,7 +62,9 @@ class UnigramCounter:
             data = np.frombuffer(piece.encode(), np.uint8)
             self._bound[data[:-1], data[1:]] = True
         self._matcher.make_automaton()
-        self._memory = WordMemory(lambda parts: [self._search(part.decode()) for part in parts])
+        self._memory = WordMemory(
+            lambda parts: [self._search(part.decode()) for part in parts], pa.int64()
+        )
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
@@ -79,8 +73,7 @@ class UnigramCounter:
         is_cut[1:-1] = ~self._bound.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-        parts, indices = distinct_values(cut_bytes(data, cuts))
-        found = np.array(self._memory.answers(parts), np.int64)[indices]
+        found = self._memory.answers(cut_bytes(data, cuts)).to_numpy()
 
         # A run of unknown characters that goes on across a cut is still one token.
         bounds = np.searchsorted(cuts, text_bounds)

@@ -4,12 +4,12 @@ import json
 import os
 from collections.abc import Callable
 from functools import partial
-from itertools import islice, pairwise
+from itertools import pairwise
 from pathlib import Path
-from typing import Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -20,7 +20,6 @@ from crestline.llm.batches import (
     Words,
     bounds_of,
     cut_bytes,
-    distinct_values,
     flat_bytes,
     map_texts,
     ranges,
@@ -32,6 +31,7 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 REMEMBERED_WORDS = 600_000
 
 _ID = np.dtype("<u4")
+_LONGEST_REMEMBERED = 32
 _WORDS_PER_CALL = 256
 _MARKER = b" \x01 "
 
@@ -40,8 +40,6 @@ _LOCAL_STEPS = {"NFC", "NFD", "Lowercase", "StripAccents", "Punctuation", "Digit
 _SPACE_DROPPING_STEPS = {"Whitespace", "WhitespaceSplit", "BertPreTokenizer"}
 _SPACE_DROPPING_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
-Answer = TypeVar("Answer")
-
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer's file in ``folder``, by default the one in ``TOKENIZER_DIR``."""
@@ -51,27 +49,37 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return str(Path(folder, name))
 
 
-class WordMemory(Generic[Answer]):
-    """A bounded memory of what ``compute`` answered for lists of words.
+class WordMemory:
+    """A bounded memory of the answers, of the type ``kind``, that ``compute`` gave for words.
 
-    When it is full, the newer half goes: frequent words are met early, so they are in the older.
+    It is an Arrow table, which takes a fifth of the room of a dictionary. When it is full, the
+    newer half goes: frequent words are met early, so they are in the older.
     """
 
-    def __init__(self, compute: Callable[[list], list[Answer]], size: int = REMEMBERED_WORDS):
-        self._compute, self._size = compute, size
-        self._known: dict[bytes, Answer] = {}
+    def __init__(
+        self, compute: Callable[[list], list], kind: pa.DataType, size: int = REMEMBERED_WORDS
+    ) -> None:
+        self._compute, self._kind, self._size = compute, kind, size
+        self._known = self._computed(pa.array([], pa.binary()))
+
+    def answers(self, words: pa.Array) -> pa.Array:
+        """The answer for each of ``words``."""
+        encoded = words.dictionary_encode()
+        distinct = encoded.dictionary
+        met = self._known.filter(pc.is_in(self._known["word"], distinct))
+        new = self._computed(distinct.filter(pc.invert(pc.is_in(distinct, met["word"]))))
+
+        kept = self._known[: self._size // 2] if len(self._known) > self._size else self._known
+        short = new.filter(pc.less_equal(pc.binary_length(new["word"]), _LONGEST_REMEMBERED))
+        self._known = pa.concat_tables([kept, short]) if len(short) else kept
+
+        both = pa.concat_tables([met, new])
+        answers = both["answer"].combine_chunks().take(pc.index_in(distinct, both["word"]))
+        return answers.take(encoded.indices)
 
-    def answers(self, words: list[bytes]) -> list[Answer]:
-        """The answer for each of the distinct ``words``."""
-        if len(self._known) > self._size:
-            self._known = dict(islice(self._known.items(), self._size // 2))
-        answers = list(map(self._known.get, words))
-        unknown = [index for index, answer in enumerate(answers) if answer is None]
-        for index, answer in zip(unknown, self._compute([words[i] for i in unknown]), strict=True):
-            answers[index] = answer
-            if len(words[index]) <= 32:
-                self._known[words[index]] = answer
-        return answers
+    def _computed(self, words: pa.Array) -> pa.Table:
+        answers = pa.array(self._compute(values_of(words)), self._kind)
+        return pa.table({"word": words, "answer": answers})
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, *, capacity: int, end_id: int) -> DataFrame:
@@ -118,7 +126,7 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _words_are_independent(json.loads(definition))
-        self._memory = WordMemory(self._encode_words)
+        self._memory = WordMemory(self._encode_words, pa.large_binary())
         (self._marker,) = self._encode_whole([_MARKER.decode()])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -127,9 +135,7 @@ class _Encoder:
             ids = self._encode_whole(values_of(texts))
             return np.concatenate(ids), bounds_of(np.fromiter(map(len, ids), np.int64))
         words = Words.split(texts, WHITE_SPACE, lower=False)
-        vocabulary, indices = distinct_values(words.values)
-        encoded = pa.array(self._memory.answers(vocabulary), pa.large_binary())
-        data, bounds = flat_bytes(encoded.take(indices))
+        data, bounds = flat_bytes(self._memory.answers(words.values))
         return data.view(_ID), bounds[words.bounds] // _ID.itemsize
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:

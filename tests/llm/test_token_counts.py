@@ -67,6 +67,7 @@ def test_ties_and_unknown_characters_follow_the_tokenizer(scores, texts, byte_fa
 
 
 def test_a_full_memory_forgets_but_stays_right():
-    memory = WordMemory(lambda words: [len(word) for word in words], size=4)
+    memory = WordMemory(lambda words: [len(word) for word in words], pa.int64(), size=4)
     for size in (*range(12), 40):
-        assert memory.answers([b"a" * size, b"a" * (size + 1)]) == [size, size + 1]
+        sizes = [size + 1, size, 1, size]
+        assert memory.answers(pa.array(b"a" * each for each in sizes)).to_pylist() == sizes
