@@ -44,6 +44,8 @@ SHINGLES_PER_TASK = 1_000_000
 _PIVOTS_ACROSS_TASKS = 4
 _PARTS_ACROSS_TASKS = 2
 
+_LINKS_PER_TASK = 100_000
+
 _SETS = "doc_id bigint, n_shingles bigint, shingles array<bigint>"
 _LINKS = "node bigint, other bigint"
 _MEMBERS = "region string, connected boolean, doc_id bigint, guest boolean, shingles array<bigint>"
@@ -175,7 +177,7 @@ def _islands(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .where(_may_lack(F.col("rarer"), threshold))
         .select(F.col("doc_id").alias("node"), F.col("first_owner").alias("other"))
     )
-    roots = component_roots(ties)
+    roots = component_roots(_contracted(store(ties)))
     islanders = roots.union(roots.select("root", "root").distinct()).toDF("doc_id", "root")
     return sets.join(islanders, "doc_id").select(
         F.col("root").cast("string").alias("region"),
@@ -186,6 +188,13 @@ def _islands(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
+def _contracted(links: DataFrame) -> DataFrame:
+    """Turn bounded groups of ``links`` into stars, which saves passes over all of them."""
+    groups = links.count() // _LINKS_PER_TASK + 1
+    grouped = links.withColumn("group", F.pmod(F.xxhash64("node"), F.lit(groups)))
+    return map_groups(grouped, ["group"], _contract_group, _LINKS)
+
+
 def _join_regions(members: DataFrame, threshold: Fraction, capacity: int) -> DataFrame:
     """Cut regions until their residents fit into a task, and join them there."""
     links = []
@@ -284,6 +293,10 @@ def _cut_slice(rows: pa.Table, threshold: Fraction) -> pa.Table:
     return pa.concat_tables(tables, promote_options="default")
 
 
+def _contract_group(links: pa.Table) -> pa.Table:
+    return _stars(np.column_stack([links["node"].to_numpy(), links["other"].to_numpy()]))
+
+
 def _stars(links: np.ndarray) -> pa.Table:
     """Replace ``links`` by one from each document to the smallest that it reaches through them."""
     parent: dict[int, int] = {}

@@ -65,7 +65,8 @@ def test_components_are_those_of_all_pairs(spark, width, threshold):
     assert_rows(found, all_pairs_result(texts, width, Fraction(threshold)))
 
 
-def test_regions_too_large_for_a_task_are_cut_without_losing_a_link(spark):
+def test_regions_too_large_for_a_task_are_cut_without_losing_a_link(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_LINKS_PER_TASK", 50)
     texts = tangled_corpus(seed=7)
     with patch.object(jaccard_join, "_cut", wraps=jaccard_join._cut) as cut:
         found = find_near_duplicates(documents(spark, texts.items()), shingles_per_task=400)
