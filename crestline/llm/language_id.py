@@ -40,8 +40,7 @@ def sample_languages(labelled: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> d
     by_language = Window.partitionBy("lang")
     starts = F.sequence(F.lit(1), F.length("text"), F.lit(_EXCERPT_BYTES))
     rows = (
-        labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .select("lang", F.xxhash64("doc_id").alias("lot"), F.col("text").cast("binary"))
+        _lowest_lots(labelled, 2 * excerpts + 64)
         .withColumn("drawn", F.row_number().over(by_language.orderBy("lot", "text")))
         .where(F.col("drawn") <= excerpts)
         .select("lang", "drawn", "text", F.explode(starts).alias("start"))
@@ -51,11 +50,8 @@ def sample_languages(labelled: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> d
         .where(F.col("rank") <= excerpts)
         .groupBy("lang")
         .agg(F.sort_array(F.collect_list("excerpt")).alias("excerpts"))
-        .limit(MOST_LANGUAGES + 1)
         .collect()
     )
-    if len(rows) > MOST_LANGUAGES:
-        raise ValueError(f"The column lang holds more than {MOST_LANGUAGES} languages.")
     texts = {row.lang: b" ".join(row.excerpts).decode(errors="ignore") for row in rows}
     return {lang: normalize(pa.array([texts[lang]]))[0].tobytes() for lang in sorted(texts)}
 
@@ -146,6 +142,17 @@ def count_phrases(data: np.ndarray, bounds: np.ndarray, parsers: list[CrossParse
     return np.column_stack([np.bincount(text, p.phrases(steps), len(lanes)) for p in parsers])
 
 
+def _lowest_lots(labelled: DataFrame, expected: int) -> DataFrame:
+    """About ``expected`` texts per language, picked in the scan so that none fills a task."""
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    counts = usable.groupBy("lang").count().limit(MOST_LANGUAGES + 1).collect()
+    if len(counts) > MOST_LANGUAGES:
+        raise ValueError(f"The column lang holds more than {MOST_LANGUAGES} languages.")
+    shares = (F.when(F.col("lang") == lang, expected / count) for lang, count in counts)
+    lots = usable.select("lang", F.xxhash64("doc_id").alias("lot"), F.col("text").cast("binary"))
+    return lots.where(F.col("lot") / 2.0**64 + 0.5 <= F.coalesce(*shares, F.lit(0.0)))
+
+
 def _suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
     """The moves of each state, by the online construction of Blumer et al. (1985)."""
     moves, links, lengths, last = [{}], [-1], [0], 0
