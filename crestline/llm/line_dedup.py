@@ -6,21 +6,25 @@ agree on a whole block (Manku et al., 2007), so they meet in that block's *bucke
 bucket are linked if their edit similarity is high enough, and each connected group keeps its first
 line.
 
-A bucket is not expanded into all its pairs. Its lines are first compared with two of them, the
-leaders, which connects a large family of variants in linear time. Only the lines that the better
-leader leaves over are then compared with the rest, so no link that matters is missed.
+A bucket is not expanded into all its pairs, but peeled in passes. Each pass draws a few *leaders*
+and compares the other lines with them. Those that link with a leader are its *followers* and leave
+the bucket with it, so every family of variants costs linear time. A line meets the followers of a
+leader that it missed only if it ends up in another group, and if the triangle inequality allows a
+link. No link that would join two groups is lost.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crestline.functions.text import lower_case
 from crestline.llm.corpus import join_side, spread, store, texts_of
 from crestline.operators.components import component_roots
 from crestline.operators.projection import compute_once
+from crestline.operators.skew import SALTS
 
 # Four counters of 16 bits share one number, so that a word costs an addition per four bits. A line
 # with more distinct words than they can count has one SimHash for each stretch of so many.
@@ -29,6 +33,11 @@ _COUNTER_ONES = 0x0001_0001_0001_0001
 
 _PIECE_CHARACTERS = (256, 2048)
 
+# Leaders per bucket. Spark picks up to 1,000 rows of a group before it shuffles the group.
+_FIRST_LEADERS = 2
+_LEADER_GROWTH = 8
+_MOST_LEADERS = 512
+
 
 def remove_repeated_lines(
     docs: DataFrame, *, min_similarity: float = 0.8, blocks: int = 4
@@ -130,12 +139,11 @@ def _variants(hashed: DataFrame, lines: DataFrame, min_similarity: float) -> Dat
     members = store(entries.join(join_side(shared), "bucket", "left_semi"))
     texts = store(_texts_at(members.select("node.*"), lines))
 
-    ends = F.array(F.min("node"), F.max("node")).alias("leaders")
-    members = store(members.join(store(members.groupBy("bucket").agg(ends)), "bucket"))
-    with_leaders = members.select("bucket", "node", F.explode("leaders").alias("other"))
-    links = store(_verified(with_leaders, texts, min_similarity))
-    late = _verified(_pairs_left_over(members, with_leaders, links), texts, min_similarity)
-    return component_roots(links.union(late)).select("node.*")
+    passes = zip(*_peel(members, texts, min_similarity), strict=True)
+    links, tried = (reduce(DataFrame.union, parts) for parts in passes)
+    roots = component_roots(links)
+    merged_roots = component_roots(_bridges(tried, roots, texts, min_similarity))
+    return roots.union(merged_roots).select("node.*")
 
 
 def _place() -> Column:
@@ -155,24 +163,81 @@ def _texts_at(places: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_left_over(members: DataFrame, with_leaders: DataFrame, links: DataFrame) -> DataFrame:
-    """The untried pairs of each bucket, but for those among the followers of its better leader."""
-    both_ways = links.union(links.select("other", "node"))
-    followers = store(with_leaders.join(both_ways, ["node", "other"], "left_semi"))
-    better = (
-        followers.groupBy("bucket", "other")
-        .count()
-        .groupBy("bucket")
-        .agg(F.max(F.struct("count", "other"))["other"].alias("other"))
+def _peel(
+    members: DataFrame, texts: DataFrame, min_similarity: float
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Each pass's links, and for the lines that did not lead, their ``leader`` and ``missed``."""
+    rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.xxhash64("node"), "node"))
+    leader = F.min(F.when(F.col("linked"), F.col("other"))).alias("leader")
+    missed = F.collect_list(F.when(F.col("linked").isNull(), F.col("other"))).alias("missed")
+    count = _FIRST_LEADERS
+    while True:
+        drawn = members.withColumn("rank", rank).where(F.col("rank") <= count)
+        leaders = store(drawn.groupBy("bucket").agg(F.collect_list("node").alias("leaders")))
+        met = members.join(join_side(leaders), "bucket").withColumn("other", F.explode("leaders"))
+        links = store(_within(met, texts, _edits_of_link(min_similarity)))
+        tried = store(
+            met.where(~F.array_contains("leaders", F.col("node")))
+            .join(_both_ways(links).withColumn("linked", F.lit(True)), ["node", "other"], "left")
+            .groupBy("bucket", "node")
+            .agg(leader, missed)
+        )
+        yield links, tried
+        members = tried.where(F.col("leader").isNull()).select("bucket", "node")
+        if members.isEmpty():
+            return
+        count = min(count * _LEADER_GROWTH, _MOST_LEADERS)
+
+
+def _bridges(
+    tried: DataFrame, roots: DataFrame, texts: DataFrame, min_similarity: float
+) -> DataFrame:
+    """Pairs of ``roots`` whose groups are joined by a link to a follower."""
+    family = ["bucket", "other"]
+    followers = tried.where(F.col("leader").isNotNull()).select(
+        "bucket",
+        F.col("leader").alias("other"),
+        F.pmod(F.xxhash64("node"), F.lit(SALTS)).alias("salt"),
+        F.col("node").alias("follower"),
+    )
+    misses = tried.select("bucket", "node", F.explode("missed").alias("other"))
+    strangers = misses.join(followers.select(*family).distinct(), family, "left_semi")
+    apart = store(_with_roots(strangers, roots).where(F.col("node_root") != F.col("other_root")))
+    if apart.isEmpty():
+        return apart.select("node", "other")
+    near = store(_within(apart, texts, _edits_of_two_links(min_similarity)))
+    pairs = (
+        apart.join(_both_ways(near), ["node", "other"], "left_semi")
+        .join(followers.drop("follower").distinct(), family)
+        .join(followers, [*family, "salt"])
+        .select("node", F.col("follower").alias("other"))
     )
-    connected = followers.join(store(better), ["bucket", "other"], "left_semi")
-    inner = members.where(~F.array_contains("leaders", F.col("node"))).select("bucket", "node")
-    left_over = store(inner.join(connected, ["bucket", "node"], "left_anti"))
-    return left_over.join(inner.toDF("bucket", "other"), "bucket")
+    links = _within(pairs, texts, _edits_of_link(min_similarity))
+    return _with_roots(links, roots).select("node_root", "other_root").toDF("node", "other")
+
+
+def _both_ways(links: DataFrame) -> DataFrame:
+    return links.union(links.select("other", "node"))
+
+
+def _with_roots(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    for end in ("node", "other"):
+        pairs = pairs.join(roots.toDF(end, f"{end}_root"), end, "left")
+        pairs = pairs.withColumn(f"{end}_root", F.coalesce(f"{end}_root", end))
+    return pairs
+
+
+def _edits_of_link(min_similarity: float) -> Column:
+    return F.greatest("size", "other_size") * (1 - min_similarity)
+
+
+def _edits_of_two_links(min_similarity: float) -> Column:
+    """How far apart two lines with a common partner can be, which is longer by a bounded factor."""
+    return (F.col("size") + F.col("other_size")) * (1 / min_similarity - 1)
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
-    """Those ``pairs`` of different lines that are similar enough, each once."""
+def _within(pairs: DataFrame, texts: DataFrame, edits: Column) -> DataFrame:
+    """Those ``pairs`` of different lines that are at most so many ``edits`` apart, each once."""
     ordered = pairs.where(F.col("node") != F.col("other")).select(
         F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
     )
@@ -185,7 +250,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> Data
     shortcuts = ((longer > size) & (_edits_by_piece(size) <= allowed) for size in _PIECE_CHARACTERS)
     is_close = reduce(or_, [*shortcuts, F.expr("levenshtein(line, other_line, allowed) >= 0")])
     return (
-        compared.withColumn("allowed", F.floor(longer * (1 - min_similarity) + 1e-9).cast("int"))
+        compared.withColumn("allowed", F.floor(F.least(longer, edits) + 1e-9).cast("int"))
         .where((F.abs(F.col("size") - F.col("other_size")) <= allowed) & is_close)
         .select("node", "other")
     )

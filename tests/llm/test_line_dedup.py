@@ -8,6 +8,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from crestline.llm import line_dedup
 from crestline.llm.line_dedup import remove_repeated_lines, simhashes
 from tests.compare import assert_rows
 from tests.llm.corpora import documents, edited, numbered, smallest_reachable, words
@@ -86,6 +87,42 @@ def test_kept_lines_are_those_of_all_pairs(spark):
     assert_rows(remove_repeated_lines(documents(spark, texts.items())), expected)
 
 
+def test_chains_in_one_bucket_are_connected_through_followers(spark):
+    draw = random.Random(8)
+    bag, lines = ascii_words(draw, 6), []
+    for _ in range(4):
+        tail = draw.choices(bag, k=30)
+        for _ in range(25):
+            for at in draw.sample(range(len(tail)), 6):
+                tail[at] = draw.choice(bag)
+            lines.append(" ".join([*bag, *tail]))
+    draw.shuffle(lines)
+    texts = numbered([*lines, ""])
+
+    expected = list(all_pairs_result(spark, texts))
+    assert 70 < sum(row[3] for row in expected) < 99
+    assert_rows(remove_repeated_lines(documents(spark, texts.items())), expected)
+
+
+def test_large_families_in_one_bucket_need_few_comparisons_per_line(spark, monkeypatch):
+    draw = random.Random(9)
+    bag = sorted(set(ascii_words(draw, 40)))
+    orders = [draw.sample(bag, len(bag)) for _ in range(4)]
+    endings = draw.sample(list(combinations(bag, 2)), 300)
+    lines = [" ".join([*order, *ending]) for order in orders for ending in endings]
+
+    compared, within = [], line_dedup._within
+
+    def counting(pairs, *others):
+        compared.append(pairs.select("node", "other").distinct().count())
+        return within(pairs, *others)
+
+    monkeypatch.setattr(line_dedup, "_within", counting)
+    found = remove_repeated_lines(documents(spark, list(enumerate(lines))))
+    assert_rows(found.where("n_removed = 0").select("doc_id"), [(0,), (300,), (600,), (900,)])
+    assert sum(compared) < 25 * len(lines)
+
+
 def test_odd_lines_very_long_lines_and_repeated_rows(spark):
     draw = random.Random(7)
     long = words(draw, 40_000)
