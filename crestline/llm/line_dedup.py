@@ -1,16 +1,23 @@
 """Removing lines that repeat across a corpus, exactly or nearly, in built-in Spark functions only.
 
+Lines are linked if their edit similarity is high enough, and each connected group keeps its first
+line. A cheap first step gathers the closest copies, and an exact second step completes the groups.
+
 Each distinct normalized line gets a SimHash of its words (Charikar, 2002), cut into blocks of 32
 bits. By the pigeonhole principle, lines whose hashes differ in fewer bits than there are blocks
-agree on a whole block (Manku et al., 2007), so they meet in that block's *bucket*. Lines of a
-bucket are linked if their edit similarity is high enough, and each connected group keeps its first
-line.
+agree on a whole block (Manku et al., 2007), so they meet in that block's *bucket*.
 
 A bucket is not expanded into all its pairs, but peeled in passes. Each pass draws a few *leaders*
 and compares the other lines with them. Those that link with a leader are its *followers* and leave
 the bucket with it, so every family of variants costs linear time. A line meets the followers of a
 leader that it missed only if it ends up in another group, and if the triangle inequality allows a
-link. No link that would join two groups is lost.
+link.
+
+Most linked lines share no bucket, so the second step does not use them. The lines close to the
+first of their group form a *ball* around it, and any other line is a ball of its own. The centres
+of all balls of compatible lengths meet in bounded tiles, and only lower bounds on the edit distance
+rule a pair out. No link that would join two groups is lost, at the price of a time that grows with
+the square of the number of balls.
 """
 
 from collections.abc import Iterator
@@ -38,6 +45,11 @@ _FIRST_LEADERS = 2
 _LEADER_GROWTH = 8
 _MOST_LEADERS = 512
 
+_BAND_RATIO = 1.06
+_BALLS_PER_TILE = 4096
+_SKETCH_NUMBERS = 32
+_SEGMENT_CHARACTERS = 4
+
 
 def remove_repeated_lines(
     docs: DataFrame, *, min_similarity: float = 0.8, blocks: int = 4
@@ -45,8 +57,8 @@ def remove_repeated_lines(
     """Keep only the first occurrence, by ``doc_id`` and position, of each group of alike lines.
 
     Lines end at line feeds and are compared after ``normalize_line``. Two lines are linked if they
-    are equal, or share one of the ``blocks`` of their SimHashes and have an edit distance of at
-    most ``1 - min_similarity`` of the longer one. Returns one row per row: ``doc_id``, the
+    have an edit distance of at most ``1 - min_similarity`` of the longer one; the number of SimHash
+    ``blocks`` changes the work, never the result. Returns one row per row: ``doc_id``, the
     remaining ``text``, ``n_lines`` and ``n_removed``. Lines without letters or digits always stay,
     so a null or empty text gives one empty line. Repeated rows get the same result.
 
@@ -137,13 +149,16 @@ def _variants(hashed: DataFrame, lines: DataFrame, min_similarity: float) -> Dat
     entries = hashed.select(_place().alias("node"), F.explode("buckets").alias("bucket"))
     shared = store(entries.groupBy("bucket").count().where(F.col("count") > 1).select("bucket"))
     members = store(entries.join(join_side(shared), "bucket", "left_semi"))
-    texts = store(_texts_at(members.select("node.*"), lines))
+    texts = store(_texts_at(hashed, lines))
 
     passes = zip(*_peel(members, texts, min_similarity), strict=True)
     links, tried = (reduce(DataFrame.union, parts) for parts in passes)
     roots = component_roots(links)
     merged_roots = component_roots(_bridges(tried, roots, texts, min_similarity))
-    return roots.union(merged_roots).select("node.*")
+    moved = _with_roots(roots.toDF("node", "other"), merged_roots).select("node", "other_root")
+    roots = store(merged_roots.union(moved))
+    last_roots = component_roots(_remaining_links(roots, texts, min_similarity))
+    return roots.union(last_roots).select("node.*")
 
 
 def _place() -> Column:
@@ -216,6 +231,131 @@ def _bridges(
     return _with_roots(links, roots).select("node_root", "other_root").toDF("node", "other")
 
 
+def _remaining_links(roots: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
+    """Pairs of ``roots`` whose groups are joined by any link at all."""
+    edits = _edits_of_link(min_similarity)
+    inside = _within(roots.toDF("node", "other"), texts, edits / 2)
+    members = store(
+        texts.join(inside, "node", "left").select(
+            "node", F.coalesce("other", "node").alias("centre"), F.length("line").alias("size")
+        )
+    )
+    radius = F.when(F.count("*") > 1, F.ceil(F.max("size") * (1 - min_similarity) / 2)).otherwise(0)
+    balls = members.groupBy(F.col("centre").alias("node")).agg(
+        F.min("size").alias("shortest"), F.max("size").alias("longest"), radius.alias("radius")
+    )
+    balls = balls.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    near = store(_near_balls(store(_with_sketches(balls.join(texts, "node"))), min_similarity))
+
+    salted = members.select(
+        F.col("centre").alias("other"),
+        F.pmod(F.xxhash64("node"), F.lit(SALTS)).alias("salt"),
+        F.col("node").alias("partner"),
+    )
+    pairs = (
+        near.toDF("centre", "other")
+        .join(members, "centre")
+        .join(salted.drop("partner").distinct(), "other")
+        .join(salted, ["other", "salt"])
+        .select("node", F.col("partner").alias("other"))
+    )
+    links = _within(pairs, texts, edits)
+    return _with_roots(links, roots).select("node_root", "other_root").toDF("node", "other")
+
+
+def _with_sketches(balls: DataFrame) -> DataFrame:
+    """Add a ``sketch``, in which each occurrence of two adjacent characters flips one bit.
+
+    An edit takes away at most two such pairs and adds at most two (Ukkonen, 1992), so it changes
+    at most four bits. ``codes`` is the line with one byte per character, to be cut at any place.
+    """
+    characters = F.split("line", "")
+    pairs = F.zip_with(
+        characters, F.slice(characters, 2, F.length("line")), lambda a, b: F.xxhash64(a, b)
+    )
+    bit = F.pmod(F.xxhash64("pair", "occurrence"), F.lit(64 * _SKETCH_NUMBERS)).cast("int")
+    numbers = (
+        F.bit_xor(F.expr(f"IF(bit DIV 64 = {n}, shiftleft(1L, bit % 64), 0L)"))
+        for n in range(_SKETCH_NUMBERS)
+    )
+    sketches = (
+        balls.repartition("node")
+        .select("node", F.explode(pairs).alias("pair"))
+        .groupBy("node", "pair")
+        .count()
+        .withColumn("occurrence", F.explode(F.sequence(F.lit(1).cast("bigint"), "count")))
+        .withColumn("bit", bit)
+        .groupBy("node")
+        .agg(F.array(*numbers).alias("sketch"))
+    )
+    codes = F.array_join(F.transform(characters, lambda each: F.char(F.ascii(each) % 128)), "")
+    return balls.join(sketches, "node").withColumn("codes", codes.cast("binary"))
+
+
+def _near_balls(balls: DataFrame, min_similarity: float) -> DataFrame:
+    """The pairs of centres of different groups whose balls may hold the two ends of a link.
+
+    A ball lies in one tile of the band of its longest line, and visits all tiles of the bands from
+    there down to the shortest partner that one of its lines can have.
+    """
+
+    def band(size: Column) -> Column:
+        return F.floor(F.log(_BAND_RATIO, F.greatest(size, F.lit(1))))
+
+    homes = balls.withColumn("band", band(F.col("longest")))
+    tiles = store(homes.groupBy("band").agg(F.ceil(F.count("*") / _BALLS_PER_TILE).alias("tiles")))
+    residents = homes.join(F.broadcast(tiles), "band").select(
+        "band",
+        F.pmod(F.xxhash64("node"), "tiles").alias("tile"),
+        *(F.col(name).alias(f"other_{name}") for name in balls.columns),
+    )
+    bands = F.sequence(band(F.floor(F.col("shortest") * min_similarity)), band(F.col("longest")))
+    visitors = (
+        balls.withColumn("band", F.explode(bands))
+        .join(F.broadcast(tiles), "band")
+        .withColumn("tile", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("tiles") - 1)))
+    )
+
+    link = F.floor(F.col("longest") * (1 - min_similarity) + 1e-9)
+    reach = (link + F.col("radius") + F.col("other_radius")).cast("int")
+    flips = (F.expr(f"bit_count(sketch[{n}] ^ other_sketch[{n}])") for n in range(_SKETCH_NUMBERS))
+    is_open = F.expr(
+        "(longest > other_longest OR longest = other_longest AND node > other_node)"
+        " AND root != other_root"
+    )
+    # Tiles are small for the work that they hold, so Spark must not merge them by their size.
+    spark = balls.sparkSession
+    tasks = max(4 * spark.sparkContext.defaultParallelism, balls.count() // _BALLS_PER_TILE)
+    tile = ["band", "tile"]
+    pairs = (
+        visitors.repartition(tasks, *tile)
+        .join(residents.repartition(tasks, *tile).hint("merge"), tile)
+        .where(is_open & (sum(flips) <= 4 * reach))
+    )
+    may_be_near = _broken_segments(F.col("reach")) <= F.col("reach")
+    return (
+        compute_once(pairs, reach=reach, size=F.length("codes"), other_size=F.length("other_codes"))
+        .where(may_be_near & F.expr("levenshtein(line, other_line, reach) >= 0"))
+        .select("node", F.col("other_node").alias("other"))
+    )
+
+
+def _broken_segments(edits: Column) -> Column:
+    """How many segments of ``codes`` are in no place of ``other_codes`` that ``edits`` can reach.
+
+    Segments do not overlap, so each broken one takes an edit of its own.
+    """
+    size = F.col("size")
+    furthest_back = F.shiftright(edits + size - F.col("other_size"), 1)
+
+    def is_broken(start: Column) -> Column:
+        first = F.greatest(start - furthest_back, F.lit(1))
+        window = F.substr("other_codes", first, edits + _SEGMENT_CHARACTERS).cast("string")
+        return ~window.contains(F.substr("codes", start, F.lit(_SEGMENT_CHARACTERS)).cast("string"))
+
+    return F.size(F.filter(F.sequence(F.lit(1), size, F.lit(_SEGMENT_CHARACTERS)), is_broken))
+
+
 def _both_ways(links: DataFrame) -> DataFrame:
     return links.union(links.select("other", "node"))
 

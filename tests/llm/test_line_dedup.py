@@ -3,6 +3,7 @@
 import random
 import re
 from itertools import combinations
+from unittest.mock import patch
 
 import duckdb
 import pytest
@@ -18,8 +19,9 @@ def normalized(line):
     return " ".join(re.findall(r"[^\W_]+", line.lower()))
 
 
-def edit_distance(a, b):
-    return duckdb.execute("SELECT levenshtein(?, ?)", [a, b]).fetchone()[0]
+def edit_distances(lines):
+    query = "SELECT a, b, levenshtein(a, b) FROM unnest($1) x(a), unnest($1) y(b) WHERE a < b"
+    return duckdb.execute(query, [list(lines)]).fetchall()
 
 
 def plain_buckets(spark, lines):
@@ -37,18 +39,17 @@ def plain_buckets(spark, lines):
     return {line: [bucket(line, block) for block in range(4)] for line in lines}
 
 
-def all_pairs_result(spark, texts):
+def all_pairs_result(texts, percent=80):
     lines = {doc_id: (text or "").split("\n") for doc_id, text in sorted(texts.items())}
     first = {}
     for doc_id, own in lines.items():
         for number, line in enumerate(own):
             first.setdefault(normalized(line), (doc_id, number))
     first.pop("")
-    buckets = plain_buckets(spark, first)
     links = [
         (first[a], first[b])
-        for a, b in combinations(first, 2)
-        if set(buckets[a]) & set(buckets[b]) and 5 * edit_distance(a, b) <= max(len(a), len(b))
+        for a, b, edits in edit_distances(first)
+        if 100 * edits <= (100 - percent) * max(len(a), len(b))
     ]
     roots = set(smallest_reachable(first.values(), links).values())
     for doc_id, own in lines.items():
@@ -82,11 +83,42 @@ def test_kept_lines_are_those_of_all_pairs(spark):
     draw.shuffle(lines)
     texts = numbered([*("\n".join(lines[at : at + 5]) for at in range(0, len(lines), 5)), None, ""])
 
-    expected = list(all_pairs_result(spark, texts))
+    expected = list(all_pairs_result(texts))
     assert sum(row[3] for row in expected) > 70
     assert_rows(remove_repeated_lines(documents(spark, texts.items())), expected)
 
 
+@pytest.mark.parametrize("percent", [80, 65])
+def test_near_copies_of_ordinary_lines_go_by_edit_similarity_alone(spark, percent):
+    # The lines and their typos are made up for the test.
+    draw, lines = random.Random(10), []
+    for size in range(5, 41):
+        originals = [" ".join(ascii_words(draw, size)) for _ in range(5)]
+        renamed, extended, typed, *scattered = originals
+        lines += [*originals, " ".join(["2021", *renamed.split()[1:]]), f"{typed[:7]}x{typed[7:]}"]
+        lines.append("x" * (len(extended) * (100 - percent) // percent) + extended)
+        for beyond, line in enumerate(scattered):
+            typos = len(line) * (100 - percent) // 100 + beyond
+            places = {n * len(line) // typos for n in range(typos)}
+            lines.append("".join("x" if at in places else each for at, each in enumerate(line)))
+    texts = numbered([*lines, ""])
+
+    expected = list(all_pairs_result(texts, percent))
+    assert 135 < sum(row[3] for row in expected) < 150
+    found = remove_repeated_lines(documents(spark, texts.items()), min_similarity=percent / 100)
+    assert_rows(found, expected)
+
+
+def test_a_family_is_compared_as_one_ball_and_still_links_through_its_rim(spark):
+    bag = ascii_words(random.Random(11), 40)
+    family = [" ".join([*bag, *bag[at : at + 2]]) for at in range(40, -1, -1)]
+    stranger = family[-1] + "x" * (len(family[-1]) // 4)
+    with patch.object(line_dedup, "_near_balls", wraps=line_dedup._near_balls) as compare:
+        found = remove_repeated_lines(documents(spark, enumerate([*family, stranger])))
+    assert compare.call_args.args[0].count() == 2
+    assert_rows(found.where("n_removed = 0").select("doc_id"), [(0,)])
+
+
 def test_chains_in_one_bucket_are_connected_through_followers(spark):
     draw = random.Random(8)
     bag, lines = ascii_words(draw, 6), []
@@ -99,7 +131,7 @@ def test_chains_in_one_bucket_are_connected_through_followers(spark):
     draw.shuffle(lines)
     texts = numbered([*lines, ""])
 
-    expected = list(all_pairs_result(spark, texts))
+    expected = list(all_pairs_result(texts))
     assert 70 < sum(row[3] for row in expected) < 99
     assert_rows(remove_repeated_lines(documents(spark, texts.items())), expected)
 
