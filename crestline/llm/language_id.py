@@ -33,19 +33,26 @@ def sample_languages(labelled: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> d
     """The model: up to ``sample_bytes`` of text for each non-null ``lang`` of ``labelled``.
 
     A sample is made of short excerpts from as many documents as possible, drawn by a hash of their
-    ids. Texts without letters teach nothing. A worker needs about 250 bytes of memory for each
-    sampled byte. More than ``MOST_LANGUAGES`` labels are an error.
+    ids, and from any part of each, drawn by a hash of the place. Texts without letters teach
+    nothing. A worker needs about 250 bytes of memory for each sampled byte. More than
+    ``MOST_LANGUAGES`` labels are an error.
     """
     excerpts = max(sample_bytes // _EXCERPT_BYTES, 1)
     by_language = Window.partitionBy("lang")
     starts = F.sequence(F.lit(1), F.length("text"), F.lit(_EXCERPT_BYTES))
+    # The last excerpt reaches back, so that a text's short remainder does not take a whole slot.
+    start = F.least("start", F.greatest(F.length("text") - _EXCERPT_BYTES + 1, F.lit(1)))
+    excerpt = F.substr("text", start, F.lit(_EXCERPT_BYTES)).alias("excerpt")
+    by_place = Window.partitionBy("lang", "drawn").orderBy("place", "excerpt")
     rows = (
         _lowest_lots(labelled, 2 * excerpts + 64)
         .withColumn("drawn", F.row_number().over(by_language.orderBy("lot", "text")))
         .where(F.col("drawn") <= excerpts)
-        .select("lang", "drawn", "text", F.explode(starts).alias("start"))
-        .groupBy("lang", F.substr("text", "start", F.lit(_EXCERPT_BYTES)).alias("excerpt"))
-        .agg(F.min(F.struct("start", "drawn")).alias("turn"))
+        .withColumn("start", F.explode(starts))
+        .select("lang", "drawn", F.xxhash64("lot", "start").alias("place"), excerpt)
+        .withColumn("pick", F.row_number().over(by_place))
+        .groupBy("lang", "excerpt")
+        .agg(F.min(F.struct("pick", "drawn")).alias("turn"))
         .withColumn("rank", F.row_number().over(by_language.orderBy("turn")))
         .where(F.col("rank") <= excerpts)
         .groupBy("lang")

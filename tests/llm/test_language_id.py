@@ -1,5 +1,7 @@
 """Cross-parsing against a naive parser, and predictions on held-out documents."""
 
+import random
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -92,6 +94,21 @@ def test_a_sample_is_bounded(spark, sample_dir):
     assert all(1000 < len(sample) < 2100 for sample in samples.values())
 
 
+def test_a_sample_is_drawn_from_all_parts_of_the_texts(spark):
+    # Made-up texts whose opening, middle and end each have letters of their own.
+    draw, parts = random.Random(1), {"abc": 256, "klm": 256, "xyz": 260}
+    texts = (
+        "".join(letter for own, size in parts.items() for letter in draw.choices(own, k=size))
+        for _ in range(400)
+    )
+    rows = [(at, "xx", text) for at, text in enumerate(texts)]
+    labelled = spark.createDataFrame(rows, "doc_id int, lang string, text string")
+    sample = sample_languages(labelled)["xx"]
+    assert len(sample) >= 64 * 1024
+    assert all(sum(map(sample.count, own.encode())) > len(sample) / 6 for own in parts)
+    assert sample_languages(labelled.repartition(5))["xx"] == sample
+
+
 def test_held_out_documents_get_their_language(spark, large_sample_dir):
     found = document_languages(spark, large_sample_dir).where("held_out")
     judged = found.join(read_corpus_table(spark, large_sample_dir), "doc_id")
