@@ -57,6 +57,7 @@ def find_near_duplicates(
     shingle_words: int = 5,
     threshold: float = 0.8,
     shingles_per_task: int = SHINGLES_PER_TASK,
+    count_links: bool = False,
 ) -> DataFrame:
     """Group the documents that are connected by a Jaccard similarity of at least ``threshold``.
 
@@ -67,6 +68,9 @@ def find_near_duplicates(
     an empty set and stays alone. A similarity of exactly ``threshold`` links. No link is lost to
     sampling or caps; ``shingles_per_task`` only bounds a task's memory.
 
+    ``count_links`` adds ``n_links``, the exact number of other documents that each is linked with.
+    That measures all pairs of different sets in an island, which the groups alone do not need.
+
     Texts of any length are read whole. Other columns and rows without an id are ignored, and an
     empty table gives no rows.
     """
@@ -78,14 +82,19 @@ def find_near_duplicates(
     loners = store(_loners(texts, shingle_words, exact))
     others = join_side(store(texts.select("doc_id").join(loners, "doc_id", "left_anti")))
     sets = store(_shingle_sets(texts.join(others, "doc_id", "left_semi"), shingle_words))
-    links = _join_regions(_islands(sets, exact), exact, shingles_per_task)
+    islands = store(_islands(sets, exact))
+    links = _join_regions(islands, exact, shingles_per_task)
 
     roots = component_roots(links).toDF("doc_id", "root")
-    return (
+    groups = (
         loners.unionByName(sets.select("doc_id", "n_shingles").distinct())
         .join(roots, "doc_id", "left")
         .select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
     )
+    if not count_links:
+        return groups
+    counts = _link_counts(islands, exact, shingles_per_task)
+    return groups.join(counts, "doc_id", "left").fillna({"n_links": 0})
 
 
 def drop_near_duplicates(docs: DataFrame, **options: object) -> DataFrame:
@@ -198,7 +207,6 @@ def _contracted(links: DataFrame) -> DataFrame:
 def _join_regions(members: DataFrame, threshold: Fraction, capacity: int) -> DataFrame:
     """Cut regions until their residents fit into a task, and join them there."""
     links = []
-    members = store(members)
     while True:
         large = store(_large_regions(members, capacity))
         dealt = (
@@ -265,6 +273,49 @@ def _cut(members: DataFrame, threshold: Fraction) -> DataFrame:
     return map_groups(sliced.union(pivots), ["region", "slice"], work, f"{_LINKS}, {_MEMBERS}")
 
 
+def _link_counts(islands: DataFrame, threshold: Fraction, capacity: int) -> DataFrame:
+    """``n_links`` for the documents of ``islands``.
+
+    Equal sets are measured once, and weigh as much as they have documents. An island is dealt into
+    slices of about ``capacity`` shingles, and a task measures one slice against another.
+    """
+    digest = F.struct(*(F.xxhash64(F.lit(n), "shingles").alias(f"half{n}") for n in (0, 1)))
+    members = islands.withColumn("digest", digest)
+    weighted = store(
+        members.groupBy("region", "digest", "doc_id")
+        .agg(F.first("shingles").alias("shingles"))
+        .groupBy("region", "digest")
+        .agg(
+            F.min("doc_id").alias("doc_id"),
+            F.count("*").alias("weight"),
+            F.first("shingles").alias("shingles"),
+        )
+    )
+    slices = F.ceil(F.sum(F.size("shingles")) / capacity).alias("slices")
+    dealt = weighted.drop("digest").join(weighted.groupBy("region").agg(slices), "region")
+
+    def side(guest: bool, own: str, other: str) -> DataFrame:
+        placed = dealt.withColumns({"guest": F.lit(guest), own: _own_slice()})
+        return placed.withColumn(other, F.explode(_all_slices()))
+
+    tiles = side(False, "slice", "guest_slice").unionByName(side(True, "guest_slice", "slice"))
+    work = partial(_count_tile, threshold=threshold)
+    counts = (
+        map_groups(tiles, ["region", "slice", "guest_slice"], work, "doc_id bigint, linked bigint")
+        .join(weighted.select("doc_id", "digest"), "doc_id")
+        .groupBy("digest")
+        .agg((F.sum("linked") - 1).alias("n_links"))
+    )
+    return members.select("doc_id", "digest").distinct().join(counts, "digest").drop("digest")
+
+
+def _count_tile(rows: pa.Table, threshold: Fraction) -> pa.Table:
+    residents, guests = rows.filter(pc.invert(rows["guest"])), rows.filter(rows["guest"])
+    sets, others = (side["shingles"].combine_chunks() for side in (residents, guests))
+    linked = voronoi.linked_weights(sets, others, guests["weight"].to_numpy(), threshold)
+    return pa.table({"doc_id": residents["doc_id"].to_numpy(), "linked": linked})
+
+
 def _region_of(rows: pa.Table) -> tuple[pa.ListArray, voronoi.Region]:
     members, connected = np.arange(len(rows)), rows["connected"][0].as_py()
     region = voronoi.Region(members, rows["guest"].to_numpy(), connected)

@@ -58,6 +58,19 @@ def join_region(sets: pa.ListArray, region: Region, threshold: Fraction) -> np.n
     return np.concatenate(links)
 
 
+def linked_weights(
+    sets: pa.ListArray, others: pa.ListArray, weights: np.ndarray, threshold: Fraction
+) -> np.ndarray:
+    """For each of ``sets``, the sum of the ``weights`` of the ``others`` that it is linked with."""
+    totals = np.zeros(len(sets), np.int64)
+    for first in range(0, len(sets), PIVOTS):
+        pivots = sets.slice(first, PIVOTS)
+        common, either = _overlaps(pa.concat_arrays([pivots, others]), len(pivots))
+        linked = common * threshold.denominator >= either * threshold.numerator
+        totals[first : first + PIVOTS] = weights @ linked[len(pivots) :]
+    return totals
+
+
 class Split:
     """A region measured against its first ``pivots`` members, which must be residents."""
 

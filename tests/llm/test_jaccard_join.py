@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 from unittest.mock import patch
@@ -74,6 +75,16 @@ def test_regions_too_large_for_a_task_are_cut_without_losing_a_link(spark, monke
     assert_rows(found, all_pairs_result(texts))
 
 
+@pytest.mark.parametrize("capacity", [jaccard_join.SHINGLES_PER_TASK, 1500])
+def test_numbers_of_links_are_those_of_all_pairs(spark, capacity):
+    texts = tangled_corpus(seed=8)
+    sets = {doc_id: shingles(text, 5) for doc_id, text in texts.items()}
+    counts = Counter(end for link in links_of(sets, Fraction(4, 5)) for end in link)
+    docs = documents(spark, [*texts.items(), *list(texts.items())[::7]])
+    found = find_near_duplicates(docs, shingles_per_task=capacity, count_links=True)
+    assert_rows(found, [(*row, counts[row[0]]) for row in all_pairs_result(texts)])
+
+
 def test_a_similarity_of_exactly_the_threshold_links_and_repeated_rows_are_one(spark):
     text = words(random.Random(1), 14)
     rows = [(1, text), (3, text[3:]), *[(2, text[:12]), (4, ["alone"])] * 2]
