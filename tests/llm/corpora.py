@@ -2,8 +2,11 @@
 
 import random
 import string
-from collections.abc import Hashable, Iterable
+from collections.abc import Hashable, Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -72,3 +75,25 @@ def smallest_reachable(nodes: Iterable[Hashable], links: Iterable[tuple]) -> dic
             joined = groups[a] | groups[b]
             groups.update(dict.fromkeys(joined, joined))
     return {node: min(group) for node, group in groups.items()}
+
+
+@contextmanager
+def checkpoint_bytes(spark: SparkSession) -> Iterator[list[int]]:
+    """The space that a block's checkpoints take together, after each of them and at its end."""
+    frame, made, sizes = type(spark.range(0)), {}, []
+    checkpoint = frame.checkpoint
+
+    def measure() -> None:
+        sizes.append(sum(file.stat().st_size for folder in made for file in folder.glob("part-*")))
+
+    def record(rows: DataFrame) -> DataFrame:
+        stored = checkpoint(rows)
+        folder = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+        # Holding on to the rows keeps the garbage collector from freeing their files by chance.
+        made[Path(urlparse(folder).path)] = stored
+        measure()
+        return stored
+
+    with patch.object(frame, "checkpoint", record):
+        yield sizes
+    measure()

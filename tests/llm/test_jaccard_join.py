@@ -18,6 +18,7 @@ from crestline.llm.jaccard_join import drop_near_duplicates, find_near_duplicate
 from tests.compare import assert_rows
 from tests.llm.corpora import (
     ODD_TEXTS,
+    checkpoint_bytes,
     documents,
     edited,
     lowered,
@@ -85,6 +86,45 @@ def test_numbers_of_links_are_those_of_all_pairs(spark, capacity):
     assert_rows(found, [(*row, counts[row[0]]) for row in all_pairs_result(texts)])
 
 
+def test_many_passes_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_LEAST_BYTES_PER_PASS", 1)
+    texts = tangled_corpus(seed=9)
+    with patch.object(jaccard_join, "_first_regions", wraps=jaccard_join._first_regions) as parts:
+        found = find_near_duplicates(documents(spark, [*texts.items(), *list(texts.items())[::7]]))
+    assert parts.call_count > 1
+    assert_rows(found, all_pairs_result(texts))
+
+
+def test_shingles_shared_by_chance_neither_fill_the_disk_nor_merge_islands(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_LEAST_BYTES_PER_PASS", 1, raising=False)
+    # With so few words, half of a text's pairs of words are in some other text too.
+    draw = random.Random(10)
+    vocabulary = words(draw, 380)
+    texts = [draw.choices(vocabulary, k=500) for _ in range(200)]
+    texts = numbered(map(" ".join, [*texts, *(edited(draw, text, 5) for text in texts[:10])]))
+    islands, large_regions = [], jaccard_join._large_regions
+
+    def counting(members, capacity):
+        islands.extend(size for _, size in members.groupBy("region").count().collect())
+        return large_regions(members, capacity)
+
+    monkeypatch.setattr(jaccard_join, "_large_regions", counting)
+    with checkpoint_bytes(spark) as sizes:
+        found = find_near_duplicates(documents(spark, texts.items()), shingle_words=2)
+    assert_rows(found, all_pairs_result(texts, width=2))
+    assert islands == [2] * 10
+    assert max(sizes) < sum(map(len, texts.values()))
+
+
+def test_crowded_regions_are_cut_in_turns_without_losing_a_link(spark):
+    rows = [(f"r{at // 10}", False, at, False, [*range(9), -1 - at]) for at in range(20)]
+    members = spark.createDataFrame(rows, jaccard_join._MEMBERS).coalesce(1)
+    with patch.object(jaccard_join, "_cut", wraps=jaccard_join._cut) as cut:
+        links = jaccard_join._join_regions(members, Fraction(4, 5), capacity=60, per_cut=1)
+    assert cut.call_count == 2
+    assert smallest_reachable(range(20), links.collect()) == {at: at - at % 10 for at in range(20)}
+
+
 def test_a_similarity_of_exactly_the_threshold_links_and_repeated_rows_are_one(spark):
     text = words(random.Random(1), 14)
     rows = [(1, text), (3, text[3:]), *[(2, text[:12]), (4, ["alone"])] * 2]
