@@ -13,7 +13,7 @@ from crestline.llm.jaccard_join import drop_near_duplicates
 from crestline.llm.language_id import keep_identified, sample_languages
 from crestline.llm.packing import pack_pieces
 from crestline.llm.queries import read_corpus_table, training_pieces
-from crestline.storage import fresh_folder
+from crestline.storage import fresh_folder, hadoop_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,9 +51,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply ``STAGES`` to the table ``documents``, writing each result to the shared folder."""
-    rows, folder = read_corpus_table(spark, sf_dir), fresh_folder(spark)
+    """Apply ``STAGES`` to the table ``documents``, writing each result to the shared folder.
+
+    Each is about as large as the corpus, and is deleted as soon as the next one is written.
+    """
+    rows, folder, previous = read_corpus_table(spark, sf_dir), fresh_folder(spark), None
     for name, stage in STAGES:
-        stage(spark, rows, sf_dir).write.parquet(f"{folder}/{name}")
-        rows = spark.read.parquet(f"{folder}/{name}")
+        written = f"{folder}/{name}"
+        stage(spark, rows, sf_dir).write.parquet(written)
+        if previous:
+            file_system, location = hadoop_path(spark, previous)
+            file_system.delete(location, True)
+        rows, previous = spark.read.parquet(written), written
     return rows

@@ -14,7 +14,7 @@ from crestline.llm import queries, queries_sql
 from crestline.llm.__main__ import main
 from crestline.llm.corpus import join_side
 from tests.compare import assert_rows, physical_plan
-from tests.llm.corpora import edited, words
+from tests.llm.corpora import checkpoint_bytes, edited, words
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -104,6 +104,24 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert_rows(pieces.select("doc_id", bytes_per_token), [(doc_id, 4) for doc_id in range(5)])
 
 
+def test_the_pipeline_frees_the_shingles_and_the_results_of_earlier_stages(spark, tmp_path):
+    draw = random.Random(10)
+    texts = [words(draw, 2000) for _ in range(20)]
+    texts = [*map(" ".join, [*texts, *(edited(draw, text, 3) for text in texts)])]
+    rows = [(at, text, "xx", None, None) for at, text in enumerate(texts)]
+    data_dir, results = data_folder(spark, tmp_path / "data", rows), tmp_path / "results"
+    with (
+        patch.object(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[2:4]),
+        patch.object(corpus_pipeline, "fresh_folder", return_value=str(results)),
+        checkpoint_bytes(spark) as sizes,
+    ):
+        kept = corpus_pipeline.run(spark, data_dir)
+    assert_rows(kept, rows[:20])
+    assert sizes[-1] < sum(map(len, texts)) / 10
+    assert [folder.name for folder in results.iterdir()] == ["decontamination"]
+    assert_rows(queries.read_corpus_table(spark, data_dir), rows)
+
+
 def test_a_side_is_broadcast_only_within_its_measured_limit(spark, many_partitions):
     side = spark.range(100).withColumn("numbers", F.sequence(F.lit(1), F.lit(100)))
     for limit, strategy in ((10**6, "BroadcastHashJoin"), (10**4, "SortMergeJoin")):
