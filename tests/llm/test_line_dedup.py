@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from crestline.llm import line_dedup
 from crestline.llm.line_dedup import remove_repeated_lines, simhashes
 from tests.compare import assert_rows
-from tests.llm.corpora import documents, edited, numbered, smallest_reachable, words
+from tests.llm.corpora import (
+    checkpoint_bytes,
+    documents,
+    edited,
+    numbered,
+    smallest_reachable,
+    words,
+)
 
 
 def normalized(line):
@@ -109,6 +116,19 @@ def test_near_copies_of_ordinary_lines_go_by_edit_similarity_alone(spark, percen
     assert_rows(found, expected)
 
 
+def test_tiles_are_joined_in_passes_that_free_their_lines_and_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_BALLS_PER_TILE", 60)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    # The lines are made up for the test. Each is one word, so a typo leaves no bucket in common.
+    draw = random.Random(12)
+    originals = ["".join(draw.choices("abcdefghijklmnopqrstuvw", k=1000)) for _ in range(90)]
+    lines = [*originals, *(f"{line[:500]}x{line[501:]}" for line in originals[:30])]
+    with checkpoint_bytes(spark) as sizes:
+        found = remove_repeated_lines(documents(spark, enumerate(lines)))
+    assert_rows(found.where("n_removed = 0").select("doc_id"), [(at,) for at in range(90)])
+    assert sizes[-1] < sum(map(len, lines)) / 2
+
+
 def test_a_family_is_compared_as_one_ball_and_still_links_through_its_rim(spark):
     bag = ascii_words(random.Random(11), 40)
     family = [" ".join([*bag, *bag[at : at + 2]]) for at in range(40, -1, -1)]
