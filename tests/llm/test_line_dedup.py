@@ -139,6 +139,55 @@ def test_a_family_is_compared_as_one_ball_and_still_links_through_its_rim(spark)
     assert_rows(found.where("n_removed = 0").select("doc_id"), [(0,)])
 
 
+def test_a_large_ball_links_with_longer_and_shorter_lines_by_its_centre(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_MOST_PROBES", 8)
+    draw = random.Random(13)
+    bag = ascii_words(draw, 40)
+    family = [" ".join([*bag, *ending]) for ending in (*zip(bag), (), bag[:2])]
+    shortest, longest = family[-2:]
+    strangers = [shortest[len(shortest) // 5 - 1 :], "x" * (len(longest) // 4) + longest]
+    lines = [*family, *strangers, " ".join(ascii_words(draw, 40))]
+    with patch.object(line_dedup, "component_roots", wraps=line_dedup.component_roots) as connect:
+        found = remove_repeated_lines(documents(spark, enumerate(lines)))
+    assert connect.call_args.args[0].distinct().count() == len(strangers)
+    assert_rows(found.where("n_removed = 0").select("doc_id"), [(0,), (len(lines) - 1,)])
+
+
+def test_unrelated_lines_of_one_length_are_not_compared_pair_by_pair(spark, monkeypatch):
+    draw = random.Random(14)
+    lines = [" ".join(ascii_words(draw, 60)) for _ in range(200)]
+    compared, compute_once = [], line_dedup.compute_once
+
+    def counting(pairs, **columns):
+        compared.append(pairs.count())
+        return compute_once(pairs, **columns)
+
+    monkeypatch.setattr(line_dedup, "compute_once", counting)
+    found = remove_repeated_lines(documents(spark, enumerate(lines)))
+    assert_rows(found, [(at, line, 1, 0) for at, line in enumerate(lines)])
+    assert sum(compared) < len(lines)
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_links_that_use_all_their_edits_are_found_in_any_tile(spark, monkeypatch, percent):
+    monkeypatch.setattr(line_dedup, "_BALLS_PER_TILE", 400)
+    monkeypatch.setattr(line_dedup, "_VISITOR_CHARACTERS", 128)
+    # The lines and their typos are made up for the test. Each is one word, so no bucket helps.
+    draw, originals, copies = random.Random(15), [], []
+    step = 100 // (100 - percent)
+    for size in (10, 20, 70, 520, 1500, 7160, 7170):
+        edits, half = size // step, size // step // 2
+        own = ["".join(draw.choices("abcdefghijklmnopжяλ漢", k=size)) for _ in range(6)]
+        originals += own
+        copies += [own[0][edits:], own[1][:-edits]]
+        copies += ["x" * half + own[2][: size - half], own[3][half:] + "x" * half]
+        for line, typo in zip(own[4:], ("x", ""), strict=True):
+            copies.append("".join(each if at % step else typo for at, each in enumerate(line)))
+    docs = documents(spark, enumerate([*originals, *copies]))
+    found = remove_repeated_lines(docs, min_similarity=percent / 100)
+    assert_rows(found.where("n_removed = 0").select("doc_id", "text"), list(enumerate(originals)))
+
+
 def test_chains_in_one_bucket_are_connected_through_followers(spark):
     draw = random.Random(8)
     bag, lines = ascii_words(draw, 6), []
