op1_jaccard_join: rank and join what is alike only once

Symptom: Near-duplicate grouping took 563 CPU seconds a GB on 0.51 GB and shuffled five times its input.
Evidence: Ranking and joining took half of the task time. Every exact copy went through both, and 27 million shingle rows were shuffled back to their documents only to be counted by bundle.
Fix: One document stands for all with the same text, and one shingle for all with the same owners; copies get their original's group at the end. Results are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 725 -> 605 s, shuffle 3.41 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 3.63 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 377 -> 377 MB; at 6 GB of input CPU 11723 -> 6576 s, shuffle 49.04 -> 22.33 GB, spill 0.00 -> 0.00 GB, read 30.22 -> 36.26 GB, longest task 172 -> 165 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 0.6 GB of input CPU 558 -> 539 s, shuffle 1.16 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -9,6 +9,9 @@ alone cannot tell unrelated documents from each other: all would be in every win
 therefore starts from *islands*, sets of documents that provably have no link to the outside. Two
 lossless steps find them; neither decides a link.
 
+What is alike is worked on once. Of documents with the same text only the first is ranked and
+joined, and of shingles with the same owners only one is traced back to them.
+
 Shingles take several times the space of their texts, and cutting a region replicates them. Every
 step therefore goes in passes, over parts of the hash space or of the regions, and frees the files
 of one pass before the next.
@@ -103,7 +106,9 @@ def find_near_duplicates(
     exact = Fraction(threshold).limit_denominator(1_000_000)
     texts = spread(texts_of(docs, "binary"))
 
-    loners, others, passes = _sort_out_loners(texts, shingle_words, exact)
+    # Links are counted on the islands, so for that every copy has to get there.
+    documents = _documents(texts, find_copies=not count_links)
+    loners, others, passes = _sort_out_loners(texts, documents, shingle_words, exact)
     sizes, ties = _prefix_ties(others, shingle_words, exact, passes)
     islanders = _islanders(ties)
 
@@ -122,7 +127,7 @@ def find_near_duplicates(
         .select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
     )
     if not count_links:
-        return groups
+        return _with_copies(store(groups), documents)
     return groups.join(reduce(DataFrame.union, counts), "doc_id", "left").fillna({"n_links": 0})
 
 
@@ -132,6 +137,45 @@ def drop_near_duplicates(docs: DataFrame, **options: object) -> DataFrame:
     return without_documents(docs, groups.where(F.col("doc_id") != F.col("component_id")))
 
 
+def _documents(texts: DataFrame, find_copies: bool) -> DataFrame:
+    """Each id's ``rows`` and ``bytes``. Where ids share a text, the least is their ``original``.
+
+    Texts are compared by 128-bit digests. An id with several rows may have several texts, so it is
+    no copy and has none.
+    """
+    halves = {f"half{n}": F.xxhash64(F.lit(n), "text") for n in (0, 1)}
+    documents = store(
+        texts.groupBy("doc_id").agg(
+            F.count("*").alias("rows"),
+            F.sum(F.length("text")).alias("bytes"),
+            *(F.min(half).alias(name) for name, half in halves.items()),
+        )
+    )
+    if not find_copies:
+        return documents.drop(*halves).withColumn("original", F.lit(None).cast("bigint"))
+
+    alike = [*halves, "rows"]
+    # Stored rows enter a plain shuffle join, in which adaptive execution splits a common text.
+    originals = store(
+        documents.where(F.col("rows") == 1)
+        .groupBy(*alike)
+        .agg(F.min("doc_id").alias("original"), F.count("*").alias("ids"))
+        .where(F.col("ids") > 1)
+    )
+    return store(documents.join(originals, alike, "left").drop(*halves, "ids"))
+
+
+def _with_copies(groups: DataFrame, documents: DataFrame) -> DataFrame:
+    """Add the copies to the ``groups`` of their originals. Those without words stay alone."""
+    component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
+    copies = (
+        documents.where(F.col("doc_id") != F.col("original"))
+        .join(groups.withColumnRenamed("doc_id", "original"), "original")
+        .select("doc_id", "n_shingles", component.alias("component_id"))
+    )
+    return groups.unionByName(copies)
+
+
 def _shingle_sets(texts: DataFrame, width: int, part: tuple[float, float] = (0, 1)) -> DataFrame:
     """Replace each ``text`` by its number of shingles, and those in ``part`` of the hash space."""
     kept = "".join(f"{name} {kind}, " for name, kind in texts.dtypes if name != "text")
@@ -178,18 +222,26 @@ def _may_lack(shingles: Column, threshold: Fraction) -> Column:
 
 
 def _sort_out_loners(
-    texts: DataFrame, width: int, threshold: Fraction
+    texts: DataFrame, documents: DataFrame, width: int, threshold: Fraction
 ) -> tuple[DataFrame, DataFrame, int]:
-    """The loners' ``n_shingles``, the other texts, and the number of passes that those need.
+    """The loners' ``n_shingles``, the other originals, and the number of passes that those need.
 
     A loner has more shingles of its very own than a partner may lack. One part of the hash space
     is enough to prove that for many documents. The others go on to the next part without them, as
     long as a tenth of their text can be expected to drop out too, which pays for the pass.
+
+    Copies leave along with the first loners, as dropping them sooner would take another join with
+    all texts. Until then they hide the own shingles of their originals.
     """
     own, is_single = F.col("own"), F.col("rows") == 1
     is_loner = is_single & ~_may_lack(own, threshold)
-    unproven = texts.select("doc_id", F.lit(1).alias("rows"), F.length("text").alias("bytes"))
-    loners, others, per_pass = [], texts, _LEAST_BYTES_PER_PASS
+    has_copies = F.col("original") == F.col("doc_id")
+    sizes = documents.agg(F.sum("bytes"), F.sum(F.when(has_copies, F.col("bytes"))))
+    corpus, hidden = (total or 0 for total in sizes.first())
+    per_pass = max(_LEAST_BYTES_PER_PASS, corpus * _SHARE_PER_PASS)
+
+    unproven = documents.where(F.col("original").isNull() | has_copies).drop("original")
+    loners, others = [], texts
     for low, high in _LONER_PARTS:
         tallies = store(_add_own_shingles(unproven, _shingle_sets(others, width, (low, high))))
         loners.append(tallies.where(is_loner).select("doc_id", "n_shingles"))
@@ -197,11 +249,11 @@ def _sort_out_loners(
         others = texts.join(join_side(unproven.select("doc_id")), "doc_id", "left_semi")
 
         is_likely = is_single & ~is_loner & ~_may_lack(own / high, threshold)
-        sums = (F.sum(F.when(kind, F.col("bytes"))) for kind in (is_loner, ~is_loner, is_likely))
-        gone, left, likely = (total or 0 for total in tallies.agg(*sums).first())
-        per_pass = max(per_pass, (gone + left) * _SHARE_PER_PASS)
-        if left <= per_pass or 10 * likely < left:
+        sums = (F.sum(F.when(kind, F.col("bytes"))) for kind in (~is_loner, is_likely))
+        left, likely = (total or 0 for total in tallies.agg(*sums).first())
+        if left <= per_pass or 10 * (likely + hidden) < left:
             break
+        hidden = 0
     return reduce(DataFrame.union, loners), others, max(math.ceil(left / per_pass), 1)
 
 
@@ -238,12 +290,11 @@ def _prefix_ties(
                 stored_briefly(_shingle_sets(rows, width, part)) as sets,
                 stored_briefly(_shared_shingles(sets, part)) as shared,
             ):
-                found = _postings(sets).join(shared, "shingle", "left").drop("shingle")
-                found = found.withColumn("count", F.lit(1))
+                found = _bundle_counts(sets, shared)
                 if prefixes is None:
                     sizes = store(sets.select("doc_id", "n_shingles"))
                 else:
-                    found = found.unionByName(prefixes)
+                    found = found.unionByName(prefixes, allowMissingColumns=True)
                 prefixes = held.enter_context(stored_briefly(_prefixes(found, threshold)))
 
         holders = prefixes.where(F.col("bundle").isNotNull()).select("bundle", "doc_id")
@@ -252,33 +303,49 @@ def _prefix_ties(
 
 
 def _shared_shingles(sets: DataFrame, part: tuple[float, float]) -> DataFrame:
-    """Shingles with several ``owners``. Those of a ``part`` with the same ones are a ``bundle``."""
+    """Shingles with several ``owners``. Those of a ``part`` with the same ones are a ``bundle``.
+
+    Whoever has one ``shingle`` of a bundle has all ``count`` of them, so only that one is given.
+    """
     bundle = F.bit_xor(F.xxhash64("row", F.lit(part[0])))
     return (
         _postings(sets)
         .groupBy("shingle")
         .agg(F.count("*").alias("owners"), bundle.alias("bundle"))
         .where(F.col("owners") > 1)
+        .groupBy("owners", "bundle")
+        .agg(F.count("*").alias("count"), F.min("shingle").alias("shingle"))
     )
 
 
+def _bundle_counts(sets: DataFrame, shared: DataFrame) -> DataFrame:
+    """Each row's ``count`` of shingles by bundle, and under a null bundle that of all of them."""
+    bundles = _postings(sets).join(shared, "shingle").drop("shingle")
+    totals = sets.withColumn("count", F.size("shingles")).drop("shingles")
+    return bundles.unionByName(totals, allowMissingColumns=True).withColumn("is_new", F.lit(True))
+
+
 def _prefixes(counts: DataFrame, threshold: Fraction) -> DataFrame:
     """Each row's first bundles, up to the one that a partner cannot lack along with all before.
 
     A row's own shingles come first, then the bundles with the fewest owners for their size. What
     near copies have in common thus comes before boilerplate and before shingles shared by chance,
     neither of which then ties ordinary documents together.
+
+    ``counts`` holds the new :func:`_bundle_counts` and the prefixes so far. What the new bundles
+    leave of the new total are own shingles.
     """
-    cost = F.col("owners") / F.col("count")
-    in_order = Window.partitionBy("row").orderBy(cost.asc_nulls_first(), "bundle")
+    count, is_new, is_own = F.col("count"), F.col("is_new"), F.col("bundle").isNull()
+    in_order = Window.partitionBy("row").orderBy(F.asc_nulls_first("cost"), "bundle")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bundled = F.sum(F.when(is_new & ~is_own, count).otherwise(0)).over(whole)
     return (
-        counts.repartition("row")
-        .groupBy("row", "doc_id", "n_shingles", "owners", "bundle")
-        .agg(F.sum("count").alias("count"))
-        .withColumn("earlier", F.sum("count").over(so_far) - F.col("count"))
-        .where(_may_lack(F.col("earlier"), threshold))
-        .drop("earlier")
+        counts.withColumn("cost", F.col("owners") / count)
+        .withColumns({"bundled": bundled, "reached": F.sum(count).over(so_far)})
+        .withColumn("count", F.when(is_new & is_own, count - F.col("bundled")).otherwise(count))
+        .where(_may_lack(F.col("reached") - F.col("bundled") - count, threshold))
+        .drop("is_new", "cost", "bundled", "reached")
     )
 
 

@@ -116,6 +116,33 @@ def test_shingles_shared_by_chance_neither_fill_the_disk_nor_merge_islands(spark
     assert max(sizes) < sum(map(len, texts.values()))
 
 
+def test_only_the_first_of_equal_texts_is_ranked_and_joined(spark):
+    draw = random.Random(11)
+    text, unrelated = words(draw, 200), words(draw, 200)
+    texts = dict(enumerate(map(" ".join, [text, edited(draw, text, 1), unrelated] * 10)))
+    with patch.object(jaccard_join, "_prefix_ties", wraps=jaccard_join._prefix_ties) as ranking:
+        found = find_near_duplicates(documents(spark, texts.items()))
+    assert_rows(found, all_pairs_result(texts))
+    assert {row.doc_id for row in ranking.call_args.args[0].collect()} <= {0, 1, 2}
+
+
+def test_one_shingle_stands_for_all_with_the_same_owners(spark):
+    rows = [(0, [*range(100), 200]), (1, [*range(100), 201]), (2, [*range(90, 110)])]
+    sets = spark.createDataFrame(rows, "row bigint, shingles array<bigint>")
+    shared = jaccard_join._shared_shingles(sets, (0.0, 1.0))
+    assert shared.count() == 2
+    assert_rows(shared.select("shingle", "owners", "count"), [(0, 2, 90), (90, 3, 10)])
+
+
+def test_equal_texts_without_words_stay_alone_and_an_id_with_two_texts_links_both(spark):
+    rows = [(1, "a b"), (2, "a b"), (3, "a b"), (3, "c d e f g h"), (4, "c d e f g h")]
+    rows += [(5, "c d e f g h"), (6, "x"), (6, "x"), (7, "x"), (7, "x"), (8, "x")]
+    rows += [(9, None), (10, None), (11, ""), (12, " "), (13, " "), (14, None), (14, None)]
+    expected = [(1, 1, 1), (2, 1, 1), (3, 1, 1), (3, 2, 1), (4, 2, 1), (5, 2, 1)]
+    expected += [(6, 1, 6), (7, 1, 6), (8, 1, 6), *((at, 0, at) for at in range(9, 15))]
+    assert_rows(find_near_duplicates(documents(spark, rows)), expected)
+
+
 def test_crowded_regions_are_cut_in_turns_without_losing_a_link(spark):
     rows = [(f"r{at // 10}", False, at, False, [*range(9), -1 - at]) for at in range(20)]
     members = spark.createDataFrame(rows, jaccard_join._MEMBERS).coalesce(1)
