state_batch_health: find replays without a window over all lines

Symptom: The health log shuffled 65 MB for 13 MB of input.
Evidence: Line digests went through three shuffles, of 16, 31 and 18 MB. The last only served a window that looked up each line's first batch, which the state store had already named.
Fix: The state's row marks the first batch in the sum by line and batch, and unmarked copies are replays. Results and stored state are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 408 -> 350 s, shuffle 0.68 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 788 -> 769 s, shuffle 4.05 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.30 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 268 -> 235 MB; with hot keys, at 1 GB of input CPU 367 -> 363 s, shuffle 0.68 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -3,7 +3,7 @@
 import time
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crestline.concurrency import meanwhile
@@ -287,11 +287,15 @@ def _line_kinds(lines: DataFrame) -> DataFrame:
 
 
 def _with_replays(sightings: DataFrame) -> DataFrame:
-    """Count the copies outside a line's first batch, which a row without counts may name."""
-    first_batch = F.min("batch_start").over(Window.partitionBy("digest"))
-    replays = F.when(F.col("batch_start") > first_batch, F.col("line_count")).otherwise(0)
+    """Count the copies outside a line's first batch, which a row without counts names.
+
+    Every line of a trigger has such a row, so the copies that it is not summed with are replays.
+    """
+    marked = sightings.withColumn("firsts", F.col("line_count").isNull().cast("int"))
+    is_later = (F.col("firsts") == 0) & F.col("batch_start").isNotNull()
+    replays = F.when(is_later, F.col("line_count")).otherwise(0)
     return (
-        sum_per_group(sightings, ["digest", "batch_start"], *_LINE_COUNTS[:-1])
+        sum_per_group(marked, ["digest", "batch_start"], "firsts", *_LINE_COUNTS[:-1])
         .withColumn("replayed_lines", replays)
         .where(F.col("line_count").isNotNull())
     )

@@ -389,6 +389,30 @@ def test_batch_health_counts_a_line_out_of_order_in_its_own_batch(spark, tmp_pat
     assert counts == [(2, 0), (1, 1), (1, 0), (1, 1)]
 
 
+def test_batch_health_counts_no_copy_in_a_first_batch_as_replayed(spark, tmp_path):
+    landing = Landing(tmp_path, "state_lines")
+    twice = ["a", "", None] * 2
+    landing.add(
+        received(*((second, line) for second in (0, 1) for line in twice)),
+        received((0, "a"), (1, "b"), (1, "b"), (2, "b"), (2, None)),
+    )
+    landing.run(spark, states.start_batch_health)
+    health = sorted(states.read_health(spark, landing.output).collect())
+    assert [(row.line_count, row.replayed_lines) for row in health] == [(7, 0), (8, 6), (2, 2)]
+
+
+def test_replays_are_found_with_one_shuffle(spark):
+    rows = [(0, 1), (0, 1), (1, 1), (None, 1), (0, None)]
+    counts = ", ".join(f"{name} int" for name in states._LINE_COUNTS[:-1])
+    sightings = spark.createDataFrame(
+        [(b"a", batch, *[one] * 5) for batch, one in rows],
+        f"digest binary, batch_start int, {counts}",
+    )
+    found = states._with_replays(sightings)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert_rows(found.select("batch_start", "replayed_lines"), [(0, 0), (1, 1), (None, 0)])
+
+
 def test_every_closed_day_is_in_the_result_when_the_input_ends(spark, sample_dir, tmp_path):
     source, output, files = table_source(sample_dir, "province_lines"), str(tmp_path), []
     for _ in range(2):
