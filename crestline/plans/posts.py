@@ -113,7 +113,10 @@ def busiest_hours(blocks: DataFrame) -> DataFrame:
     """Each location's busiest hour among :func:`sliding_hour_counts`, the earliest on ties."""
     post_count = F.array_max("counts")
     quarter = F.col("first_quarter") + F.array_position("counts", post_count) - 1
-    hours = blocks.withColumns({"quarter": quarter, "post_count": post_count})
+    # If all of a block's posts lie in its first three quarters, the last hour of the block before
+    # holds them too and is earlier. Such a block cannot win, so it need not be shuffled.
+    can_win = F.array_max(F.slice("counts", _QUARTERS_PER_HOUR, _QUARTERS_PER_BLOCK)) > 0
+    hours = blocks.where(can_win).withColumns({"quarter": quarter, "post_count": post_count})
     start = slot_start(F.col("quarter"), _QUARTER_SECONDS).alias("window_start")
     return busiest_periods(hours, "quarter").select("location", start, "post_count")
 
