state_batch_health: match lines within a batch on 128-bit digests

Symptom: The health log still shuffled 47 MB for 13 MB of input.
Evidence: The sum by line and batch wrote 31 MB for 829264 rows. 32 bytes of each row are the line's digest, which does not compress.
Fix: That sum only tells the lines of one batch apart, so it takes the first 16 bytes. The state store keeps whole digests, and running jobs go on from their checkpoints.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 408 -> 350 s, shuffle 0.68 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 788 -> 769 s, shuffle 4.05 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.30 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 268 -> 235 MB; with hot keys, at 1 GB of input CPU 367 -> 363 s, shuffle 0.68 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -39,6 +39,9 @@ _PACE = "batch_start timestamp_ntz, documents bigint, waited_seconds double, del
 _LINE_COUNTS = "line_count valid_lines unfilled_lines bad_lines short_lines replayed_lines".split()
 _HEALTH = f"batch_start timestamp_ntz, {' bigint, '.join(_LINE_COUNTS)} bigint, skipped boolean"
 
+# Digests do not compress, and 128 of their bits are ample to tell the lines of one batch apart.
+_BATCH_DIGEST_BYTES = 16
+
 
 def start_state_increases(
     spark: SparkSession,
@@ -291,7 +294,12 @@ def _with_replays(sightings: DataFrame) -> DataFrame:
 
     Every line of a trigger has such a row, so the copies that it is not summed with are replays.
     """
-    marked = sightings.withColumn("firsts", F.col("line_count").isNull().cast("int"))
+    marked = sightings.withColumns(
+        {
+            "digest": F.substring("digest", 1, _BATCH_DIGEST_BYTES),
+            "firsts": F.col("line_count").isNull().cast("int"),
+        }
+    )
     is_later = (F.col("firsts") == 0) & F.col("batch_start").isNotNull()
     replays = F.when(is_later, F.col("line_count")).otherwise(0)
     return (

@@ -401,16 +401,17 @@ def test_batch_health_counts_no_copy_in_a_first_batch_as_replayed(spark, tmp_pat
     assert [(row.line_count, row.replayed_lines) for row in health] == [(7, 0), (8, 6), (2, 2)]
 
 
-def test_replays_are_found_with_one_shuffle(spark):
+def test_replays_are_found_with_one_shuffle_of_short_digests(spark):
     rows = [(0, 1), (0, 1), (1, 1), (None, 1), (0, None)]
     counts = ", ".join(f"{name} int" for name in states._LINE_COUNTS[:-1])
     sightings = spark.createDataFrame(
-        [(b"a", batch, *[one] * 5) for batch, one in rows],
+        [(bytes(32), batch, *[one] * 5) for batch, one in rows],
         f"digest binary, batch_start int, {counts}",
     )
     found = states._with_replays(sightings)
     assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     assert_rows(found.select("batch_start", "replayed_lines"), [(0, 0), (1, 1), (None, 0)])
+    assert {len(row.digest) for row in found.collect()} == {16}
 
 
 def test_every_closed_day_is_in_the_result_when_the_input_ends(spark, sample_dir, tmp_path):
