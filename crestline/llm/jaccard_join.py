op1_jaccard_join: hash shingles from shifted views of the words

Symptom: Python workers took 139 CPU seconds a GB on 0.51 GB, most of it to turn texts into shingles.
Evidence: Each word of a shingle was gathered through an index array and masked at the text's end, and shingles were counted by running sums over all of them.
Fix: Texts are padded with zeros once, so that shingles are read off by shifting one array, and counts come from a search for each text's bounds. The hashes are the same, and a slice needs less memory.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 725 -> 605 s, shuffle 3.41 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 3.63 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 377 -> 377 MB; at 6 GB of input CPU 11723 -> 6576 s, shuffle 49.04 -> 22.33 GB, spill 0.00 -> 0.00 GB, read 30.22 -> 36.26 GB, longest task 172 -> 165 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 0.6 GB of input CPU 558 -> 539 s, shuffle 1.16 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -185,15 +185,11 @@ def _shingle_sets(texts: DataFrame, width: int, part: tuple[float, float] = (0,
 def _shingle_slice(rows: pa.RecordBatch, width: int, part: tuple[float, float]) -> dict:
     words = Words.split(rows["text"], WHITE_SPACE)
     vocabulary, indices = distinct_values(words.values)
-    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64)[indices]
+    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64).take(indices)
 
     lengths = np.diff(words.bounds)
     counts = np.maximum(lengths - width + 1, np.sign(lengths))
-    starts, ends = ranges(words.bounds[:-1], counts), np.repeat(words.bounds[1:], counts)
-    hashes = np.zeros(len(starts), np.uint64)
-    for offset in range(width):
-        following = word_hashes.take(starts + offset, mode="clip")
-        hashes = extend_hashes(hashes, following * (starts + offset < ends))
+    hashes = _run_hashes(word_hashes, words.bounds, counts, width)
 
     bounds = bounds_of(counts)
     for first, end in pairwise(bounds.tolist()):
@@ -203,14 +199,29 @@ def _shingle_slice(rows: pa.RecordBatch, width: int, part: tuple[float, float])
     is_new[bounds[:-1][counts > 0]] = True
     low, high = (np.uint64(bound * 2**32) for bound in part)
     places = hashes >> np.uint64(32)
-    chosen = is_new & (low <= places) & (places < high)
+    chosen = np.flatnonzero(is_new & (low <= places) & (places < high))
     return {
         **{name: rows[name] for name in rows.schema.names if name != "text"},
-        "n_shingles": np.diff(bounds_of(is_new)[bounds]),
-        "shingles": lists_of(hashes[chosen].view(np.int64), bounds_of(chosen)[bounds]),
+        "n_shingles": np.diff(np.flatnonzero(is_new).searchsorted(bounds)),
+        "shingles": lists_of(hashes[chosen].view(np.int64), chosen.searchsorted(bounds)),
     }
 
 
+def _run_hashes(
+    word_hashes: np.ndarray, bounds: np.ndarray, counts: np.ndarray, width: int
+) -> np.ndarray:
+    """Hash the first ``counts`` runs of ``width`` words of each text between ``bounds``.
+
+    Zeros after each text fill up a short one, so all runs can be read off by shifting one array.
+    """
+    padded = np.insert(word_hashes, np.repeat(bounds[1:], width - 1), 0)
+    hashes = np.zeros(len(padded) - width + 1, np.uint64)
+    for offset in range(width):
+        hashes = extend_hashes(hashes, padded[offset : offset + len(hashes)])
+    starts = bounds[:-1] + (width - 1) * np.arange(len(counts))
+    return hashes[ranges(starts, counts)]
+
+
 def _postings(sets: DataFrame) -> DataFrame:
     return sets.withColumn("shingle", F.explode("shingles")).drop("shingles")
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
@@ -166,6 +167,32 @@ def test_the_smallest_id_of_a_group_stays_with_all_its_columns(spark):
     assert_rows(kept.select("doc_id"), [(1,), (3,), (4,)])
 
 
+def shingled(texts, width):
+    rows = pa.record_batch({"text": [(text or "").encode() for text in texts]})
+    return jaccard_join._shingle_slice(rows, width, (0, 1))
+
+
+@pytest.mark.parametrize("width", [1, 2, 5])
+def test_shingles_do_not_depend_on_the_neighbouring_texts(width):
+    texts = [*ODD_TEXTS, "a b c d e f a b c d e", "a b c d", "", "e f g h i"]
+    found = shingled(texts, width)
+    alone = [shingled([text], width)["shingles"][0].as_py() for text in texts]
+    assert found["shingles"].to_pylist() == alone
+    assert found["n_shingles"].tolist() == [len(shingles(text, width)) for text in texts]
+
+
+def test_shingling_holds_fewer_than_nine_numbers_per_word():
+    texts = ["a b c d e f g h i j " * 100] * 100
+    shingled(texts, 5)
+    tracemalloc.start()
+    try:
+        shingled(texts, 5)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak_bytes < 9 * 8 * sum(len(text.split()) for text in texts)
+
+
 def join_in_task(sets, threshold):
     region = voronoi.Region(np.arange(len(sets)), np.zeros(len(sets), bool), connected=False)
     return voronoi.join_region(pa.array(map(sorted, sets)), region, threshold).tolist()
